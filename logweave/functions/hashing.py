@@ -1,0 +1,27 @@
+"""Identities and random draws that depend on a row's values alone.
+
+Neither changes with partitioning, input order or the retry of a task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+FINGERPRINT_BYTES = 16
+
+
+def fingerprint(*texts: Column | str) -> Column:
+    """A 128-bit identity of a list of texts, in which null and '' differ.
+
+    Every text is prefixed by its length, so no two lists are written alike. Among a trillion
+    lists, the chance that any two share a fingerprint is about one in 10^15.
+    """
+    colon, absent = F.lit(":"), F.lit("-")
+    written = [F.coalesce(F.concat(F.octet_length(text), colon, text), absent) for text in texts]
+    return F.unhex(F.substring(F.sha2(F.concat(*written), 256), 1, 2 * FINGERPRINT_BYTES))
+
+
+def random_in_range(low: Column | int, high: Column | int, seed: int, *key: Column | str) -> Column:
+    """An integer drawn uniformly from `low` to `high` inclusive, fixed by the seed and the key."""
+    return F.lit(low) + F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(high - low + 1))
