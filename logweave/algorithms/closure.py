@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.operators.skew import FANOUT_ROWS_PER_PIECE, find_hot_keys, salted_join
+from logweave.operators.skew import find_hot_keys, salted_join
 
 
 def ancestors_by_level(links: DataFrame, levels: Sequence[str]) -> dict[str, DataFrame]:
@@ -18,7 +18,7 @@ def ancestors_by_level(links: DataFrame, levels: Sequence[str]) -> dict[str, Dat
     Each result has `ancestor_label`, `ancestor`, `descendant`, `depth` and `paths`. Paths are
     summed level by level, never listed, and a parent with many children is shared among tasks.
     """
-    hot = find_hot_keys(links, "parent", FANOUT_ROWS_PER_PIECE)
+    hot = find_hot_keys(links, "parent", fans_out=True)
     found: dict[str, DataFrame] = {}
     for upper, lower in pairwise(levels):
         step = links.where(F.col("label") == upper)

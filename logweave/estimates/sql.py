@@ -2,7 +2,7 @@
 
 from logweave.sql import CURRENT, TAKEN, union
 
-SIMILAR_USERS = f"""
+APPROX_SIMILAR_USERS = f"""
 WITH {TAKEN},
 sized AS (SELECT *, count(*) OVER (PARTITION BY user_id) AS papers FROM taken)
 SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS shared,

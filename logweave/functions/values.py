@@ -1,4 +1,4 @@
-"""Conversions between typed values and the text that exports and graph properties hold."""
+"""Column expressions for days, times, paths, JSON and seeded random draws."""
 
 from __future__ import annotations
 
@@ -17,25 +17,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def to_text(value: Column | str, kind: T.DataType) -> Column:
-    """Render a value as text. Decimals have no exponent and no trailing fraction zeros."""
-    # Unlike cast, try_cast writes decimals plainly whether or not ANSI mode is on.
-    text = as_column(value).try_cast("string")
-    if isinstance(kind, T.DecimalType) and kind.scale > 0:
-        return F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
-    return text
-
-
 def to_day(value: Column | str) -> Column:
     """Drop the time of day."""
     return as_column(value).cast("date")
 
 
-def fill_default(text: Column | str, default: str) -> Column:
-    """Replace null, and only null, with `default`."""
-    return F.coalesce(text, F.lit(default))
-
-
 def path_name(*parts: Column | str, separator: str = "-") -> Column:
     """Join the levels of a path into one name. A path with a null level has no name."""
     between = F.lit(separator)
@@ -71,11 +57,19 @@ def moment(time: datetime) -> Column:
 
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds on the wall clock since 1970, free of zones and daylight saving."""
-    wall_clock = as_column(time).cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", moment(datetime(1970, 1, 1)), wall_clock)
+    elapsed = as_column(time).cast("timestamp_ntz") - moment(datetime(1970, 1, 1))
+    return (elapsed.cast("decimal(18,6)") * 1_000_000).cast("long")
 
 
 def bucket_of(number: Column | str, width: int) -> Column:
     """The index of the range of `width` consecutive integers that holds `number`."""
     number = as_column(number)
     return F.call_function("div", number, F.lit(width)) - (number % width < 0).cast("int")
+
+
+def random_in_range(low: Column | int, high: Column | int, seed: int, *key: Column | str) -> Column:
+    """An integer drawn uniformly from `low` to `high` inclusive.
+
+    The seed and the key fix it, so it survives any partitioning, input order or retry of a task.
+    """
+    return F.lit(low) + F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(high - low + 1))

@@ -5,12 +5,11 @@ from __future__ import annotations
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from logweave.functions.sql_text import literal
 from logweave.functions.values import path_name
-from logweave.graph.model import elements
 from logweave.graph.shapes import CHAPTER, LEVELS, SUBCHAPTER, TEXTBOOK
-from logweave.operators.shaping import drop_null_rows
+from logweave.operators.shaping import drop_null_rows, fan_out
 from logweave.schemas import QUESTION_BANK
 
 PATH_COLUMNS = ("textbook_version", "textbook", "chapter", "subchapter")
@@ -38,7 +37,7 @@ def bank_lines(bank: DataFrame, separator: str = "-") -> DataFrame:
 def level_links(lines: DataFrame) -> DataFrame:
     """The distinct `parent` and `child` names between adjacent levels, by the parent's `label`."""
     links = [
-        {"label": F.lit(label), "parent": F.col(parent), "child": F.col(child)}
+        {"label": literal(label), "parent": parent, "child": child}
         for (label, parent), (_, child) in pairwise(LEVEL_NAMES.items())
     ]
-    return elements(lines, *links).distinct()
+    return fan_out(lines, *links).distinct()

@@ -14,10 +14,10 @@ from logweave.graph import shapes
 from logweave.graph.curriculum import CONTENT_COLUMNS, PATH_COLUMNS, bank_lines
 from logweave.graph.match import as_end, require_parent, resolve_endpoint, resolve_polymorphic
 from logweave.graph.merge import create_edges, merge_edges, merge_edges_undirected, merge_nodes
-from logweave.graph.model import SOURCE, TARGET, End, Graph, Shape, elements
+from logweave.graph.model import SOURCE, TARGET, End, Graph, Shape
 from logweave.operators.assign import random_assign
 from logweave.operators.constraints import rows_with_nulls
-from logweave.operators.shaping import drop_null_rows, text_columns
+from logweave.operators.shaping import drop_null_rows, fan_out, text_columns
 from logweave.schemas import QUESTION_BANK
 
 
@@ -69,7 +69,7 @@ class NodeLoad(Load):
 
     def additions(self, graph: Graph, feed: Feed) -> Additions:
         rows = drop_null_rows(feed.text(self.name, *self.shape.columns.values()), self.skip_without)
-        candidates = elements(self.shape.complete(rows), self.shape.node())
+        candidates = fan_out(self.shape.complete(rows), self.shape.node())
         distinct = feed.snapshots and "id" in self.shape.required
         return Additions(
             nodes=merge_nodes(graph, candidates, self.labels, distinct),
@@ -100,10 +100,17 @@ class EdgeLoad(Load):
             linked = resolve_endpoint(linked, graph, end, label, column)
             rejected = require_parent(rejected, graph, label, column)
         distinct = feed.snapshots and "id" in self.shape.required
-        edges = self._merge(graph, elements(linked, self.shape.edge()), self.edge_types, distinct)
+        edges = self._merge(graph, fan_out(linked, self.shape.edge()), self.edge_types, distinct)
         return Additions(edges=edges, rejected=rejected)
 
 
+def _with_own_ends(rows: DataFrame, nodes: Sequence[Shape]) -> tuple[DataFrame, list[End]]:
+    """Compute, once per row, the keys of the nodes that the row itself gives."""
+    ends = {f"_key_{place}": shape.end() for place, shape in enumerate(nodes)}
+    keyed = rows.selectExpr("*", *(f"{end.key} AS {name}" for name, end in ends.items()))
+    return keyed, [end._replace(key=name) for name, end in ends.items()]
+
+
 class QuestionLoad(Load):
     """Exam questions that have a score and a known paper, each with an edge to that paper."""
 
@@ -116,12 +123,11 @@ class QuestionLoad(Load):
         shape, paper = shapes.EXAM_QUESTION, (shapes.PAPER.name, "paper_id")
         scored = drop_null_rows(feed.text(self.name, *shape.columns.values()), ["score"])
         placed = require_parent(scored, graph, *paper)
-        node = shape.node()
-        nodes = elements(shape.complete(placed), node)
-        edges = elements(
-            resolve_endpoint(shape.complete(scored), graph, TARGET, *paper),
-            shapes.COMPOSE.edge(source=End(node["label"], node["key"], node["id"])),
+        nodes = fan_out(shape.complete(placed), shape.node())
+        linked, (question,) = _with_own_ends(
+            resolve_endpoint(shape.complete(scored), graph, TARGET, *paper), [shape]
         )
+        edges = fan_out(linked, shapes.COMPOSE.edge(source=question))
         return Additions(
             merge_nodes(graph, nodes, self.labels, feed.snapshots),
             merge_edges(graph, edges, self.edge_types, feed.snapshots),
@@ -141,7 +147,7 @@ class TaggingLoad(Load):
         taggings = feed.text(self.name, *columns).select(*columns).distinct()
         tagged = resolve_polymorphic(taggings, graph, SOURCE, "taggable_type", "taggable_id")
         linked = resolve_endpoint(tagged, graph, TARGET, shapes.TAG.name, "tag_id")
-        edges = elements(linked, shapes.HAS_TAG.edge())
+        edges = fan_out(linked, shapes.HAS_TAG.edge())
         return Additions(edges=merge_edges(graph, edges, self.edge_types, distinct=True))
 
 
@@ -162,16 +168,14 @@ class BankLoad(Load):
         rows = feed.text(self.name, *QUESTION_BANK.names)
         lines = bank_lines(rows, self.separator)
         nodes = [level.node() for level in shapes.LEVELS]
-        keys = {f"_key_{depth}": node["key"] for depth, node in enumerate(nodes)}
-        no_id = F.lit(None).cast("string")
-        ends = [End(node["label"], key, node.get("id", no_id)) for node, key in zip(nodes, keys)]
+        keyed, ends = _with_own_ends(lines, shapes.LEVELS)
         edges = [
             link.edge(source=upper, target=lower)
             for link, (upper, lower) in zip(shapes.LEVEL_LINKS, pairwise(ends))
         ]
         return Additions(
-            merge_nodes(graph, elements(lines, *nodes), self.labels),
-            merge_edges(graph, elements(lines.withColumns(keys), *edges), self.edge_types),
+            merge_nodes(graph, fan_out(lines, *nodes), self.labels),
+            merge_edges(graph, fan_out(keyed, *edges), self.edge_types),
             rows_with_nulls(drop_null_rows(rows, PATH_COLUMNS), CONTENT_COLUMNS),
         )
 

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.hashing import FINGERPRINT_BYTES
-from logweave.functions.values import as_column
-from logweave.graph.model import Graph, Shape, elements
+from logweave.functions.sql_text import FINGERPRINT_BYTES, literal, quoted
+from logweave.graph.model import Graph, Shape
 from logweave.operators.ranking import top_per_group
+from logweave.operators.shaping import fan_out
 
 
 def merge_nodes(
@@ -49,19 +49,19 @@ def _missing(candidates: DataFrame, stored: DataFrame, distinct: bool) -> DataFr
     return unique.join(stored.select("key"), "key", "left_anti").select(*candidates.columns)
 
 
-def created_identity(run: int, row_key: Sequence[Column | str]) -> list[Column]:
+def created_identity(run: int, row_key: Sequence[str]) -> list[str]:
     """What sets a created element apart: the run, and the values that identify its row.
 
     A retried task therefore gives the same keys, and another run gives new ones.
     """
-    return [F.lit(f"run {run}"), *(as_column(part).cast("string") for part in row_key)]
+    return [literal(f"run {run}"), *(f"CAST({quoted(name)} AS STRING)" for name in row_key)]
 
 
-def create_nodes(rows: DataFrame, shape: Shape, run: int, *row_key: Column | str) -> DataFrame:
+def create_nodes(rows: DataFrame, shape: Shape, run: int, *row_key: str) -> DataFrame:
     """One new node per row, without matching anything."""
-    return elements(rows, shape.node(*created_identity(run, row_key)))
+    return fan_out(rows, shape.node(*created_identity(run, row_key)))
 
 
-def create_edges(rows: DataFrame, shape: Shape, run: int, *row_key: Column | str) -> DataFrame:
+def create_edges(rows: DataFrame, shape: Shape, run: int, *row_key: str) -> DataFrame:
     """One new edge per row with resolved ends, without matching anything."""
-    return elements(rows, shape.edge(*created_identity(run, row_key)))
+    return fan_out(rows, shape.edge(*created_identity(run, row_key)))

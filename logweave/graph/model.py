@@ -12,12 +12,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweave.functions.hashing import fingerprint
-from logweave.functions.values import as_column, fill_default
+from logweave.functions.sql_text import NO_TEXT, fill_default, fingerprint, literal, quoted
 from logweave.operators.shaping import drop_null_rows, empty_frame, union_all
 
 
@@ -37,11 +36,11 @@ EDGE_LAYOUT = _layout(*EDGE_HEAD)
 
 
 class End(NamedTuple):
-    """The columns that name the node at one end of an edge."""
+    """The columns, or SQL expressions, that name the node at one end of an edge."""
 
-    label: Column | str
-    key: Column | str
-    id: Column | str
+    label: str
+    key: str
+    id: str
 
 
 SOURCE = End("src_label", "src_key", "src_id")
@@ -67,48 +66,36 @@ class Shape:
         """The rows that have every required column."""
         return drop_null_rows(rows, self.required)
 
-    def properties(self) -> dict[str, Column]:
+    def properties(self) -> dict[str, str]:
+        """The SQL expression of each property."""
         return {
-            name: fill_default(column, self.defaults[name]) if name in self.defaults else F.col(column)
+            name: fill_default(quoted(column), self.defaults.get(name))
             for name, column in self.columns.items()
         }
 
-    def node(self, *identity: Column | str) -> dict[str, Column]:
-        """The columns of a node. Texts in `identity` keep otherwise equal nodes apart."""
-        properties = self.properties()
-        return {"label": F.lit(self.name), "key": self._key(properties, identity), **properties}
+    def node(self, *identity: str) -> dict[str, str]:
+        """A layout for `fan_out`. Text expressions in `identity` keep equal nodes apart."""
+        return {"label": literal(self.name), "key": self._key(identity), **self.properties()}
 
-    def edge(
-        self, *identity: Column | str, source: End = SOURCE, target: End = TARGET
-    ) -> dict[str, Column]:
-        """The columns of an edge.
+    def end(self) -> End:
+        """A row's own node as the end of an edge, which needs no lookup."""
+        return End(literal(self.name), self._key(()), self.properties().get("id", NO_TEXT))
 
-        Its key is a fingerprint that ignores direction, followed by one byte for the direction.
+    def edge(self, *identity: str, source: End = SOURCE, target: End = TARGET) -> dict[str, str]:
+        """A layout for `fan_out`.
+
+        An edge's key is a fingerprint that ignores direction, and then one byte for the direction.
         """
-        properties = self.properties()
-        low, high = F.least(source.key, target.key), F.greatest(source.key, target.key)
-        direction = F.when(F.equal_null(source.key, low), b"\0").otherwise(b"\1")
-        key = F.concat(self._key(properties, (low, high, *identity)), direction)
-        head = map(as_column, (F.lit(self.name), key, *source, *target))
-        return {**dict(zip(EDGE_HEAD, head)), **properties}
-
-    def _key(self, properties: Mapping[str, Column], identity: Sequence[Column | str]) -> Column:
-        names = sorted(properties)
-        signature = F.lit(f"{self.name}({','.join(names)})")
-        return fingerprint(signature, *(properties[name] for name in names), *identity)
-
-
-def elements(rows: DataFrame, *layouts: Mapping[str, Column]) -> DataFrame:
-    """Turn each row into one node or edge per layout, in a single pass over the rows."""
-    if len(layouts) == 1:
-        return rows.select(*layouts[0].values()).toDF(*layouts[0])
-    names = list(dict.fromkeys(name for layout in layouts for name in layout))
-    absent = F.lit(None).cast("string")
-    structs = [
-        F.named_struct(*(cell for name in names for cell in (F.lit(name), layout.get(name, absent))))
-        for layout in layouts
-    ]
-    return rows.select(F.inline(F.array(*structs)))
+        ends = f"{source.key}, {target.key}"
+        undirected = self._key((f"least({ends})", f"greatest({ends})", *identity))
+        key = f"concat({undirected}, IF({source.key} <= {target.key}, X'00', X'01'))"
+        head = (literal(self.name), key, *source, *target)
+        return {**dict(zip(EDGE_HEAD, head)), **self.properties()}
+
+    def _key(self, identity: Sequence[str]) -> str:
+        properties = dict(sorted(self.properties().items()))
+        signature = literal(f"{self.name}({','.join(properties)})")
+        return fingerprint(signature, *properties.values(), *identity)
 
 
 class Graph(ABC):

@@ -1,4 +1,4 @@
-"""Count what a graph holds. Each count is one pass, summed in every task before the shuffle."""
+"""Count what a graph holds. Counts are summed in every task before the shuffle, hubs included."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logweave.graph.loads import ALL_LOADS, Load
 from logweave.graph.model import Graph
 from logweave.operators.shaping import small_frame, union_all
+from logweave.operators.skew import flag_parent
 from logweave.sources.csv_files import text_schema
 
 
@@ -58,3 +59,48 @@ def node_degrees(graph: Graph) -> DataFrame:
     return mentions.groupBy("label", "key", "id").agg(
         F.expr("count_if(leaves) AS out_degree"), F.expr("count_if(NOT leaves) AS in_degree")
     )
+
+
+def graph_integrity(graph: Graph) -> DataFrame:
+    """By `kind` and `name`: the `total`, the `repeated` keys, and the edge ends that are `dangling`.
+
+    In a sound graph the last two are 0 throughout.
+    """
+    known = graph.nodes().select(F.col("key").alias("id")).distinct()
+    edges = graph.edges().select("type", "key", "src_key", "dst_key")
+    edges = flag_parent(flag_parent(edges, "src_key", known, "has_src"), "dst_key", known, "has_dst")
+    elements = union_all(
+        [
+            graph.nodes().selectExpr("'node' AS kind", "label AS name", "key", "0 AS loose"),
+            edges.selectExpr(
+                "'edge' AS kind", "type AS name", "key", "2 - int(has_src) - int(has_dst) AS loose"
+            ),
+        ]
+    )
+    return elements.groupBy("kind", "name").agg(
+        F.expr("count(*) AS total"),
+        F.expr("count(*) - count(DISTINCT key) AS repeated"),
+        F.expr("sum(loose) AS dangling"),
+    )
+
+
+def graph_drift(graph: Graph, fresh: Graph) -> DataFrame:
+    """How far a graph is from a freshly built one, which tells when a rebuild is due.
+
+    By `kind` and `name`: the elements that are `unchanged`, those that are `outdated` because only
+    `graph` has them, and those that are `missing` from it.
+    """
+
+    def keys(side: Graph, flag: str) -> list[DataFrame]:
+        return [
+            side.nodes().selectExpr("'node' AS kind", "label AS name", "key", f"1 AS {flag}"),
+            side.edges().selectExpr("'edge' AS kind", "type AS name", "key", f"1 AS {flag}"),
+        ]
+
+    both = union_all([*keys(graph, "old"), *keys(fresh, "new")]).groupBy("kind", "name", "key")
+    seen = both.agg(F.expr("count(old) > 0 AS old"), F.expr("count(new) > 0 AS new"))
+    return seen.groupBy("kind", "name").agg(
+        F.expr("count_if(old AND new) AS unchanged"),
+        F.expr("count_if(NOT new) AS outdated"),
+        F.expr("count_if(NOT old) AS missing"),
+    )

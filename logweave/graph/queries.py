@@ -21,7 +21,7 @@ from logweave.graph.stored import StoredGraph
 from logweave.operators import assign
 from logweave.operators.skew import lookup
 from logweave.plans.export import bank_as_csv
-from logweave.plans.graph_task import direct_feed
+from logweave.plans.graph_task import direct_feed, scratch_graph
 from logweave.schemas import QUESTION_BANK
 from logweave.sources.csv_files import csv_scan
 from logweave.sources.graph_database import Outbox
@@ -31,11 +31,8 @@ from logweave.sources.tables import Tables
 _BANK_PROPERTIES = ("content", "question_type", "difficulty")
 
 
-def stored_graph(spark: SparkSession, data_dir: str, *loads: str) -> StoredGraph:
-    """A new stored graph that holds the named loads and all that they need."""
-    graph = StoredGraph(spark, scratch_path(spark, "graph"))
-    load_graph(graph, direct_feed(Tables.in_folder(spark, data_dir)), loads_for(*loads))
-    return graph
+def _stored(spark: SparkSession, data_dir: str, *loads: str) -> Graph:
+    return scratch_graph(Tables.in_folder(spark, data_dir), *loads)
 
 
 def _view(spark: SparkSession, data_dir: str, *loads: str) -> Graph:
@@ -44,27 +41,27 @@ def _view(spark: SparkSession, data_dir: str, *loads: str) -> Graph:
 
 def user_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current users that have an email address, as User nodes."""
-    return stored_graph(spark, data_dir, "users").nodes().select(*shapes.USER.columns)
+    return _stored(spark, data_dir, "users").nodes().select(*shapes.USER.columns)
 
 
 def school_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current schools that have a name and a region, as School nodes."""
-    return stored_graph(spark, data_dir, "schools").nodes().select(*shapes.SCHOOL.columns)
+    return _stored(spark, data_dir, "schools").nodes().select(*shapes.SCHOOL.columns)
 
 
 def paper_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current papers that have a description, as Paper nodes."""
-    return stored_graph(spark, data_dir, "papers").nodes().select(*shapes.PAPER.columns)
+    return _stored(spark, data_dir, "papers").nodes().select(*shapes.PAPER.columns)
 
 
 def tag_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current tags that have a name, as Tag nodes."""
-    return stored_graph(spark, data_dir, "tags").nodes().select(*shapes.TAG.columns)
+    return _stored(spark, data_dir, "tags").nodes().select(*shapes.TAG.columns)
 
 
 def question_compose(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exam Question nodes, each with the name of the Paper that its compose edge reaches."""
-    graph = stored_graph(spark, data_dir, "questions")
+    graph = _stored(spark, data_dir, "questions")
     papers = graph.nodes("Paper").selectExpr("key AS dst_key", "name AS paper_name")
     edges = lookup(graph.edges("compose").selectExpr("src_key AS key", "dst_key"), papers, "dst_key")
     composed = graph.nodes("Question").join(edges, "key")
@@ -73,25 +70,25 @@ def question_compose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_at_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges from users to their schools. Equal memberships are one edge."""
-    edges = stored_graph(spark, data_dir, "school_users").edges("study_at")
+    edges = _stored(spark, data_dir, "school_users").edges("study_at")
     return edges.selectExpr("src_id AS user_id", "dst_id AS school_id", *shapes.STUDY_AT.columns)
 
 
 def takes_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges from users to the papers they took, with each attempt's current scores."""
-    edges = stored_graph(spark, data_dir, "users_papers").edges("takes")
+    edges = _stored(spark, data_dir, "users_papers").edges("takes")
     return edges.select(*shapes.TAKES.columns)
 
 
 def answers_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges from users to the questions they answered, with the answer's text and score."""
-    edges = stored_graph(spark, data_dir, "users_questions").edges("answers")
+    edges = _stored(spark, data_dir, "users_questions").edges("answers")
     return edges.selectExpr("id", "src_id AS user_id", "dst_id AS question_id", "writing", "score")
 
 
 def has_tag_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges from nodes of any label to their tags."""
-    graph = stored_graph(spark, data_dir, "taggings")
+    graph = _stored(spark, data_dir, "taggings")
     names = graph.nodes("Tag").selectExpr("key AS dst_key", "name AS tag_name")
     tagged = lookup(graph.edges("has_tag"), names, "dst_key")
     return tagged.selectExpr("src_label", "src_id", "dst_id AS tag_id", "tag_name")
@@ -107,7 +104,7 @@ def curriculum_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curriculum_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges from each curriculum level to the next, with the nodes at both ends."""
-    graph = stored_graph(spark, data_dir, BankLoad.name)
+    graph = _stored(spark, data_dir, BankLoad.name)
     parents = graph.nodes().selectExpr("key AS src_key", "name AS src_name")
     children = graph.nodes().selectExpr(
         "key AS dst_key", "coalesce(name, id) AS dst", *_BANK_PROPERTIES
@@ -118,7 +115,7 @@ def curriculum_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def has_concept_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exam and bank Question with the concept that its random link reaches."""
-    graph = stored_graph(spark, data_dir, "concept_links")
+    graph = _stored(spark, data_dir, "concept_links")
     concepts = graph.nodes("Concept").selectExpr("key AS dst_key", "name AS concept")
     links = graph.edges("has_concept").selectExpr("src_key AS key", "dst_key")
     linked = graph.nodes("Question").join(lookup(links, concepts, "dst_key"), "key")
@@ -174,6 +171,11 @@ def graph_database_write(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the batches and rows delivered for each label and edge type. To reach a live database,
     pass a `Bolt` connection to `deliver_graph` instead.
     """
-    graph = stored_graph(spark, data_dir, *LOADED_TABLES, "concept_links")
+    graph = _stored(spark, data_dir, *LOADED_TABLES, "concept_links")
     outbox = partial(Outbox, scratch_path(spark, "outbox"))
     return deliver_graph(graph, outbox, shapes.LOOKUP_INDEXES)
+
+
+def graph_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the graph, and check that nothing is stored twice and no edge dangles."""
+    return profile.graph_integrity(_stored(spark, data_dir, *LOADED_TABLES, "concept_links"))

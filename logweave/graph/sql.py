@@ -1,5 +1,6 @@
 """What the graph queries return, in DuckDB's SQL."""
 
+from logweave.plans.sql import GRAPH_REBUILD
 from logweave.sql import BANK, ENTITIES, decimal_text
 
 USER_NODES = f"""
@@ -95,3 +96,6 @@ SELECT label, id::VARCHAR AS id,
        (SELECT count(*) FROM entity_edges WHERE src_label = n.label AND src_id = n.id) AS out_degree,
        (SELECT count(*) FROM entity_edges WHERE dst_label = n.label AND dst_id = n.id) AS in_degree
 FROM entity_nodes n"""
+
+GRAPH_INTEGRITY = f"""
+SELECT *, 0::BIGINT AS repeated, 0::BIGINT AS dangling FROM ({GRAPH_REBUILD}) WHERE total > 0"""

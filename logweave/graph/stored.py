@@ -51,7 +51,7 @@ class StoredGraph(Graph):
     def create_nodes(self, rows: DataFrame, shape: Shape, run: int, *row_key: str) -> DataFrame:
         """Store one new node per row without matching any, and return the rows with their `key`."""
         self.store.commit(self.stage_nodes(create_nodes(rows, shape, run, *row_key), [shape.name]))
-        return rows.withColumn("key", shape.node(*created_identity(run, row_key))["key"])
+        return rows.withColumn("key", F.expr(shape.node(*created_identity(run, row_key))["key"]))
 
     def stage_nodes(self, nodes: DataFrame, labels: Sequence[str]) -> Staged:
         return self._stage("nodes", nodes, "label", labels)

@@ -12,7 +12,7 @@ from logweave.operators import versions
 from logweave.operators.ordered import as_of_join
 from logweave.operators.shaping import union_all
 from logweave.operators.skew import find_hot_keys, flag_parent, lookup, with_parent
-from logweave.operators.snapshots import snapshots_as_of
+from logweave.operators.snapshots import latest_version_ids, snapshots_as_of
 from logweave.parallel import side_by_side
 from logweave.schemas import HISTORIES
 from logweave.sources.tables import Tables
@@ -33,6 +33,28 @@ _UNSTAMPED = {
 }
 
 
+def latest_snapshot(spark: SparkSession, data_dir: str, table: str = "users_questions") -> DataFrame:
+    """The whole newest version of every entity of one log, by default the largest."""
+    return Tables.in_folder(spark, data_dir).current(table)
+
+
+def log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log's versions, how many of them snapshots still show, and how far back those reach."""
+    tables = Tables.in_folder(spark, data_dir)
+
+    def profile(table: str) -> DataFrame:
+        return latest_version_ids(tables.read(table)).select(
+            F.lit(table).alias("table_name"),
+            F.expr("coalesce(sum(versions), 0) AS versions"),
+            F.expr("count(*) AS current_rows"),
+            F.expr("max(versions) AS longest_history"),
+            F.expr("min(sync_id) AS oldest_current_sync_id"),
+            F.expr("max(sync_id) AS last_sync_id"),
+        )
+
+    return union_all(map(profile, HISTORIES))
+
+
 def sync_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits that a sync misses in tables without an update stamp, column by column."""
     tables = Tables.in_folder(spark, data_dir)

@@ -6,13 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.algorithms.links import both_ways
+from logweave.graph.model import Graph
 from logweave.operators.shaping import union_all
 from logweave.operators.skew import lookup
 from logweave.sources.scratch import save
 
 
+def related_nodes(graph: Graph) -> DataFrame:
+    """The links, between node keys, along which the platform's graph is embedded.
+
+    Random concept links would only add noise, so they are left out. Instead a bank question is
+    tied to the exam question with its id, and its concept is tied directly to that question and to
+    the users who answered it. Without these shortcuts the curriculum forms a cluster of its own.
+    """
+    links = graph.edges().where("type != 'has_concept'").selectExpr("src_key AS src", "dst_key AS dst")
+    exam_questions = graph.edges("compose").selectExpr("src_id AS id", "src_key AS question")
+    taught = graph.edges("questions").selectExpr("src_key AS concept", "dst_key AS twin", "dst_id AS id")
+    twins = lookup(taught, exam_questions.distinct(), "id")
+    topics = twins.select("question", "concept").distinct()
+    answered = graph.edges("answers").selectExpr("src_key AS learner", "dst_key AS question")
+    studied = lookup(answered, topics, "question").select("learner", "concept")
+    shortcuts = (twins.select("question", "twin"), topics, studied)
+    return union_all([links, *(pairs.toDF("src", "dst") for pairs in shortcuts)])
+
+
 def embed_nodes(
-    nodes: DataFrame, links: DataFrame, size: int = 32, passes: int = 4, seed: int = 0
+    nodes: DataFrame, links: DataFrame, size: int = 32, passes: int = 6, seed: int = 0
 ) -> DataFrame:
     """A unit-length `embedding` for every `node`, such that nodes a few links apart lie close.
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from logweave.functions.values import moment
 from logweave.graph.curriculum import bank_lines
 from logweave.graph.loads import LOADED_TABLES
-from logweave.graph.queries import stored_graph
 from logweave.models import recommend
 from logweave.models.ability import fit_abilities
-from logweave.models.embeddings import embed_nodes
+from logweave.models.embeddings import embed_nodes, related_nodes
 from logweave.models.wording import fit_wording
 from logweave.operators.shaping import drop_null_rows
 from logweave.operators.skew import lookup
+from logweave.plans.graph_task import scratch_graph
 from logweave.reports.learning import graded_attempts
 from logweave.sources.tables import Tables
 
@@ -64,20 +64,8 @@ def predict_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def node_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector for every node of the graph, such that related nodes lie close together.
-
-    Random concept links would only add noise. Instead, a bank question is tied to the exam
-    question with its id, which is what connects the curriculum to users and papers.
-    """
-    graph = stored_graph(spark, data_dir, *LOADED_TABLES)
-    questions = graph.nodes("Question")
-    twins = lookup(
-        questions.where("paper_id IS NULL").selectExpr("id", "key AS src"),
-        questions.where("paper_id IS NOT NULL").selectExpr("id", "key AS dst"),
-        "id",
-    )
-    links = graph.edges().selectExpr("src_key AS src", "dst_key AS dst")
+    """A vector for every node of the graph, such that related nodes lie close together."""
+    graph = scratch_graph(Tables.in_folder(spark, data_dir), *LOADED_TABLES)
     nodes = graph.nodes().selectExpr("key AS node", "label", "id", "name")
-    vectors = embed_nodes(nodes, links.unionByName(twins.drop("id")))
-    embedded = nodes.join(vectors, "node")
+    embedded = nodes.join(embed_nodes(nodes, related_nodes(graph)), "node")
     return embedded.selectExpr("label", "hex(node) AS node_key", "id", "name", "embedding")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.hashing import fingerprint
+from logweave.functions.sql_text import fingerprint, quoted
 from logweave.operators.ranking import top_per_group
 from logweave.operators.skew import lookup
 from logweave.sources.scratch import save
@@ -35,7 +35,7 @@ class WordingModel:
 
     def predict(self, rows: DataFrame, text: str, label: str) -> DataFrame:
         """Add the column `label`. Equal texts are scored once, and get the same label."""
-        keyed = rows.withColumn("_text", fingerprint(text))
+        keyed = rows.withColumn("_text", F.expr(fingerprint(quoted(text))))
         distinct = keyed.select("_text", text).dropDuplicates(["_text"])
         used = distinct.select("_text", F.explode(words(text)).alias("word"))
         scores = lookup(used, self.evidence, "word").groupBy("_text", "label").sum("weight")

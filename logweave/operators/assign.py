@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.hashing import random_in_range
+from logweave.functions.values import random_in_range
 from logweave.operators.numbering import number_rows
 from logweave.operators.skew import lookup
 from logweave.sources.scratch import Saved

@@ -56,7 +56,7 @@ def without_keys_of(rows: DataFrame, batch: DataFrame, key: str = "id") -> DataF
 
 
 def _match_keys(rows: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
-    keys = batch.selectExpr(f"`{key}` AS _batch_key")
+    keys = batch.select(key).toDF("_batch_key")
     return rows.join(keys, F.equal_null(key, "_batch_key"), how)
 
 

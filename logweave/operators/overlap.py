@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.ranking import top_per_group
-from logweave.operators.skew import FANOUT_ROWS_PER_PIECE, find_hot_keys, lookup, salted_join
+from logweave.operators.skew import find_hot_keys, lookup, salted_join
 from logweave.sources.scratch import save
 
 # A tail shorter than allowed is still exact; this keeps each row that carries one small.
@@ -29,7 +29,7 @@ def overlaps(links: DataFrame, at_least: int = 1, min_jaccard: float = 0.0) -> D
     """
     links = save(links.toDF("owner", "member")).rows
     heads = save(_heads(links, at_least, min_jaccard)).rows
-    hot = find_hot_keys(heads, "member", FANOUT_ROWS_PER_PIECE)
+    hot = find_hot_keys(heads, "member", fans_out=True)
     a, b = (heads.toDF("member", x, f"size_{x}", f"tail_{x}", f"cut_{x}") for x in "ab")
     comparable = _jaccard(F.least("size_a", "size_b")) >= min_jaccard
     meetings = salted_join(a, b, "member", hot, spread="a").where("a < b").where(comparable)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.functions.sql_text import quoted
+
 
 def top_per_group(
     rows: DataFrame,
@@ -22,5 +24,5 @@ def top_per_group(
     """
     name = place or "_place"
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    top = rows.withColumn(name, number).where(f"`{name}` <= {count:d}")
+    top = rows.withColumn(name, number).where(f"{quoted(name)} <= {count:d}")
     return top if place else top.drop(name)

@@ -8,11 +8,10 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from logweave.functions.values import to_text
+from logweave.functions.sql_text import NO_TEXT, quoted, to_text
 
 
 def conform_schema(
@@ -22,38 +21,45 @@ def conform_schema(
 
     A column named in `exclude` is treated as missing.
     """
-    present = {field.name: field.dataType for field in rows.schema if field.name not in exclude}
+    present = set(rows.columns).difference(exclude)
 
-    def fitted(field: T.StructField):
-        if present.get(field.name) == field.dataType:
-            return field.name
-        value = F.col(field.name) if field.name in present else F.lit(None)
-        return value.cast(field.dataType.simpleString()).alias(field.name)
+    def fitted(field: T.StructField) -> str:
+        value = quoted(field.name) if field.name in present else "NULL"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
 
-    return rows.select(*map(fitted, schema))
-
-
-def all_text(rows: DataFrame) -> DataFrame:
-    """Render every column as text."""
-    typed = [field for field in rows.schema if not isinstance(field.dataType, T.StringType)]
-    if not typed:
-        return rows
-    return rows.withColumns({field.name: to_text(field.name, field.dataType) for field in typed})
+    return rows.selectExpr(*map(fitted, schema))
 
 
 def text_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named columns as text, null where the rows have no such column."""
-    present = set(rows.columns)
-    absent = {name: F.lit(None).cast("string") for name in names if name not in present}
-    return all_text((rows.withColumns(absent) if absent else rows).select(*names))
+    texts = {field.name: to_text(quoted(field.name), field.dataType) for field in rows.schema}
+    return rows.selectExpr(*(f"{texts.get(name, NO_TEXT)} AS {quoted(name)}" for name in names))
+
+
+def all_text(rows: DataFrame) -> DataFrame:
+    """Render every column as text."""
+    return text_columns(rows, rows.columns)
 
 
 def drop_null_rows(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Keep the rows that have a value in all the columns. Unlike `dropna`, this reaches the scan."""
-    tests = [f"`{name.replace('`', '``')}` IS NOT NULL" for name in columns]
+    """Keep the rows with a value in all the columns. Unlike `dropna`, this reaches the scan."""
+    tests = [f"{quoted(name)} IS NOT NULL" for name in columns]
     return rows.where(" AND ".join(tests)) if tests else rows
 
 
+def fan_out(rows: DataFrame, *layouts: Mapping[str, str]) -> DataFrame:
+    """Turn each row into one row per layout, in a single pass.
+
+    A layout maps column names to SQL expressions. A column that only others have is null text.
+    """
+    names = list(dict.fromkeys(name for layout in layouts for name in layout))
+    cells = [[f"{own.get(name, NO_TEXT)} AS {quoted(name)}" for name in names] for own in layouts]
+    if len(cells) == 1:
+        return rows.selectExpr(*cells[0])
+    structs = ", ".join(f"struct({', '.join(row)})" for row in cells)
+    return rows.selectExpr(f"inline(array({structs}))")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

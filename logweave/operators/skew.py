@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.functions.sql_text import quoted
+
 ROWS_PER_PIECE = 100_000
 # For many-to-many joins, where every row meets all of the other side's rows with its key.
 FANOUT_ROWS_PER_PIECE = 1_000
@@ -41,16 +43,16 @@ class HotKeys:
 
 def _key_hash(key: str) -> str:
     """Hashing the text lets columns of different integer types agree on what is hot."""
-    return f"xxhash64(CAST(`{key}` AS STRING))"
+    return f"xxhash64(CAST({quoted(key)} AS STRING))"
 
 
-def find_hot_keys(rows: DataFrame, key: str, rows_per_piece: int | None = None) -> HotKeys:
-    """Estimate which values of a column, null included, hold more than `rows_per_piece` rows.
+def find_hot_keys(rows: DataFrame, key: str, fans_out: bool = False) -> HotKeys:
+    """Estimate which values of a column, null included, hold more rows than one piece should.
 
     Only that column is read and only a thin sample is shuffled. The `MAX_HOT_KEYS` largest are
     kept; any other key holds at most a ten-thousandth of the rows and is processed in one piece.
     """
-    rows_per_piece = rows_per_piece or ROWS_PER_PIECE
+    rows_per_piece = FANOUT_ROWS_PER_PIECE if fans_out else ROWS_PER_PIECE
     fraction = min(1.0, _SAMPLED_PER_PIECE / rows_per_piece)
     per_piece = rows_per_piece * fraction
     counts = rows.select(key).sample(fraction, seed=0).groupBy(F.expr(_key_hash(key))).count()
@@ -92,21 +94,18 @@ def lookup(
     `rows`. It splits only if both sides come straight from a shuffle made for this join and no
     later step relies on it. A second join key, derived from the first, makes sure of both.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    for key in keys:
-        if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
-            raise TypeError(f"the two sides of a lookup differ in the type of {key!r}")
-    route = F.hash(*keys)
-    routed = rows.withColumn("_route", route)
-    return routed.join(table.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
+    keys = {key: f"_found_{key}" for key in ([on] if isinstance(on, str) else on)}
+    tests = ["{0} = {1} AND isnull({0}) = isnull({1})".format(*map(quoted, pair)) for pair in keys.items()]
+    condition = F.expr(" AND ".join(tests))
+    return rows.join(table.withColumnsRenamed(keys), condition, how).drop(*keys.values())
 
 
 def with_parent(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """The rows whose `column` is the `id` of a parent."""
-    return lookup(rows, parents.selectExpr(f"id AS `{column}`"), column, "left_semi")
+    return lookup(rows, parents.select("id").toDF(column), column, "left_semi")
 
 
 def flag_parent(rows: DataFrame, column: str, parents: DataFrame, flag: str) -> DataFrame:
     """Add a boolean `flag`: whether `column` is the `id` of a parent. Parent ids must be unique."""
-    known = parents.selectExpr(f"id AS `{column}`", f"true AS `{flag}`")
+    known = parents.selectExpr("id", "true").toDF(column, flag)
     return lookup(rows, known, column, "left").withColumn(flag, F.isnotnull(flag))

@@ -13,8 +13,8 @@ from logweave.operators.ranking import top_per_group
 
 
 def latest_version_ids(log: DataFrame, key: str = "id", version: str = "sync_id") -> DataFrame:
-    """The greatest version number of each key."""
-    return log.groupBy(key).agg(F.max(version).alias(version))
+    """The greatest version number of each key, and how many `versions` it has."""
+    return log.groupBy(key).agg(F.max(version).alias(version), F.expr("count(*) AS versions"))
 
 
 def latest_snapshot(log: DataFrame, key: str = "id", version: str = "sync_id") -> DataFrame:

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.values import bucket_of, to_text
+from logweave.functions.sql_text import literal, quoted, to_text
+from logweave.functions.values import bucket_of
 from logweave.operators import skew
 from logweave.operators.ordered import OrderedGroups, following, max_before, previous, sum_before
+from logweave.operators.shaping import fan_out
 
 
 def _arrivals(log: DataFrame) -> OrderedGroups:
@@ -79,12 +81,12 @@ def edits_since_first(log: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.min_by(values, "sync_id").alias("first"), F.max_by(values, "sync_id").alias("last"))
     )
     comparisons = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            to_text(F.col("first")[name], log.schema[name].dataType).alias("first_value"),
-            to_text(F.col("last")[name], log.schema[name].dataType).alias("last_value"),
-        )
+        {
+            "id": "id",
+            "column_name": literal(name),
+            "first_value": to_text(f"first.{quoted(name)}", log.schema[name].dataType),
+            "last_value": to_text(f"last.{quoted(name)}", log.schema[name].dataType),
+        }
         for name in columns
     ]
-    compared = ends.select("id", F.inline(F.array(*comparisons)))
-    return compared.where("first_value IS DISTINCT FROM last_value")
+    return fan_out(ends, *comparisons).where("first_value IS DISTINCT FROM last_value")

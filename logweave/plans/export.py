@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.functions.sql_text import quoted
 from logweave.functions.values import json_field
 from logweave.operators.shaping import conform_schema, union_all
 from logweave.operators.skew import find_hot_keys, lookup, salted_join
@@ -112,8 +113,8 @@ def describe_exports(exports: Store) -> DataFrame:
 
     def describe(name: str) -> DataFrame:
         lines = read_export(exports, name)
-        nulls = " + ".join(f"count_if(`{column}` IS NULL)" for column in lines.columns)
-        empties = " + ".join(f"count_if(`{column}` = '')" for column in lines.columns)
+        nulls = " + ".join(f"count_if({quoted(column)} IS NULL)" for column in lines.columns)
+        empties = " + ".join(f"count_if({quoted(column)} = '')" for column in lines.columns)
         return lines.select(
             F.lit(name).alias("table_name"),
             F.lit(",".join(lines.columns)).alias("header"),

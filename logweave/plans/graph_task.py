@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.graph.build import load_graph, unfinished_loads
-from logweave.graph.loads import ENTITY_LOADS, BankLoad, Feed, Load, RandomConceptLinks
+from logweave.graph.loads import ENTITY_LOADS, BankLoad, Feed, Load, RandomConceptLinks, loads_for
 from logweave.graph.stored import StoredGraph
 from logweave.plans.export import MANIFEST, export_snapshots, read_export
 from logweave.plans.sync import Sync, SyncReport
 from logweave.schemas import QUESTION_BANK
 from logweave.sources.csv_files import csv_scan
-from logweave.sources.databases import Source
 from logweave.sources.logs import LogStore
+from logweave.sources.scratch import scratch_path
 from logweave.sources.store import Store
 from logweave.sources.tables import Tables
 
@@ -83,14 +83,22 @@ def direct_feed(logs: Tables) -> Feed:
     return Feed(lambda name: MANIFEST[name](logs) if name in MANIFEST else logs.read(name), True)
 
 
+def scratch_graph(logs: Tables, *loads: str) -> StoredGraph:
+    """A new graph in the shared scratch folder, holding the named loads and all that they need."""
+    graph = StoredGraph(logs.spark, scratch_path(logs.spark, "graph"))
+    load_graph(graph, direct_feed(logs), loads_for(*loads))
+    return graph
+
+
 def sync_to_graph(
     warehouse: Warehouse,
-    sources: Mapping[str, Source],
+    sync: Sync,
     task: GraphTask,
     run_time: datetime | None = None,
     full: bool = False,
 ) -> list[SyncReport]:
     """Run all three stages: sources to logs, logs to CSV exports, and exports to the graph."""
-    reports = Sync(warehouse.logs, sources).run(run_time, full)
-    task.run(warehouse, resume=not any(report.appended for report in reports))
+    reports = sync.run(run_time, full)
+    unchanged = not any(report.appended for report in reports)
+    task.run(warehouse, Tables(warehouse.spark, sync.logs.read), resume=unchanged)
     return reports

@@ -17,6 +17,7 @@ from logweave.operators.skew import HotKeys, find_hot_keys
 from logweave.parallel import side_by_side
 from logweave.plans import export, graph_task
 from logweave.plans.graph_task import REBUILD, GraphTask, Warehouse
+from logweave.plans.sync import Sync
 from logweave.plans.upkeep import compact_log
 from logweave.schemas import LOGS
 from logweave.sources.databases import current_rows_sources
@@ -115,8 +116,8 @@ def sync_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     control = config_scan(tables.read("sync_config"))
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     warehouse.logs.set_control(control)
-    sources = current_rows_sources(tables, control)
-    graph_task.sync_to_graph(warehouse, sources, GraphTask(REBUILD), full=True)
+    sync = Sync(warehouse.logs, current_rows_sources(tables, control))
+    graph_task.sync_to_graph(warehouse, sync, GraphTask(REBUILD), full=True)
     edges = warehouse.graph.edges().withColumnRenamed("type", "edge_type")
     pairs = edges.groupBy("edge_type", "src_label", "src_id", "dst_label", "dst_id")
     return pairs.agg(F.expr("count(*) AS edges"))

@@ -31,7 +31,8 @@ def upsert_table(table: RangedTable, versions: DataFrame) -> DataFrame:
     actions = flag_parent(batch.select("id"), "id", before, "known").selectExpr(
         "id", "IF(known, 'replaced', 'inserted') AS action"
     )
-    return table.read().join(actions, "id", "left").fillna({"action": "kept"})
+    merged = table.read().join(actions, "id", "left")
+    return merged.select(*before.columns, F.expr("coalesce(action, 'kept') AS action"))
 
 
 def compact_log(store: Store, table: str, log: DataFrame | None = None) -> DataFrame:

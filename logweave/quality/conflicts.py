@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.functions.sql_text import literal
 from logweave.graph.curriculum import LEVEL_NAMES, PATH_COLUMNS, PATHS
-from logweave.graph.model import elements
 from logweave.graph.shapes import BANK_QUESTION
-from logweave.operators.shaping import union_all
+from logweave.operators.shaping import fan_out, union_all
 
 
 def question_id_collisions(
     exam_questions: DataFrame, lines: DataFrame, attempts: DataFrame
 ) -> DataFrame:
     """The ids that several Question nodes hold, and the attempts that would attach to them all."""
-    bank_questions = elements(lines, BANK_QUESTION.node()).select("id", "key").distinct()
+    bank_questions = fan_out(lines, BANK_QUESTION.node()).select("id", "key").distinct()
     mentions = [
         exam_questions.selectExpr("CAST(id AS STRING) AS id", "true AS exam"),
         bank_questions.selectExpr("id", "true AS bank"),
@@ -34,14 +34,14 @@ def ambiguous_paths(lines: DataFrame) -> DataFrame:
     outline = lines.groupBy(*PATH_COLUMNS, *(LEVEL_NAMES[label] for label in PATHS)).count()
     levels = [
         {
-            "label": F.lit(label),
-            "name": F.col(LEVEL_NAMES[label]),
-            "path": F.array(*parts),
-            "lines": F.col("count"),
+            "label": literal(label),
+            "name": LEVEL_NAMES[label],
+            "path": f"array({', '.join(parts)})",
+            "lines": "count",
         }
         for label, parts in PATHS.items()
     ]
-    nodes = elements(outline, *levels).groupBy("label", "name")
+    nodes = fan_out(outline, *levels).groupBy("label", "name")
     counted = nodes.agg(F.expr("count(DISTINCT path) AS paths"), F.expr("sum(lines) AS bank_rows"))
     return counted.where("paths > 1")
 

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from logweave.graph import entities
 from logweave.graph.curriculum import bank_lines
 from logweave.plans.graph_task import direct_feed
-from logweave.quality import conflicts, keys, losses
+from logweave.quality import conflicts, freshness, keys, losses
 from logweave.schemas import UNIQUE_KEYS
+from logweave.sources.databases import current_rows_sources
+from logweave.sources.logs import config_scan
 from logweave.sources.scratch import scratch_path
 from logweave.sources.store import Store
 from logweave.sources.tables import Tables
@@ -71,3 +73,10 @@ def attempt_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.attempt_total_mismatches(
         tables.current("users_papers"), tables.current("users_questions")
     )
+
+
+def sync_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next sync would fetch from each table, without fetching it."""
+    tables = Tables.in_folder(spark, data_dir)
+    control = config_scan(tables.read("sync_config"))
+    return freshness.sync_backlog(control, current_rows_sources(tables, control))

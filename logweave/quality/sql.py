@@ -1,6 +1,6 @@
 """What the data checks return, in DuckDB's SQL."""
 
-from logweave.sql import BANK, CURRENT, ENTITIES, TABLES, union
+from logweave.sql import BANK, CURRENT, ENTITIES, STAMPED_TABLES, TABLES, union
 
 CHECK_UNIQUE = union(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS key_value,
@@ -111,3 +111,20 @@ FROM cur_users_papers p LEFT JOIN cur_users_questions q ON q.users_paper_id = p.
 WHERE p.id IS NOT NULL
 GROUP BY p.id, p.score, p.answered_count
 HAVING p.score != question_points OR p.answered_count != questions_answered"""
+
+_SOURCE_ROWS = union(
+    f"""SELECT '{table}' AS target_table, sync_id, id, {table in STAMPED_TABLES} AS stamped,
+               {"updated_at" if table in STAMPED_TABLES else "NULL"} AS updated_at
+        FROM cur_{table}"""
+    for table in TABLES
+)
+
+SYNC_BACKLOG = f"""
+WITH {CURRENT},
+judged AS (
+    SELECT target_table, s.sync_id, s.id, s.id > last_id AS is_new,
+           is_new OR (stamped AND (updated_at > last_fetch OR last_fetch IS NULL)) AS is_pending
+    FROM sync_config LEFT JOIN ({_SOURCE_ROWS}) s USING (target_table))
+SELECT target_table, count(*) FILTER (is_pending) AS pending, count(*) FILTER (is_new) AS new_ids,
+       coalesce(max(id) FILTER (is_pending), 0) AS high_water
+FROM judged GROUP BY target_table"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logweave.algorithms.closure import ancestors_by_level
 from logweave.graph.curriculum import PATHS, level_links
 from logweave.graph.shapes import CONCEPT
-from logweave.operators.skew import FANOUT_ROWS_PER_PIECE, find_hot_keys, lookup, salted_join
+from logweave.operators.skew import find_hot_keys, lookup, salted_join
 from logweave.sources.scratch import save
 
 
@@ -24,7 +24,7 @@ def curriculum_coverage(lines: DataFrame, attempts: DataFrame) -> DataFrame:
     reach = ancestors_by_level(links, [*PATHS, CONCEPT.name])[CONCEPT.name].selectExpr(
         "ancestor_label AS label", "ancestor AS name", "descendant AS concept"
     )
-    hot = find_hot_keys(bundles, "concept", FANOUT_ROWS_PER_PIECE)
+    hot = find_hot_keys(bundles, "concept", fans_out=True)
     reached = salted_join(bundles, reach, "concept", hot, spread="bundle").drop("concept").distinct()
     node = ["label", "name"]
     concepts = reach.groupBy(*node).agg(F.expr("count(*) AS concepts"))

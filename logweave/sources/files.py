@@ -62,3 +62,8 @@ class Folder:
         if not self.owns(name):
             raise PermissionError(f"{self.path}/{name} was not made by this run")
         self._system.delete(self._locate(name), True)
+        self._own.discard(name)
+
+    def remove_all_own(self) -> None:
+        for name in list(self._own):
+            self.remove_own(name)

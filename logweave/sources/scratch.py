@@ -5,9 +5,8 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 from logweave.sources.files import Folder
 
 
-def scratch_root(spark: SparkSession) -> str:
+@cache
+def _scratch(spark: SparkSession) -> Folder:
     """This application's folder under `spark.checkpoint.dir`.
 
     Only a session on a single machine may leave that setting out.
@@ -27,12 +27,18 @@ def scratch_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="logweave-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/logweave-{context.applicationId}"
+    return Folder(spark, f"{shared.rstrip('/')}/logweave-{context.applicationId}")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid4().hex}"
+    folder = _scratch(spark)
+    return f"{folder.path}/{folder.fresh_name(f'{purpose}-')}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove what this session put in the shared folder. Results that read from there break."""
+    _scratch(spark).remove_all_own()
 
 
 def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -62,7 +68,7 @@ def save(rows: DataFrame, **metrics: Column) -> Saved:
     that multiply with every join of a loop.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, scratch_root(spark))
+    folder = _scratch(spark)
     name = folder.fresh_name("saved-")
     observed, observation = measured(rows, **metrics)
     observed.write.parquet(f"{folder.path}/{name}")

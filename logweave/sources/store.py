@@ -158,6 +158,16 @@ class Store:
         if missing := [Staged(table, schemas[table]) for table in schemas if table not in self]:
             self.commit(*missing)
 
+    def consolidate(self, table: str) -> None:
+        """Rewrite each part that many appends have scattered as one folder of even files."""
+        folders = self._entry(table)["folders"]
+        rewritten = [
+            self.stage(table, self.read(table, [part]).hint("rebalance"), [part], part=part)
+            for part in folders
+            if len(folders[part]) > 1
+        ]
+        self.commit(*rewritten)
+
     def sweep(self) -> None:
         """Remove the folders that this object wrote and has since replaced or dropped."""
         for folder in filter(self._data.owns, self._superseded):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators.snapshots import latest_snapshot
 from logweave.schemas import INPUTS
+from logweave.sources.logs import LogStore
 
 
 class Tables:
@@ -19,10 +20,20 @@ class Tables:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Tables:
-        """Tables stored as `<folder>/<name>.parquet`, read with their declared schemas."""
-        return cls(
-            spark, lambda name: spark.read.schema(INPUTS[name]).parquet(f"{folder}/{name}.parquet")
-        )
+        """The tables of a warehouse folder, or of a folder of `<name>.parquet` tables.
+
+        A warehouse has the logs and the control table; the question bank may lie beside them.
+        """
+        logs = LogStore(spark, f"{folder}/logs")
+
+        def read(name: str) -> DataFrame:
+            if name in logs:
+                return logs.read(name)
+            if name == "sync_config" and logs.control():
+                return logs.control_table()
+            return spark.read.schema(INPUTS[name]).parquet(f"{folder}/{name}.parquet")
+
+        return cls(spark, read)
 
     def current(self, name: str) -> DataFrame:
         """The newest version of each entity, soft-deleted or not."""

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweave.functions.hashing import fingerprint
-from logweave.functions.values import to_text
+from logweave.functions.sql_text import fingerprint, quoted, to_text
 from logweave.graph.loads import Feed, Load
 from logweave.graph.stored import StoredGraph
 from logweave.operators.shaping import union_all
@@ -67,8 +66,8 @@ class DropReplays(StreamJob):
 
     def stage(self, batch: DataFrame) -> Sequence[Staged]:
         content = batch.drop("sync_id")
-        texts = [to_text(column.name, column.dataType) for column in content.schema]
-        marked = content.withColumn("fingerprint", fingerprint(*texts))
+        texts = [to_text(quoted(column.name), column.dataType) for column in content.schema]
+        marked = content.withColumn("fingerprint", F.expr(fingerprint(*texts)))
         return [self._versions.stage_unseen(marked, ["fingerprint"])]
 
 
