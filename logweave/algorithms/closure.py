@@ -31,8 +31,10 @@ def ancestors_by_level(links: DataFrame, levels: Sequence[str]) -> dict[str, Dat
         )
         if upper in found:
             above = found[upper].withColumnRenamed("descendant", "parent")
-            extended = salted_join(step, above, "parent", hot, spread="child").groupBy(
-                "ancestor_label", "ancestor", F.expr("child AS descendant"), F.expr("depth + 1 AS depth")
+            extended = (
+                salted_join(step, above, "parent", hot, spread="child")
+                .groupBy("ancestor_label", "ancestor", F.col("child").alias("descendant"))
+                .agg(F.expr("max(depth) + 1 AS depth"), F.expr("sum(paths) AS paths"))
             )
-            found[lower] = found[lower].unionByName(extended.agg(F.expr("sum(paths) AS paths")))
+            found[lower] = found[lower].unionByName(extended)
     return found

@@ -23,7 +23,8 @@ def propagate_labels(
 
     def vote(labels: DataFrame, voter: str, node: str) -> DataFrame:
         votes = lookup(links, labels, voter).groupBy(node, "community").count()
-        return votes.groupBy(node).agg(F.expr("max(struct(count, community)).community AS community"))
+        winner = F.expr("max(struct(count, community)).community AS community")
+        return votes.groupBy(node).agg(winner)
 
     founders = save(links.select(founder, F.col(founder).alias("community")).distinct())
     for _ in range(passes - 1):

@@ -43,6 +43,5 @@ def _least_neighbors(links: DataFrame, salt: int) -> DataFrame:
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         links = lookup(links, leaders.toDF(end, f"new_{end}"), end)
-    between = links.where("new_src != new_dst")
-    ordered = between.selectExpr("least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst")
-    return ordered.distinct()
+    ordered = links.selectExpr("least(new_src, new_dst)", "greatest(new_src, new_dst)")
+    return ordered.toDF("src", "dst").where("src != dst").distinct()

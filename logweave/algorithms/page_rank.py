@@ -27,8 +27,8 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     walks, totals = [nodes.rows.selectExpr("node", "1D AS mass")], [float(max(nodes.count, 1))]
     while len(walks) <= iterations:
-        shares = walks[-1].join(senders, "node").selectExpr("node AS src", "mass / out_degree AS mass")
-        moved = lookup(links, shares, "src").groupBy("dst").agg(F.sum("mass"))
+        shares = walks[-1].join(senders, "node").selectExpr("node", "mass / out_degree")
+        moved = lookup(links, shares.toDF("src", "mass"), "src").groupBy("dst").sum("mass")
         walk = save(moved.toDF("node", "mass"), total=F.sum("mass"))
         if not walk.count:
             break
@@ -36,8 +36,10 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         totals.append(walk.metrics["total"])
 
     weights = _walk_weights(totals, iterations, damping)
-    weighted = [walk.withColumn("mass", F.col("mass") * weight) for walk, weight in zip(walks, weights)]
-    return union_all(weighted).groupBy("node").agg(F.sum("mass").alias("rank"))
+    weighted = union_all(
+        walk.withColumn("mass", F.col("mass") * weight) for walk, weight in zip(walks, weights)
+    )
+    return weighted.groupBy("node").agg(F.sum("mass").alias("rank"))
 
 
 def _walk_weights(totals: Sequence[float], iterations: int, damping: float) -> list[float]:

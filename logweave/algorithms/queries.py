@@ -79,7 +79,8 @@ def curriculum_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = bank_lines(Tables.in_folder(spark, data_dir).read("question_bank"))
     by_level = ancestors_by_level(save(level_links(lines)).rows, list(LEVEL_NAMES))
     pairs = union_all(
-        ancestors.withColumn("descendant_label", F.lit(label)) for label, ancestors in by_level.items()
+        ancestors.withColumn("descendant_label", F.lit(label))
+        for label, ancestors in by_level.items()
     )
     return pairs.select(
         "ancestor_label", "ancestor", "descendant_label", "descendant", "depth", "paths"

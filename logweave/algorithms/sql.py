@@ -76,7 +76,8 @@ _VOTES = ",\n".join(
     f"""{nodes}{after} AS MATERIALIZED (
         SELECT {node}, community FROM taken JOIN {voters}{before} USING ({voter})
         GROUP BY {node}, community
-        QUALIFY row_number() OVER (PARTITION BY {node} ORDER BY count(*) DESC, community DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY {node} ORDER BY count(*) DESC, community DESC) = 1)"""
     for step in range(10)
     for nodes, after, node, voters, before, voter in (
         ("users", step + 1, "user_id", "papers", step, "paper_id"),

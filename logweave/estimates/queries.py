@@ -69,4 +69,5 @@ def approx_similar_users(
 def approx_peer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, how many users took any of the same papers."""
     links = save(taken_papers(Tables.in_folder(spark, data_dir))).rows
-    return sketches.two_hop_counts(links, "user_id", "paper_id").withColumnRenamed("links", "papers")
+    counts = sketches.two_hop_counts(links, "user_id", "paper_id")
+    return counts.withColumnRenamed("links", "papers")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,18 +55,23 @@ def moment(time: datetime) -> Column:
     return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def epoch_micros(time: Column | str) -> Column:
-    """Microseconds on the wall clock since 1970, free of zones and daylight saving."""
-    elapsed = as_column(time).cast("timestamp_ntz") - moment(datetime(1970, 1, 1))
-    return (elapsed.cast("decimal(18,6)") * 1_000_000).cast("long")
-
-
 def bucket_of(number: Column | str, width: int) -> Column:
     """The index of the range of `width` consecutive integers that holds `number`."""
     number = as_column(number)
     return F.call_function("div", number, F.lit(width)) - (number % width < 0).cast("int")
 
 
+def time_slot(time: Column | str, length: timedelta) -> Column:
+    """The index of the period that holds a wall-clock time, free of zones and daylight saving."""
+    seconds = (as_column(time).cast("timestamp_ntz") - moment(datetime.min)).cast("long")
+    return F.call_function("div", seconds, F.lit(length // timedelta(seconds=1)))
+
+
+def slot_start(slot: Column | str, length: timedelta) -> Column:
+    """The wall-clock time at which a period of `time_slot` begins."""
+    return moment(datetime.min) + as_column(slot) * F.lit(length)
+
+
 def random_in_range(low: Column | int, high: Column | int, seed: int, *key: Column | str) -> Column:
     """An integer drawn uniformly from `low` to `high` inclusive.
 

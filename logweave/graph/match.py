@@ -38,7 +38,7 @@ def resolve_polymorphic(
 ) -> DataFrame:
     """Like `resolve_endpoint`, for rows that each name the label of their own node."""
     named = rows.withColumns({end.label: F.col(label_column), end.id: F.col(column)})
-    return lookup(named, as_end(drop_null_rows(graph.nodes(), ["id"]), end), [end.label, end.id])
+    return lookup(named, as_end(drop_null_rows(graph.nodes(), ["id"]), end), [end.id, end.label])
 
 
 def require_parent(rows: DataFrame, graph: Graph, label: str, column: str) -> DataFrame:

@@ -62,13 +62,14 @@ def node_degrees(graph: Graph) -> DataFrame:
 
 
 def graph_integrity(graph: Graph) -> DataFrame:
-    """By `kind` and `name`: the `total`, the `repeated` keys, and the edge ends that are `dangling`.
+    """By `kind` and `name`: the `total`, the `repeated` keys, and the `dangling` edge ends.
 
     In a sound graph the last two are 0 throughout.
     """
     known = graph.nodes().select(F.col("key").alias("id")).distinct()
     edges = graph.edges().select("type", "key", "src_key", "dst_key")
-    edges = flag_parent(flag_parent(edges, "src_key", known, "has_src"), "dst_key", known, "has_dst")
+    for end in ("src", "dst"):
+        edges = flag_parent(edges, f"{end}_key", known, f"has_{end}")
     elements = union_all(
         [
             graph.nodes().selectExpr("'node' AS kind", "label AS name", "key", "0 AS loose"),

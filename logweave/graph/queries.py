@@ -63,8 +63,8 @@ def question_compose(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exam Question nodes, each with the name of the Paper that its compose edge reaches."""
     graph = _stored(spark, data_dir, "questions")
     papers = graph.nodes("Paper").selectExpr("key AS dst_key", "name AS paper_name")
-    edges = lookup(graph.edges("compose").selectExpr("src_key AS key", "dst_key"), papers, "dst_key")
-    composed = graph.nodes("Question").join(edges, "key")
+    edges = graph.edges("compose").selectExpr("src_key AS key", "dst_key")
+    composed = graph.nodes("Question").join(lookup(edges, papers, "dst_key"), "key")
     return composed.select(*shapes.EXAM_QUESTION.columns, "paper_name")
 
 

@@ -93,8 +93,10 @@ FROM fans GROUP BY ALL"""
 NODE_DEGREES = f"""
 WITH {ENTITIES}
 SELECT label, id::VARCHAR AS id,
-       (SELECT count(*) FROM entity_edges WHERE src_label = n.label AND src_id = n.id) AS out_degree,
-       (SELECT count(*) FROM entity_edges WHERE dst_label = n.label AND dst_id = n.id) AS in_degree
+       (SELECT count(*) FROM entity_edges WHERE src_label = n.label AND src_id = n.id)
+           AS out_degree,
+       (SELECT count(*) FROM entity_edges WHERE dst_label = n.label AND dst_id = n.id)
+           AS in_degree
 FROM entity_nodes n"""
 
 GRAPH_INTEGRITY = f"""

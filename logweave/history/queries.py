@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import versions
@@ -33,7 +33,13 @@ _UNSTAMPED = {
 }
 
 
-def latest_snapshot(spark: SparkSession, data_dir: str, table: str = "users_questions") -> DataFrame:
+def _named(table: str) -> Column:
+    return F.lit(table).alias("table_name")
+
+
+def latest_snapshot(
+    spark: SparkSession, data_dir: str, table: str = "users_questions"
+) -> DataFrame:
     """The whole newest version of every entity of one log, by default the largest."""
     return Tables.in_folder(spark, data_dir).current(table)
 
@@ -44,7 +50,7 @@ def log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def profile(table: str) -> DataFrame:
         return latest_version_ids(tables.read(table)).select(
-            F.lit(table).alias("table_name"),
+            _named(table),
             F.expr("coalesce(sum(versions), 0) AS versions"),
             F.expr("count(*) AS current_rows"),
             F.expr("max(versions) AS longest_history"),
@@ -59,12 +65,10 @@ def sync_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits that a sync misses in tables without an update stamp, column by column."""
     tables = Tables.in_folder(spark, data_dir)
     edits = union_all(
-        versions.edits_since_first(tables.read(table), columns).withColumn("table_name", F.lit(table))
+        versions.edits_since_first(tables.read(table), columns).select(_named(table), "*")
         for table, columns in _UNSTAMPED.items()
     )
-    return edits.selectExpr(
-        "table_name", "id", "column_name", "first_value AS synced_value", "last_value AS source_value"
-    )
+    return edits.toDF("table_name", "id", "column_name", "synced_value", "source_value")
 
 
 def late_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +77,7 @@ def late_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def late(table: str) -> DataFrame:
         log = tables.read(table).select("sync_id", "id", "updated_at")
-        return versions.late_versions(log).select(F.lit(table).alias("table_name"), "*")
+        return versions.late_versions(log).select(_named(table), "*")
 
     return union_all(side_by_side(spark, late, _STAMPED))
 
@@ -84,15 +88,17 @@ def snapshot_as_of(
     """How every paper attempt stood at each of some past moments."""
     states = snapshots_as_of(Tables.in_folder(spark, data_dir).read("users_papers"), moments)
     deleted = F.isnotnull("deleted_at").alias("deleted")
-    return states.select("as_of", "id", "sync_id", "user_id", "paper_id", "status", "score", deleted)
+    return states.select(
+        "as_of", "id", "sync_id", "user_id", "paper_id", "status", "score", deleted
+    )
 
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a user's name and email, and so their node, stayed the same."""
-    users = Tables.in_folder(spark, data_dir).read("users")
     identity = ["name", "email"]
-    periods = versions.unchanged_periods(users.select("sync_id", "id", "updated_at", *identity), identity)
-    return periods.selectExpr(
+    users = Tables.in_folder(spark, data_dir).read("users")
+    log = users.select("sync_id", "id", "updated_at", *identity)
+    return versions.unchanged_periods(log, identity).selectExpr(
         "id",
         "period",
         *identity,
@@ -114,9 +120,8 @@ def live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     papers = undeleted("papers")
     questions = with_parent(undeleted("questions"), "paper_id", papers)
     sittings = with_parent(undeleted("users_papers"), "paper_id", papers)
-    attempts = lookup(
-        undeleted("users_questions"), questions.selectExpr("id AS question_id", "paper_id"), "question_id"
-    )
+    paper_of = questions.selectExpr("id AS question_id", "paper_id")
+    attempts = lookup(undeleted("users_questions"), paper_of, "question_id")
     return (
         flag_parent(attempts, "users_paper_id", sittings, "in_live_sitting")
         .where("users_paper_id IS NULL OR in_live_sitting")
@@ -139,5 +144,8 @@ def scores_as_of_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     now = tables.current("questions").selectExpr("id AS question_id", "score AS full_mark_now")
     return lookup(then, now, "question_id", "left").selectExpr(
-        *own, "in_force.sync_id AS question_sync_id", "in_force.score AS full_mark_then", "full_mark_now"
+        *own,
+        "in_force.sync_id AS question_sync_id",
+        "in_force.score AS full_mark_then",
+        "full_mark_now",
     )

@@ -7,7 +7,8 @@ LATEST_SNAPSHOT = f"SELECT * FROM {newest('users_questions')}"
 LOG_PROFILE = union(
     f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS versions,
                count(*) AS current_rows,
-               (SELECT count(*) FROM {table} GROUP BY id ORDER BY 1 DESC LIMIT 1) AS longest_history,
+               (SELECT count(*) FROM {table} GROUP BY id ORDER BY 1 DESC LIMIT 1)
+                   AS longest_history,
                min(sync_id) AS oldest_current_sync_id, max(sync_id) AS last_sync_id
         FROM {newest(table)}"""
     for table in TABLES

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame
@@ -52,7 +53,7 @@ def fit_abilities(
             F.expr("count(*) AS attempts"), F.expr("count_if(is_right) AS right_attempts")
         )
     )
-    guesses = side_by_side(graded.sparkSession, lambda key: _first_guess(pairs.rows, key), _OTHER_SIDE)
+    guesses = side_by_side(graded.sparkSession, partial(_first_guess, pairs.rows), _OTHER_SIDE)
     sides = dict(zip(_OTHER_SIDE, guesses))
     for key in islice(cycle(_OTHER_SIDE), steps or _GIVE_UP_AFTER):
         own, other = sides[key], sides[_OTHER_SIDE[key]]
@@ -98,7 +99,7 @@ def _first_guess(pairs: DataFrame, key: str) -> Saved:
 
 
 def _balancing_shift(own: Saved, other: Saved) -> float:
-    """What to add to one side and take from the other. No chance moves, and the prior gains most."""
+    """What the prior would add to one side and take from the other, which changes no chance."""
     gap = (other.metrics["total"] or 0.0) - (own.metrics["total"] or 0.0)
     return gap / max(own.count + other.count, 1)
 
@@ -106,8 +107,8 @@ def _balancing_shift(own: Saved, other: Saved) -> float:
 def _newton_step(pairs: DataFrame, key: str, own: Saved, other: Saved) -> Saved:
     """Move one side, as if both had first been balanced."""
     other_key = _OTHER_SIDE[key]
-    joined = lookup(pairs, own.rows.selectExpr(f"id AS {key}", "value"), key)
-    joined = lookup(joined, other.rows.selectExpr(f"id AS {other_key}", "value AS against"), other_key)
+    opposed = lookup(pairs, other.rows.select("id", "value").toDF(other_key, "against"), other_key)
+    joined = lookup(opposed, own.rows.select("id", "value").toDF(key, "value"), key)
     shift = _balancing_shift(own, other)
     measured = (
         joined.withColumn("chance", F.expr("1 / (1 + exp(-value - against))"))

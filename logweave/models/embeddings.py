@@ -11,6 +11,9 @@ from logweave.operators.shaping import union_all
 from logweave.operators.skew import lookup
 from logweave.sources.scratch import save
 
+# Vectors travel as whole multiples of 1 / _UNIT, which compress well and add up alike in any order.
+_UNIT = 1 << 22
+
 
 def related_nodes(graph: Graph) -> DataFrame:
     """The links, between node keys, along which the platform's graph is embedded.
@@ -19,15 +22,15 @@ def related_nodes(graph: Graph) -> DataFrame:
     tied to the exam question with its id, and its concept is tied directly to that question and to
     the users who answered it. Without these shortcuts the curriculum forms a cluster of its own.
     """
-    links = graph.edges().where("type != 'has_concept'").selectExpr("src_key AS src", "dst_key AS dst")
+    links = graph.edges().where("type != 'has_concept'").select("src_key", "dst_key")
     exam_questions = graph.edges("compose").selectExpr("src_id AS id", "src_key AS question")
-    taught = graph.edges("questions").selectExpr("src_key AS concept", "dst_key AS twin", "dst_id AS id")
-    twins = lookup(taught, exam_questions.distinct(), "id")
+    taught = graph.edges("questions").select("src_key", "dst_key", "dst_id")
+    twins = lookup(taught.toDF("concept", "twin", "id"), exam_questions.distinct(), "id")
     topics = twins.select("question", "concept").distinct()
     answered = graph.edges("answers").selectExpr("src_key AS learner", "dst_key AS question")
     studied = lookup(answered, topics, "question").select("learner", "concept")
     shortcuts = (twins.select("question", "twin"), topics, studied)
-    return union_all([links, *(pairs.toDF("src", "dst") for pairs in shortcuts)])
+    return union_all(pairs.toDF("src", "dst") for pairs in (links, *shortcuts))
 
 
 def embed_nodes(
@@ -40,23 +43,23 @@ def embed_nodes(
     whole graph to one point. A node without links keeps its random vector.
     """
     axes = [f"x{axis}" for axis in range(size)]
+    length = F.expr(f"sqrt(greatest(1D, {' + '.join(f'1D * {axis} * {axis}' for axis in axes)}))")
+
+    def damped(sums: DataFrame) -> DataFrame:
+        scaled = sums.withColumn("scale", _UNIT / (length * F.sqrt("degree")))
+        return scaled.selectExpr("src", *(f"bigint({axis} * scale) AS {axis}" for axis in axes))
+
     itself = nodes.selectExpr("node AS src", "node AS dst")
     steps = save(union_all([both_ways(links), itself]).distinct())
-    degrees = steps.rows.groupBy("src").agg(F.expr("count(*) AS degree"))
-    random = [f"xxhash64({seed:d}, '{axis}', src) / pow(2, 63) AS {axis}" for axis in axes]
-    length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
-    damped = [F.expr(f"sum({axis} * damping) AS {axis}") for axis in axes]
-
-    vectors = save(degrees.selectExpr("src", "degree", *random).withColumn("length", length))
+    degree = F.expr("count(*) AS degree")
+    random = [f"xxhash64({seed:d}, '{axis}', src) AS {axis}" for axis in axes]
+    vectors = save(damped(steps.rows.groupBy("src").agg(degree).selectExpr("*", *random)))
+    totals = [F.expr(f"sum({axis}) AS {axis}") for axis in axes]
     for _ in range(passes):
-        senders = vectors.rows.withColumn("damping", F.expr("1 / (length * sqrt(degree))"))
-        summed = (
-            lookup(steps.rows, senders, "src")
-            .groupBy(F.col("dst").alias("src"))
-            .agg(F.expr("count(*) AS degree"), *damped)
-        )
-        earlier, vectors = vectors, save(summed.withColumn("length", length))
+        received = lookup(steps.rows, vectors.rows, "src").groupBy(F.col("dst").alias("src"))
+        earlier, vectors = vectors, save(damped(received.agg(degree, *totals)))
         earlier.discard()
     steps.discard()
-    unit = ", ".join(f"{axis} / length" for axis in axes)
-    return vectors.rows.selectExpr("src AS node", f"CAST(array({unit}) AS ARRAY<FLOAT>) AS embedding")
+    unit = ", ".join(f"float({axis} / length)" for axis in axes)
+    measured = vectors.rows.withColumn("length", length)
+    return measured.selectExpr("src AS node", f"array({unit}) AS embedding")

@@ -15,9 +15,9 @@ from logweave.models.ability import fit_abilities
 from logweave.models.embeddings import embed_nodes, related_nodes
 from logweave.models.wording import fit_wording
 from logweave.operators.shaping import drop_null_rows
-from logweave.operators.skew import lookup
 from logweave.plans.graph_task import scratch_graph
 from logweave.reports.learning import graded_attempts
+from logweave.sources.scratch import save
 from logweave.sources.tables import Tables
 
 TRAINING_ENDS = datetime(2024, 11, 1)
@@ -26,9 +26,14 @@ TRAINING_ENDS = datetime(2024, 11, 1)
 _STEPS_FOR_PREDICTION = 3
 
 
+def _graded(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables.in_folder(spark, data_dir)
+    return graded_attempts(tables.current("users_questions"), tables.current("questions"))
+
+
 def ability_and_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ability and every question's difficulty, fitted to all graded attempts."""
-    model = fit_abilities(graded_attempts(Tables.in_folder(spark, data_dir)))
+    model = fit_abilities(_graded(spark, data_dir))
     users = model.abilities.selectExpr("'User' AS label", "*")
     return users.unionByName(model.difficulties.selectExpr("'Question' AS label", "*"))
 
@@ -37,11 +42,11 @@ def predict_right_answers(
     spark: SparkSession, data_dir: str, training_ends: datetime = TRAINING_ENDS
 ) -> DataFrame:
     """The chance of full marks for each later attempt, learned from the earlier ones."""
-    graded = graded_attempts(Tables.in_folder(spark, data_dir))
+    shown = ("sync_id", "user_id", "question_id", "is_right")
+    graded = save(_graded(spark, data_dir).select(*shown, "created_at")).rows
     is_earlier = F.col("created_at") < moment(training_ends)
     model = fit_abilities(graded.where(is_earlier), steps=_STEPS_FOR_PREDICTION)
-    later = graded.where(~is_earlier)
-    return model.predict(later.select("sync_id", "user_id", "question_id", "is_right"))
+    return model.predict(graded.where(~is_earlier).select(*shown))
 
 
 def recommend_papers(

@@ -38,8 +38,9 @@ class WordingModel:
         keyed = rows.withColumn("_text", F.expr(fingerprint(quoted(text))))
         distinct = keyed.select("_text", text).dropDuplicates(["_text"])
         used = distinct.select("_text", F.explode(words(text)).alias("word"))
-        scores = lookup(used, self.evidence, "word").groupBy("_text", "label").sum("weight")
-        best = top_per_group(scores.toDF("_text", label, "_score"), ["_text"], [F.desc("_score"), label])
+        weights = lookup(used, self.evidence, "word")
+        scores = weights.groupBy("_text", "label").sum("weight").toDF("_text", label, "_score")
+        best = top_per_group(scores, ["_text"], [F.desc("_score"), label])
         labelled = lookup(keyed, best, "_text", "left")
         return labelled.select(*rows.columns, F.coalesce(label, F.lit(self.fallback)).alias(label))
 
@@ -58,7 +59,8 @@ def fit_wording(examples: DataFrame, text: str, label: str) -> WordingModel:
     by_word = uses.rows.groupBy("word").agg(F.expr("sum(count) AS of_word"))
     by_label = uses.rows.groupBy("label").agg(F.expr("sum(count) AS of_label"))
     share = F.expr("count / of_word")
-    telling = lookup(lookup(uses.rows, by_word, "word").where(share >= _MIN_SHARE), by_label, "label")
+    telling = lookup(uses.rows, by_word, "word").where(share >= _MIN_SHARE)
     lift = share * (uses.metrics["total"] or 0) / F.col("of_label")
     weight = F.floor(F.log1p(_OWN_WEIGHT * lift) * 1e6).alias("weight")
-    return WordingModel(telling.select("word", "label", weight), commonest and commonest["label"])
+    evidence = lookup(telling, by_label, "label").select("word", "label", weight)
+    return WordingModel(evidence, commonest and commonest["label"])

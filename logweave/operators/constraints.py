@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.shaping import drop_null_rows
-from logweave.operators.skew import lookup
 
 _EXAMPLES_SHOWN = 3
 
@@ -25,10 +24,15 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], *details: Column) -> Dat
     return groups.agg(F.expr("count(*) AS row_count"), *details).where("row_count > 1")
 
 
-def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The children whose keys are not null and belong to no parent."""
-    known = parents.select(*keys).distinct()
-    return lookup(drop_null_rows(children, keys), known, keys, "left_anti")
+def missing_parents(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct non-null keys that children name and no parent has.
+
+    Both sides are reduced to their keys before the one shuffle, so a hot key costs nothing.
+    """
+    named = drop_null_rows(children, keys).select(*keys, F.lit(False).alias("_known"))
+    mentions = named.union(parents.select(*keys, F.lit(True)))
+    known = mentions.groupBy(*keys).agg(F.max("_known").alias("_known"))
+    return known.where("NOT _known").drop("_known")
 
 
 def rows_with_nulls(rows: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -8,17 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logweave.functions.values import bucket_of, epoch_micros
+from logweave.functions.values import time_slot
 from logweave.operators.ranking import top_per_group
 from logweave.operators.shaping import drop_null_rows, union_all
 from logweave.operators.skew import HotKeys, lookup
 
-_MICROS_PER_MINUTE = 60_000_000
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -125,7 +124,7 @@ def as_of_join(
         F.col("updated_at").alias(time),
         F.struct("updated_at", "sync_id", *columns).alias("_version"),
     )
-    minutes = bucket_of(epoch_micros(time), _MICROS_PER_MINUTE)
+    minutes = time_slot(time, timedelta(minutes=1))
     timelines = OrderedGroups(key, [time, "_asks"], minutes, hot)
 
     def answered(probes: DataFrame) -> DataFrame:

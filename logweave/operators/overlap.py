@@ -59,9 +59,8 @@ def _heads(links: DataFrame, at_least: int, min_jaccard: float) -> DataFrame:
     needed = F.greatest(F.lit(at_least), F.ceil(F.col("size") * min_jaccard - 1e-9))
     sizes = links.groupBy("owner").agg(F.expr("count(*) AS size")).where(F.col("size") >= at_least)
     popularity = links.groupBy("member").agg(F.expr("struct(count(*), member) AS popularity"))
-    most_popular = top_per_group(
-        lookup(links, popularity, "member"), ["owner"], [F.desc("popularity")], _LONGEST_TAIL, "place"
-    )
+    weighed = lookup(links, popularity, "member")
+    most_popular = top_per_group(weighed, ["owner"], [F.desc("popularity")], _LONGEST_TAIL, "place")
     in_tail = F.col("place") < needed
     owners = (
         most_popular.join(sizes, "owner")

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.values import bucket_of, epoch_micros
+from logweave.functions.values import time_slot
 
 
 def merge_sessions(stretches: DataFrame, key: str, gap: timedelta) -> DataFrame:
@@ -18,16 +18,14 @@ def merge_sessions(stretches: DataFrame, key: str, gap: timedelta) -> DataFrame:
     the same gap-long slot are summed before the shuffle, which bounds a key's rows by the calendar
     rather than by its activity.
     """
-    gap_micros = gap // timedelta(microseconds=1)
     totals = [
         F.expr("min(first_at) AS first_at"),
         F.expr("max(last_at) AS last_at"),
         F.expr("sum(events) AS events"),
     ]
-    slot = bucket_of(epoch_micros("first_at"), gap_micros)
-    slots = stretches.groupBy(key, slot.alias("slot")).agg(*totals)
+    slots = stretches.groupBy(key, time_slot("first_at", gap).alias("slot")).agg(*totals)
     timeline = Window.partitionBy(key).orderBy("slot")
     reached = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    breaks = slots.withColumn("breaks", epoch_micros("first_at") - epoch_micros(reached) > gap_micros)
+    breaks = slots.withColumn("breaks", F.col("first_at") - reached > F.lit(gap))
     numbered = breaks.withColumn("session", F.count_if("breaks").over(timeline))
     return numbered.groupBy(key, "session").agg(*totals).drop("session")

@@ -95,8 +95,8 @@ def lookup(
     later step relies on it. A second join key, derived from the first, makes sure of both.
     """
     keys = {key: f"_found_{key}" for key in ([on] if isinstance(on, str) else on)}
-    tests = ["{0} = {1} AND isnull({0}) = isnull({1})".format(*map(quoted, pair)) for pair in keys.items()]
-    condition = F.expr(" AND ".join(tests))
+    pairs = [(quoted(key), quoted(found)) for key, found in keys.items()]
+    condition = F.expr(" AND ".join(f"{a} = {b} AND isnull({a}) = isnull({b})" for a, b in pairs))
     return rows.join(table.withColumnsRenamed(keys), condition, how).drop(*keys.values())
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logweave.operators.numbering import number_rows
 from logweave.operators.ranking import top_per_group
 from logweave.operators.skew import lookup
+from logweave.sources.scratch import save
 
 _POSITIONS_PER_BLOCK = 4096
 
@@ -19,26 +20,31 @@ def first_unseen(
 ) -> DataFrame:
     """For each reader and each of their lists, the first `count` unseen items, by `place` from 1.
 
-    `items` has `list` and `item`, ranked by `order`; `readers` has `reader` and `list`; `seen` has
-    `reader` and `item`. None repeats a row. A reader who has seen `n` items finds the answer in a
-    list's first `n + count` positions, so only those are looked up, never the whole list.
+    `items` are distinct rows of `list` and `item`, ranked by `order`. `readers` are distinct rows
+    of `reader` and `list`, and should be stored. `seen` has `reader` and `item`. A reader who has
+    seen `n` items of a list finds the answer in its first `n + count` positions, so only those are
+    tried, never the whole list.
     """
     ranked = number_rows(items, ["list", *order], "position").rows
-    spans = ranked.groupBy("list").agg(F.expr("min(position) AS top"), F.expr("max(position) AS end"))
-    seen_counts = seen.groupBy("reader").agg(F.expr("count(*) AS seen"))
+    ranked = ranked.select("list", "item", "position")
+    in_lists = lookup(lookup(seen, readers, "reader"), ranked, ["item", "list"])
+    taken = save(in_lists.select("reader", "list", "position").distinct()).rows
+    reading = ["reader", "list"]
+
+    spans = ranked.groupBy("list").agg(F.min("position"), F.max("position"))
     reaches = (
-        lookup(readers, spans, "list")
-        .join(seen_counts, "reader", "left")
-        .withColumn("end", F.expr(f"least(end, top + coalesce(seen, 0) + {count - 1:d})"))
-    )
-    # Blocks spread out the positions of a reader who has seen a large part of all items.
-    blocks = reaches.withColumn("top", F.expr(f"explode(sequence(top, end, {_POSITIONS_PER_BLOCK}))"))
-    probes = blocks.repartition("reader", "top").selectExpr(
-        "reader",
-        "list",
-        f"explode(sequence(top, least(end, top + {_POSITIONS_PER_BLOCK - 1}))) AS position",
+        lookup(readers, spans.toDF("list", "low", "high"), "list")
+        .join(taken.groupBy(*reading).count(), reading, "left")
+        .withColumn("high", F.expr(f"least(high, low + coalesce(count, 0) + {count - 1:d})"))
     )
-    offers = lookup(probes, ranked.select("position", "item"), "position")
-    unseen = offers.join(seen, ["reader", "item"], "left_anti")
-    best = top_per_group(unseen, ["reader", "list"], ["position"], count, "place")
-    return best.select("reader", "list", "place", "item")
+    free = _positions(reaches).join(taken, ["position", "reader"], "left_anti")
+    best = top_per_group(free, reading, ["position"], count, "place")
+    return lookup(best, ranked.drop("list"), "position").select(*reading, "place", "item")
+
+
+def _positions(reaches: DataFrame) -> DataFrame:
+    """Every `position` from `low` to `high`. A long range is shared among tasks in blocks."""
+    size = _POSITIONS_PER_BLOCK
+    blocks = reaches.withColumn("low", F.expr(f"explode(sequence(low, high, {size}))"))
+    within = F.expr(f"explode(sequence(low, least(high, low + {size - 1})))")
+    return blocks.repartition("reader", "low").withColumn("position", within)

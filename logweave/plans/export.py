@@ -92,11 +92,11 @@ def export_snapshots(logs: Tables, exports: Store, names: Iterable[str] = MANIFE
     )
     exports.commit(*written)
     for export in written:
-        log.info("exported %s: %d rows in %s", export.table, export.count, *exports.paths(export.table))
+        log.info("exported %d rows to %s", export.count, *exports.paths(export.table))
 
 
 def bank_as_csv(tables: Tables) -> str:
-    """Write a question bank that is held as a table to a CSV folder, the form the graph task takes."""
+    """Write a question bank that is held as a table to a CSV folder, for the graph task."""
     path = scratch_path(tables.spark, "question_bank")
     csv_export(tables.read("question_bank"), path)
     return path

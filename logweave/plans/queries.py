@@ -83,8 +83,8 @@ def keyed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = {"users": "id", "users_questions": "user_id"}
 
     def store(table: str) -> KeyedTable:
-        key = keys[table]
-        keyed = KeyedTable(spark, f"{table}_{uuid4().hex}", scratch_path(spark, table), [key], buckets)
+        key, name = keys[table], f"{table}_{uuid4().hex}"
+        keyed = KeyedTable(spark, name, scratch_path(spark, table), [key], buckets)
         hot = HotKeys() if key == "id" else find_hot_keys(tables.read(table), key)
         keyed.ensure(tables.current(table), hot)
         return keyed

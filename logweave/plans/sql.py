@@ -72,7 +72,8 @@ EXPORT_SNAPSHOTS = f"WITH {CURRENT}\n" + union(
                (SELECT count(*) FROM {rows}) AS row_count,
                count(*) FILTER (field IS NULL) AS null_values,
                count(*) FILTER (field = '') AS empty_values
-        FROM (SELECT unnest([{header.replace(",", "::VARCHAR, ")}::VARCHAR]) AS field FROM {rows})"""
+        FROM (SELECT unnest([{header.replace(",", "::VARCHAR, ")}::VARCHAR]) AS field
+              FROM {rows})"""
     for name, (rows, header) in _EXPORTS.items()
 )
 

@@ -63,8 +63,8 @@ class Refresh:
 
     def changes(self, *columns: str) -> DataFrame:
         """The ids whose row appears, disappears or differs in `columns`; see `diff_by_key`."""
-        sides = (side.where("id IS NOT NULL").select("id", *columns) for side in (self.old, self.new))
-        return diff_by_key(*sides)
+        old, new = (side.where("id IS NOT NULL") for side in (self.old, self.new))
+        return diff_by_key(old.select("id", *columns), new.select("id", *columns))
 
 
 class AnsweredAttempts:
@@ -117,6 +117,8 @@ class AnsweredAttempts:
     def _affected(self, attempts: DataFrame, answers: DataFrame) -> DataFrame:
         """The current attempts that have a new version, or whose answer has one."""
         current = self._attempts.read()
+        if self._joined.name not in self.store:
+            return current
         flagged = flag_parent(current, "id", attempts.select("id").distinct(), "revised")
         flagged = flag_parent(flagged, "answer_id", answers.select("id").distinct(), "rewritten")
-        return flagged.where(F.expr("revised OR rewritten OR id IS NULL")).select(*current.columns)
+        return flagged.where("revised OR rewritten OR id IS NULL").select(*current.columns)

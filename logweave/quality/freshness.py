@@ -35,13 +35,14 @@ def sync_audit(sync: Sync) -> DataFrame:
     """Compare every log's newest rows with its whole source, by `target_table` and `id`.
 
     The `finding` is 'never_fetched', 'deleted_at_source' or 'edit_missed'. A checkpoint sees none
-    of these if the id is old and the stamp is old or absent. Only ids and fingerprints are shuffled.
+    of these if the id is old and the stamp is old or absent. Rows are compared by fingerprint.
     """
     control = sync.logs.control()
 
     def audit(table: str) -> DataFrame:
         schema = sync.logs.schema(table)
-        fetched = union_all(sync.fetch(row, full=True) for row in control if row.target_table == table)
+        feeding = [row for row in control if row.target_table == table]
+        fetched = union_all(sync.fetch(row, full=True) for row in feeding)
         compared = [schema[name] for name in fetched.columns if name in schema.names[1:]]
         content = fingerprint(*(to_text(quoted(field.name), field.dataType) for field in compared))
         logged, source = (

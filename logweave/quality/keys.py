@@ -1,4 +1,4 @@
-"""The declared unique and foreign keys. They are reported on, and block a sync only on request."""
+"""The declared unique and foreign keys. They are reported, and block a sync only on request."""
 
 from __future__ import annotations
 
@@ -7,54 +7,44 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.operators.constraints import orphans, repeated_keys, require_none
-from logweave.operators.shaping import union_all
+from logweave.functions.sql_text import literal
+from logweave.operators.constraints import missing_parents, repeated_keys, require_none
+from logweave.operators.shaping import fan_out, union_all
+from logweave.operators.skew import lookup
 from logweave.schemas import FOREIGN_KEYS, UNIQUE_KEYS
+from logweave.sources.scratch import save
 from logweave.sources.store import Store
+from logweave.sources.tables import Tables
 
-CHILD_TABLES = tuple(dict.fromkeys(key.table for key in FOREIGN_KEYS))
+_CHILD_TABLES = tuple(dict.fromkeys(key.table for key in FOREIGN_KEYS))
+_PARENT = ("missing_id", "parent_table")
 
 
 def unique_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The values that repeat in a column declared unique, with the span of their `sync_id`s."""
-    values = union_all(
-        rows.select(F.lit(table).alias("table_name"), F.col("sync_id").alias("version"), "*").unpivot(
-            ["table_name", "version"], UNIQUE_KEYS[table], "column_name", "key_value"
-        )
-        for table, rows in tables.items()
-    )
+
+    def values(table: str) -> DataFrame:
+        common = {"table_name": literal(table), "sync_id": "sync_id"}
+        keys = ({"column_name": literal(name), "key_value": name} for name in UNIQUE_KEYS[table])
+        return fan_out(tables[table], *(common | key for key in keys))
+
     return repeated_keys(
-        values,
+        union_all(map(values, tables)),
         ["table_name", "column_name", "key_value"],
-        F.expr("min(version) AS first_sync_id"),
-        F.expr("max(version) AS last_sync_id"),
+        F.expr("min(sync_id) AS first_sync_id"),
+        F.expr("max(sync_id) AS last_sync_id"),
     )
 
 
-def foreign_key_violations(
-    children: Mapping[str, DataFrame], read_parent: Callable[[str], DataFrame]
-) -> DataFrame:
-    """One row per child row and foreign key that names no parent.
+def foreign_key_violations(tables: Tables) -> DataFrame:
+    """One row per current row and foreign key that names no parent.
 
-    All keys go through one join, so a table is read once however many keys it has.
+    The missing parents are found first. They are usually few, and then the rows that name them
+    are picked out without another shuffle.
     """
-    keys = [key for key in FOREIGN_KEYS if key.table in children]
-
-    def claims(table: str) -> DataFrame:
-        own = [f"'{key.column}', '{key.parent}', {key.column}" for key in keys if key.table == table]
-        return children[table].selectExpr(
-            f"'{table}' AS table_name",
-            "sync_id",
-            "id",
-            f"stack({len(own)}, {', '.join(own)}) AS (column_name, parent_table, missing_id)",
-        )
-
-    parents = union_all(
-        read_parent(parent).selectExpr(f"'{parent}' AS parent_table", "id AS missing_id")
-        for parent in dict.fromkeys(key.parent for key in keys)
-    )
-    found = orphans(union_all(map(claims, children)), parents, ["parent_table", "missing_id"])
-    return found.select("table_name", "column_name", "sync_id", "id", "parent_table", "missing_id")
+    missing = save(_missing({table: tables.read(table) for table in _CHILD_TABLES}, tables.read))
+    claims = _claims({table: tables.current(table) for table in _CHILD_TABLES})
+    return lookup(claims, missing.rows, _PARENT, "left_semi")
 
 
 def enforce_keys(logs: Store) -> Callable[[str, DataFrame], None]:
@@ -66,8 +56,36 @@ def enforce_keys(logs: Store) -> Callable[[str, DataFrame], None]:
 
     def validate(table: str, batch: DataFrame) -> None:
         require_none(unique_key_violations({table: batch}), f"the {table} batch repeats keys")
-        if table in CHILD_TABLES:
-            missing = foreign_key_violations({table: batch}, logs.read)
+        if table in _CHILD_TABLES:
+            missing = _missing({table: batch}, logs.read)
             require_none(missing, f"the {table} batch names missing parents")
 
     return validate
+
+
+def _claims(children: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per child row and foreign key, so that a table is read once for all of its keys."""
+
+    def layouts(table: str) -> list[dict[str, str]]:
+        return [
+            {
+                "table_name": literal(table),
+                "column_name": literal(key.column),
+                "sync_id": "sync_id",
+                "id": "id",
+                "parent_table": literal(key.parent),
+                "missing_id": key.column,
+            }
+            for key in FOREIGN_KEYS
+            if key.table == table
+        ]
+
+    return union_all(fan_out(rows, *layouts(table)) for table, rows in children.items())
+
+
+def _missing(children: Mapping[str, DataFrame], read: Callable[[str], DataFrame]) -> DataFrame:
+    parents = union_all(
+        read(parent).selectExpr("id", literal(parent)).toDF(*_PARENT)
+        for parent in dict.fromkeys(key.parent for key in FOREIGN_KEYS if key.table in children)
+    )
+    return missing_parents(_claims(children), parents, _PARENT)

@@ -29,10 +29,10 @@ def quarantine_offenders(store: Store, feed: Feed, names: Sequence[str]) -> Data
         return store.stage(quarantine_table(load.name), offenders, replace=True)
 
     store.commit(*side_by_side(store.spark, stage, loads))
-    return union_all(
-        store.read(quarantine_table(name)).select(F.lit(name).alias("table_name"), "id", "null_columns")
-        for name in names
+    offenders = union_all(
+        store.read(quarantine_table(name)).withColumn("table_name", F.lit(name)) for name in names
     )
+    return offenders.select("table_name", "id", "null_columns")
 
 
 def dropped_rows(tables: Tables) -> DataFrame:

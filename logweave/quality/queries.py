@@ -34,9 +34,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rows that name a parent which does not exist."""
-    tables = Tables.in_folder(spark, data_dir)
-    children = {table: tables.current(table) for table in keys.CHILD_TABLES}
-    return keys.foreign_key_violations(children, tables.read)
+    return keys.foreign_key_violations(Tables.in_folder(spark, data_dir))
 
 
 def check_merge_keys(spark: SparkSession, data_dir: str) -> DataFrame:

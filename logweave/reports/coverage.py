@@ -25,11 +25,14 @@ def curriculum_coverage(lines: DataFrame, attempts: DataFrame) -> DataFrame:
         "ancestor_label AS label", "ancestor AS name", "descendant AS concept"
     )
     hot = find_hot_keys(bundles, "concept", fans_out=True)
-    reached = salted_join(bundles, reach, "concept", hot, spread="bundle").drop("concept").distinct()
+    reached = salted_join(bundles, reach, "concept", hot, spread="bundle")
     node = ["label", "name"]
     concepts = reach.groupBy(*node).agg(F.expr("count(*) AS concepts"))
-    questions = reached.groupBy(*node).agg(
-        F.expr("sum(question_ids) AS question_ids"), F.expr("sum(attempts) AS attempts")
+    questions = (
+        reached.drop("concept")
+        .distinct()
+        .groupBy(*node)
+        .agg(F.expr("sum(question_ids) AS question_ids"), F.expr("sum(attempts) AS attempts"))
     )
     return concepts.join(questions, node)
 
@@ -37,10 +40,8 @@ def curriculum_coverage(lines: DataFrame, attempts: DataFrame) -> DataFrame:
 def _bundles(concept_links: DataFrame, attempts: DataFrame) -> DataFrame:
     """Each concept's bundles, with their totals. A question with over two concepts is its own."""
     uses = attempts.groupBy(F.expr("CAST(question_id AS STRING) AS child")).count()
-    bundle = F.expr(
-        "named_struct('first', min(parent), 'last', max(parent), 'id', IF(count(*) > 2, child, NULL))"
-    )
-    questions = concept_links.groupBy("child").agg(bundle.alias("bundle")).join(uses, "child", "left")
+    bundle = F.expr("struct(min(parent), max(parent), IF(count(*) > 2, child, NULL)) AS bundle")
+    questions = concept_links.groupBy("child").agg(bundle).join(uses, "child", "left")
     return (
         lookup(concept_links, questions, "child")
         .groupBy(F.col("parent").alias("concept"), "bundle")

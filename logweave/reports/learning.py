@@ -6,35 +6,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.ranking import top_per_group
-from logweave.operators.shaping import drop_null_rows
+from logweave.operators.shaping import drop_null_rows, fan_out
 from logweave.operators.skew import lookup
 from logweave.operators.unseen import first_unseen
-from logweave.sources.tables import Tables
+from logweave.sources.scratch import save
 
 
-def graded_attempts(tables: Tables) -> DataFrame:
-    """The marked current attempts at questions that carry points, with `full_mark` and `is_right`."""
-    marked = drop_null_rows(tables.current("users_questions"), ["user_id", "score"])
-    questions = tables.current("questions").where("score > 0")
-    full_marks = questions.selectExpr("id AS question_id", "score AS full_mark")
-    return lookup(marked, full_marks, "question_id").withColumn("is_right", F.expr("score >= full_mark"))
+def graded_attempts(attempts: DataFrame, questions: DataFrame) -> DataFrame:
+    """The marked attempts at questions that carry points, with `full_mark` and `is_right`."""
+    full_marks = questions.where("score > 0").selectExpr("id AS question_id", "score AS full_mark")
+    marked = lookup(drop_null_rows(attempts, ["user_id", "score"]), full_marks, "question_id")
+    return marked.withColumn("is_right", F.expr("score >= full_mark"))
 
 
 def question_statistics(graded: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each question's attempts, takers, share of right attempts and most common wrong answer."""
-    totals = graded.groupBy("question_id").agg(
-        F.expr("count(*) AS attempts"),
-        F.expr("count(DISTINCT user_id) AS takers"),
-        F.expr("count_if(is_right) / count(*) AS right_share"),
+    """Each question's attempts, takers, share of right attempts and most common wrong answer.
+
+    Attempts are read once, and are tallied by user and by wrong answer in the same shuffle.
+    """
+    written = lookup(graded, answers.selectExpr("id AS answer_id", "writing"), "answer_id", "left")
+    common = {"question_id": "question_id", "is_right": "is_right"}
+    entries = fan_out(
+        written,
+        {**common, "user_id": "user_id"},
+        {**common, "user_id": "bigint(NULL)", "wrong": "IF(is_right, NULL, writing)"},
+    )
+    tallies = (
+        entries.where("user_id IS NOT NULL OR wrong IS NOT NULL")
+        .groupBy("question_id", "user_id", "wrong")
+        .agg(F.expr("count(*) AS attempts"), F.expr("count_if(is_right) AS right_attempts"))
     )
-    texts = answers.where("writing IS NOT NULL").selectExpr("id AS answer_id", "writing AS common_wrong")
-    wrong = (
-        lookup(graded.where("NOT is_right"), texts, "answer_id")
-        .groupBy("question_id", "common_wrong")
-        .agg(F.expr("count(*) AS common_wrong_count"))
+    totals = tallies.groupBy("question_id").agg(
+        F.expr("sum(attempts) FILTER (WHERE wrong IS NULL) AS attempts"),
+        F.expr("count(user_id) AS takers"),
+        F.expr("sum(right_attempts) AS right_attempts"),
+        F.expr("min(struct(-attempts AS rank, wrong)) FILTER (WHERE wrong IS NOT NULL) AS top"),
+    )
+    return totals.selectExpr(
+        "question_id",
+        "attempts",
+        "takers",
+        "right_attempts / attempts AS right_share",
+        "top.wrong AS common_wrong",
+        "coalesce(-top.rank, 0) AS common_wrong_count",
     )
-    commonest = top_per_group(wrong, ["question_id"], [F.desc("common_wrong_count"), "common_wrong"])
-    return totals.join(commonest, "question_id", "left").fillna(0, ["common_wrong_count"])
 
 
 def concept_questions(lines: DataFrame) -> DataFrame:
@@ -68,8 +83,10 @@ def practice_questions(
     suggestions = first_unseen(
         items=concept_questions(lines).toDF("list", "item"),
         order=["item"],
-        readers=weakest.selectExpr("user_id AS reader", "concept AS list"),
-        seen=tried.distinct(),
+        readers=save(weakest.selectExpr("user_id AS reader", "concept AS list")).rows,
+        seen=tried,
         count=count,
     )
-    return suggestions.selectExpr("reader AS user_id", "place", "list AS concept", "item AS question_id")
+    return suggestions.selectExpr(
+        "reader AS user_id", "place", "list AS concept", "item AS question_id"
+    )

@@ -26,7 +26,8 @@ def paper_results(papers: DataFrame, takes: DataFrame, hot: HotKeys) -> DataFram
         F.expr("max(score) AS best_score"),
     )
     histogram = takes.where("score IS NOT NULL").groupBy("paper_id", "score").count()
-    ascending = OrderedGroups("paper_id", ["score"], F.expr("rint(CAST(score AS DOUBLE) * 100)"), hot)
+    hundredths = F.expr("rint(CAST(score AS DOUBLE) * 100)")
+    ascending = OrderedGroups("paper_id", ["score"], hundredths, hot)
     running = ascending.scan(histogram, below=sum_before("count"))
     medians = (
         lookup(running, totals.select("paper_id", "scored"), "paper_id")
@@ -63,7 +64,9 @@ def co_taken_papers(taken: DataFrame, min_users: int, count: int) -> DataFrame:
         "stack(2, a, b, size_a, b, a, size_b) AS (paper_id, other_paper_id, users)", "shared"
     )
     best = top_per_group(pairs, ["paper_id"], [F.desc("shared"), "other_paper_id"], count, "place")
-    return best.selectExpr("paper_id", "place", "other_paper_id", "shared", "shared / users AS share")
+    return best.selectExpr(
+        "paper_id", "place", "other_paper_id", "shared", "shared / users AS share"
+    )
 
 
 def answers_without_takes(answers: DataFrame, questions: DataFrame, takes: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def answers_without_takes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who answered a paper's questions without having taken the paper."""
     tables = Tables.in_folder(spark, data_dir)
     attempts = tables.current("users_papers").where("id IS NOT NULL")
-    return papers.answers_without_takes(entities.answers(tables), entities.questions(tables), attempts)
+    answers, questions = entities.answers(tables), entities.questions(tables)
+    return papers.answers_without_takes(answers, questions, attempts)
 
 
 def marking_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,25 +48,31 @@ def marking_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     return papers.marking_turnaround(Tables.in_folder(spark, data_dir).current("users_papers"))
 
 
+def _graded(tables: Tables) -> DataFrame:
+    return learning.graded_attempts(tables.current("users_questions"), tables.current("questions"))
+
+
 def question_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hard each question proved, and its most common wrong answer."""
     tables = Tables.in_folder(spark, data_dir)
-    return learning.question_statistics(learning.graded_attempts(tables), tables.current("answers"))
+    return learning.question_statistics(_graded(tables), tables.current("answers"))
 
 
 def concept_mastery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's share of the possible points on each concept."""
     tables = Tables.in_folder(spark, data_dir)
     lines = bank_lines(tables.read("question_bank"))
-    return learning.concept_mastery(learning.graded_attempts(tables), lines)
+    return learning.concept_mastery(_graded(tables), lines)
 
 
 def practice_questions(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Untried bank questions for each user, from the concept they do worst in."""
     tables = Tables.in_folder(spark, data_dir)
     lines = bank_lines(tables.read("question_bank"))
-    mastery = learning.concept_mastery(learning.graded_attempts(tables), lines)
-    return learning.practice_questions(mastery, lines, tables.current("users_questions"), count)
+    attempts = save(tables.current("users_questions").select("user_id", "question_id", "score"))
+    graded = learning.graded_attempts(attempts.rows, tables.current("questions"))
+    mastery = learning.concept_mastery(graded, lines)
+    return learning.practice_questions(mastery, lines, attempts.rows, count)
 
 
 def curriculum_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ related AS (
     FROM taken a JOIN taken b ON b.user_id = a.user_id AND b.paper_id != a.paper_id
     GROUP BY ALL HAVING shared >= 3)
 SELECT paper_id,
-       (row_number() OVER (PARTITION BY paper_id ORDER BY shared DESC, other_paper_id))::INT AS place,
+       (row_number() OVER (PARTITION BY paper_id ORDER BY shared DESC, other_paper_id))::INT
+           AS place,
        other_paper_id, shared, shared / takers AS share
 FROM related JOIN (SELECT paper_id, count(*) AS takers FROM taken GROUP BY ALL) USING (paper_id)
 QUALIFY place <= 10"""

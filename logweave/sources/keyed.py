@@ -36,14 +36,9 @@ class KeyedTable:
             if {column.name for column in columns if column.isBucket} != set(self.keys):
                 raise ValueError(f"{self.name} exists, but is not clustered on {list(self.keys)}")
             return
-        placed = rows.withColumns(
-            {
-                _HOT: (hot.pieces(self.keys[0]) > 1).cast("int"),
-                "_bucket": F.pmod(F.hash(*self.keys), F.lit(self.buckets)),
-            }
-        )
+        placed = rows.withColumn(_HOT, (hot.pieces(self.keys[0]) > 1).cast("int"))
         # One writer per bucket, or several if the bucket is oversized.
-        writer = placed.hint("rebalance", "_bucket").drop("_bucket").write.partitionBy(_HOT)
+        writer = placed.hint("rebalance", self.buckets, *self.keys).write.partitionBy(_HOT)
         clustered = writer.bucketBy(self.buckets, *self.keys).sortBy(*self.keys)
         clustered.saveAsTable(self.name, format="parquet", path=self.path)
 
@@ -52,15 +47,18 @@ class KeyedTable:
 
     def totals_for(self, owners: DataFrame, **totals: Column) -> DataFrame:
         """Add to each owner the aggregates over the rows with its keys, null if there are none."""
-        table = self.spark.table(self.name)
-        joined = owners.join(self._grouped(table.where(f"{_HOT} = 0"), totals), list(self.keys), "left")
-        if not Folder(self.spark, self.path).exists(f"{_HOT}=1"):
+        bucketed = self.spark.table(self.name).where(f"{_HOT} = 0")
+        joined = self._with_totals(owners, bucketed, totals)
+        hot_folder = Folder(self.spark, f"{self.path}/{_HOT}=1")
+        if not hot_folder.exists():
             return joined
-        hot_rows = self.spark.read.schema(table.drop(_HOT).schema).parquet(f"{self.path}/{_HOT}=1")
+        hot_rows = self.spark.read.schema(self.read().schema).parquet(hot_folder.path)
         hot_totals = {f"_hot_{name}": total for name, total in totals.items()}
-        both = joined.join(self._grouped(hot_rows, hot_totals), list(self.keys), "left")
-        merged = {name: F.coalesce(name, f"_hot_{name}") for name in totals}
-        return both.withColumns(merged).drop(*hot_totals)
+        either = {name: F.coalesce(name, f"_hot_{name}") for name in totals}
+        return self._with_totals(joined, hot_rows, hot_totals).withColumns(either).drop(*hot_totals)
 
-    def _grouped(self, rows: DataFrame, totals: dict[str, Column]) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*(total.alias(name) for name, total in totals.items()))
+    def _with_totals(
+        self, owners: DataFrame, rows: DataFrame, totals: dict[str, Column]
+    ) -> DataFrame:
+        named = [total.alias(name) for name, total in totals.items()]
+        return owners.join(rows.groupBy(*self.keys).agg(*named), list(self.keys), "left")

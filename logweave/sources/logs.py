@@ -86,13 +86,15 @@ class LogStore(Store):
         """
         start = self.last_sync_id(table)
         numbered = number_rows(batch, map(F.asc_nulls_last, order), "sync_id", first=start + 1)
-        staged = self._stage_numbered(table, conform_schema(numbered.rows, self.schema(table)), start)
+        versions = conform_schema(numbered.rows, self.schema(table))
+        staged = self._stage_numbered(table, versions, last_if_empty=start)
         numbered.discard()
         return staged
 
     def stage_import(self, table: str, versions: DataFrame, schema: T.StructType) -> Staged:
         """Stage versions that already have their `sync_id` as the whole content of a log."""
-        return replace(self._stage_numbered(table, conform_schema(versions, schema), 0), replace=True)
+        staged = self._stage_numbered(table, conform_schema(versions, schema), last_if_empty=0)
+        return replace(staged, replace=True)
 
     def drop(self, table: str) -> None:
         """Drop a log, which must exist, and rewind its checkpoints to the beginning.

@@ -13,6 +13,7 @@ from logweave.sources.store import PART, Staged, Store
 
 IDS_PER_RANGE = 1 << 22
 MAX_PARTS = 4096
+_WRITERS_PER_PART = 64
 
 
 @dataclass(frozen=True)
@@ -44,9 +45,11 @@ class RangedTable:
         return self.store.read(self.name, parts)
 
     def stage(self, rows: DataFrame, replace: bool | Collection[str] = False) -> Staged:
-        """Write rows in files of even size; a large part is spread over several writers."""
-        placed = rows.withColumn(PART, self._part()).hint("rebalance", PART)
-        return self.store.stage(self.name, placed, replace)
+        """Write rows in files of even size. Even a single part is shared among many writers."""
+        writer = F.pmod(F.hash(*rows.columns), F.lit(_WRITERS_PER_PART))
+        placed = rows.withColumns({PART: self._part(), "_writer": writer})
+        balanced = placed.hint("rebalance", PART, "_writer").drop("_writer")
+        return self.store.stage(self.name, balanced, replace)
 
     def stage_merge(
         self, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]

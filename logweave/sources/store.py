@@ -93,7 +93,8 @@ class Store:
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """The committed rows of a table, or of some of its parts, in their declared types."""
-        return self._scan(self.paths(table, parts), self.schema(table), self._entry(table)["format"])
+        format = self._entry(table)["format"]
+        return self._scan(self.paths(table, parts), self.schema(table), format)
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """The rows of one staged change, for checks before it is committed."""

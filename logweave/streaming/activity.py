@@ -8,14 +8,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.values import epoch_micros
+from logweave.functions.values import slot_start, time_slot
 from logweave.operators.sessions import merge_sessions
 from logweave.operators.shaping import drop_null_rows, union_all
 from logweave.sources.ranged import IDS_PER_RANGE, RangedTable
 from logweave.sources.store import Staged, Store
 from logweave.streaming.runner import StreamJob
 
-_HOUR = ["table_name", "hour_start"]
+_HOUR = timedelta(hours=1)
 
 
 class HourlyChanges(StreamJob):
@@ -27,17 +27,18 @@ class HourlyChanges(StreamJob):
 
     def __init__(self, store: Store, period: timedelta = timedelta(days=32)):
         super().__init__(store, "hourly_changes")
-        width = period // timedelta(microseconds=1)
-        self._seen = RangedTable(store, "hourly_entities", epoch_micros("hour_start"), width)
+        self._seen = RangedTable(store, "hourly_entities", "hour", period // _HOUR)
 
     @staticmethod
     def interleave(streams: Mapping[str, DataFrame]) -> DataFrame:
         """One stream of the stamped versions of several tables."""
-        hour = "make_timestamp_ntz(year(day), month(day), day(day), hour(updated_at), 0, 0)"
         return union_all(
-            versions.where("updated_at IS NOT NULL")
-            .withColumns({"table_name": F.lit(table), "day": F.to_date("updated_at")})
-            .selectExpr("table_name", f"{hour} AS hour_start", "id", "deleted_at")
+            versions.where("updated_at IS NOT NULL").select(
+                F.lit(table).alias("table_name"),
+                time_slot("updated_at", _HOUR).alias("hour"),
+                "id",
+                "deleted_at",
+            )
             for table, versions in streams.items()
         )
 
@@ -45,17 +46,22 @@ class HourlyChanges(StreamJob):
         return self.store.read(self.name)
 
     def stage(self, batch: DataFrame) -> Sequence[Staged]:
-        sightings = batch.where("id IS NOT NULL").select(*_HOUR, "id")
+        sightings = batch.where("id IS NOT NULL").select("id", "hour", "table_name")
         first_sightings = self._seen.stage_unseen(sightings, sightings.columns)
-        deleted = "IF(deleted_at IS NULL, 0L, 1L) AS deletions"
-        additions = [
-            batch.selectExpr(*_HOUR, "1L AS versions", "0L AS entities", deleted),
-            self.store.read_staged(first_sightings).selectExpr(*_HOUR, "1L AS entities"),
-            *([self.read()] if self.name in self.store else []),
+        marked = [
+            batch.withColumn("is_version", F.lit(True)),
+            self.store.read_staged(first_sightings).withColumn("is_entity", F.lit(True)),
         ]
+        added = union_all(marked).groupBy("table_name", "hour").agg(
+            slot_start("hour", _HOUR).alias("hour_start"),
+            F.expr("count(is_version) AS versions"),
+            F.expr("count(is_entity) AS entities"),
+            F.expr("count(deleted_at) AS deletions"),
+        )
+        both = union_all([added, self.read()]) if self.name in self.store else added
         sums = [F.sum(name).alias(name) for name in ("versions", "entities", "deletions")]
+        counts = both.groupBy("table_name", "hour_start").agg(*sums)
         # The counts grow with the calendar, not with the traffic, so they are rewritten whole.
-        counts = union_all(additions).groupBy(*_HOUR).agg(*sums)
         return [first_sightings, self.store.stage(self.name, counts, replace=True)]
 
 
@@ -66,7 +72,10 @@ class StudySessions(StreamJob):
     """
 
     def __init__(
-        self, store: Store, gap: timedelta = timedelta(minutes=30), ids_per_range: int = IDS_PER_RANGE
+        self,
+        store: Store,
+        gap: timedelta = timedelta(minutes=30),
+        ids_per_range: int = IDS_PER_RANGE,
     ):
         super().__init__(store, "study_sessions")
         self._gap = gap

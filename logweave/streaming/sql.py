@@ -39,7 +39,8 @@ HOURLY_CHANGES = union(
 
 STUDY_SESSIONS = """
 WITH study_events AS (
-    FROM (SELECT DISTINCT id, user_id, created_at FROM users_questions) WHERE COLUMNS(*) IS NOT NULL),
+    FROM (SELECT DISTINCT id, user_id, created_at FROM users_questions)
+    WHERE COLUMNS(*) IS NOT NULL),
 marked AS (
     SELECT *, created_at > lag(created_at) OVER timeline + INTERVAL 30 MINUTE AS breaks
     FROM study_events WINDOW timeline AS (PARTITION BY user_id ORDER BY created_at, id)),

@@ -46,10 +46,11 @@ class KeepLatest(StreamJob):
 
     def stage(self, batch: DataFrame) -> Sequence[Staged]:
         newest = F.max_by(F.struct(*batch.columns), "sync_id").alias("newest")
+        versions = F.sum("versions").alias("versions")
 
         def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            by_id = stored.unionByName(arrived).groupBy("id")
-            return by_id.agg(newest, F.expr("sum(versions) AS versions")).select("newest.*", "versions")
+            merged = stored.unionByName(arrived).groupBy("id").agg(newest, versions)
+            return merged.select("newest.*", "versions")
 
         return [self._snapshot.stage_merge(batch.selectExpr("*", "1L AS versions"), merge)]
 
@@ -81,12 +82,11 @@ class JoinAttemptsToAnswers(StreamJob):
     @staticmethod
     def interleave(attempts: DataFrame, answers: DataFrame) -> DataFrame:
         """One stream of both, so that a single checkpoint says how far each has been read."""
-        return union_all(
-            [attempts.withColumn("is_answer", F.lit(False)), answers.withColumn("is_answer", F.lit(True))]
-        )
+        return union_all([attempts, answers.withColumn("is_answer", F.lit(True))])
 
     def stage(self, batch: DataFrame) -> Sequence[Staged]:
-        refresh = self._table.stage_refresh(batch.where("NOT is_answer"), batch.where("is_answer"))
+        attempts, answers = batch.where("is_answer IS NULL"), batch.where("is_answer")
+        refresh = self._table.stage_refresh(attempts, answers)
         refresh.affected.discard()
         return [refresh.staged]
 

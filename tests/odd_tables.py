@@ -90,7 +90,9 @@ def write_odd_tables(folder: Path, seed: int) -> str:
         for _ in range(SIZES[table][1]):
             row = {field.name: value(table, field) for field in schemas.HISTORIES[table]}
             sync_id += draw.choice([1, 1, 5])
-            rows.append({**(rows[-1] if rows and draw.random() < 0.15 else row), "sync_id": sync_id})
+            rows.append(
+                {**(rows[-1] if rows and draw.random() < 0.15 else row), "sync_id": sync_id}
+            )
         return draw.sample(rows, len(rows))
 
     bank = [{name: maybe(choices) for name, choices in _BANK_CHOICES.items()} for _ in range(90)]
@@ -107,4 +109,6 @@ def write_odd_tables(folder: Path, seed: int) -> str:
     control[0]["source_columns"].remove("phone")
     control[4]["source_columns"].remove("updated_at")
     histories = {table: history(table) for table in SIZES}
-    return write_tables(folder, question_bank=bank + bank[:9], sync_config=control[::-1], **histories)
+    return write_tables(
+        folder, question_bank=bank + bank[:9], sync_config=control[::-1], **histories
+    )

@@ -43,5 +43,7 @@ def test_hops_take_the_shorter_way_around_an_odd_cycle(spark):
 
 def test_losing_one_node_unravels_a_tail_but_not_the_core(spark):
     triangle, tail = [(0, 1), (1, 2), (2, 0)], [(node, node + 1) for node in range(2, 8)]
-    assert rows_of(k_core(links_of(spark, *triangle, *tail), 2)) == [(0, 2, 2), (1, 2, 2), (2, 3, 2)]
+    assert rows_of(k_core(links_of(spark, *triangle, *tail), 2)) == [
+        (0, 2, 2), (1, 2, 2), (2, 3, 2)
+    ]
     assert k_core(links_of(spark, *triangle, *tail), 3).isEmpty()

@@ -26,7 +26,9 @@ def test_from_sources_to_reports(spark, tmp_path, monkeypatch, capsys):
         users_papers=[{"id": 1, "user_id": 1, "paper_id": 1, "score": 8}],
     )
     (tmp_path / "control.json").write_text(json.dumps(control_rows()))
-    (tmp_path / "bank.csv").write_text(f"{','.join(QUESTION_BANK.names)}\n1,v,b,c,s,sums,1+1,choice,3\n")
+    (tmp_path / "bank.csv").write_text(
+        f"{','.join(QUESTION_BANK.names)}\n1,v,b,c,s,sums,1+1,choice,3\n"
+    )
     retake = frame(spark, "id long, user_id long, paper_id long", (2, 1, 1), (2, 1, 1))
     retake.write.parquet(str(tmp_path / "inbox"))
     monkeypatch.setenv("MAIN_DB", source)

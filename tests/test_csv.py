@@ -8,11 +8,13 @@ from hypothesis import strategies as st
 from logweave.sources.csv_files import csv_export, csv_scan
 from tests.support import frame, rows_of
 
-AWKWARD = ['"', ",", "\\", "\n", "\r", "\0", " ", "\t", "#", "﻿", "a"]
+AWKWARD = ['"', ",", "\\", "\n", "\r", "\0", " ", "\t", "#", "\ufeff", "a"]
 
 
 def _through_csv(spark, folder, texts):
-    rows = frame(spark, "a string, n string, b string", *[(t, str(n), t) for n, t in enumerate(texts)])
+    rows = frame(
+        spark, "a string, n string, b string", *[(t, str(n), t) for n, t in enumerate(texts)]
+    )
     csv_export(rows, str(folder))
     return rows_of(csv_scan(spark, str(folder), rows.columns)), rows_of(rows)
 

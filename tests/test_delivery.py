@@ -38,7 +38,9 @@ def _play(outbox):
 def _properties(elements, head):
     return {
         (row[head[0]], row.key.hex().upper()): {
-            name: value for name, value in row.asDict().items() if name not in head and value is not None
+            name: value
+            for name, value in row.asDict().items()
+            if name not in head and value is not None
         }
         for row in elements.collect()
     }
@@ -49,7 +51,8 @@ def test_the_delivered_requests_rebuild_the_graph_even_if_sent_twice(spark, odd_
     for _ in range(2):
         deliver_graph(graph, partial(Outbox, str(tmp_path)), LOOKUP_INDEXES, 2, batch_rows=7)
     indexes, nodes, edges = _play(tmp_path)
-    assert {("User", "id"), ("Concept", "name"), ("Question", "id", "question_type")} <= set(indexes)
+    lookups = {("User", "id"), ("Concept", "name"), ("Question", "id", "question_type")}
+    assert lookups <= set(indexes)
     assert len(indexes) == len(set(indexes))
     assert nodes == _properties(graph.nodes(), NODE_HEAD)
     assert edges == _properties(graph.edges(), EDGE_HEAD)

@@ -1,5 +1,5 @@
 from collections import Counter
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -77,9 +77,9 @@ def test_wall_clock_times_ignore_daylight_saving(spark):
     skipped_in_berlin = datetime(2024, 3, 31, 2, 30)
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
         time = values.moment(skipped_in_berlin)
-        row = spark.range(1).select(time, values.epoch_micros(time), values.to_day(time)).first()
-    micros = skipped_in_berlin.replace(tzinfo=UTC).timestamp() * 10**6
-    assert tuple(row) == (skipped_in_berlin, micros, date(2024, 3, 31))
+        hour = values.slot_start(values.time_slot(time, timedelta(hours=1)), timedelta(hours=1))
+        row = spark.range(1).select(time, hour, values.to_day(time)).first()
+    assert tuple(row) == (skipped_in_berlin, datetime(2024, 3, 31, 2), date(2024, 3, 31))
     with pytest.raises(ValueError, match="without a zone"):
         values.moment(datetime.now(UTC))
 

@@ -70,7 +70,9 @@ def test_ids_compare_as_text(graph):
 def test_loads_use_optional_columns_where_an_export_has_them(graph):
     sitting = {**SITTING, "submited_at": "2024-01-02"}
     load(graph, users=[ANN], papers=[ALGEBRA], users_papers=[sitting])
-    assert rows_of(graph.edges("takes"), "submited_at", "corrected_at") == [("2024-01-02", "unknown")]
+    assert rows_of(graph.edges("takes"), "submited_at", "corrected_at") == [
+        ("2024-01-02", "unknown")
+    ]
 
 
 def test_only_rows_that_reach_a_merge_are_set_aside(graph):
@@ -78,7 +80,9 @@ def test_only_rows_that_reach_a_merge_are_set_aside(graph):
     unmatched = {**nameless, "user_id": "2"}
     papers = [ALGEBRA, {**ALGEBRA, "description": ""}, {"id": None, "description": None}]
     load(graph, users=[ANN], papers=papers, users_papers=[nameless, unmatched])
-    assert rows_of(graph.rejected("users_papers"), "level", "null_columns") == [("kept in full", "id")]
+    assert rows_of(graph.rejected("users_papers"), "level", "null_columns") == [
+        ("kept in full", "id")
+    ]
     assert graph.rejected("papers").isEmpty()
 
 
@@ -137,7 +141,9 @@ def test_neighbors_follow_each_outgoing_edge(spark):
 def test_created_nodes_never_collapse(spark, graph):
     rows = frame(spark, "n long, name string", (1, "Ann"), (2, "Ann"), (3, None))
     person = Shape("Person", {"name": "name"})
-    keys = [row.key for run in (1, 2) for row in graph.create_nodes(rows, person, run, "n").collect()]
+    keys = [
+        row.key for run in (1, 2) for row in graph.create_nodes(rows, person, run, "n").collect()
+    ]
     assert len(set(keys)) == 6
     assert rows_of(graph.nodes("Person"), "key") == sorted((key,) for key in keys)
 
@@ -145,16 +151,21 @@ def test_created_nodes_never_collapse(spark, graph):
 def test_the_integrity_check_sees_repeats_and_dangling_ends(spark):
     people, edges = _knows(spark, ("Ann", "Bob"), ("Ann", "Bob"), ("Ann", "Cy"))
     view = GraphView(spark, [(["Person"], people.where("name != 'Cy'"))], [(["knows"], edges)])
-    assert rows_of(graph_integrity(view)) == [("edge", "knows", 3, 1, 1), ("node", "Person", 2, 0, 0)]
+    assert rows_of(graph_integrity(view)) == [
+        ("edge", "knows", 3, 1, 1), ("node", "Person", 2, 0, 0)
+    ]
 
 
 def test_node_keys_are_stable_across_releases(spark):
     """Stored graphs are merged by key, so a change to the keys would double every node."""
-    (node,) = fan_out(frame(spark, "id string, name string", ("1", "é")), shapes.TAG.node()).collect()
+    tag = frame(spark, "id string, name string", ("1", "é"))
+    (node,) = fan_out(tag, shapes.TAG.node()).collect()
     assert node.key == sha256("12:Tag(id,name)1:12:é".encode()).digest()[:16]
 
 
-def test_a_stopped_task_resumes_to_the_graph_that_needs_no_files(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_stopped_task_resumes_to_the_graph_that_needs_no_files(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     tables, doomed = Tables.in_folder(spark, odd_dir), Warehouse(spark, str(tmp_path))
     task, commit = GraphTask(REBUILD, bank_as_csv(tables)), doomed.graph.store.commit
 

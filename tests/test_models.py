@@ -19,7 +19,9 @@ EARLIER = "created_at < TIMESTAMP '2024-11-01'"
 
 def dense_fit(attempts) -> dict:
     """Damped Newton steps on the whole Hessian."""
-    names = sorted({("User", u) for u, _, _ in attempts} | {("Question", q) for _, q, _ in attempts})
+    names = sorted(
+        {("User", u) for u, _, _ in attempts} | {("Question", q) for _, q, _ in attempts}
+    )
     place = {name: at for at, name in enumerate(names)}
     users = np.array([place["User", user] for user, _, _ in attempts])
     questions = np.array([place["Question", question] for _, question, _ in attempts])
@@ -38,7 +40,9 @@ def dense_fit(attempts) -> dict:
 
 
 def test_abilities_and_difficulties_equal_a_dense_fit(spark, data_dir):
-    attempts = sql_rows(f"WITH {GRADED} SELECT user_id, question_id, is_right FROM graded", data_dir)
+    attempts = sql_rows(
+        f"WITH {GRADED} SELECT user_id, question_id, is_right FROM graded", data_dir
+    )
     outcomes = defaultdict(list)
     for user, question, is_right in attempts:
         outcomes["User", user].append(is_right)
@@ -50,10 +54,18 @@ def test_abilities_and_difficulties_equal_a_dense_fit(spark, data_dir):
 
 
 def test_the_fit_settles_on_lopsided_unconnected_groups(spark):
-    attempts = [(1, 1, True)] * 3000 + [(2, 2, n % 9 == 0) for n in range(120)] + [(3, 2, True)] * 40
-    model = fit_abilities(frame(spark, "user_id long, question_id long, is_right boolean", *attempts))
-    found = rows_of(model.difficulties, "id", "estimate") + rows_of(model.abilities, "id", "estimate")
-    assert [value for _, value in found] == pytest.approx(list(dense_fit(attempts).values()), abs=0.04)
+    attempts = [(1, 1, True)] * 3000 + [(2, 2, n % 9 == 0) for n in range(120)] + [
+        (3, 2, True)
+    ] * 40
+    model = fit_abilities(
+        frame(spark, "user_id long, question_id long, is_right boolean", *attempts)
+    )
+    found = rows_of(model.difficulties, "id", "estimate") + rows_of(
+        model.abilities, "id", "estimate"
+    )
+    assert [value for _, value in found] == pytest.approx(
+        list(dense_fit(attempts).values()), abs=0.04
+    )
 
 
 def test_predicted_chances_beat_the_overall_share(spark):
@@ -61,7 +73,9 @@ def test_predicted_chances_beat_the_overall_share(spark):
     found = rows_of(queries.predict_right_answers(spark, data_dir))
     later = f"SELECT sync_id, user_id, question_id, is_right FROM graded WHERE NOT {EARLIER}"
     assert [row[:4] for row in found] == sql_rows(f"WITH {GRADED} {later}", data_dir)
-    ((share,),) = sql_rows(f"WITH {GRADED} SELECT avg(is_right::INT) FROM graded WHERE {EARLIER}", data_dir)
+    ((share,),) = sql_rows(
+        f"WITH {GRADED} SELECT avg(is_right::INT) FROM graded WHERE {EARLIER}", data_dir
+    )
     right, chance = np.array([row[3:] for row in found], float).T
     assert np.mean((chance - right) ** 2) <= 0.8 * np.mean((share - right) ** 2)
 
@@ -69,7 +83,9 @@ def test_predicted_chances_beat_the_overall_share(spark):
 def test_later_scores_do_not_leak_into_their_own_predictions(spark, tmp_path):
     def chances(later_score):
         early, late = datetime(2024, 1, 1), queries.TRAINING_ENDS
-        rows = [(1, 1, 2, early), (2, 1, later_score, late), (3, 9, later_score, late), (4, 1, 0, None)]
+        rows = [
+            (1, 1, 2, early), (2, 1, later_score, late), (3, 9, later_score, late), (4, 1, 0, None)
+        ]
         names = ("id", "user_id", "score", "created_at")
         folder = write_tables(
             tmp_path / str(later_score),
@@ -107,7 +123,8 @@ def test_recommendations_beat_popularity(spark):
     popular = sorted(takers, key=lambda paper: (-takers[paper], paper))
     plain = {user: [p for p in popular if p not in taken][:10] for user, taken in earlier.items()}
     hits, plain_hits = (
-        sum(bool(later[user] & set(offers[user])) for user in earlier) for offers in (offered, plain)
+        sum(bool(later[user] & set(offers[user])) for user in earlier)
+        for offers in (offered, plain)
     )
     assert hits >= 1.5 * plain_hits > 0
 
@@ -131,9 +148,12 @@ def test_predicted_concepts_beat_the_commonest_concept(spark):
 def test_every_wording_gets_a_label_from_all_of_its_text(spark):
     lessons = [("Add them up", "sums"), ("add 2", "sums"), ("三角形 angle", "angles"), ("", "blank")]
     examples = frame(spark, "text string, label string", *lessons)
-    expected = {"ADD!": "sums", "求角": "angles", "x " * 50_000 + "angle": "angles", "": "sums", "?": "sums"}
+    expected = {
+        "ADD!": "sums", "求角": "angles", "x " * 50_000 + "angle": "angles", "": "sums", "?": "sums"
+    }
     texts = frame(spark, "text string", *[(text,) for text in expected])
-    assert dict(fit_wording(examples, "text", "label").predict(texts, "text", "label").collect()) == expected
+    predicted = fit_wording(examples, "text", "label").predict(texts, "text", "label")
+    assert dict(predicted.collect()) == expected
     untrained = fit_wording(examples.limit(0), "text", "label").predict(texts, "text", "label")
     assert dict(untrained.collect()) == dict.fromkeys(expected)
 
@@ -141,7 +161,9 @@ def test_every_wording_gets_a_label_from_all_of_its_text(spark):
 def test_embeddings_tell_held_out_links_from_pairs_that_only_share_a_hub(spark):
     groups = [range(start, start + 8) for start in range(0, 80, 8)]
     held_out = [(group[0], group[1]) for group in groups]
-    links = [(a, b) for group in groups for a in group for b in group if a < b and (a, b) not in held_out]
+    links = [
+        (a, b) for group in groups for a in group for b in group if a < b and (a, b) not in held_out
+    ]
     links += [(80, node) for node in range(81)] + links[:5]
     nodes = spark.range(82).toDF("node")
     found = embed_nodes(nodes, frame(spark, "src long, dst long", *links))
@@ -162,7 +184,8 @@ def test_users_lie_close_to_their_papers_and_concepts(spark):
         vectors[row.label][row.id or row.name] = np.array(row.embedding)
     related = {
         "Paper": "SELECT user_id, paper_id FROM takes_rows",
-        "Concept": "SELECT user_id, knowledge_point FROM answer_rows JOIN bank b ON b.id = question_id::TEXT",
+        "Concept": "SELECT user_id, knowledge_point FROM answer_rows"
+        " JOIN bank ON bank.id = question_id::TEXT",
     }
     for label, pairs in related.items():
         everything, ranks = np.array(list(vectors[label].values())), []

@@ -80,7 +80,9 @@ def test_the_history_of_a_hot_id_is_scanned_by_many_tasks(spark, skewed):
 @pytest.mark.usefixtures("every_key_is_hot")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skew_safe_joins_equal_plain_joins(spark, how):
-    rows = spark.range(60).selectExpr("id", "CASE WHEN id < 30 THEN 1 WHEN id < 45 THEN id END AS k")
+    rows = spark.range(60).selectExpr(
+        "id", "CASE WHEN id < 30 THEN 1 WHEN id < 45 THEN id END AS k"
+    )
     other = frame(spark, "k int, v string", (1, "a"), (1, "b"), (31, "c"), (None, "d"), (99, "e"))
     expected = rows.join(other, "k", how)
     salted = salted_join(rows, other, "k", find_hot_keys(rows, "k"), "id", how)
@@ -96,7 +98,9 @@ def test_sliced_scans_equal_plain_windows(spark):
 
     def scanned(hot):
         groups = OrderedGroups("k", ["at"], F.expr("at div 7"), hot)
-        scans = {"a": previous("at"), "b": following("at"), "c": max_before("v"), "d": sum_before("v")}
+        scans = {
+            "a": previous("at"), "b": following("at"), "c": max_before("v"), "d": sum_before("v")
+        }
         return rows_of(groups.scan(rows, **scans))
 
     hot = find_hot_keys(rows, "k")
@@ -123,7 +127,10 @@ def test_the_change_filter_and_the_column_list_reach_the_scan(spark, odd_dir):
 def test_overlaps_equal_comparing_all_pairs(spark, at_least, min_jaccard):
     draw = random.Random(at_least)
     sizes = [draw.choice([1, 2, 5, 15, 30]) for _ in range(60)]
-    sets = {owner: set(draw.sample(range(size + size // 4 + 2), size)) for owner, size in enumerate(sizes)}
+    sets = {
+        owner: set(draw.sample(range(size + size // 4 + 2), size))
+        for owner, size in enumerate(sizes)
+    }
     links = frame(spark, "o long, m long", *[(o, m) for o in sets for m in sets[o]])
     expected = [
         (a, b, shared)
@@ -149,7 +156,11 @@ def test_first_unseen_equals_filtering_whole_lists(spark, monkeypatch):
     found = unseen.first_unseen(
         frame(spark, "list string, item int", *[(name, i) for name in lists for i in lists[name]]),
         ["item"],
-        frame(spark, "reader int, list string", *[(r, name) for r in seen for name in [*lists, "none"]]),
+        frame(
+            spark,
+            "reader int, list string",
+            *[(r, name) for r in seen for name in [*lists, "none"]],
+        ),
         frame(spark, "reader int, item int", *[(r, item) for r in seen for item in seen[r]]),
         count=3,
     )

@@ -98,7 +98,9 @@ def test_intermediate_results_lie_in_the_shared_folder_until_discarded(spark):
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    cluster = Mock(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = Mock(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "anything")
 
@@ -128,7 +130,9 @@ def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark, store):
 def test_a_failed_upsert_leaves_the_old_table_readable(spark, store):
     table = RangedTable(store, "t")
     upsert_table(table, spark.range(3).selectExpr("id AS sync_id", "id", "1L AS v"))
-    broken = spark.range(3).selectExpr("id AS sync_id", "id", "IF(id = 2, raise_error('boom'), 2L) v")
+    broken = spark.range(3).selectExpr(
+        "id AS sync_id", "id", "IF(id = 2, raise_error('boom'), 2L) v"
+    )
     with pytest.raises(Exception, match="boom"):
         upsert_table(table, broken)
     assert rows_of(reopened(store).read("t"), "v") == [(1,)] * 3
@@ -159,10 +163,14 @@ def test_a_refresh_follows_edits_on_either_side(spark, store):
         attempts((1, 1, 10), (2, 2, 20), (3, 3, 30), (4, 4, 40), (5, 9, 40)),
         answers((1, 10, "old"), (2, 20, "withdrawn"), (3, 40, "same")),
     )
-    refresh = table.refresh(attempts((6, 2, None), (7, 4, 40)), answers((4, 10, None), (5, 30, "late")))
+    refresh = table.refresh(
+        attempts((6, 2, None), (7, 4, 40)), answers((4, 10, None), (5, 30, "late"))
+    )
     changes = rows_of(refresh.changes("writing"), "id", "change")
     assert changes == [(1, "changed"), (2, "removed"), (3, "added")]
-    assert rows_of(table.read(), "id", "writing") == [(1, None), (3, "late"), (4, "same"), (9, "same")]
+    assert rows_of(table.read(), "id", "writing") == [
+        (1, None), (3, "late"), (4, "same"), (9, "same")
+    ]
 
 
 def test_keyed_tables_join_without_a_shuffle_and_read_one_bucket(spark, tmp_path):

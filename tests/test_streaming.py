@@ -91,7 +91,9 @@ def test_every_arriving_row_is_logged_once_in_order(spark, odd_dir, root, replay
     numbers = []
     for folder in logs.paths(table):
         batch = rows_of(spark.read.parquet(folder), "sync_id", "source_sync_id")
-        order = [[(arrived[n][c] is None, arrived[n][c]) for c in ("id", "updated_at")] for _, n in batch]
+        order = [
+            [(arrived[n][c] is None, arrived[n][c]) for c in ("id", "updated_at")] for _, n in batch
+        ]
         assert order == sorted(order)
         numbers += [number for number, _ in batch]
     assert numbers == list(range(1, len(arrived) + 1))
@@ -112,7 +114,9 @@ def test_a_batch_delivered_again_after_its_commit_is_skipped(spark, root):
 
 
 def test_replayed_versions_are_dropped(spark, odd_dir, root, replay):
-    job = replay(lambda: DropReplays(RangedTable(Store(spark, root), "answers", width=8)), "answers")
+    job = replay(
+        lambda: DropReplays(RangedTable(Store(spark, root), "answers", width=8)), "answers"
+    )
     assert_matches_sql(job.store.read("answers").drop("fingerprint"), sql.DISTINCT_ANSWERS, odd_dir)
 
 

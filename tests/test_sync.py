@@ -72,7 +72,9 @@ def test_runs_append_new_and_edited_rows_and_nothing_twice(spark, tmp_path):
     site = Installation(spark, tmp_path, TAGS, PAPERS)
     site.source("papers", PAPER, (None, "n", JAN[1]), (2, "b", JAN[1]), (1, "a", JAN[1]))
     site.source("tags", "id long, name string", (1, "old"))
-    assert site.sync().run(JAN[2]) == [SyncReport("papers", 3, 2, JAN[2]), SyncReport("tags", 1, 1, JAN[2])]
+    assert site.sync().run(JAN[2]) == [
+        SyncReport("papers", 3, 2, JAN[2]), SyncReport("tags", 1, 1, JAN[2])
+    ]
 
     same_day = JAN[2] + timedelta(microseconds=1)
     site.source("papers", PAPER, (1, "edited", same_day), (2, "b", JAN[1]))
@@ -105,7 +107,9 @@ def test_two_sources_can_feed_one_log_through_a_transformation(spark, tmp_path):
     site.source("archive", PAPER, (1, "c", None))
     shout = {"papers": lambda batch: batch.withColumn("description", F.upper("description"))}
     site.sync(transforms=shout).run(JAN[2])
-    assert rows_of(site.logs.read("papers"), "sync_id", "description") == [(1, "A"), (2, "B"), (3, "C")]
+    assert rows_of(site.logs.read("papers"), "sync_id", "description") == [
+        (1, "A"), (2, "B"), (3, "C")
+    ]
 
 
 def test_a_stopped_run_hides_its_batch_and_resumes_without_repeats(spark, tmp_path):
@@ -153,7 +157,9 @@ def test_reloading_forgets_old_versions(spark, tmp_path):
     site.source("tags", "id long, name string", (None, "nameless"), (1, "renamed"))
     for _ in range(2):
         assert site.sync().reload("tags", JAN[2]) == [SyncReport("tags", 2, 1, JAN[2])]
-        assert rows_of(site.logs.read("tags"), "sync_id", "name") == [(1, "renamed"), (2, "nameless")]
+        assert rows_of(site.logs.read("tags"), "sync_id", "name") == [
+            (1, "renamed"), (2, "nameless")
+        ]
 
 
 def test_a_log_is_not_dropped_if_it_cannot_be_reloaded(spark, tmp_path):
@@ -168,7 +174,9 @@ def test_an_audit_finds_what_checkpoints_cannot_see(spark, tmp_path):
     site = Installation(spark, tmp_path, PAPERS)
     site.source("papers", PAPER, (1, "a", JAN[1]), (3, "c", JAN[1]), (4, "d", JAN[1]))
     site.sync().run(JAN[2])
-    site.source("papers", PAPER, (1, "back-dated", JAN[1]), (2, "committed late", JAN[1]), (4, "d", JAN[1]))
+    site.source(
+        "papers", PAPER, (1, "back-dated", JAN[1]), (2, "committed late", JAN[1]), (4, "d", JAN[1])
+    )
     site.sync().run(JAN[3])
     findings = rows_of(sync_audit(site.sync()), "id", "finding")
     assert findings == [(1, "edit_missed"), (2, "never_fetched"), (3, "deleted_at_source")]
@@ -191,7 +199,11 @@ def database(spark):
     """An in-memory Derby database inside this process, with no server or port."""
     url = f"jdbc:derby:memory:test_{uuid4().hex};create=true"
     rows = [(number, "old", JAN[1], "secret") for number in range(3, 60)]
-    rows += [(1, " é🙂 ", JAN[3] + timedelta(microseconds=7), ""), (2, "", JAN[3], ""), (None, None, JAN[3], "")]
+    rows += [
+        (1, " é🙂 ", JAN[3] + timedelta(microseconds=7), ""),
+        (2, "", JAN[3], ""),
+        (None, None, JAN[3], ""),
+    ]
     frame(spark, f"{PAPER}, unlisted string", *rows).write.jdbc(url, "papers")
     frame(spark, PAPER).write.jdbc(url, "nothing")
     return JdbcSource(spark, url, ranges=3)
