@@ -8,7 +8,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.operators.skew import find_hot_keys, salted_join
+from logweave.operators.skew import HotKeys, find_hot_keys, lookup, salted_join
+from logweave.sources.scratch import save
 
 
 def ancestors_by_level(links: DataFrame, levels: Sequence[str]) -> dict[str, DataFrame]:
@@ -16,7 +17,7 @@ def ancestors_by_level(links: DataFrame, levels: Sequence[str]) -> dict[str, Dat
 
     `links` are the distinct `parent` and `child` under the parent's `label`, and should be stored.
     Each result has `ancestor_label`, `ancestor`, `descendant`, `depth` and `paths`. Paths are
-    summed level by level, never listed, and a parent with many children is shared among tasks.
+    summed level by level, never listed.
     """
     hot = find_hot_keys(links, "parent", fans_out=True)
     found: dict[str, DataFrame] = {}
@@ -30,11 +31,28 @@ def ancestors_by_level(links: DataFrame, levels: Sequence[str]) -> dict[str, Dat
             "1L AS paths",
         )
         if upper in found:
-            above = found[upper].withColumnRenamed("descendant", "parent")
-            extended = (
-                salted_join(step, above, "parent", hot, spread="child")
-                .groupBy("ancestor_label", "ancestor", F.col("child").alias("descendant"))
-                .agg(F.expr("max(depth) + 1 AS depth"), F.expr("sum(paths) AS paths"))
-            )
-            found[lower] = found[lower].unionByName(extended)
+            found[upper] = save(found[upper]).rows
+            found[lower] = found[lower].unionByName(_inherited(step, found[upper], hot))
     return found
+
+
+def _inherited(step: DataFrame, ancestors: DataFrame, hot: HotKeys) -> DataFrame:
+    """The ancestors that children get from their parents.
+
+    A parent with many children is shared among tasks. Only children with several parents have
+    paths to add up, so the bulk of the result is never shuffled.
+    """
+    above = ancestors.withColumnRenamed("descendant", "parent")
+    counted = lookup(step, step.groupBy("child").agg(F.expr("count(*) AS parents")), "child")
+
+    def through(links: DataFrame) -> DataFrame:
+        return salted_join(links, above, "parent", hot, spread="child").selectExpr(
+            "ancestor_label", "ancestor", "child AS descendant", "depth + 1 AS depth", "paths"
+        )
+
+    summed = (
+        through(counted.where("parents > 1"))
+        .groupBy("ancestor_label", "ancestor", "descendant", "depth")
+        .agg(F.sum("paths").alias("paths"))
+    )
+    return through(counted.where("parents = 1")).unionByName(summed)

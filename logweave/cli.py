@@ -28,7 +28,7 @@ from logweave.schemas import INPUTS, LOGS
 from logweave.session import build_session
 from logweave.sources.databases import JdbcSource, ParquetSource
 from logweave.sources.graph_database import Bolt, Outbox
-from logweave.sources.logs import ControlRow, config_scan
+from logweave.sources.logs import ControlRow, config_scan, default_control
 from logweave.sources.scratch import clear_scratch
 from logweave.streaming.runner import arriving_files
 from logweave.streaming.versions import AppendToLog, MergeIntoGraph
@@ -38,7 +38,9 @@ PASSWORD_VARIABLE = "LOGWEAVE_GRAPH_PASSWORD"
 
 def init(warehouse: Warehouse, args: Namespace) -> None:
     """Add or replace rows of the control table, which lists the tables to sync."""
-    if args.control.endswith(".json"):
+    if args.database:
+        rows = default_control(args.database)
+    elif args.control.endswith(".json"):
         rows = map(ControlRow.from_json, json.loads(Path(args.control).read_text()))
     else:
         rows = config_scan(warehouse.spark.read.parquet(args.control))
@@ -172,7 +174,9 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command(init).add_argument("control", help="a JSON list, or a Parquet table, of control rows")
+    listing = command(init).add_mutually_exclusive_group(required=True)
+    listing.add_argument("--database", metavar="DB", help="sync all ten tables from this database")
+    listing.add_argument("--control", help="a JSON list, or a Parquet table, of control rows")
     command(sync, sources, full).add_argument("--table", action="append", help="only this log")
     command(reload, sources).add_argument("table", choices=LOGS)
     command(audit, sources, output)

@@ -30,8 +30,8 @@ def versions_until(log: DataFrame, time: datetime) -> DataFrame:
 def snapshots_as_of(log: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """For each moment, as `as_of`, every id's newest version among those stamped by then.
 
-    The log is read and shuffled once, however many moments there are: a version competes only in
-    the period before the first moment that sees it, and each winner is then carried forward.
+    The log is read once and no version is copied, however many moments there are: a version
+    competes only up to the first moment that sees it, and each winner is then carried forward.
     """
     times = F.array(*map(moment, sorted(set(moments))))
     first_seen = F.get(F.filter(times, lambda time: time >= F.col("updated_at")), 0)

@@ -22,6 +22,7 @@ def finish_in_order(
     prepare: Callable[[Item], Prepared],
     finish: Callable[[Item, Prepared], Result],
     ready: Callable[[Item], bool] = lambda item: True,
+    at_once: int = CONCURRENT_JOBS,
 ) -> list[Result]:
     """Prepare items concurrently, but finish them one by one in the order given.
 
@@ -30,7 +31,7 @@ def finish_in_order(
     """
     futures: dict[int, Future] = {}
     results = []
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         for turn, item in enumerate(items):
             for place, waiting in enumerate(items):

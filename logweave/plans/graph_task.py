@@ -61,7 +61,7 @@ class GraphTask:
     def run(self, warehouse: Warehouse, logs: Tables | None = None, resume: bool = True) -> None:
         """Export the warehouse's logs, or the given ones, and load the graph from those files.
 
-        A stopped run of the same task is finished instead, from the exports that it began with.
+        A stopped run of the same task is finished instead, from the exports already stored.
         """
         graph, exports, loads = warehouse.graph, warehouse.exports, self.loads()
         if not (resume and unfinished_loads(graph, self.task, loads)):

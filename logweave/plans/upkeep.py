@@ -24,11 +24,12 @@ def upsert_table(table: RangedTable, versions: DataFrame) -> DataFrame:
     other rows are 'kept'. Versions without an id are ignored. If the merge fails, the table stays
     as it was.
     """
-    batch = latest_snapshot(versions.where("id IS NOT NULL"))
+    named = versions.where("id IS NOT NULL")
+    batch = latest_snapshot(named)
     table.store.ensure({table.name: batch.schema.toNullable()})
     before = table.read()
     table.store.commit(table.stage_merge(batch, upsert_by_key))
-    actions = flag_parent(batch.select("id"), "id", before, "known").selectExpr(
+    actions = flag_parent(named.select("id").distinct(), "id", before, "known").selectExpr(
         "id", "IF(known, 'replaced', 'inserted') AS action"
     )
     merged = table.read().join(actions, "id", "left")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import types as T
 
 from logweave.operators.numbering import number_rows
 from logweave.operators.shaping import conform_schema, small_frame
-from logweave.schemas import CONTROL
+from logweave.schemas import CONTROL, FOREIGN_KEYS, LOGS
 from logweave.sources.store import Staged, Store
 
 MAX_CONTROL_ROWS = 10_000
@@ -57,6 +58,15 @@ def config_scan(control: DataFrame) -> list[ControlRow]:
     return sorted((ControlRow(**row.asDict()) for row in rows), key=lambda row: row.id)
 
 
+def default_control(source_db: str) -> list[ControlRow]:
+    """Control rows that fill every declared log from one database, parents before children."""
+    parents = {table: [key.parent for key in FOREIGN_KEYS if key.table == table] for table in LOGS}
+    return [
+        ControlRow(place, source_db, table, LOGS[table].names[1:], table)
+        for place, table in enumerate(TopologicalSorter(parents).static_order(), 1)
+    ]
+
+
 class LogStore(Store):
     """One version log per table. A batch and the checkpoint that covers it commit together."""
 
@@ -77,16 +87,19 @@ class LogStore(Store):
         return self.note(f"last_sync_id/{table}", 0)
 
     def stage_versions(
-        self, table: str, batch: DataFrame, order: Iterable[str] = ("id",)
+        self, table: str, batch: DataFrame, order: Sequence[str] = ("id",)
     ) -> Staged:
         """Stage every row of a batch as a new version, without looking for an older one.
 
         Rows are numbered after the log's last `sync_id` in the given order, nulls last, and then
         fitted to the log's schema. The metric `high_water` is the greatest id written.
         """
-        start = self.last_sync_id(table)
-        numbered = number_rows(batch, map(F.asc_nulls_last, order), "sync_id", first=start + 1)
-        versions = conform_schema(numbered.rows, self.schema(table))
+        schema, start = self.schema(table), self.last_sync_id(table)
+        kept = [name for name in batch.columns if name in schema.names or name in order]
+        # The hash settles ties, so that even the rows of a single id spread over tasks.
+        full_order = [*map(F.asc_nulls_last, order), F.xxhash64(*kept)]
+        numbered = number_rows(batch.select(*kept), full_order, "sync_id", first=start + 1)
+        versions = conform_schema(numbered.rows, schema)
         staged = self._stage_numbered(table, versions, last_if_empty=start)
         numbered.discard()
         return staged

@@ -16,6 +16,16 @@ def test_the_graph_command_needs_a_task(tmp_path, capsys):
     assert "--task" in capsys.readouterr().err
 
 
+def test_control_rows_come_from_parquet_and_are_replaced_by_id(spark, odd_dir, tmp_path):
+    moved = {**control_rows()[0], "source_db": "NEW_DB", "last_fetch": "2024-05-01T08:00"}
+    (tmp_path / "control.json").write_text(json.dumps([moved]))
+    for control in (f"{odd_dir}/sync_config.parquet", str(tmp_path / "control.json")):
+        main(["init", str(tmp_path), "--control", control])
+    first, *others = Warehouse(spark, str(tmp_path)).logs.control()
+    assert (first.source_db, first.last_fetch) == ("NEW_DB", datetime(2024, 5, 1, 8))
+    assert [row.id for row in others] == list(range(2, 11))
+
+
 def test_from_sources_to_reports(spark, tmp_path, monkeypatch, capsys):
     root = str(tmp_path / "warehouse")
     # The user is made up for the test.
@@ -25,7 +35,6 @@ def test_from_sources_to_reports(spark, tmp_path, monkeypatch, capsys):
         papers=[{"id": 1, "description": "Algebra", "updated_at": datetime(2024, 1, 1, 9)}],
         users_papers=[{"id": 1, "user_id": 1, "paper_id": 1, "score": 8}],
     )
-    (tmp_path / "control.json").write_text(json.dumps(control_rows()))
     (tmp_path / "bank.csv").write_text(
         f"{','.join(QUESTION_BANK.names)}\n1,v,b,c,s,sums,1+1,choice,3\n"
     )
@@ -33,7 +42,8 @@ def test_from_sources_to_reports(spark, tmp_path, monkeypatch, capsys):
     retake.write.parquet(str(tmp_path / "inbox"))
     monkeypatch.setenv("MAIN_DB", source)
 
-    main(["init", root, str(tmp_path / "control.json")])
+    main(["init", root, "--database", "MAIN_DB"])
+    main(["sync", root, "--table", "users", "--enforce-keys"])
     main(["run", root, "--task", "rebuild", "--bank", str(tmp_path / "bank.csv"), "--strict"])
     main(["ingest", root, "users_papers", str(tmp_path / "inbox")])
     main(["compact", root, "users_papers"])
