@@ -58,6 +58,10 @@ class Shape:
     columns: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if reserved := self.columns.keys() & {*NODE_HEAD, *EDGE_HEAD}:
+            raise ValueError(f"{self.name} cannot have properties named {sorted(reserved)}")
+
     @property
     def required(self) -> list[str]:
         return [column for name, column in self.columns.items() if name not in self.defaults]

@@ -35,10 +35,11 @@ def overlaps(links: DataFrame, at_least: int = 1, min_jaccard: float = 0.0) -> D
     meetings = salted_join(a, b, "member", hot, spread="a").where("a < b").where(comparable)
 
     # The heads cover all members below the lower cut, and that owner's tail covers the rest.
+    a_is_lower = "cut_b IS NULL OR cut_a <= cut_b"
     candidates = meetings.groupBy(
         *_PAIR,
-        F.expr("IF(cut_a <= cut_b, tail_a, tail_b) AS tail"),
-        F.expr("IF(cut_a <= cut_b, b, a) AS owner"),
+        F.expr(f"IF({a_is_lower}, tail_a, tail_b) AS tail"),
+        F.expr(f"IF({a_is_lower}, b, a) AS owner"),
     ).agg(F.expr("count(*) AS in_heads"))
     at_best = F.expr("least(in_heads + size(tail), size_a, size_b)")
     probes = candidates.where(_jaccard(at_best) >= min_jaccard).select(
@@ -55,7 +56,7 @@ def _jaccard(shared: Column) -> Column:
 
 
 def _heads(links: DataFrame, at_least: int, min_jaccard: float) -> DataFrame:
-    """The links outside their owner's `tail`, whose least popularity is the owner's `cut`."""
+    """The links outside their owner's `tail`, whose least popularity, if any, is the `cut`."""
     needed = F.greatest(F.lit(at_least), F.ceil(F.col("size") * min_jaccard - 1e-9))
     sizes = links.groupBy("owner").agg(F.expr("count(*) AS size")).where(F.col("size") >= at_least)
     popularity = links.groupBy("member").agg(F.expr("struct(count(*), member) AS popularity"))

@@ -78,11 +78,11 @@ def salted_join(
     if not hot:
         return rows.join(other, key, how)
     pieces = hot.pieces(key)
-    # A stated number of tasks keeps Spark from merging the pieces again because they look small.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.withColumn("_piece", F.pmod(F.xxhash64(spread), pieces).cast("int"))
     copied = other.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.repartition(tasks, key, "_piece").join(copied, [key, "_piece"], how).drop("_piece")
+    # Left to its size estimates, Spark would merge the pieces again and broadcast the copies.
+    tasks, on = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), [key, "_piece"]
+    return dealt.repartition(tasks, *on).join(copied.hint("merge"), on, how).drop("_piece")
 
 
 def lookup(

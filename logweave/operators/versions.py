@@ -62,12 +62,12 @@ def unchanged_periods(log: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def drop_repeats(log: DataFrame) -> DataFrame:
-    """Remove the versions that equal their predecessor in everything but `sync_id`.
+    """Remove the versions that equal their predecessor in everything but their arrival numbers.
 
     Adds `repeats`, the number removed directly after each version. Versions without an id have no
     predecessor and all stay.
     """
-    periods = unchanged_periods(log, [name for name in log.columns if name != "sync_id"])
+    periods = unchanged_periods(log, log.drop("sync_id", "source_sync_id").columns)
     kept = periods.select(*log.columns, F.expr("versions - 1 AS repeats"))
     return kept.unionByName(log.where("id IS NULL").selectExpr("*", "0L AS repeats"))
 

@@ -52,7 +52,7 @@ class Outbox:
 
     Each request is a JSON file with `statement` and `parameters`, in a sub-folder for its phase;
     phases sort in the order in which they must be played. A file is named by its content, so a
-    repeated batch leaves one file.
+    repeated batch leaves one file. The folder must be on a file system that PyArrow can write.
     """
 
     def __init__(self, folder: str):

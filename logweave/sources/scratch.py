@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from logweave.sources.files import Folder
 
+# One object per folder, since it remembers what this process has put there.
+_FOLDERS: dict[str, Folder] = {}
+
 
-@cache
 def _scratch(spark: SparkSession) -> Folder:
     """This application's folder under `spark.checkpoint.dir`.
 
@@ -27,7 +29,8 @@ def _scratch(spark: SparkSession) -> Folder:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="logweave-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, f"{shared.rstrip('/')}/logweave-{context.applicationId}")
+    path = f"{shared.rstrip('/')}/logweave-{context.applicationId}"
+    return _FOLDERS.get(path) or _FOLDERS.setdefault(path, Folder(spark, path))
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -100,4 +101,19 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def check_all(check: Callable[[str], None], names: Iterable[str]) -> None:
+    """Run a check for every name, several at a time, and report all that fail together.
+
+    A query over a small table leaves most cores idle, so this is several times faster than a loop.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        outcomes = {name: pool.submit(check, name) for name in names}
+    failures = {name: error for name, done in outcomes.items() if (error := done.exception())}
+    if failures:
+        raise BaseExceptionGroup(f"failed for {', '.join(failures)}", list(failures.values()))

@@ -156,6 +156,11 @@ def test_the_integrity_check_sees_repeats_and_dangling_ends(spark):
     ]
 
 
+def test_properties_cannot_take_the_names_of_the_graphs_own_columns():
+    with pytest.raises(ValueError, match="type"):
+        Shape("Lesson", {"type": "kind"})
+
+
 def test_node_keys_are_stable_across_releases(spark):
     """Stored graphs are merged by key, so a change to the keys would double every node."""
     tag = frame(spark, "id string, name string", ("1", "é"))

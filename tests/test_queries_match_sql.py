@@ -1,29 +1,39 @@
 """Every query with a fixed result equals its independent statement in DuckDB's SQL."""
 
-import importlib.util
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from logweave.catalog import QUERIES
-from tests.support import assert_matches_sql, plan_of, settings
+from tests.support import assert_matches_sql, check_all, plan_of, settings
+
+
+def _package(name: str) -> str:
+    return QUERIES[name].__module__.split(".")[1]
 
 
 def _statement(name: str) -> str | None:
-    package = QUERIES[name].__module__.rpartition(".")[0]
-    if importlib.util.find_spec(f"{package}.sql") is None:
-        return None
-    return getattr(importlib.import_module(f"{package}.sql"), name.upper(), None)
+    module = f"logweave.{_package(name)}.sql"
+    return find_spec(module) and getattr(import_module(module), name.upper(), None)
 
 
 STATEMENTS = {name: sql for name in QUERIES if (sql := _statement(name))}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, STATEMENTS[name], data_dir)
-    for unwanted in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert unwanted not in plan_of(result)
+def assert_all_match(spark, data_dir, names):
+    def check(name):
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
+        for unwanted in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+            assert unwanted not in plan_of(result)
+
+    check_all(check, names)
+
+
+@pytest.mark.parametrize("package", sorted(set(map(_package, STATEMENTS))))
+def test_queries_match_their_statements(spark, data_dir, package):
+    assert_all_match(spark, data_dir, [name for name in STATEMENTS if _package(name) == package])
 
 
 def test_only_random_estimated_and_learned_results_lack_a_statement():
@@ -44,9 +54,8 @@ def test_only_random_estimated_and_learned_results_lack_a_statement():
 
 
 @pytest.mark.usefixtures("every_key_is_hot")
-@pytest.mark.parametrize(
-    "name",
-    [
+def test_splitting_hot_keys_changes_no_result(spark, odd_dir):
+    salted_or_sliced = [
         "approx_similar_users",
         "co_taken_papers",
         "curriculum_coverage",
@@ -59,16 +68,11 @@ def test_only_random_estimated_and_learned_results_lack_a_statement():
         "tag_pairs",
         "users_questions_snapshot",
         "version_history",
-    ],
-)
-def test_splitting_hot_keys_changes_no_result(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+    ]
+    assert_all_match(spark, odd_dir, salted_or_sliced)
 
 
-@pytest.mark.parametrize(
-    "name", ["marking_turnaround", "snapshot_as_of", "takes_edges", "users_papers_snapshot"]
-)
-def test_session_settings_change_no_result(spark, odd_dir, name):
+def test_session_settings_change_no_result(spark, odd_dir):
     unusual = {
         "spark.sql.ansi.enabled": False,
         "spark.sql.adaptive.enabled": False,
@@ -76,13 +80,13 @@ def test_session_settings_change_no_result(spark, odd_dir, name):
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.sql.shuffle.partitions": 3,
     }
+    sensitive = ["marking_turnaround", "snapshot_as_of", "takes_edges", "users_papers_snapshot"]
     with settings(spark, unusual):
-        assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+        assert_all_match(spark, odd_dir, sensitive)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
+def test_empty_tables(spark, empty_dir):
+    with_several_steps = [
         "co_taken_papers",
         "communities",
         "connected_components",
@@ -92,7 +96,5 @@ def test_session_settings_change_no_result(spark, odd_dir, name):
         "k_core",
         "page_rank",
         "practice_questions",
-    ],
-)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+    ]
+    assert_all_match(spark, empty_dir, with_several_steps)

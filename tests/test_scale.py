@@ -123,7 +123,9 @@ def test_the_change_filter_and_the_column_list_reach_the_scan(spark, odd_dir):
     assert "ReadSchema: struct<id:bigint,email:string,updated_at:timestamp_ntz>" in plan
 
 
-@pytest.mark.parametrize(("at_least", "min_jaccard"), [(1, 0.0), (3, 0.0), (3, 0.4), (12, 0.7)])
+@pytest.mark.parametrize(
+    ("at_least", "min_jaccard"), [(1, 0.0), (1, 0.3), (3, 0.0), (3, 0.4), (12, 0.7)]
+)
 def test_overlaps_equal_comparing_all_pairs(spark, at_least, min_jaccard):
     draw = random.Random(at_least)
     sizes = [draw.choice([1, 2, 5, 15, 30]) for _ in range(60)]
