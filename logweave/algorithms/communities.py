@@ -10,7 +10,7 @@ from logweave.sources.scratch import save
 
 
 def propagate_labels(
-    links: DataFrame, follower: str, founder: str, passes: int
+    links: DataFrame, follower: str, founder: str, passes: int, weight: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The `community` of every node in column `follower`, and of every node in column `founder`.
 
@@ -18,12 +18,13 @@ def propagate_labels(
     frequent community of its founders, and then every founder that of its followers; ties go to
     the greatest. The sides take turns because labels that all move at once can swap for ever.
     A pass that changes nothing ends the work, as later ones would repeat it. Links must be
-    distinct, and should be stored.
+    distinct, and should be stored. Each has one vote, or as many as its column `weight` says.
     """
 
     def vote(labels: DataFrame, voter: str, node: str) -> DataFrame:
-        votes = lookup(links, labels, voter).groupBy(node, "community").count()
-        winner = F.expr("max(struct(count, community)).community AS community")
+        ballots = lookup(links, labels, voter).groupBy(node, "community")
+        votes = ballots.agg(F.sum(weight or F.lit(1)).alias("votes"))
+        winner = F.expr("max(struct(votes, community)).community AS community")
         return votes.groupBy(node).agg(winner)
 
     founders = save(links.select(founder, F.col(founder).alias("community")).distinct())

@@ -141,6 +141,7 @@ def _present(rows: DataFrame, output: str | None = None) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """One sub-command for each job above, described by its docstring."""
     sources = ArgumentParser(add_help=False)
     sources.add_argument(
         "--source",
@@ -199,6 +200,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and then remove the intermediate results that it wrote."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("logweave").setLevel(logging.INFO)

@@ -60,7 +60,7 @@ def approx_similar_users(
 ) -> DataFrame:
     """The pairs of users who took largely the same papers.
 
-    Prefix filtering prunes as well as hashing would for sets this small, and misses no pair.
+    Candidates come from prefix filtering rather than hashing, so no similar pair is missed.
     """
     pairs = overlaps(taken_papers(Tables.in_folder(spark, data_dir)), min_papers, min_jaccard)
     return pairs.selectExpr("a AS user_a", "b AS user_b", "shared", "jaccard")

@@ -43,7 +43,7 @@ def resolve_polymorphic(
 
 def require_parent(rows: DataFrame, graph: Graph, label: str, column: str) -> DataFrame:
     """The rows whose `column` names a node of `label`, once each however many it names."""
-    return with_parent(rows, column, graph.nodes(label))
+    return with_parent(rows, column, graph.nodes(label).select("id").distinct())
 
 
 def neighbors(graph: Graph, start: DataFrame, edge_type: str, shown: str) -> DataFrame:

@@ -54,9 +54,11 @@ class StoredGraph(Graph):
         return rows.withColumn("key", F.expr(shape.node(*created_identity(run, row_key))["key"]))
 
     def stage_nodes(self, nodes: DataFrame, labels: Sequence[str]) -> Staged:
+        """Write new nodes, which all have one of `labels`, for a later commit."""
         return self._stage("nodes", nodes, "label", labels)
 
     def stage_edges(self, edges: DataFrame, types: Sequence[str]) -> Staged:
+        """Write new edges, which all have one of `types`, for a later commit."""
         return self._stage("edges", edges, "type", types)
 
     def stage_load(self, load: Load, feed: Feed) -> list[Staged]:
@@ -88,4 +90,5 @@ class StoredGraph(Graph):
 
 
 def quarantine_table(load: str) -> str:
+    """The name of the stored table that holds the rows a load set aside."""
     return f"rejected_{load}"

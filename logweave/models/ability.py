@@ -111,7 +111,7 @@ def _newton_step(pairs: DataFrame, key: str, own: Saved, other: Saved) -> Saved:
     joined = lookup(opposed, own.rows.select("id", "value").toDF(key, "value"), key)
     shift = _balancing_shift(own, other)
     measured = (
-        joined.withColumn("chance", F.expr("1 / (1 + exp(-value - against))"))
+        joined.withColumn("chance", _logistic(F.expr("value + against")))
         .groupBy(F.col(key).alias("id"), "value")
         .agg(
             F.expr("sum(attempts) AS attempts"),

@@ -11,8 +11,11 @@ from logweave.operators.skew import lookup
 from logweave.operators.unseen import first_unseen
 from logweave.sources.scratch import save
 
+# A user or paper counts as a hub from this many times the mean number of links.
+_HUB_FACTOR = 4
 
-def recommend_papers(taken: DataFrame, count: int = 10, passes: int = 3) -> DataFrame:
+
+def recommend_papers(taken: DataFrame, count: int = 10, passes: int = 5) -> DataFrame:
     """For each user, the best `count` papers that they have not taken, by `place`.
 
     `taken` holds distinct `user_id` and `paper_id`. Users follow courses, which label propagation
@@ -20,8 +23,8 @@ def recommend_papers(taken: DataFrame, count: int = 10, passes: int = 3) -> Data
     those the most popular of all. Users are never scored against all papers, so the work grows
     with the number of links.
     """
-    links = save(taken).rows
-    communities, _ = propagate_labels(links, "user_id", "paper_id", passes)
+    links = save(_with_votes(taken)).rows
+    communities, _ = propagate_labels(links, "user_id", "paper_id", passes, weight="votes")
     # Everyone reads two lists: their community's, and the overall one.
     readers = save(
         communities.selectExpr(
@@ -36,3 +39,16 @@ def recommend_papers(taken: DataFrame, count: int = 10, passes: int = 3) -> Data
     best_offers = offers.groupBy("reader", "item").agg(F.expr("min(struct(list, place)) AS offer"))
     chosen = top_per_group(best_offers, ["reader"], ["offer"], count, "place")
     return chosen.selectExpr("reader AS user_id", "place", "item AS paper_id")
+
+
+def _with_votes(taken: DataFrame) -> DataFrame:
+    """Weigh the links of hubs down, or the paper that everyone takes would merge all courses."""
+    links = save(taken)
+    weighted = links.rows.withColumn("votes", F.lit(1e6))
+    for end in ("user_id", "paper_id"):
+        degrees = save(links.rows.groupBy(end).count())
+        limit = _HUB_FACTOR * links.count / max(degrees.count, 1)
+        hubs = degrees.rows.where(F.col("count") > limit)
+        damped = F.col("votes") * F.coalesce(limit / F.col("count"), F.lit(1))
+        weighted = lookup(weighted, hubs, end, "left").withColumn("votes", damped).drop("count")
+    return weighted.withColumn("votes", F.ceil("votes"))

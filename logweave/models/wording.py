@@ -1,4 +1,4 @@
-"""Predict a label from a text's words, with naive Bayes held as an inverted index."""
+"""Predict a label from a text's words, with multinomial naive Bayes held as an inverted index."""
 
 from __future__ import annotations
 
@@ -22,8 +22,8 @@ _WORD = r"\p{IsHan}|[\p{L}\p{M}\p{N}&&[^\p{IsHan}]]+"
 
 
 def words(text: Column | str) -> Column:
-    """The distinct lower-case words of a whole text."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
+    """The lower-case words of a whole text, repeats included."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,8 @@ This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). If two sets must
 one of those is outside the `n - 1` most popular members of either set. So each set puts those
 aside as its tail, pairs are found through the remaining members alone, and each pair's count is
 completed by looking up one tail. A member that nearly every set has is in every tail, and makes
-no pairs.
+no pairs. The pairs that remain are shared among tasks. With `n` = 1 there are no tails, and every
+pair that is formed belongs to the result.
 """
 
 from __future__ import annotations
@@ -33,8 +34,16 @@ def overlaps(links: DataFrame, at_least: int = 1, min_jaccard: float = 0.0) -> D
     a, b = (heads.toDF("member", x, f"size_{x}", f"tail_{x}", f"cut_{x}") for x in "ab")
     comparable = _jaccard(F.least("size_a", "size_b")) >= min_jaccard
     meetings = salted_join(a, b, "member", hot, spread="a").where("a < b").where(comparable)
+    if at_least > 1 or min_jaccard > 0:
+        counted = _count_with_tails(meetings, links, min_jaccard)
+    else:
+        counted = meetings.groupBy(*_PAIR).agg(F.expr("count(*) AS shared"))
+    scored = counted.withColumn("jaccard", _jaccard(F.col("shared")))
+    return scored.where((F.col("shared") >= at_least) & (F.col("jaccard") >= min_jaccard))
+
 
-    # The heads cover all members below the lower cut, and that owner's tail covers the rest.
+def _count_with_tails(meetings: DataFrame, links: DataFrame, min_jaccard: float) -> DataFrame:
+    """The heads cover all members below a pair's lower cut, and that owner's tail the rest."""
     a_is_lower = "cut_b IS NULL OR cut_a <= cut_b"
     candidates = meetings.groupBy(
         *_PAIR,
@@ -46,9 +55,7 @@ def overlaps(links: DataFrame, at_least: int = 1, min_jaccard: float = 0.0) -> D
         *_PAIR, "in_heads", "owner", F.explode_outer("tail").alias("member")
     )
     probed = lookup(probes, links.withColumn("found", F.lit(True)), ["owner", "member"], "left")
-    counted = probed.groupBy(*_PAIR).agg(F.expr("max(in_heads) + count(found) AS shared"))
-    scored = counted.withColumn("jaccard", _jaccard(F.col("shared")))
-    return scored.where((F.col("shared") >= at_least) & (F.col("jaccard") >= min_jaccard))
+    return probed.groupBy(*_PAIR).agg(F.expr("max(in_heads) + count(found) AS shared"))
 
 
 def _jaccard(shared: Column) -> Column:

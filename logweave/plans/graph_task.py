@@ -34,6 +34,7 @@ class Warehouse:
         self.graph = StoredGraph(spark, f"{root}/graph")
 
     def tables(self) -> Tables:
+        """The version logs, by name."""
         return Tables(self.spark, self.logs.read)
 
 
@@ -54,6 +55,7 @@ class GraphTask:
     entity_loads: Sequence[Load] = ENTITY_LOADS
 
     def loads(self) -> list[Load]:
+        """The loads of this task, in order."""
         bank = [BankLoad()] if self.bank else []
         links = [] if self.concept_seed is None else [RandomConceptLinks(self.concept_seed)]
         return [*self.entity_loads, *bank, *links]

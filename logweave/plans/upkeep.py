@@ -89,7 +89,7 @@ class AnsweredAttempts:
         return self._joined.read()
 
     def refresh(self, attempts: DataFrame, answers: DataFrame) -> Refresh:
-        """Take in new versions of both logs and bring the joined table up to date."""
+        """Take in new versions of both logs. If that fails, call it again with the same ones."""
         refresh = self.stage_refresh(attempts, answers)
         self.store.commit(refresh.staged)
         return refresh

@@ -62,5 +62,5 @@ def _first_failures(
         else:
             rows = flag_parent(rows, *test, flag=f"passes_{reason}")
             failures.append(F.when(~F.col(f"passes_{reason}"), reason))
-    judged = rows.select(F.lit(table), "sync_id", "id", F.coalesce(*failures))
-    return judged.toDF("table_name", "sync_id", "id", "reason").where("reason IS NOT NULL")
+    tested = rows.select(F.lit(table), "sync_id", "id", F.coalesce(*failures))
+    return tested.toDF("table_name", "sync_id", "id", "reason").where("reason IS NOT NULL")

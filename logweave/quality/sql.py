@@ -63,7 +63,7 @@ CHECK_MERGE_KEYS = f"WITH {ENTITIES} SELECT * FROM ({_MERGED_ROWS}) WHERE null_c
 
 DROPPED_ROWS = f"""
 WITH {ENTITIES},
-judged AS (
+tested AS (
     SELECT 'questions' AS table_name, sync_id, id,
            CASE WHEN NOT EXISTS (FROM paper_rows p WHERE p.id = r.paper_id) THEN 'no_paper'
                 WHEN score IS NULL THEN 'no_score'
@@ -82,7 +82,7 @@ judged AS (
                 WHEN NOT EXISTS (FROM question_rows p WHERE p.id = r.question_id) THEN 'no_question'
                 WHEN id IS NULL THEN 'no_id' END
     FROM cur_users_questions r)
-SELECT * FROM judged WHERE reason IS NOT NULL"""
+SELECT * FROM tested WHERE reason IS NOT NULL"""
 
 QUESTION_ID_COLLISIONS = f"""
 WITH {ENTITIES}, {BANK},
@@ -121,10 +121,10 @@ _SOURCE_ROWS = union(
 
 SYNC_BACKLOG = f"""
 WITH {CURRENT},
-judged AS (
+tested AS (
     SELECT target_table, s.sync_id, s.id, s.id > last_id AS is_new,
            is_new OR (stamped AND (updated_at > last_fetch OR last_fetch IS NULL)) AS is_pending
     FROM sync_config LEFT JOIN ({_SOURCE_ROWS}) s USING (target_table))
 SELECT target_table, count(*) FILTER (is_pending) AS pending, count(*) FILTER (is_new) AS new_ids,
        coalesce(max(id) FILTER (is_pending), 0) AS high_water
-FROM judged GROUP BY target_table"""
+FROM tested GROUP BY target_table"""

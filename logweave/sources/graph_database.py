@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Connection(Protocol):
+    """What a delivery needs from a database. Each task opens one of its own."""
+
     def run(self, phase: str, statement: str, rows: Sequence[Mapping[str, Any]]) -> None:
         """Run a statement as one transaction, with `rows` as its parameter `$rows`."""
 

@@ -71,9 +71,11 @@ class LogStore(Store):
     """One version log per table. A batch and the checkpoint that covers it commit together."""
 
     def control(self) -> list[ControlRow]:
+        """The control rows with their checkpoints, in the order of syncing."""
         return [ControlRow.from_json(values) for values in self.note("control", [])]
 
     def control_table(self) -> DataFrame:
+        """The same rows as a DataFrame."""
         return small_frame(self.spark, map(asdict, self.control()), CONTROL)
 
     def set_control(

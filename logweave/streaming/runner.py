@@ -43,6 +43,7 @@ class StreamJob(ABC):
         """Write what one batch changes."""
 
     def apply(self, batch: DataFrame, number: int) -> None:
+        """Stage and commit one batch, unless it has been committed before."""
         progress = f"stream/{self.name}"
         if number > self.store.note(progress, -1):
             changes = self.stage(batch)

@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
     java = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}"
     session = build_session(
         "tests",
-        "local[*]",
+        # Each task gets two attempts, so that tests can lose the first.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(home / "checkpoints"),

@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,6 +41,17 @@ def frame(spark: SparkSession, columns: str, *rows: Sequence) -> DataFrame:
     return small_frame(spark, (dict(zip(schema.names, row, strict=True)) for row in rows), schema)
 
 
+def losing_first_attempts(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that each die once after handing all of theirs on."""
+
+    def die_once(chunks):
+        yield from chunks
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.mapInArrow(die_once, rows.schema)
+
+
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Write every input table, empty unless given. Rows without a sync_id are numbered in order."""
     folder.mkdir(parents=True, exist_ok=True)

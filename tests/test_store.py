@@ -13,7 +13,7 @@ from logweave.sources.keyed import KeyedTable
 from logweave.sources.ranged import RangedTable
 from logweave.sources.scratch import save, scratch_path
 from logweave.sources.store import MissingTableError, Store
-from tests.support import frame, plan_of, rows_of, settings
+from tests.support import frame, losing_first_attempts, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -33,6 +33,11 @@ def test_staged_rows_and_notes_count_only_once_committed(spark, store):
     assert (reopened(store).read("numbers").count(), reopened(store).note("progress")) == (3, 2)
 
 
+def test_a_retried_write_is_stored_and_counted_once(spark, store):
+    staged = store.stage("numbers", losing_first_attempts(spark.range(0, 50_000, 1, 2)))
+    assert staged.count == store.read_staged(staged).count() == 50_000
+
+
 def test_creating_leaves_an_existing_table_alone(spark, store):
     schema = spark.range(1).schema
     store.commit(store.stage("old", spark.range(2)))

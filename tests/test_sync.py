@@ -17,7 +17,7 @@ from logweave.schemas import LOGS
 from logweave.sources.databases import JdbcSource
 from logweave.sources.logs import ControlRow, LogStore
 from logweave.sources.store import MissingTableError
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, losing_first_attempts, plan_of, rows_of
 
 JAN = {day: datetime(2024, 1, day) for day in range(1, 10)}
 PAPER = "id long, description string, updated_at timestamp_ntz"
@@ -148,6 +148,14 @@ def test_broken_keys_block_a_batch_only_on_request(spark, tmp_path, questions, p
     assert site.logs.last_sync_id("questions") == 2
 
 
+def test_lost_tasks_neither_lose_nor_repeat_a_version(spark, tmp_path):
+    site = Installation(spark, tmp_path, QUESTIONS)
+    source = spark.range(1, 2001, 1, 4).selectExpr("id", "id AS paper_id")
+    site.tables["questions"] = losing_first_attempts(source)
+    assert site.sync().run(JAN[2]) == [SyncReport("questions", 2000, 2000, JAN[2])]
+    assert rows_of(site.logs.read("questions"), "sync_id", "id") == rows_of(source)
+
+
 def test_reloading_forgets_old_versions(spark, tmp_path):
     site = Installation(spark, tmp_path, TAGS)
     site.source("tags", "id long, name string", (1, "old"), (5, "gone"))
