@@ -6,35 +6,85 @@ aside as its tail, pairs are found through the remaining members alone, and each
 completed by looking up one tail. A member that nearly every set has is in every tail, and makes
 no pairs. The pairs that remain are shared among tasks. With `n` = 1 there are no tails, and every
 pair that is formed belongs to the result.
+
+Links are the distinct rows of two non-null columns: an owner, then one of its members.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.operators import skew
 from logweave.operators.ranking import top_per_group
 from logweave.operators.skew import find_hot_keys, lookup, salted_join
 from logweave.sources.scratch import save
 
-# A tail shorter than allowed is still exact; this keeps each row that carries one small.
+# Both keep the rows that carry a tail small. Members beyond them are paired up like any other.
 _LONGEST_TAIL = 8
+_MAX_GIANTS = 32
+
 _PAIR = ["a", "b", "size_a", "size_b"]
 
 
 def overlaps(links: DataFrame, at_least: int = 1, min_jaccard: float = 0.0) -> DataFrame:
     """The pairs of owners that share `at_least` members and reach `min_jaccard`.
 
-    `links` are the distinct rows of two non-null columns: an owner, then one of its members.
     The result has `a` and `b` with `a < b`, `size_a`, `size_b`, `shared` and `jaccard`.
     """
     links = save(links.toDF("owner", "member")).rows
-    heads = save(_heads(links, at_least, min_jaccard)).rows
-    hot = find_hot_keys(heads, "member", fans_out=True)
-    a, b = (heads.toDF("member", x, f"size_{x}", f"tail_{x}", f"cut_{x}") for x in "ab")
+    return _pairs(links, _tails(links, at_least, min_jaccard), at_least, min_jaccard)
+
+
+def closest_owners(links: DataFrame, at_least: int, count: int) -> DataFrame:
+    """For each `owner`, the `count` others that share most members with it, ties to the smaller.
+
+    The result also has the owner's `size`, and `other`, `shared` and `place`. A few giant members
+    can give nearly every pair `at_least` in common. So giants always go into the tails, and the
+    owners that share nothing else are ranked without being paired up.
+    """
+    links = save(links.toDF("owner", "member")).rows
+    large = links.groupBy("member").count().where(F.col("count") > skew.FANOUT_ROWS_PER_PIECE)
+    largest = large.orderBy(F.desc("count"), F.desc("member")).take(_MAX_GIANTS)
+    tails = _tails(links, at_least, 0.0, giants=[row.member for row in largest])
+    related = _pairs(links, tails, at_least, 0.0).selectExpr(
+        "stack(2, a, size_a, b, b, size_b, a) AS (owner, size, other)", "shared"
+    )
+    if len(largest) >= at_least:
+        both = related.unionByName(_closest_by_tail(save(tails).rows, at_least, count))
+        related = both.groupBy("owner", "size", "other").agg(F.max("shared").alias("shared"))
+    return top_per_group(related, ["owner"], [F.desc("shared"), "other"], count, "place")
+
+
+def _tails(links: DataFrame, at_least: int, min_jaccard: float, giants: Sequence = ()) -> DataFrame:
+    """Each owner's `size` and `tail`, and as its `cut` the least popularity in the tail, if any."""
+    needed = F.greatest(F.lit(at_least), F.ceil(F.col("size") * min_jaccard - 1e-9))
+    sizes = links.groupBy("owner").agg(F.expr("count(*) AS size")).where(F.col("size") >= at_least)
+    popularity = links.groupBy("member").agg(F.expr("struct(count(*), member) AS popularity"))
+    weighed, longest = lookup(links, popularity, "member"), max(_LONGEST_TAIL, len(giants))
+    most_popular = top_per_group(weighed, ["owner"], [F.desc("popularity")], longest, "place")
+    in_tail = (F.col("place") < needed) | F.col("member").isin(list(giants))
+    return (
+        most_popular.join(sizes, "owner")
+        .groupBy("owner", "size")
+        .agg(
+            F.sort_array(F.collect_list(F.when(in_tail, F.col("member")))).alias("tail"),
+            F.min(F.when(in_tail, F.col("popularity"))).alias("cut"),
+        )
+    )
+
+
+def _pairs(links: DataFrame, tails: DataFrame, at_least: int, min_jaccard: float) -> DataFrame:
+    """The qualifying pairs that share some member outside both of their tails."""
+    outside = lookup(links, tails, "owner").where("NOT array_contains(tail, member)")
+    heads = save(outside.select("member", "owner", "size", "tail", "cut"), cuts=F.count("cut"))
+    hot = find_hot_keys(heads.rows, "member", fans_out=True)
+    a, b = (heads.rows.toDF("member", x, f"size_{x}", f"tail_{x}", f"cut_{x}") for x in "ab")
     comparable = _jaccard(F.least("size_a", "size_b")) >= min_jaccard
     meetings = salted_join(a, b, "member", hot, spread="a").where("a < b").where(comparable)
-    if at_least > 1 or min_jaccard > 0:
+    if heads.metrics["cuts"]:
         counted = _count_with_tails(meetings, links, min_jaccard)
     else:
         counted = meetings.groupBy(*_PAIR).agg(F.expr("count(*) AS shared"))
@@ -43,40 +93,42 @@ def overlaps(links: DataFrame, at_least: int = 1, min_jaccard: float = 0.0) -> D
 
 
 def _count_with_tails(meetings: DataFrame, links: DataFrame, min_jaccard: float) -> DataFrame:
-    """The heads cover all members below a pair's lower cut, and that owner's tail the rest."""
+    """Meetings cover all members below a pair's lower cut, and that owner's tail the rest."""
     a_is_lower = "cut_b IS NULL OR cut_a <= cut_b"
     candidates = meetings.groupBy(
         *_PAIR,
         F.expr(f"IF({a_is_lower}, tail_a, tail_b) AS tail"),
         F.expr(f"IF({a_is_lower}, b, a) AS owner"),
-    ).agg(F.expr("count(*) AS in_heads"))
-    at_best = F.expr("least(in_heads + size(tail), size_a, size_b)")
+    ).agg(F.expr("count(*) AS met"))
+    at_best = F.expr("least(met + size(tail), size_a, size_b)")
     probes = candidates.where(_jaccard(at_best) >= min_jaccard).select(
-        *_PAIR, "in_heads", "owner", F.explode_outer("tail").alias("member")
+        *_PAIR, "met", "owner", F.explode_outer("tail").alias("member")
     )
     probed = lookup(probes, links.withColumn("found", F.lit(True)), ["owner", "member"], "left")
-    return probed.groupBy(*_PAIR).agg(F.expr("max(in_heads) + count(found) AS shared"))
+    return probed.groupBy(*_PAIR).agg(F.expr("max(met) + count(found) AS shared"))
 
 
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.expr("size_a + size_b") - shared)
-
+def _closest_by_tail(tails: DataFrame, at_least: int, count: int) -> DataFrame:
+    """Each owner's closest others, counting only the members of their tails.
 
-def _heads(links: DataFrame, at_least: int, min_jaccard: float) -> DataFrame:
-    """The links outside their owner's `tail`, whose least popularity, if any, is the `cut`."""
-    needed = F.greatest(F.lit(at_least), F.ceil(F.col("size") * min_jaccard - 1e-9))
-    sizes = links.groupBy("owner").agg(F.expr("count(*) AS size")).where(F.col("size") >= at_least)
-    popularity = links.groupBy("member").agg(F.expr("struct(count(*), member) AS popularity"))
-    weighed = lookup(links, popularity, "member")
-    most_popular = top_per_group(weighed, ["owner"], [F.desc("popularity")], _LONGEST_TAIL, "place")
-    in_tail = F.col("place") < needed
-    owners = (
-        most_popular.join(sizes, "owner")
-        .groupBy("owner", "size")
-        .agg(
-            F.sort_array(F.collect_list(F.when(in_tail, F.col("member")))).alias("tail"),
-            F.min(F.when(in_tail, F.col("popularity"))).alias("cut"),
-        )
+    Owners with equal tails are interchangeable but for their order. So each distinct tail is
+    ranked once, against the first few owners of every tail, one of which may be the owner itself.
+    """
+    owners = tails.where(F.size("tail") >= at_least)
+    firsts = top_per_group(owners, ["tail"], ["owner"], count + 1)
+    offered = save(firsts.selectExpr("owner AS other", "explode(tail) AS member")).rows
+    asking = owners.select("tail").distinct().withColumn("member", F.explode("tail"))
+    hot = find_hot_keys(offered, "member", fans_out=True)
+    scores = (
+        salted_join(offered, asking, "member", hot, spread="other")
+        .groupBy("tail", "other")
+        .agg(F.expr("count(*) AS shared"))
+        .where(F.col("shared") >= at_least)
     )
-    heads = lookup(links, owners, "owner").where("NOT array_contains(tail, member)")
-    return heads.select("member", "owner", "size", "tail", "cut")
+    best = top_per_group(scores, ["tail"], [F.desc("shared"), "other"], count + 1)
+    closest = lookup(owners, best, "tail").where("owner != other")
+    return closest.select("owner", "size", "other", "shared")
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.expr("size_a + size_b") - shared)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.values import to_day
 from logweave.operators.ordered import OrderedGroups, sum_before
-from logweave.operators.overlap import overlaps
+from logweave.operators.overlap import closest_owners
 from logweave.operators.ranking import top_per_group
 from logweave.operators.skew import HotKeys, lookup
 
@@ -60,12 +60,9 @@ def school_top_users(memberships: DataFrame, takes: DataFrame, count: int) -> Da
 
 def co_taken_papers(taken: DataFrame, min_users: int, count: int) -> DataFrame:
     """For each paper, the `count` papers with most users in common, given at least `min_users`."""
-    pairs = overlaps(taken.select("paper_id", "user_id"), min_users).selectExpr(
-        "stack(2, a, b, size_a, b, a, size_b) AS (paper_id, other_paper_id, users)", "shared"
-    )
-    best = top_per_group(pairs, ["paper_id"], [F.desc("shared"), "other_paper_id"], count, "place")
+    best = closest_owners(taken.select("paper_id", "user_id"), min_users, count)
     return best.selectExpr(
-        "paper_id", "place", "other_paper_id", "shared", "shared / users AS share"
+        "owner AS paper_id", "place", "other AS other_paper_id", "shared", "shared / size AS share"
     )
 
 

@@ -151,6 +151,31 @@ def test_members_that_everyone_has_make_no_pairs(spark):
     assert rows_of(pairs.groupBy(F.expr("b - a"), "shared").count()) == [(1, 3, 150_000)]
 
 
+@pytest.mark.usefixtures("every_key_is_hot")
+@pytest.mark.parametrize(("at_least", "giants"), [(1, 2), (3, 2), (3, 5)])
+def test_closest_owners_equal_ranking_all_pairs(spark, monkeypatch, at_least, giants):
+    monkeypatch.setattr(overlap, "_MAX_GIANTS", giants)
+    draw = random.Random(giants)
+    chances = [0.85] * 5 + [0.05] * 20
+    sets = {o: {m for m, chance in enumerate(chances) if draw.random() < chance} for o in range(70)}
+    links = frame(spark, "o long, m long", *[(o, m) for o in sets for m in sets[o]])
+    expected = []
+    for owner, members in sets.items():
+        ranked = sorted((-len(members & sets[other]), other) for other in sets if other != owner)
+        best = [(other, -rank) for rank, other in ranked[:4] if -rank >= at_least]
+        expected += [(owner, place, *row) for place, row in enumerate(best, 1)]
+    found = overlap.closest_owners(links, at_least, count=4)
+    assert rows_of(found, "owner", "place", "other", "shared") == expected
+
+
+def test_closest_owners_are_found_though_every_pair_is_related(spark):
+    """Five members have all owners, so there are 5 * 10^9 related pairs."""
+    links = spark.range(100_000).selectExpr("id", "explode(array(-1, -2, -3, -4, -5, id div 2))")
+    closest = overlap.closest_owners(links, at_least=3, count=2).where("owner > 1")
+    kinds = closest.groupBy("place", "shared", F.expr("IF(place = 1, owner ^ other, other)"))
+    assert rows_of(kinds.count()) == [(1, 6, 1, 99_998), (2, 5, 0, 99_998)]
+
+
 def test_first_unseen_equals_filtering_whole_lists(spark, monkeypatch):
     monkeypatch.setattr(unseen, "_POSITIONS_PER_BLOCK", 4)
     lists = {"long": range(30), "short": range(10, 12)}
