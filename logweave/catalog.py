@@ -22,3 +22,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def purpose(name: str) -> str:
+    """What a query returns, in one line."""
+    return inspect.getdoc(QUERIES[name]).splitlines()[0]

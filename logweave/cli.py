@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from logweave.catalog import QUERIES
+from logweave.catalog import QUERIES, purpose
 from logweave.graph.delivery import deliver_graph
 from logweave.graph.loads import BankLoad
 from logweave.graph.profile import graph_totals
@@ -27,6 +27,7 @@ from logweave.quality.keys import enforce_keys
 from logweave.schemas import INPUTS, LOGS
 from logweave.session import build_session
 from logweave.sources.databases import JdbcSource, ParquetSource
+from logweave.sources.files import Folder
 from logweave.sources.graph_database import Bolt, Outbox
 from logweave.sources.logs import ControlRow, config_scan, default_control
 from logweave.sources.scratch import clear_scratch
@@ -89,7 +90,7 @@ def run(warehouse: Warehouse, args: Namespace) -> None:
 def deliver(warehouse: Warehouse, args: Namespace) -> None:
     """Write the graph to a graph database, or to a folder of requests for one."""
     if args.outbox:
-        connect = partial(Outbox, args.outbox)
+        connect = partial(Outbox, Folder(warehouse.spark, args.outbox).uri())
     else:
         connect = partial(Bolt, args.bolt, args.user, os.environ[PASSWORD_VARIABLE])
     _present(deliver_graph(warehouse.graph, connect, LOOKUP_INDEXES, args.connections))
@@ -195,7 +196,10 @@ def build_parser() -> ArgumentParser:
     delivery.add_argument("--connections", type=int, default=8)
     command(compact).add_argument("table", choices=[*LOGS, "nodes", "edges"])
     command(status)
-    command(query, output).add_argument("name", choices=QUERIES, metavar="name", help="%(choices)s")
+    asking = command(query, output)
+    asking.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    asking.formatter_class = RawDescriptionHelpFormatter
+    asking.epilog = "\n".join(f"{name:26}{purpose(name)}" for name in QUERIES)
     return parser
 
 

@@ -24,6 +24,7 @@ from logweave.plans.export import bank_as_csv
 from logweave.plans.graph_task import direct_feed, scratch_graph
 from logweave.schemas import QUESTION_BANK
 from logweave.sources.csv_files import csv_scan
+from logweave.sources.files import Folder
 from logweave.sources.graph_database import Outbox
 from logweave.sources.scratch import scratch_path
 from logweave.sources.tables import Tables
@@ -172,7 +173,7 @@ def graph_database_write(spark: SparkSession, data_dir: str) -> DataFrame:
     pass a `Bolt` connection to `deliver_graph` instead.
     """
     graph = _stored(spark, data_dir, *LOADED_TABLES, "concept_links")
-    outbox = partial(Outbox, scratch_path(spark, "outbox"))
+    outbox = partial(Outbox, Folder(spark, scratch_path(spark, "outbox")).uri())
     return deliver_graph(graph, outbox, shapes.LOOKUP_INDEXES)
 
 

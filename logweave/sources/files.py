@@ -19,6 +19,10 @@ class Folder:
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, for tools that would take a bare path for the local disk."""
+        return self._system.makeQualified(self._locate("")).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._locate(name))
 

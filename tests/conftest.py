@@ -11,8 +11,6 @@ from tests.support import sample_dir, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    # Tests run thousands of tiny jobs, which the JVM's quick compiler serves best.
-    java = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}"
     session = build_session(
         "tests",
         # Each task gets two attempts, so that tests can lose the first.
@@ -25,7 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": java,
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

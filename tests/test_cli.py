@@ -3,6 +3,7 @@ from datetime import datetime
 
 import pytest
 
+from logweave.catalog import QUERIES, purpose
 from logweave.cli import main
 from logweave.plans.graph_task import Warehouse
 from logweave.schemas import QUESTION_BANK
@@ -16,6 +17,13 @@ def test_the_graph_command_needs_a_task(tmp_path, capsys):
     assert "--task" in capsys.readouterr().err
 
 
+def test_the_help_explains_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(name in shown and purpose(name) in shown for name in QUERIES)
+
+
 def test_control_rows_come_from_parquet_and_are_replaced_by_id(spark, odd_dir, tmp_path):
     moved = {**control_rows()[0], "source_db": "NEW_DB", "last_fetch": "2024-05-01T08:00"}
     (tmp_path / "control.json").write_text(json.dumps([moved]))
@@ -49,7 +57,7 @@ def test_from_sources_to_reports(spark, tmp_path, monkeypatch, capsys):
     main(["compact", root, "users_papers"])
     main(["reload", root, "papers", "--source", f"MAIN_DB={source}"])
     main(["audit", root, "--output", str(tmp_path / "findings")])
-    main(["deliver", root, "--outbox", str(tmp_path / "outbox"), "--connections", "1"])
+    main(["deliver", root, "--outbox", str(tmp_path / "out box"), "--connections", "1"])
     main(["query", root, "paper_results", "--output", str(tmp_path / "results")])
     main(["status", root])
 
@@ -61,5 +69,5 @@ def test_from_sources_to_reports(spark, tmp_path, monkeypatch, capsys):
     assert rows_of(results, "name", "attempts", "median_score") == [("Algebra", 2, 8.0)]
     findings = spark.read.parquet(str(tmp_path / "findings"))
     assert rows_of(findings) == [("users_papers", 2, "deleted_at_source")]
-    assert len(list((tmp_path / "outbox" / "3-edges").glob("*.json"))) == 5
+    assert len(list((tmp_path / "out box" / "3-edges").glob("*.json"))) == 5
     assert f"unused {root}/logs/papers/" in capsys.readouterr().out
