@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +23,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     while remaining.count or not mergers:
         leaders = save(_least_neighbors(remaining.rows, salt=len(mergers))).rows
         mergers.append(leaders)
-        contracted = save(_contract(remaining.rows, leaders))
+        contracted = save(contract(remaining.rows, leaders))
         remaining.discard()
         remaining = contracted
+    return last_leaders(mergers)
+
 
-    final = mergers.pop()
-    for leaders in reversed(mergers):
+def last_leaders(mergers: Sequence[DataFrame]) -> DataFrame:
+    """Follow every `node` of the first pass from `leader` to leader through the later ones."""
+    *earlier, final = mergers
+    for leaders in reversed(earlier):
         followed = lookup(leaders, final.toDF("leader", "final"), "leader", "left")
         final = followed.selectExpr("node", "coalesce(final, leader) AS leader")
     return final
@@ -40,7 +46,8 @@ def _least_neighbors(links: DataFrame, salt: int) -> DataFrame:
     return both_ways(links).groupBy("src").agg(least).toDF("node", "leader")
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The links that remain between different leaders, each once."""
     for end in ("src", "dst"):
         links = lookup(links, leaders.toDF(end, f"new_{end}"), end)
     ordered = links.selectExpr("least(new_src, new_dst)", "greatest(new_src, new_dst)")

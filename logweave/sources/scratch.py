@@ -17,7 +17,7 @@ from logweave.sources.files import Folder
 _FOLDERS: dict[str, Folder] = {}
 
 
-def _scratch(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> Folder:
     """This application's folder under `spark.checkpoint.dir`.
 
     Only a session on a single machine may leave that setting out.
@@ -35,13 +35,13 @@ def _scratch(spark: SparkSession) -> Folder:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    folder = _scratch(spark)
+    folder = scratch_folder(spark)
     return f"{folder.path}/{folder.fresh_name(f'{purpose}-')}"
 
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove what this session put in the shared folder. Results that read from there break."""
-    _scratch(spark).remove_all_own()
+    scratch_folder(spark).remove_all_own()
 
 
 def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -71,7 +71,7 @@ def save(rows: DataFrame, **metrics: Column) -> Saved:
     that multiply with every join of a loop.
     """
     spark = rows.sparkSession
-    folder = _scratch(spark)
+    folder = scratch_folder(spark)
     name = folder.fresh_name("saved-")
     observed, observation = measured(rows, **metrics)
     observed.write.parquet(f"{folder.path}/{name}")
