@@ -72,10 +72,10 @@ class Fitting:
     """
 
     rank: int = 4
-    steps: int = 1500
+    steps: int = 1000
     batch_size: int = 64
-    learning_rate: float = 0.1
-    ridge: float = 1e-4
+    learning_rate: float = 0.2
+    ridge: float = 0.01
     least_pace: float = 0.1
     max_terms: int = 1 << 18
     seed: int = 0
