@@ -73,8 +73,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def _relation(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     database = duckdb.connect()
-    for name in INPUTS:
-        database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        database.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return database.sql(sql)
 
 
@@ -104,6 +104,22 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_made_by(result: DataFrame, operator: str) -> int:
+    """Run a query, and count the rows that came out of the operators with this in their name."""
+
+    def count(node) -> int:
+        kind, metrics, children = node.nodeName(), node.metrics(), node.children()
+        if kind == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if kind.endswith("QueryStage"):
+            return count(node.plan())
+        own = metrics.apply("numOutputRows").value() if operator in kind else 0
+        return own + sum(count(children.apply(place)) for place in range(children.size()))
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
