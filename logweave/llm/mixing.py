@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.rows import WORD, one_per_id, or_empty, packed
+from logweave.llm.rows import WORD, beside_texts, one_per_id, or_empty, packed
 from logweave.llm.tasks import settle
 from logweave.operators.numbering import number_rows
 from logweave.operators.skew import lookup
@@ -120,5 +120,5 @@ def _gap_closers(ordered: DataFrame, sources: DataFrame) -> DataFrame:
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents with all their columns, each as many times as the plan takes it."""
     taken = plan.where("copies > 0").select("doc_id", "copies")
-    joined = packed(one_per_id(documents), "doc_id").join(taken, "doc_id")
+    joined = beside_texts(packed(one_per_id(documents), "doc_id"), taken, "doc_id")
     return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import arrays
 from logweave.llm.linking import edit_classes
-from logweave.llm.rows import ids_and_texts
+from logweave.llm.rows import beside_texts, ids_and_texts
 from logweave.llm.tasks import Columns, per_slice, settle
 from logweave.llm.words import Words
 from logweave.operators.skew import lookup
@@ -105,7 +105,7 @@ def near_duplicate_classes(
         return {"id": batch["id"], "sequence": arrays.to_lists(shingles.view(np.int64), bounds)}
 
     def sequences_of(ids: DataFrame) -> DataFrame:
-        wanted = texts.join(ids, "id", "left_semi")
+        wanted = beside_texts(texts, ids, "id", "left_semi")
         return per_slice(wanted, spell_out, "id long, sequence array<long>")
 
     texts = ids_and_texts(documents)

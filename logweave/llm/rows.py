@@ -37,6 +37,15 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return one_per_id(narrow).toDF("id", "text")
 
 
+def beside_texts(texts: DataFrame, findings: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join texts to a narrow table with at most one row each.
+
+    That table grows with the corpus, so it is never broadcast. Each task hashes its share of it,
+    which spares sorting the texts.
+    """
+    return texts.join(findings.hint("shuffle_hash"), on, how)
+
+
 def packed(rows: DataFrame, *working: Column | str) -> DataFrame:
     """The `working` columns beside a struct `row`, in which no caller's column can clash."""
     return rows.select(F.struct("*").alias("row"), *working)
