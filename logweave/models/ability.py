@@ -39,14 +39,12 @@ class AbilityModel:
         return known.select(*attempts.columns, _logistic(margin).alias("chance"))
 
 
-def fit_abilities(
-    graded: DataFrame, tolerance: float = 0.04, steps: int | None = None
-) -> AbilityModel:
+def fit_abilities(graded: DataFrame, tolerance: float = 0.04) -> AbilityModel:
     """Fit attempts with `user_id`, `question_id` and `is_right`.
 
     Users and questions take Newton steps in turn. The prior makes the Hessian diagonally dominant
     by 1, so no estimate is further from the best fit than the largest slope is from 0, and the fit
-    ends when that is within `tolerance`. `steps` ends it sooner, where a rough fit will do.
+    ends when that is within `tolerance`.
     """
     pairs = save(
         graded.groupBy(*_OTHER_SIDE).agg(
@@ -55,7 +53,7 @@ def fit_abilities(
     )
     guesses = side_by_side(graded.sparkSession, partial(_first_guess, pairs.rows), _OTHER_SIDE)
     sides = dict(zip(_OTHER_SIDE, guesses))
-    for key in islice(cycle(_OTHER_SIDE), steps or _GIVE_UP_AFTER):
+    for key in islice(cycle(_OTHER_SIDE), _GIVE_UP_AFTER):
         own, other = sides[key], sides[_OTHER_SIDE[key]]
         stepped = _newton_step(pairs.rows, key, own, other)
         if all((side.metrics["slope"] or 0) <= tolerance for side in (stepped, other)):
@@ -64,8 +62,7 @@ def fit_abilities(
         sides[key] = stepped
         own.discard()
     else:
-        if steps is None:
-            raise ArithmeticError(f"the fit did not settle in {_GIVE_UP_AFTER} steps")
+        raise ArithmeticError(f"the fit did not settle in {_GIVE_UP_AFTER} steps")
     pairs.discard()
 
     users, questions = sides.values()

@@ -15,16 +15,13 @@ from logweave.models.ability import fit_abilities
 from logweave.models.embeddings import embed_nodes, related_nodes
 from logweave.models.wording import fit_wording
 from logweave.operators.shaping import drop_null_rows
-from logweave.plans.graph_task import scratch_graph
+from logweave.plans.graph_task import graph_in
 from logweave.reports.learning import graded_attempts
 from logweave.sources.scratch import save
 from logweave.sources.tables import Tables
 
 TRAINING_ENDS = datetime(2024, 11, 1)
 
-# Predictions stop improving long before the estimates have settled.
-_STEPS_FOR_PREDICTION = 3
-
 
 def _graded(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables.in_folder(spark, data_dir)
@@ -45,7 +42,7 @@ def predict_right_answers(
     shown = ("sync_id", "user_id", "question_id", "is_right")
     graded = save(_graded(spark, data_dir).select(*shown, "created_at")).rows
     is_earlier = F.col("created_at") < moment(training_ends)
-    model = fit_abilities(graded.where(is_earlier), steps=_STEPS_FOR_PREDICTION)
+    model = fit_abilities(graded.where(is_earlier))
     return model.predict(graded.where(~is_earlier).select(*shown))
 
 
@@ -70,7 +67,7 @@ def predict_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for every node of the graph, such that related nodes lie close together."""
-    graph = scratch_graph(Tables.in_folder(spark, data_dir), *LOADED_TABLES)
+    graph = graph_in(spark, data_dir, *LOADED_TABLES)
     nodes = graph.nodes().selectExpr("key AS node", "label", "id", "name")
     embedded = nodes.join(embed_nodes(nodes, related_nodes(graph)), "node")
     return embedded.selectExpr("label", "hex(node) AS node_key", "id", "name", "embedding")

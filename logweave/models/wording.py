@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from logweave.functions.sql_text import fingerprint, quoted
 from logweave.operators.ranking import top_per_group
-from logweave.operators.skew import lookup
+from logweave.operators.skew import find_hot_keys, lookup, salted_join
 from logweave.sources.scratch import save
 
-# A word is evidence for a label only if the label has this share of its uses. So a word has at
-# most 50 entries, and common words, which say nothing, have none.
-_MIN_SHARE = 0.02
+# How many of each word's labels are tried first. This changes the work, never the result.
+_LEADING_LABELS = 20
 # How much a label's own word frequencies weigh against those of all texts.
 _OWN_WEIGHT = 0.25
 # Han script has no spaces, so each of its characters is a word.
@@ -38,12 +37,43 @@ class WordingModel:
         keyed = rows.withColumn("_text", F.expr(fingerprint(quoted(text))))
         distinct = keyed.select("_text", text).dropDuplicates(["_text"])
         used = distinct.select("_text", F.explode(words(text)).alias("word"))
-        weights = lookup(used, self.evidence, "word")
-        scores = weights.groupBy("_text", "label").sum("weight").toDF("_text", label, "_score")
-        best = top_per_group(scores, ["_text"], [F.desc("_score"), label])
-        labelled = lookup(keyed, best, "_text", "left")
+        used = save(used.groupBy("_text", "word").count()).rows
+        clear = save(self._clear_winners(used)).rows
+        best = clear.union(self._winners(used.join(clear, "_text", "left_anti")))
+        labelled = lookup(keyed, best.toDF("_text", label), "_text", "left")
         return labelled.select(*rows.columns, F.coalesce(label, F.lit(self.fallback)).alias(label))
 
+    def _clear_winners(self, used: DataFrame) -> DataFrame:
+        """The texts whose best label can be proved without scoring all labels of common words.
+
+        Beyond a word's leading labels, none weighs more than its `ceiling`. So no label scores more
+        than the sum of the ceilings plus its `lead` over them. The label with the greatest lead
+        wins if its exact score beats that bound for all the others.
+        """
+        order = [F.desc("weight"), "label"]
+        top = top_per_group(self.evidence, ["word"], order, _LEADING_LABELS + 1, "place")
+        ceiling = F.max(F.when(F.col("place") > _LEADING_LABELS, F.col("weight")).otherwise(0))
+        leaders = F.collect_list(F.struct("label", "weight")).alias("leaders")
+        known = lookup(used, top.groupBy("word").agg(ceiling.alias("ceiling"), leaders), "word")
+        leads = known.select("*", F.inline("leaders")).groupBy("_text", "label")
+        leads = leads.agg(F.expr("sum(count * (weight - ceiling)) AS lead"))
+        first_two = top_per_group(leads, ["_text"], [F.desc("lead"), "label"], 2, "place")
+        favourites = first_two.groupBy("_text").agg(
+            F.expr("min_by(label, place) AS label"), F.expr("max(IF(place = 2, lead, 0)) AS rival")
+        )
+        exact = lookup(known.join(favourites, "_text"), self.evidence, ["word", "label"], "left")
+        margins = exact.groupBy("_text", "label", "rival").agg(
+            F.expr("sum(count * (coalesce(weight, 0) - ceiling)) AS margin")
+        )
+        return margins.where("margin > rival").select("_text", "label")
+
+    def _winners(self, used: DataFrame) -> DataFrame:
+        """The best label of each text from all evidence, with common words shared among tasks."""
+        hot = find_hot_keys(used, "word", fans_out=True)
+        weighed = salted_join(used, self.evidence, "word", hot, spread="_text")
+        scores = weighed.groupBy("_text", "label").agg(F.expr("sum(count * weight) AS score"))
+        return top_per_group(scores, ["_text"], [F.desc("score"), "label"]).drop("score")
+
 
 def fit_wording(examples: DataFrame, text: str, label: str) -> WordingModel:
     """Learn from labelled texts.
@@ -58,9 +88,8 @@ def fit_wording(examples: DataFrame, text: str, label: str) -> WordingModel:
     uses = save(used.groupBy("word", "label").count(), total=F.sum("count"))
     by_word = uses.rows.groupBy("word").agg(F.expr("sum(count) AS of_word"))
     by_label = uses.rows.groupBy("label").agg(F.expr("sum(count) AS of_label"))
-    share = F.expr("count / of_word")
-    telling = lookup(uses.rows, by_word, "word").where(share >= _MIN_SHARE)
-    lift = share * (uses.metrics["total"] or 0) / F.col("of_label")
+    lift = F.expr("count / of_word") * (uses.metrics["total"] or 0) / F.col("of_label")
     weight = F.floor(F.log1p(_OWN_WEIGHT * lift) * 1e6).alias("weight")
-    evidence = lookup(telling, by_label, "label").select("word", "label", weight)
+    counted = lookup(lookup(uses.rows, by_word, "word"), by_label, "label")
+    evidence = save(counted.select("word", "label", weight)).rows
     return WordingModel(evidence, commonest and commonest["label"])

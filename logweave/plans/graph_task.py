@@ -92,6 +92,14 @@ def scratch_graph(logs: Tables, *loads: str) -> StoredGraph:
     return graph
 
 
+def graph_in(spark: SparkSession, folder: str, *loads: str) -> StoredGraph:
+    """A warehouse's own graph. For a folder that has none, the named loads build one in scratch."""
+    graph = StoredGraph(spark, f"{folder}/graph")
+    if graph.store.tables() or graph.store.generation:
+        return graph
+    return scratch_graph(Tables.in_folder(spark, folder), *loads)
+
+
 def sync_to_graph(
     warehouse: Warehouse,
     sync: Sync,

@@ -158,6 +158,30 @@ def test_every_wording_gets_a_label_from_all_of_its_text(spark):
     assert dict(untrained.collect()) == dict.fromkeys(expected)
 
 
+def test_words_spread_over_many_labels_still_name_one_together(spark):
+    grid = spark.range(3600).selectExpr(
+        "concat('the row', id div 60, ' column', id % 60) AS text", "string(id) AS label"
+    )
+    predicted = fit_wording(grid, "text", "label").predict(grid, "text", "guess")
+    assert predicted.where("guess = label").count() == 3600
+
+
+def test_trying_leading_labels_first_changes_no_prediction(spark):
+    draw = np.random.default_rng(0)
+    lessons = [
+        (" ".join(f"w{word}" for word in [*draw.zipf(1.5, 6), 99 + n % 70 // 2]), str(n % 70))
+        for n in range(1500)
+    ]
+    texts = frame(spark, "text string, label string", *lessons)
+    model = fit_wording(texts, "text", "label")
+    weights = defaultdict(Counter)
+    for word, label, weight in model.evidence.collect():
+        weights[word][label] = weight
+    for text, _, guess in model.predict(texts, "text", "guess").collect():
+        scores = sum((weights[word] for word in text.split()), Counter())
+        assert guess == min(scores, key=lambda label: (-scores[label], label))
+
+
 def test_embeddings_tell_held_out_links_from_pairs_that_only_share_a_hub(spark):
     groups = [range(start, start + 8) for start in range(0, 80, 8)]
     held_out = [(group[0], group[1]) for group in groups]
