@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A string, a piece of punctuation, or a number or literal.
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\],:]|[^\s"{}\[\],:]++'
 
 
 def as_column(value: Column | str) -> Column:
@@ -29,18 +31,48 @@ def path_name(*parts: Column | str, separator: str = "-") -> Column:
 
 
 def json_field(document: Column | str, key: str) -> Column:
-    """The value of a top-level key as JSON text, so strings keep their quotes and null is `null`.
+    """The value of a top-level key as it is written, less the white space between its tokens.
 
-    The result is SQL null if the document is not a valid JSON object or lacks the key.
+    So strings keep their quotes, null is `null`, and no number is rounded or respelled. Of a
+    repeated key, the last counts. The result is SQL null if the document is not a valid JSON object
+    or lacks the key.
     """
+
+    def value_in(tokens: Column) -> Column:
+        def names_key(token: Column) -> Column:
+            unescaped = F.get_json_object(F.concat(F.lit("["), token, F.lit("]")), "$[0]")
+            plainly = token == json.dumps(key, ensure_ascii=False)
+            return plainly | (token.contains("\\") & (unescaped == key))
+
+        def advance(state: Column, place: Column) -> Column:
+            token, on_top = tokens[place], state.depth == 1
+            opens = on_top & (token == ":") & names_key(tokens[place - 1])
+            closes = on_top & token.isin(",", "}") & (state.stop < state.start)
+            nesting = token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+            return F.struct(
+                (state.depth + nesting).alias("depth"),
+                F.when(opens, place + 1).otherwise(state.start).alias("start"),
+                F.when(closes, place).otherwise(state.stop).alias("stop"),
+            )
+
+        def written(state: Column) -> Column:
+            value = F.slice(tokens, state.start + 1, state.stop - state.start)
+            return F.when(state.start > 0, F.array_join(value, ""))
+
+        outside = F.expr("struct(0 AS depth, 0 AS start, 0 AS stop)")
+        return F.aggregate(F.sequence(F.lit(0), F.size(tokens) - 1), outside, advance, written)
+
+    tokens = F.regexp_extract_all(document, F.lit(_JSON_TOKEN), 0)
+    return F.when(_is_json_object(document), F.transform(F.array(tokens), value_in)[0])
+
+
+def _is_json_object(document: Column | str) -> Column:
     # Spark stops reading after the first complete value. Following the document with its own
     # checksum, and finding that checksum second, proves that nothing trails the document.
     checksum = F.xxhash64(document).cast("string")
-    framed = F.concat(F.lit("["), document, F.lit(f",{{{json.dumps(key)}:"), checksum, F.lit("}]"))
-    layout = T.ArrayType(T.StructType([T.StructField(key, T.VariantType())]))
-    objects = F.from_json(framed, layout, _STRICT_JSON)
-    value, trailer = (F.to_json(F.get(objects, place)[key]) for place in (0, 1))
-    return F.when(trailer == checksum, value)
+    framed = F.concat(F.lit("["), document, F.lit(',{"checksum":"'), checksum, F.lit('"}]'))
+    objects = F.from_json(framed, "array<struct<checksum: string>>", _STRICT_JSON)
+    return F.get(objects, 1)["checksum"] == checksum
 
 
 def unwind(value: Column | str, kind: T.DataType) -> Column:
