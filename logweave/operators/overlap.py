@@ -12,6 +12,7 @@ Links are the distinct rows of two non-null columns: an owner, then one of its m
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +21,16 @@ from pyspark.sql import functions as F
 from logweave.operators import skew
 from logweave.operators.ranking import top_per_group
 from logweave.operators.skew import find_hot_keys, lookup, salted_join
+from logweave.operators.tiles import BEST_IN_TILE, best_in_tile
 from logweave.sources.scratch import save
 
-# Both keep the rows that carry a tail small. Members beyond them are paired up like any other.
-_LONGEST_TAIL = 8
-_MAX_GIANTS = 32
+# Keeps the rows that carry a tail small. Members beyond it are paired up like any other.
+_LONGEST_TAIL = 256
+# A member with no more owners than this is cheaper to pair up than to look up.
+_FEW_OWNERS = 8
+# Comparing tails in tiles pays for members that at least this share of all owners have.
+_GIANT_SHARE = 1 / 64
+_TAILS_PER_BLOCK = 16_384
 
 _PAIR = ["a", "b", "size_a", "size_b"]
 
@@ -41,55 +47,71 @@ def overlaps(links: DataFrame, at_least: int = 1, min_jaccard: float = 0.0) -> D
 def closest_owners(links: DataFrame, at_least: int, count: int) -> DataFrame:
     """For each `owner`, the `count` others that share most members with it, ties to the smaller.
 
-    The result also has the owner's `size`, and `other`, `shared` and `place`. A few giant members
-    can give nearly every pair `at_least` in common. So giants always go into the tails, and the
-    owners that share nothing else are ranked without being paired up.
+    Owners and members are integers. The result also has the owner's `size`, and `other`, `shared`
+    and `place`. Giant members can give nearly every pair `at_least` in common. So giants always go
+    into the tails, and the owners that share nothing else are ranked without being paired up.
     """
-    links = save(links.toDF("owner", "member")).rows
-    large = links.groupBy("member").count().where(F.col("count") > skew.FANOUT_ROWS_PER_PIECE)
-    largest = large.orderBy(F.desc("count"), F.desc("member")).take(_MAX_GIANTS)
-    tails = _tails(links, at_least, 0.0, giants=[row.member for row in largest])
+    stored = save(links.toDF("owner", "member"), owners=F.approx_count_distinct("owner"))
+    links = stored.rows
+    giant_size = max(skew.FANOUT_ROWS_PER_PIECE // 8, stored.metrics["owners"] * _GIANT_SHARE)
+    large = links.groupBy("member").count().where(F.col("count") > giant_size)
+    largest = large.orderBy(F.desc("count"), F.desc("member")).take(_LONGEST_TAIL)
+    tails = save(_tails(links, at_least, 0.0, giants=[row.member for row in largest])).rows
     related = _pairs(links, tails, at_least, 0.0).selectExpr(
         "stack(2, a, size_a, b, b, size_b, a) AS (owner, size, other)", "shared"
     )
     if len(largest) >= at_least:
-        both = related.unionByName(_closest_by_tail(save(tails).rows, at_least, count))
+        both = related.unionByName(_closest_by_tail(tails, at_least, count))
         related = both.groupBy("owner", "size", "other").agg(F.max("shared").alias("shared"))
     return top_per_group(related, ["owner"], [F.desc("shared"), "other"], count, "place")
 
 
 def _tails(links: DataFrame, at_least: int, min_jaccard: float, giants: Sequence = ()) -> DataFrame:
-    """Each owner's `size` and `tail`, and as its `cut` the least popularity in the tail, if any."""
-    needed = F.greatest(F.lit(at_least), F.ceil(F.col("size") * min_jaccard - 1e-9))
+    """Each owner's `size`, and its tail and `cut`, which is the least popularity in the tail.
+
+    An owner needs more in common with a larger set than with a smaller one. So it has a longer
+    `tail_a` for the pairs in which it is the smaller, and a `tail_b` for the others.
+    """
     sizes = links.groupBy("owner").agg(F.expr("count(*) AS size")).where(F.col("size") >= at_least)
-    popularity = links.groupBy("member").agg(F.expr("struct(count(*), member) AS popularity"))
-    weighed, longest = lookup(links, popularity, "member"), max(_LONGEST_TAIL, len(giants))
+    popularity = links.groupBy("member").agg(F.expr("struct(count(*) n, member) AS popularity"))
+    longest = _LONGEST_TAIL if min_jaccard else min(max(at_least, len(giants)), _LONGEST_TAIL)
+    weighed = lookup(links, popularity, "member")
     most_popular = top_per_group(weighed, ["owner"], [F.desc("popularity")], longest, "place")
-    in_tail = (F.col("place") < needed) | F.col("member").isin(list(giants))
-    return (
-        most_popular.join(sizes, "owner")
-        .groupBy("owner", "size")
-        .agg(
-            F.sort_array(F.collect_list(F.when(in_tail, F.col("member")))).alias("tail"),
-            F.min(F.when(in_tail, F.col("popularity"))).alias("cut"),
-        )
-    )
+
+    def tail_and_cut(side: str, share: float) -> list[Column]:
+        needed = F.greatest(F.lit(at_least), F.ceil(F.col("size") * share - 1e-9))
+        spare = (F.col("place") < needed) & (F.col("popularity.n") > _FEW_OWNERS)
+        in_tail = spare | F.col("member").isin(list(giants))
+        return [
+            F.sort_array(F.collect_list(F.when(in_tail, F.col("member")))).alias(f"tail_{side}"),
+            F.min(F.when(in_tail, F.col("popularity"))).alias(f"cut_{side}"),
+        ]
+
+    as_smaller = tail_and_cut("a", 2 * min_jaccard / (1 + min_jaccard))
+    owners = most_popular.join(sizes, "owner").groupBy("owner", "size")
+    return owners.agg(*as_smaller, *tail_and_cut("b", min_jaccard))
 
 
 def _pairs(links: DataFrame, tails: DataFrame, at_least: int, min_jaccard: float) -> DataFrame:
     """The qualifying pairs that share some member outside both of their tails."""
-    outside = lookup(links, tails, "owner").where("NOT array_contains(tail, member)")
-    heads = save(outside.select("member", "owner", "size", "tail", "cut"), cuts=F.count("cut"))
-    hot = find_hot_keys(heads.rows, "member", fans_out=True)
-    a, b = (heads.rows.toDF("member", x, f"size_{x}", f"tail_{x}", f"cut_{x}") for x in "ab")
-    comparable = _jaccard(F.least("size_a", "size_b")) >= min_jaccard
-    meetings = salted_join(a, b, "member", hot, spread="a").where("a < b").where(comparable)
+    outside = lookup(links, tails, "owner").where("NOT array_contains(tail_b, member)")
+    heads = save(outside, cuts=F.count("cut_a"))
+    a, b = (
+        heads.rows.selectExpr("member", f"owner {x}", f"size size_{x}", f"tail_{x}", f"cut_{x}")
+        for x in "ab"
+    )
+    hot = find_hot_keys(b, "member", fans_out=True)
+    meetings = salted_join(b, a.where("NOT array_contains(tail_a, member)"), "member", hot, "b")
+    comparable = _jaccard(F.col("size_a")) >= min_jaccard
+    meetings = meetings.where("size_a < size_b OR size_a = size_b AND a < b").where(comparable)
     if heads.metrics["cuts"]:
         counted = _count_with_tails(meetings, links, min_jaccard)
     else:
         counted = meetings.groupBy(*_PAIR).agg(F.expr("count(*) AS shared"))
     scored = counted.withColumn("jaccard", _jaccard(F.col("shared")))
-    return scored.where((F.col("shared") >= at_least) & (F.col("jaccard") >= min_jaccard))
+    kept = scored.where((F.col("shared") >= at_least) & (F.col("jaccard") >= min_jaccard))
+    swapped = zip(_PAIR, ["b", "a", "size_b", "size_a"])
+    return kept.withColumns({own: F.expr(f"IF(a < b, {own}, {other})") for own, other in swapped})
 
 
 def _count_with_tails(meetings: DataFrame, links: DataFrame, min_jaccard: float) -> DataFrame:
@@ -113,21 +135,21 @@ def _closest_by_tail(tails: DataFrame, at_least: int, count: int) -> DataFrame:
 
     Owners with equal tails are interchangeable but for their order. So each distinct tail is
     ranked once, against the first few owners of every tail, one of which may be the owner itself.
+    Blocks of tails meet as matrices, and only the best few per tail ever become rows.
     """
-    owners = tails.where(F.size("tail") >= at_least)
-    firsts = top_per_group(owners, ["tail"], ["owner"], count + 1)
-    offered = save(firsts.selectExpr("owner AS other", "explode(tail) AS member")).rows
-    asking = owners.select("tail").distinct().withColumn("member", F.explode("tail"))
-    hot = find_hot_keys(offered, "member", fans_out=True)
-    scores = (
-        salted_join(offered, asking, "member", hot, spread="other")
-        .groupBy("tail", "other")
-        .agg(F.expr("count(*) AS shared"))
-        .where(F.col("shared") >= at_least)
-    )
-    best = top_per_group(scores, ["tail"], [F.desc("shared"), "other"], count + 1)
-    closest = lookup(owners, best, "tail").where("owner != other")
-    return closest.select("owner", "size", "other", "shared")
+    owners = tails.selectExpr("owner", "size", "tail_a AS tail").where(F.size("tail") >= at_least)
+    firsts = save(top_per_group(owners, ["tail"], ["owner"], count + 1, "place"))
+    blocks = math.ceil(firsts.count / _TAILS_PER_BLOCK) or 1
+    own, each = f"pmod(hash(owner), {blocks})", f"explode(sequence(0, {blocks - 1}))"
+    askers = firsts.rows.where("place = 1")
+    asking = askers.selectExpr("owner", "tail", f"{own} AS row", f"{each} AS column")
+    offered = firsts.rows.selectExpr("owner other", "tail held", f"{each} AS row", f"{own} AS column")
+    tiles = asking.groupBy("row", "column").cogroup(offered.groupBy("row", "column"))
+    scores = tiles.applyInArrow(best_in_tile(count + 1), BEST_IN_TILE)
+    scores = scores.where(F.col("shared") >= at_least)
+    best = top_per_group(scores, ["asker"], [F.desc("shared"), "other"], count + 1)
+    closest = lookup(owners, best.join(askers.selectExpr("owner AS asker", "tail"), "asker"), "tail")
+    return closest.where("owner != other").select("owner", "size", "other", "shared")
 
 
 def _jaccard(shared: Column) -> Column:

@@ -4,6 +4,7 @@ import random
 from datetime import datetime
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from logweave.operators.snapshots import latest_snapshot
 from logweave.operators.versions import unchanged_periods
 from logweave.sources.scratch import save
 from logweave.sources.tables import Tables
-from tests.support import frame, plan_of, rows_of, settings
+from tests.support import frame, plan_of, rows_made_by, rows_of, settings
 
 NO_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -152,9 +153,10 @@ def test_members_that_everyone_has_make_no_pairs(spark):
 
 
 @pytest.mark.usefixtures("every_key_is_hot")
-@pytest.mark.parametrize(("at_least", "giants"), [(1, 2), (3, 2), (3, 5)])
+@pytest.mark.parametrize(("at_least", "giants"), [(1, 2), (3, 2), (3, 5), (3, 40)])
 def test_closest_owners_equal_ranking_all_pairs(spark, monkeypatch, at_least, giants):
-    monkeypatch.setattr(overlap, "_MAX_GIANTS", giants)
+    monkeypatch.setattr(overlap, "_LONGEST_TAIL", giants)
+    monkeypatch.setattr(overlap, "_TAILS_PER_BLOCK", 9)
     draw = random.Random(giants)
     chances = [0.85] * 5 + [0.05] * 20
     sets = {o: {m for m, chance in enumerate(chances) if draw.random() < chance} for o in range(70)}
@@ -176,6 +178,29 @@ def test_closest_owners_are_found_though_every_pair_is_related(spark):
     assert rows_of(kinds.count()) == [(1, 6, 1, 99_998), (2, 5, 0, 99_998)]
 
 
+@pytest.mark.parametrize("compulsory", [3, 20])
+def test_compulsory_members_make_no_pairs_among_sets_that_differ_otherwise(spark, compulsory):
+    links = spark.range(2000).selectExpr("id", f"explode(sequence(1, {2 * compulsory})) AS place")
+    links = links.selectExpr("id", f"IF(place <= {compulsory}, -place, 100 * id + place)")
+    pairs = overlap.overlaps(links, at_least=3, min_jaccard=0.4)
+    assert rows_made_by(pairs, "Join") == 0 and pairs.isEmpty()
+
+
+@pytest.mark.parametrize("giants", [16, 40])
+def test_giant_members_cost_rows_in_proportion_to_the_owners(spark, giants):
+    held = np.random.default_rng(giants).random((2000, giants)) < 0.5
+    links = frame(spark, "o long, m long", *np.argwhere(held).tolist())
+    closest = overlap.closest_owners(links, at_least=3, count=10)
+    assert rows_made_by(closest, "Join") < 50 * len(held)
+    shared = held.astype(int) @ held.T * (1 - np.eye(len(held), dtype=int))
+    assert rows_of(closest, "owner", "place", "other") == [
+        (owner, place, other)
+        for owner, others in enumerate(np.argsort(-shared, stable=True)[:, :10])
+        for place, other in enumerate(others, 1)
+        if shared[owner, other] >= 3
+    ]
+
+
 def test_first_unseen_equals_filtering_whole_lists(spark, monkeypatch):
     monkeypatch.setattr(unseen, "_POSITIONS_PER_BLOCK", 4)
     lists = {"long": range(30), "short": range(10, 12)}
