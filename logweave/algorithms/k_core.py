@@ -15,18 +15,20 @@ def k_core(links: DataFrame, k: int) -> DataFrame:
     """The largest set of nodes that each keep `k` links within it, with `degree` and `core_degree`.
 
     Links are undirected and distinct. Each pass removes all nodes below `k`, and only their links
-    are aggregated, to lower their neighbors' counts.
+    are aggregated, to lower their neighbors' counts. Whenever half of the stored links have died,
+    the others are stored anew, so a pass costs at most twice what is still alive.
     """
-    steps = both_ways(save(links).rows)
-    is_weak = F.col("core_degree") < k
-    degrees = steps.groupBy("src").count()
-    alive = save(
-        degrees.selectExpr("src AS node", "count AS degree", "count AS core_degree"),
-        weak=F.count_if(is_weak),
-    )
+    stored, is_weak = save(links), F.col("core_degree") < k
+    measures = {"weak": F.count_if(is_weak), "ends": F.sum("core_degree")}
+    degrees = both_ways(stored.rows).groupBy("src").count()
+    degrees = degrees.selectExpr("src AS node", "count AS degree", "count AS core_degree")
+    alive = save(degrees, **measures)
     while alive.metrics["weak"]:
+        if alive.metrics["ends"] <= stored.count:
+            stored, outdated = save(_among(stored.rows, alive.rows)), stored
+            outdated.discard()
         leaving = alive.rows.where(is_weak).selectExpr("node AS src")
-        losses = lookup(steps, leaving, "src", "left_semi").selectExpr(
+        losses = lookup(both_ways(stored.rows), leaving, "src", "left_semi").selectExpr(
             "dst AS node", "-1L AS core_degree"
         )
         recounted = (
@@ -34,7 +36,13 @@ def k_core(links: DataFrame, k: int) -> DataFrame:
             .groupBy("node")
             .agg(F.expr("max(degree) AS degree"), F.expr("sum(core_degree) AS core_degree"))
         )
-        survivors = save(recounted.where("degree IS NOT NULL"), weak=F.count_if(is_weak))
+        survivors = save(recounted.where("degree IS NOT NULL"), **measures)
         alive.discard()
         alive = survivors
     return alive.rows
+
+
+def _among(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    for end in ("src", "dst"):
+        links = lookup(links, nodes.selectExpr(f"node AS {end}"), end, "left_semi")
+    return links

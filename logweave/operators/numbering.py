@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.sources.scratch import Saved, save
@@ -22,19 +22,17 @@ def number_rows(rows: DataFrame, order: Iterable[Column | str], name: str, first
     saved = save(
         rows.orderBy(*order).withColumns(position), low=F.min("_position"), high=F.max("_position")
     )
-    number = F.col("_position") + _gap_closer(saved) + first
-    return replace(saved, rows=saved.rows.withColumn(name, number).drop(*position))
-
-
-def _gap_closer(saved: Saved) -> Column:
-    """What to add to a row's position so that positions run on from 0 across the slices."""
     low, high = saved.metrics["low"] or 0, saved.metrics["high"] or 0
     if high - low < max(saved.count, 1):
-        return F.lit(-low)
-    # One row per task of the sort.
-    slices = sorted(saved.rows.groupBy("_slice").agg(F.min("_position"), F.count("*")).collect())
-    shifts, before = [0] * (slices[-1][0] + 1), 0
-    for index, start, size in slices:
-        shifts[index] = before - start
-        before += size
-    return F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[_slice]")
+        shifted = saved.rows.withColumn("_shift", F.lit(-low))
+    else:
+        shifted = saved.rows.join(F.broadcast(_shifts(saved.rows)), "_slice")
+    numbered = shifted.withColumn(name, F.col("_position") + F.col("_shift") + first)
+    return replace(saved, rows=numbered.drop(*position, "_shift"))
+
+
+def _shifts(placed: DataFrame) -> DataFrame:
+    """What makes each slice's positions run on from the slice before: one row per sorting task."""
+    slices = placed.groupBy("_slice").agg(F.min("_position").alias("start"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy("_slice")) - F.col("n")
+    return slices.select("_slice", (before - F.col("start")).alias("_shift"))

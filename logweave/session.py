@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # At the default of 5, a key with a third of a narrow table can stay in one task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A split hot key is worth one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression slows down plan building.
