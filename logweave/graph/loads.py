@@ -6,19 +6,22 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.functions.values import unwind
 from logweave.graph import shapes
 from logweave.graph.curriculum import CONTENT_COLUMNS, PATH_COLUMNS, bank_lines
 from logweave.graph.match import as_end, require_parent, resolve_endpoint, resolve_polymorphic
 from logweave.graph.merge import create_edges, merge_edges, merge_edges_undirected, merge_nodes
 from logweave.graph.model import SOURCE, TARGET, End, Graph, Shape
 from logweave.operators.assign import random_assign
+from logweave.operators.changes import KeySpans, key_spans
 from logweave.operators.constraints import rows_with_nulls
 from logweave.operators.shaping import drop_null_rows, fan_out, text_columns
-from logweave.schemas import QUESTION_BANK
+from logweave.schemas import QUESTION_BANK, TEXT
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,10 @@ class Feed:
         rows = self.read(table)
         return text_columns(rows, list(dict.fromkeys([*rows.columns, *expected])))
 
+    def ids(self, rows: DataFrame) -> KeySpans:
+        """Where the ids of a batch lie, so that a merge reads only those parts of the graph."""
+        return KeySpans() if self.snapshots else key_spans(rows, "id")
+
 
 @dataclass(frozen=True)
 class Additions:
@@ -70,9 +77,8 @@ class NodeLoad(Load):
     def additions(self, graph: Graph, feed: Feed) -> Additions:
         rows = drop_null_rows(feed.text(self.name, *self.shape.columns.values()), self.skip_without)
         candidates = fan_out(self.shape.complete(rows), self.shape.node())
-        distinct = feed.snapshots and "id" in self.shape.required
         return Additions(
-            nodes=merge_nodes(graph, candidates, self.labels, distinct),
+            nodes=merge_nodes(graph, candidates, self.labels, **_promises(self.shape, feed, rows)),
             rejected=rows_with_nulls(rows, self.shape.required),
         )
 
@@ -99,11 +105,18 @@ class EdgeLoad(Load):
         for end, (label, column) in ((SOURCE, self.source), (TARGET, self.target)):
             linked = resolve_endpoint(linked, graph, end, label, column)
             rejected = require_parent(rejected, graph, label, column)
-        distinct = feed.snapshots and "id" in self.shape.required
-        edges = self._merge(graph, fan_out(linked, self.shape.edge()), self.edge_types, distinct)
+        candidates = fan_out(linked, self.shape.edge())
+        edges = self._merge(graph, candidates, self.edge_types, **_promises(self.shape, feed, rows))
         return Additions(edges=edges, rejected=rejected)
 
 
+def _promises(shape: Shape, feed: Feed, rows: DataFrame) -> dict[str, Any]:
+    """What a merge may rely on if the elements carry the ids of their rows."""
+    if "id" not in shape.required:
+        return {}
+    return {"distinct": feed.snapshots, "near": feed.ids(rows).cover("id")}
+
+
 def _with_own_ends(rows: DataFrame, nodes: Sequence[Shape]) -> tuple[DataFrame, list[End]]:
     """Compute, once per row, the keys of the nodes that the row itself gives."""
     ends = {f"_key_{place}": shape.end() for place, shape in enumerate(nodes)}
@@ -122,6 +135,7 @@ class QuestionLoad(Load):
     def additions(self, graph: Graph, feed: Feed) -> Additions:
         shape, paper = shapes.EXAM_QUESTION, (shapes.PAPER.name, "paper_id")
         scored = drop_null_rows(feed.text(self.name, *shape.columns.values()), ["score"])
+        scored = scored.withColumn("paper_id", unwind("paper_id", TEXT))
         placed = require_parent(scored, graph, *paper)
         nodes = fan_out(shape.complete(placed), shape.node())
         linked, (question,) = _with_own_ends(
@@ -173,9 +187,10 @@ class BankLoad(Load):
             link.edge(source=upper, target=lower)
             for link, (upper, lower) in zip(shapes.LEVEL_LINKS, pairwise(ends))
         ]
+        ids = feed.ids(rows)
         return Additions(
-            merge_nodes(graph, fan_out(lines, *nodes), self.labels),
-            merge_edges(graph, fan_out(keyed, *edges), self.edge_types),
+            merge_nodes(graph, fan_out(lines, *nodes), self.labels, near=ids.cover("id")),
+            merge_edges(graph, fan_out(keyed, *edges), self.edge_types, near=ids.cover(TARGET.id)),
             rows_with_nulls(drop_null_rows(rows, PATH_COLUMNS), CONTENT_COLUMNS),
         )
 

@@ -8,41 +8,63 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.sql_text import FINGERPRINT_BYTES, literal, quoted
+from logweave.functions.sql_text import FINGERPRINT_BYTES, NO_TEXT, literal, quoted
 from logweave.graph.model import Graph, Shape
 from logweave.operators.ranking import top_per_group
 from logweave.operators.shaping import fan_out
 
 
 def merge_nodes(
-    graph: Graph, candidates: DataFrame, labels: Sequence[str], distinct: bool = False
+    graph: Graph,
+    candidates: DataFrame,
+    labels: Sequence[str],
+    distinct: bool = False,
+    near: Column | str = "true",
 ) -> DataFrame:
-    """The candidates that the graph lacks, each once. `distinct` promises that none repeats."""
-    return _missing(candidates, graph.nodes(*labels), distinct)
+    """The candidates that the graph lacks, each once.
+
+    `distinct` promises that none repeats, and `near` is a condition that they all meet, so that
+    stored elements which fail it need not be read.
+    """
+    return _missing(candidates, _where(graph.nodes(*labels), near), distinct)
 
 
 def merge_edges(
-    graph: Graph, candidates: DataFrame, types: Sequence[str], distinct: bool = False
+    graph: Graph,
+    candidates: DataFrame,
+    types: Sequence[str],
+    distinct: bool = False,
+    near: Column | str = "true",
 ) -> DataFrame:
-    """The candidates that the graph lacks, each once. `distinct` promises that none repeats."""
-    return _missing(candidates, graph.edges(*types), distinct)
+    """Like `merge_nodes`, for edges."""
+    return _missing(candidates, _where(graph.edges(*types), near), distinct)
 
 
 def merge_edges_undirected(
-    graph: Graph, candidates: DataFrame, types: Sequence[str], distinct: bool = False
+    graph: Graph,
+    candidates: DataFrame,
+    types: Sequence[str],
+    distinct: bool = False,
+    near: Column | str = "true",
 ) -> DataFrame:
     """Like `merge_edges`, but an equal edge in the opposite direction counts as present."""
     pair = F.substring("key", 1, FINGERPRINT_BYTES)
     paired = candidates.withColumn("_pair", pair)
     if not distinct:
         paired = top_per_group(paired, ["_pair"], ["key"])
-    stored = graph.edges(*types).select(pair.alias("_pair"))
+    stored = _where(graph.edges(*types), near).select(pair.alias("_pair"))
     return paired.join(stored, "_pair", "left_anti").drop("_pair")
 
 
+def _where(stored: DataFrame, near: Column | str) -> DataFrame:
+    """Edges have no `id` column until one with that property is stored."""
+    padded = stored if "id" in stored.columns else stored.selectExpr("*", f"{NO_TEXT} AS id")
+    return padded.where(near)
+
+
 def _missing(candidates: DataFrame, stored: DataFrame, distinct: bool) -> DataFrame:
     """Repeats collapse before the shuffle, and of the stored side only the keys are read."""
     unique = candidates if distinct else candidates.dropDuplicates(["key"])

@@ -45,8 +45,8 @@ class StoredGraph(Graph):
         return self.store.read(quarantine_table(load))
 
     def reset(self) -> None:
-        """Empty the graph and its quarantine."""
-        self.store.commit(drop=self.store.tables(), notes={"run": {}})
+        """Empty the graph and its quarantine. Streams into it and deliveries from it start over."""
+        self.store.clear(notes={"run": {}})
 
     def create_nodes(self, rows: DataFrame, shape: Shape, run: int, *row_key: str) -> DataFrame:
         """Store one new node per row without matching any, and return the rows with their `key`."""
@@ -84,9 +84,12 @@ class StoredGraph(Graph):
         return self.store.read(table, names or None)
 
     def _stage(self, table: str, rows: DataFrame, column: str, names: Sequence[str]) -> Staged:
+        """Files are sorted by what merges and matches look for, so that their scans skip pages."""
+        order = [name for name in ("id", "dst_id", "name") if name in rows.columns]
         if len(names) == 1:
-            return self.store.stage(table, rows, part=names[0])
-        return self.store.stage(table, rows.withColumn(PART, F.col(column)))
+            return self.store.stage(table, rows.sortWithinPartitions(*order, "key"), part=names[0])
+        parted = rows.withColumn(PART, F.col(column))
+        return self.store.stage(table, parted.sortWithinPartitions(PART, *order))
 
 
 def quarantine_table(load: str) -> str:

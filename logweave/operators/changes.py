@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +15,9 @@ from pyspark.sql import functions as F
 from logweave.functions.values import moment
 from logweave.operators.numbering import number_rows
 
+_MAX_SPANS = 64
+_MAX_NEIGHBORHOODS = 10_000
+
 
 def is_pending(source: DataFrame, last_id: int | None, last_fetch: datetime | None) -> Column:
     """Whether a source row is new or was edited since the checkpoint. Both tests are strict.
@@ -45,6 +52,36 @@ def ordered_extract(batch: DataFrame, key: str = "id") -> DataFrame:
     return number_rows(batch, [F.asc_nulls_last(key)], "position").rows
 
 
+@dataclass(frozen=True)
+class KeySpans:
+    """A few closed intervals that hold all keys of a batch. None stands for all possible keys."""
+
+    spans: Sequence[tuple] | None = None
+
+    def cover(self, column: str) -> Column:
+        """Whether a key is null or in a span. Parquet skips the pages where neither can be so."""
+        if self.spans is None:
+            return F.lit(True)
+        key = F.col(column)
+        return reduce(operator.or_, (key.between(*span) for span in self.spans), key.isNull())
+
+
+def key_spans(batch: DataFrame, key: str) -> KeySpans:
+    """Spans around a batch's ids, which may be integers or text.
+
+    Ids that differ only in their last three digits share a span. A batch that is scattered over
+    very many such neighborhoods would let a scan skip little, and gets no spans.
+    """
+    text = F.col(key).cast("string")
+    neighborhoods = batch.where(text.isNotNull()).groupBy(F.left(text, F.length(text) - 3))
+    found = neighborhoods.agg(F.min(key), F.max(key)).limit(_MAX_NEIGHBORHOODS + 1).collect()
+    if len(found) > _MAX_NEIGHBORHOODS:
+        return KeySpans()
+    spans, step = sorted(row[1:] for row in found), math.ceil(len(found) / _MAX_SPANS) or 1
+    runs = (spans[start : start + step] for start in range(0, len(spans), step))
+    return KeySpans([(run[0][0], max(high for _, high in run)) for run in runs])
+
+
 def with_keys_of(rows: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
     """The rows whose key occurs in the batch. Null is a key like any other."""
     return _match_keys(rows, batch, key, "left_semi")
@@ -56,7 +93,7 @@ def without_keys_of(rows: DataFrame, batch: DataFrame, key: str = "id") -> DataF
 
 
 def _match_keys(rows: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
-    keys = batch.select(key).toDF("_batch_key")
+    keys = batch.select(key).distinct().toDF("_batch_key")
     return rows.join(keys, F.equal_null(key, "_batch_key"), how)
 
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.operators.changes import diff_by_key, upsert_by_key, with_keys_of, without_keys_of
+from logweave.operators.changes import diff_by_key, upsert_by_key
+from logweave.operators.ranking import top_per_group
 from logweave.operators.skew import flag_parent, lookup
 from logweave.operators.snapshots import latest_snapshot
 from logweave.operators.versions import drop_repeats
 from logweave.parallel import side_by_side
-from logweave.sources.ranged import IDS_PER_RANGE, RangedTable
+from logweave.sources.layered import LayeredTable
+from logweave.sources.ranged import RangedTable
 from logweave.sources.scratch import Saved, save
 from logweave.sources.store import Staged, Store
 
@@ -48,78 +52,74 @@ def compact_log(store: Store, table: str, log: DataFrame | None = None) -> DataF
     return store.read_staged(compacted)
 
 
-def keep_newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge by `sync_id`, which gives the same rows in any order and on any repeat."""
-    return latest_snapshot(stored.unionByName(batch))
-
-
 @dataclass(frozen=True)
 class Refresh:
     """A staged refresh of the joined table, with the affected rows before and after it."""
 
-    staged: Staged
+    staged: Sequence[Staged]
     old: DataFrame
     new: DataFrame
     affected: Saved
 
     def changes(self, *columns: str) -> DataFrame:
         """The ids whose row appears, disappears or differs in `columns`; see `diff_by_key`."""
-        old, new = (side.where("id IS NOT NULL") for side in (self.old, self.new))
+        old, new = (_answered(side).where("id IS NOT NULL") for side in (self.old, self.new))
         return diff_by_key(old.select("id", *columns), new.select("id", *columns))
 
 
+def _newest_pairs(joined: DataFrame) -> DataFrame:
+    return top_per_group(joined, ["id"], [F.desc("sync_id"), F.desc("answer_sync_id")])
+
+
+def _answered(joined: DataFrame) -> DataFrame:
+    return joined.where("answer_sync_id IS NOT NULL")
+
+
 class AnsweredAttempts:
     """The current question attempts with their answers' current text, as a stored table.
 
-    The newest row of each side is stored too. So either side may arrive first or be revised at any
-    time, and a refresh joins only the attempts that its new versions affect.
+    Both sides are stored too, and so are the attempts that have ever named each answer. Either side
+    may therefore arrive first or be revised at any time, and a refresh reads and appends only the
+    attempts that its new versions affect. One without an answer is stored to hide its older rows.
     """
 
     ATTEMPT_COLUMNS = ("sync_id", "id", "user_id", "question_id", "score", "answer_id")
     ANSWER_COLUMNS = ("sync_id", "id", "writing")
 
-    def __init__(self, store: Store, ids_per_range: int = IDS_PER_RANGE):
+    def __init__(self, store: Store):
         self.store = store
-        self._attempts, self._answers, self._joined = (
-            RangedTable(store, name, width=ids_per_range)
-            for name in ("current_attempts", "current_answers", "answered_attempts")
-        )
+        self._attempts = LayeredTable(store, "current_attempts", latest_snapshot)
+        self._answers = LayeredTable(store, "current_answers", latest_snapshot)
+        self._uses = LayeredTable(store, "answer_uses", DataFrame.distinct, "answer_id")
+        self._joined = LayeredTable(store, "answered_attempts", _newest_pairs)
 
     def read(self) -> DataFrame:
-        return self._joined.read()
+        return _answered(self._joined.read())
 
     def refresh(self, attempts: DataFrame, answers: DataFrame) -> Refresh:
         """Take in new versions of both logs. If that fails, call it again with the same ones."""
         refresh = self.stage_refresh(attempts, answers)
-        self.store.commit(refresh.staged)
+        self.store.commit(*refresh.staged)
         return refresh
 
     def stage_refresh(self, attempts: DataFrame, answers: DataFrame) -> Refresh:
         """Store both sides, which is safe to repeat, and stage the joined table's new rows."""
         attempts = attempts.select(*self.ATTEMPT_COLUMNS)
         answers = answers.select(*self.ANSWER_COLUMNS).where("id IS NOT NULL")
-        sides = {self._attempts: attempts, self._answers: answers}
-        merges = side_by_side(
-            self.store.spark, lambda side: side.stage_merge(sides[side], keep_newest), sides
-        )
-        self.store.commit(*merges)
-
-        affected = save(self._affected(attempts, answers))
-        wanted = self._answers.touched_by(affected.rows.selectExpr("answer_id AS id"))
-        texts = self._answers.read(wanted).selectExpr(
+        ids = attempts.select("id")
+        if self._uses.name in self.store:
+            ids = ids.union(self._uses.rows_for(answers.selectExpr("id AS answer_id")).select("id"))
+        uses = attempts.select("answer_id", "id").where("answer_id IS NOT NULL")
+        sides = {self._attempts: attempts, self._answers: answers, self._uses: uses}
+        layers = side_by_side(self.store.spark, lambda side: side.stage(sides[side]), sides)
+        self.store.commit(*chain.from_iterable(layers))
+
+        affected = save(self._attempts.rows_for(ids))
+        texts = self._answers.rows_for(affected.rows.selectExpr("answer_id AS id")).selectExpr(
             "id AS answer_id", "sync_id AS answer_sync_id", "writing"
         )
-        new = lookup(affected.rows, texts, "answer_id").drop("answer_id")
-        parts = self._joined.touched_by(affected.rows)
-        stored = self._joined.read(parts) if self._joined.name in self.store else new.limit(0)
-        staged = self._joined.stage(without_keys_of(stored, affected.rows).unionByName(new), parts)
-        return Refresh(staged, with_keys_of(stored, affected.rows), new, affected)
-
-    def _affected(self, attempts: DataFrame, answers: DataFrame) -> DataFrame:
-        """The current attempts that have a new version, or whose answer has one."""
-        current = self._attempts.read()
-        if self._joined.name not in self.store:
-            return current
-        flagged = flag_parent(current, "id", attempts.select("id").distinct(), "revised")
-        flagged = flag_parent(flagged, "answer_id", answers.select("id").distinct(), "rewritten")
-        return flagged.where("revised OR rewritten OR id IS NULL").select(*current.columns)
+        new = lookup(affected.rows, texts, "answer_id", "left").drop("answer_id")
+        known = self._joined.name in self.store
+        old = self._joined.rows_for(affected.rows) if known else new.limit(0)
+        staged = self._joined.stage(new)
+        return Refresh(staged, old, self.store.read_staged(staged[-1]), affected)

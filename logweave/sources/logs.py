@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
@@ -16,6 +17,8 @@ from logweave.operators.shaping import conform_schema, small_frame
 from logweave.schemas import CONTROL, FOREIGN_KEYS, LOGS
 from logweave.sources.store import Staged, Store
 
+log = logging.getLogger(__name__)
+
 MAX_CONTROL_ROWS = 10_000
 
 
@@ -119,7 +122,8 @@ class LogStore(Store):
         feeding = [row for row in self.control() if row.target_table == table]
         control = self._control_with(replace(row, last_id=0, last_fetch=None) for row in feeding)
         self.commit(drop=[table], notes={f"last_sync_id/{table}": 0, "control": control})
-        self.sweep()
+        for path in self.sweep():
+            log.warning("the dropped log remains on disk in %s, which an earlier run wrote", path)
 
     def _control_with(self, rows: Iterable[ControlRow]) -> list[dict]:
         by_id = {row.id: row for row in (*self.control(), *rows)}

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.values import bucket_of
+from logweave.operators.changes import key_spans
 from logweave.sources.store import PART, Staged, Store
 
 IDS_PER_RANGE = 1 << 22
@@ -27,7 +28,7 @@ class RangedTable:
 
     store: Store
     name: str
-    key: Column | str = "id"
+    key: str = "id"
     width: int = IDS_PER_RANGE
 
     def _part(self) -> Column:
@@ -45,11 +46,11 @@ class RangedTable:
         return self.store.read(self.name, parts)
 
     def stage(self, rows: DataFrame, replace: bool | Collection[str] = False) -> Staged:
-        """Write rows in files of even size. Even a single part is shared among many writers."""
+        """Write sorted files of even size. Even a single part is shared among many writers."""
         writer = F.pmod(F.hash(*rows.columns), F.lit(_WRITERS_PER_PART))
         placed = rows.withColumns({PART: self._part(), "_writer": writer})
         balanced = placed.hint("rebalance", PART, "_writer").drop("_writer")
-        return self.store.stage(self.name, balanced, replace)
+        return self.store.stage(self.name, balanced.sortWithinPartitions(PART, self.key), replace)
 
     def stage_merge(
         self, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
@@ -60,8 +61,12 @@ class RangedTable:
         return self.stage(merge(stored, batch), replace=parts)
 
     def stage_unseen(self, batch: DataFrame, identity: Sequence[str]) -> Staged:
-        """Stage for appending, once each, the rows whose non-null `identity` is not stored yet."""
+        """Stage for appending, once each, the rows whose non-null `identity` is not stored yet.
+
+        Rows of one identity must have one key, since only the pages near the batch's keys are read.
+        """
         unseen = batch.dropDuplicates(list(identity))
         if parts := self.touched_by(batch):
-            unseen = unseen.join(self.read(parts).select(*identity), list(identity), "left_anti")
+            near = self.read(parts).where(key_spans(batch, self.key).cover(self.key))
+            unseen = unseen.join(near.select(*identity), list(identity), "left_anti")
         return self.stage(unseen)

@@ -75,6 +75,11 @@ class Store:
         """A piece of job progress, as last committed."""
         return self._record["notes"].get(key, default)
 
+    @property
+    def generation(self) -> int:
+        """How often the store has been cleared."""
+        return self.note("generation", 0)
+
     def schema(self, table: str) -> T.StructType:
         return T.StructType.fromJson(self._entry(table)["schema"])
 
@@ -169,11 +174,21 @@ class Store:
         ]
         self.commit(*rewritten)
 
-    def sweep(self) -> None:
-        """Remove the folders that this object wrote and has since replaced or dropped."""
-        for folder in filter(self._data.owns, self._superseded):
+    def clear(self, notes: Mapping[str, Any] | None = None) -> None:
+        """Drop all tables and begin a new `generation`, in which streams start over."""
+        self.commit(drop=self.tables(), notes={**(notes or {}), "generation": self.generation + 1})
+        self.sweep()
+
+    def sweep(self) -> list[str]:
+        """Remove the folders that this object wrote and has since replaced or dropped.
+
+        Returns those that it replaced or dropped but an earlier run wrote, which stay on disk.
+        """
+        own = set(filter(self._data.owns, self._superseded))
+        for folder in own:
             self._data.remove_own(folder)
-        self._superseded.clear()
+        left, self._superseded = self._superseded - own, set()
+        return sorted(f"{self.root}/{folder}" for folder in left)
 
     def unused_paths(self) -> list[str]:
         """Folders that no table lists, left by earlier runs, for a retention policy to delete.

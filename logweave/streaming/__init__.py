@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 No row is ever too late for these jobs, so no watermark can bound their state. They keep it in
-stored tables instead of executor memory, and each batch reads only the parts that it touches.
+stored tables instead of executor memory, and a batch appends to them and reads only the pages
+near its own keys.
 """

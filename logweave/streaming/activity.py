@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from logweave.functions.values import slot_start, time_slot
 from logweave.operators.sessions import merge_sessions
 from logweave.operators.shaping import drop_null_rows, union_all
+from logweave.sources.layered import LayeredTable
 from logweave.sources.ranged import IDS_PER_RANGE, RangedTable
 from logweave.sources.store import Staged, Store
 from logweave.streaming.runner import StreamJob
@@ -78,9 +80,9 @@ class StudySessions(StreamJob):
         ids_per_range: int = IDS_PER_RANGE,
     ):
         super().__init__(store, "study_sessions")
-        self._gap = gap
         self._events = RangedTable(store, "study_events", "id", ids_per_range)
-        self._sessions = RangedTable(store, self.name, "user_id", ids_per_range)
+        join_up = partial(merge_sessions, key="user_id", gap=gap)
+        self._sessions = LayeredTable(store, self.name, join_up, "user_id")
 
     def read(self) -> DataFrame:
         return self._sessions.read().withColumnRenamed("events", "attempts")
@@ -91,8 +93,4 @@ class StudySessions(StreamJob):
         stretches = self.store.read_staged(new_events).selectExpr(
             "user_id", "created_at AS first_at", "created_at AS last_at", "1L AS events"
         )
-
-        def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return merge_sessions(stored.unionByName(arrived), "user_id", self._gap)
-
-        return [new_events, self._sessions.stage_merge(stretches, merge)]
+        return [new_events, *self._sessions.stage(stretches)]

@@ -32,19 +32,25 @@ class StreamJob(ABC):
 
     The number of each batch is committed together with its changes, so a batch that Spark delivers
     again after a stop is skipped. The stream's checkpoint lies in the store, under the job's name.
+    Once the store has been cleared, the job starts over and takes in all files again.
     """
 
     def __init__(self, store: Store, name: str):
         self.store = store
         self.name = name
 
+    @property
+    def _identity(self) -> str:
+        generation = self.store.generation
+        return f"{self.name}.{generation}" if generation else self.name
+
     @abstractmethod
     def stage(self, batch: DataFrame) -> Sequence[Staged]:
         """Write what one batch changes."""
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Stage and commit one batch, unless it has been committed before."""
-        progress = f"stream/{self.name}"
+        progress = f"stream/{self._identity}"
         if number > self.store.note(progress, -1):
             changes = self.stage(batch)
             # What the batch before replaced stays readable for the length of this one.
@@ -54,7 +60,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start applying the stream, with a trigger such as `processingTime="5 minutes"`."""
         writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.store.root}/_streams/{self.name}")
+        return writer.start(checkpointLocation=f"{self.store.root}/_streams/{self._identity}")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Apply all that has arrived since the last run, and stop."""

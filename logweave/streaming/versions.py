@@ -13,9 +13,10 @@ from logweave.graph.loads import Feed, Load
 from logweave.graph.stored import StoredGraph
 from logweave.operators.shaping import union_all
 from logweave.plans.upkeep import AnsweredAttempts
+from logweave.sources.layered import LayeredTable
 from logweave.sources.logs import LogStore
 from logweave.sources.ranged import RangedTable
-from logweave.sources.store import Staged
+from logweave.sources.store import Staged, Store
 from logweave.streaming.runner import StreamJob
 
 
@@ -40,19 +41,21 @@ class AppendToLog(StreamJob):
 class KeepLatest(StreamJob):
     """Keep each id's version with the greatest `sync_id`, and count its `versions`."""
 
-    def __init__(self, snapshot: RangedTable):
-        super().__init__(snapshot.store, snapshot.name)
-        self._snapshot = snapshot
+    def __init__(self, store: Store, name: str):
+        super().__init__(store, name)
+        self._snapshot = LayeredTable(store, name, _newest_with_versions)
+
+    def read(self) -> DataFrame:
+        return self._snapshot.read()
 
     def stage(self, batch: DataFrame) -> Sequence[Staged]:
-        newest = F.max_by(F.struct(*batch.columns), "sync_id").alias("newest")
-        versions = F.sum("versions").alias("versions")
+        return self._snapshot.stage(batch.selectExpr("*", "1L AS versions"))
 
-        def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            merged = stored.unionByName(arrived).groupBy("id").agg(newest, versions)
-            return merged.select("newest.*", "versions")
 
-        return [self._snapshot.stage_merge(batch.selectExpr("*", "1L AS versions"), merge)]
+def _newest_with_versions(rows: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*rows.drop("versions").columns), "sync_id").alias("newest")
+    merged = rows.groupBy("id").agg(newest, F.sum("versions").alias("versions"))
+    return merged.select("newest.*", "versions")
 
 
 class DropReplays(StreamJob):
@@ -88,7 +91,7 @@ class JoinAttemptsToAnswers(StreamJob):
         attempts, answers = batch.where("is_answer IS NULL"), batch.where("is_answer")
         refresh = self._table.stage_refresh(attempts, answers)
         refresh.affected.discard()
-        return [refresh.staged]
+        return refresh.staged
 
 
 class MergeIntoGraph(StreamJob):

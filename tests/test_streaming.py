@@ -2,13 +2,14 @@
 
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from logweave.graph.build import graph_view
-from logweave.graph.loads import TAKES_LOAD, BankLoad, Feed
+from logweave.graph.build import graph_view, load_graph
+from logweave.graph.loads import TAKES_LOAD, BankLoad, Feed, loads_for
 from logweave.graph.profile import graph_drift, graph_integrity
 from logweave.graph.stored import StoredGraph
 from logweave.operators.sessions import merge_sessions
@@ -30,7 +31,7 @@ from logweave.streaming.versions import (
     KeepLatest,
     MergeIntoGraph,
 )
-from tests.support import assert_matches_sql, frame, plan_of, rows_of
+from tests.support import assert_matches_sql, frame, plan_of, rows_made_by, rows_of, settings
 
 
 def crash_before_commit(job, monkeypatch):
@@ -101,15 +102,15 @@ def test_every_arriving_row_is_logged_once_in_order(spark, odd_dir, root, replay
 
 def test_the_snapshot_holds_the_newest_versions(spark, odd_dir, root, replay):
     table = "users_questions"
-    job = replay(lambda: KeepLatest(RangedTable(Store(spark, root), table, width=40)), table)
+    job = replay(lambda: KeepLatest(Store(spark, root), table), table)
     shown = "sync_id id user_id question_id answer_id score updated_at deleted_at versions".split()
-    assert_matches_sql(job.store.read(table).select(*shown), sql.LATEST_ATTEMPTS, odd_dir)
+    assert_matches_sql(job.read().select(*shown), sql.LATEST_ATTEMPTS, odd_dir)
 
 
 def test_a_batch_delivered_again_after_its_commit_is_skipped(spark, root):
     batch = frame(spark, "sync_id long, id long", (1, 7))
     for _ in range(2):
-        KeepLatest(RangedTable(Store(spark, root), "t")).apply(batch, 0)
+        KeepLatest(Store(spark, root), "t").apply(batch, 0)
     assert rows_of(Store(spark, root).read("t")) == [(1, 7, 1)]
 
 
@@ -122,7 +123,7 @@ def test_replayed_versions_are_dropped(spark, odd_dir, root, replay):
 
 def test_attempts_meet_their_answers_in_any_order(spark, odd_dir, root, replay):
     job = replay(
-        lambda: JoinAttemptsToAnswers(AnsweredAttempts(Store(spark, root), ids_per_range=20)),
+        lambda: JoinAttemptsToAnswers(AnsweredAttempts(Store(spark, root))),
         "users_questions",
         "answers",
         combine=JoinAttemptsToAnswers.interleave,
@@ -190,7 +191,63 @@ def test_bank_files_grow_the_same_graph_as_one_load(spark, odd_dir, tmp_path, ro
 
 def test_batches_run_with_adaptive_execution_so_hot_keys_are_split(spark, tmp_path, root):
     spark.range(1).selectExpr("id AS sync_id", "id").write.parquet(str(tmp_path / "inbox"))
-    job, adaptive = KeepLatest(RangedTable(Store(spark, root), "t")), []
+    job, adaptive = KeepLatest(Store(spark, root), "t"), []
     job.stage = lambda batch: adaptive.append("Adaptive" in plan_of(batch.distinct())) or []
     job.catch_up(arriving_files(spark, str(tmp_path / "inbox"), LOGS["tags"]))
     assert adaptive == [True]
+
+
+def test_a_rebuilt_graph_takes_in_the_same_bank_files_again(spark, odd_dir, tmp_path, root):
+    bank, inbox = Tables.in_folder(spark, odd_dir).read("question_bank"), str(tmp_path / "inbox")
+    csv_export(bank, inbox)
+
+    def nodes_after_ingest():
+        graph = StoredGraph(spark, root)
+        MergeIntoGraph(graph, BankLoad()).catch_up(arriving_files(spark, inbox, bank.schema, "csv"))
+        return rows_of(graph.nodes(), "label", "key")
+
+    before = nodes_after_ingest()
+    StoredGraph(spark, root).reset()
+    assert nodes_after_ingest() == before != []
+
+
+STATE_ROWS = 200_000
+
+
+def attempts_with_answers(spark):
+    attempts = spark.range(STATE_ROWS).selectExpr(
+        *(f"id AS {name}" for name in ("sync_id", "id", "user_id", "question_id", "answer_id")),
+        "1 AS score",
+        "timestamp_ntz '2024-01-01 00:00' AS created_at",
+    )
+    return JoinAttemptsToAnswers.interleave(attempts, attempts.selectExpr("*", "'a' AS writing"))
+
+
+@pytest.mark.parametrize(
+    "open_job",
+    [
+        lambda store: KeepLatest(store, "t"),
+        lambda store: JoinAttemptsToAnswers(AnsweredAttempts(store)),
+        StudySessions,
+    ],
+)
+def test_a_small_batch_writes_few_rows_however_large_the_state(spark, root, open_job):
+    job, state = open_job(Store(spark, root)), attempts_with_answers(spark)
+    job.apply(state, 0)
+    before = set(Path(root).rglob("*.parquet"))
+    job.apply(state.where("id = 7").replace(7, STATE_ROWS, ["sync_id", "user_id"]), 1)
+    written = set(Path(root).rglob("*.parquet")) - before
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in written) <= 4
+
+
+@pytest.mark.parametrize("load", [TAKES_LOAD, BankLoad()])
+def test_a_small_batch_reads_few_of_the_stored_edges(spark, root, load):
+    named = [f"'1' AS {name}" for name in INPUTS["question_bank"].names[1:]]
+    rows = spark.range(STATE_ROWS).selectExpr("id", "1 AS user_id", "1 AS paper_id", *named)
+    ends = frame(spark, "id long, email string, description string", (1, "", ""))
+    graph = StoredGraph(spark, root)
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        feed = Feed(lambda name: rows if name == load.name else ends)
+        load_graph(graph, feed, loads_for(load.name))
+    added = load.additions(graph, Feed(lambda _: rows.where("id = 7"))).edges
+    assert 0 < rows_made_by(added, "Scan parquet") < STATE_ROWS / 4 and added.isEmpty()
