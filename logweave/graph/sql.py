@@ -101,3 +101,30 @@ FROM entity_nodes n"""
 
 GRAPH_INTEGRITY = f"""
 SELECT *, 0::BIGINT AS repeated, 0::BIGINT AS dangling FROM ({GRAPH_REBUILD}) WHERE total > 0"""
+
+GRAPH_LOOKUP = f"""
+WITH {ENTITIES}, {BANK},
+nodes(label, id, name, question_type, node) AS (
+    SELECT label, id::VARCHAR, NULL, NULL, [id::VARCHAR] FROM entity_nodes
+    UNION ALL SELECT label, NULL, name, NULL, [name] FROM bank_names
+    UNION ALL SELECT 'Question', id, NULL, question_type, [id, problem, question_type, difficulty]
+              FROM bank_questions),
+links(src_label, src, dst_label, dst) AS (
+    SELECT src_label, [src_id::VARCHAR], dst_label, [dst_id::VARCHAR] FROM entity_edges
+    UNION ALL SELECT src_label, [src], dst_label,
+                     IF(content IS NULL, [dst], [dst, content, question_type, difficulty])
+              FROM bank_edges),
+counted AS (
+    SELECT *, (SELECT count(*) FROM links WHERE src_label = label AND src = node) AS leaving,
+              (SELECT count(*) FROM links WHERE dst_label = label AND dst = node) AS reaching
+    FROM nodes),
+requests(lookup, label, value, question_type) AS (
+    SELECT 'id', taggable_type, taggable_id::VARCHAR, '' FROM taggings
+    UNION SELECT 'name', 'Concept', knowledge_point, '' FROM question_bank
+    UNION SELECT 'id_type', 'Question', id, question_type FROM question_bank)
+SELECT r.*, count(n.label) AS nodes, coalesce(sum(leaving), 0)::BIGINT AS out_edges,
+       coalesce(sum(reaching), 0)::BIGINT AS in_edges
+FROM (FROM requests WHERE COLUMNS(*) IS NOT NULL) r LEFT JOIN counted n
+  ON n.label = r.label AND r.value = coalesce(n.id, n.name) AND (lookup = 'name') = (n.id IS NULL)
+ AND (lookup != 'id_type' OR n.question_type = r.question_type)
+GROUP BY ALL"""

@@ -5,8 +5,6 @@ Each runs in a new place under the shared scratch folder and returns what it sto
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,15 +77,13 @@ def answers_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's attempts and points, answered from two tables clustered on the user's id."""
     tables = Tables.in_folder(spark, data_dir)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = {"users": "id", "users_questions": "user_id"}
 
     def store(table: str) -> KeyedTable:
-        key, name = keys[table], f"{table}_{uuid4().hex}"
-        keyed = KeyedTable(spark, name, scratch_path(spark, table), [key], buckets)
+        key, path = keys[table], scratch_path(spark, table)
         hot = HotKeys() if key == "id" else find_hot_keys(tables.read(table), key)
-        keyed.ensure(tables.current(table), hot)
-        return keyed
+        KeyedTable(spark, path, [key]).ensure(tables.current(table), hot)
+        return KeyedTable(spark, path, [key])
 
     users, attempts = side_by_side(spark, store, keys)
     owners = users.read().where("id IS NOT NULL").selectExpr("id AS user_id", "name")

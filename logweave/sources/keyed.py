@@ -1,61 +1,91 @@
-"""Catalog tables clustered on a lookup key, which is what serves as an index on Spark."""
+"""Tables clustered on a lookup key, which is what serves as an index on Spark."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.functions.sql_text import literal, quoted
 from logweave.operators.skew import HotKeys
 from logweave.sources.files import Folder
 
 _HOT = "hot_key"
+_LAYOUT = "layout.json"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table bucketed and sorted by `keys`.
+    """A folder of rows that are bucketed and sorted by `keys`, for this and any later session.
 
     A lookup by key reads one bucket, and joins and groupings on the keys need no shuffle. As one
-    task reads a whole bucket, the rows of hot keys are kept in a partition of their own, which
-    `totals_for` reads file by file instead.
+    task reads a whole bucket, the rows of hot keys are kept apart and read file by file instead.
     """
 
     spark: SparkSession
-    name: str
     path: str
     keys: Sequence[str]
-    buckets: int
-
-    def ensure(self, rows: DataFrame, hot: HotKeys = HotKeys()) -> None:
-        """Store the rows in this layout, unless the table exists. `hot` is about the first key."""
-        if self.spark.catalog.tableExists(self.name):
-            columns = self.spark.catalog.listColumns(self.name)
-            if {column.name for column in columns if column.isBucket} != set(self.keys):
-                raise ValueError(f"{self.name} exists, but is not clustered on {list(self.keys)}")
+
+    def exists(self) -> bool:
+        """Whether the folder holds this layout. It is an error if it holds one on other keys."""
+        return Folder(self.spark, self.path).exists(_LAYOUT) and bool(self._layout())
+
+    def ensure(self, rows: DataFrame, hot: HotKeys = HotKeys(), buckets: int | None = None) -> None:
+        """Store the rows in this layout, unless that has been done. `hot` is about the first key.
+
+        By default there are as many buckets as shuffle partitions.
+        """
+        if self.exists():
             return
+        folder = Folder(self.spark, self.path)
+        name = folder.fresh_name("keyed_")
+        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         placed = rows.withColumn(_HOT, (hot.pieces(self.keys[0]) > 1).cast("int"))
         # One writer per bucket, or several if the bucket is oversized.
-        writer = placed.hint("rebalance", self.buckets, *self.keys).write.partitionBy(_HOT)
-        clustered = writer.bucketBy(self.buckets, *self.keys).sortBy(*self.keys)
-        clustered.saveAsTable(self.name, format="parquet", path=self.path)
+        writer = placed.hint("rebalance", buckets, *self.keys).write.partitionBy(_HOT)
+        clustered = writer.bucketBy(buckets, *self.keys).sortBy(*self.keys)
+        clustered.saveAsTable(name, format="parquet", path=f"{self.path}/{name}")
+        columns = rows.schema.toNullable().toDDL()
+        layout = {"name": name, "keys": list(self.keys), "buckets": buckets, "columns": columns}
+        folder.publish_text(_LAYOUT, json.dumps(layout))
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name).drop(_HOT)
+        bucketed, hot = self._parts()
+        return bucketed if hot is None else bucketed.unionByName(hot)
 
     def totals_for(self, owners: DataFrame, **totals: Column) -> DataFrame:
         """Add to each owner the aggregates over the rows with its keys, null if there are none."""
-        bucketed = self.spark.table(self.name).where(f"{_HOT} = 0")
+        bucketed, hot = self._parts()
         joined = self._with_totals(owners, bucketed, totals)
-        hot_folder = Folder(self.spark, f"{self.path}/{_HOT}=1")
-        if not hot_folder.exists():
+        if hot is None:
             return joined
-        hot_rows = self.spark.read.schema(self.read().schema).parquet(hot_folder.path)
         hot_totals = {f"_hot_{name}": total for name, total in totals.items()}
         either = {name: F.coalesce(name, f"_hot_{name}") for name in totals}
-        return self._with_totals(joined, hot_rows, hot_totals).withColumns(either).drop(*hot_totals)
+        return self._with_totals(joined, hot, hot_totals).withColumns(either).drop(*hot_totals)
+
+    def _layout(self) -> dict:
+        layout = json.loads(Folder(self.spark, self.path).read_text(_LAYOUT))
+        if layout["keys"] != list(self.keys):
+            raise ValueError(f"{self.path} exists, but is not clustered on {list(self.keys)}")
+        return layout
+
+    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
+        """The bucketed rows, which Spark knows as such only through its catalog, and the hot ones."""
+        layout, keys = self._layout(), ", ".join(map(quoted, self.keys))
+        name, columns = layout["name"], layout["columns"]
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {_HOT} INT) USING parquet"
+                f" PARTITIONED BY ({_HOT}) CLUSTERED BY ({keys}) SORTED BY ({keys})"
+                f" INTO {layout['buckets']:d} BUCKETS LOCATION {literal(f'{self.path}/{name}')}"
+            )
+            self.spark.catalog.recoverPartitions(name)
+        apart = Folder(self.spark, f"{self.path}/{name}/{_HOT}=1")
+        hot = self.spark.read.schema(columns).parquet(apart.path) if apart.exists() else None
+        return self.spark.table(name).where(f"{_HOT} = 0").drop(_HOT), hot
 
     def _with_totals(
         self, owners: DataFrame, rows: DataFrame, totals: dict[str, Column]

@@ -5,11 +5,12 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.operators.changes import upsert_by_key
+from logweave.operators.changes import key_spans, upsert_by_key
 from logweave.operators.skew import find_hot_keys
 from logweave.plans.upkeep import AnsweredAttempts, compact_log, upsert_table
 from logweave.sources.files import Folder
 from logweave.sources.keyed import KeyedTable
+from logweave.sources.layered import LayeredTable
 from logweave.sources.ranged import RangedTable
 from logweave.sources.scratch import save, scratch_path
 from logweave.sources.store import MissingTableError, Store
@@ -121,6 +122,24 @@ def test_a_merge_rewrites_only_the_ranges_that_it_touches(spark, store):
     assert dict(table.read().collect()) == {-5: "old", 15: None, 25: "old", 35: "new", None: "new"}
 
 
+def test_layers_are_merged_by_size_and_the_large_one_is_left_alone(spark, store):
+    table = LayeredTable(store, "t", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    store.commit(*table.stage(spark.range(1000).selectExpr("id", "1L AS n")))
+    (large,) = store.paths("t")
+    for number in range(9):
+        store.commit(*table.stage(frame(spark, "id long, n long", (number % 2 or None, 1))))
+    assert large in store.paths("t") and len(store.paths("t")) == 4
+    assert rows_of(table.rows_for(frame(spark, "id long", (1,), (None,)))) == [(1, 5), (None, 5)]
+    assert rows_of(table.read().agg(F.count("*"), F.sum("n"))) == [(1001, 1009)]
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_a_few_spans_cover_all_keys_of_a_scattered_batch(spark, kind):
+    batch = spark.range(-150, 150).selectExpr(f"CAST(nullif(id * id * id, 8) AS {kind}) AS id")
+    found = key_spans(batch, "id")
+    assert len(found.spans) <= 64 and batch.where(found.cover("id")).count() == 300
+
+
 def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark, store):
     columns = "sync_id long, id long, v string"
     table = RangedTable(store, "t")
@@ -163,7 +182,7 @@ def test_a_refresh_follows_edits_on_either_side(spark, store):
     def answers(*rows):
         return frame(spark, "sync_id long, id long, writing string", *rows)
 
-    table = AnsweredAttempts(store, ids_per_range=2)
+    table = AnsweredAttempts(store)
     table.refresh(
         attempts((1, 1, 10), (2, 2, 20), (3, 3, 30), (4, 4, 40), (5, 9, 40)),
         answers((1, 10, "old"), (2, 20, "withdrawn"), (3, 40, "same")),
@@ -179,10 +198,13 @@ def test_a_refresh_follows_edits_on_either_side(spark, store):
 
 
 def test_keyed_tables_join_without_a_shuffle_and_read_one_bucket(spark, tmp_path):
-    people = KeyedTable(spark, "keyed_people", str(tmp_path / "people"), ["user_id"], 4)
-    visits = KeyedTable(spark, "keyed_visits", str(tmp_path / "visits"), ["user_id"], 4)
-    people.ensure(spark.range(3).toDF("user_id"))
-    visits.ensure(frame(spark, "user_id long", (1,), (1,), (2,), (None,), (9,)))
+    people = KeyedTable(spark, str(tmp_path / "people"), ["user_id"])
+    visits = KeyedTable(spark, str(tmp_path / "visits"), ["user_id"])
+    people.ensure(spark.range(3).toDF("user_id"), buckets=4)
+    visits.ensure(frame(spark, "user_id long", (1,), (1,), (2,), (None,), (9,)), buckets=4)
+    # A later session starts with an empty catalog.
+    for table in spark.catalog.listTables(pattern="keyed_*"):
+        spark.sql(f"DROP TABLE {table.name}")
     visits.ensure(spark.range(100).toDF("user_id"))
     always_bucketed = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -194,13 +216,13 @@ def test_keyed_tables_join_without_a_shuffle_and_read_one_bucket(spark, tmp_path
         assert "Exchange" not in plan_of(totals)
         assert "SelectedBucketsCount: 1 out of 4" in plan_of(visits.read().where("user_id = 1"))
     with pytest.raises(ValueError, match="not clustered"):
-        KeyedTable(spark, visits.name, visits.path, ["other"], 4).ensure(spark.range(1))
+        KeyedTable(spark, visits.path, ["other"]).ensure(spark.range(1))
 
 
 @pytest.mark.usefixtures("every_key_is_hot")
 def test_a_hot_key_is_stored_apart_from_its_bucket(spark, tmp_path):
     rows = spark.range(40).selectExpr("IF(id < 30, 1, id) AS user_id")
-    table = KeyedTable(spark, "keyed_skewed", str(tmp_path / "skewed"), ["user_id"], 4)
+    table = KeyedTable(spark, str(tmp_path / "skewed"), ["user_id"])
     table.ensure(rows, find_hot_keys(rows, "user_id"))
-    assert spark.read.parquet(f"{table.path}/hot_key=1").count() == 30
+    assert spark.read.parquet(f"{table.path}/*/hot_key=1").count() == 30
     assert rows_of(table.read()) == rows_of(rows)
