@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.graph.model import EDGE_HEAD, NODE_HEAD, Graph
-from logweave.sources.graph_database import BatchSender, Connection
-from logweave.sources.scratch import save
+from logweave.graph.model import EDGE_HEAD, NODE_HEAD
+from logweave.graph.stored import StoredGraph
+from logweave.operators.shaping import small_frame
+from logweave.sources.csv_files import text_schema
+from logweave.sources.graph_database import Target
 
+BATCH_ROWS = 5_000
+BATCH_BYTES = 4_000_000
+_BATCHES_PER_LANE = 20
+
+_EMPTY = "MATCH (n) CALL { WITH n DETACH DELETE n } IN TRANSACTIONS OF 10000 ROWS"
 _MERGE_NODES = "UNWIND $rows AS row MERGE (n:`%s` {key: row.key}) SET n += row.properties"
 _MERGE_EDGES = (
     "UNWIND $rows AS row MATCH (a:`%s` {key: row.src_key}) MATCH (b:`%s` {key: row.dst_key}) "
@@ -20,33 +26,62 @@ _MERGE_EDGES = (
 
 
 def deliver_graph(
-    graph: Graph,
-    connect: Callable[[], Connection],
-    indexes: Mapping[str, Sequence[Sequence[str]]],
-    connections: int = 8,
-    **batching,
+    graph: StoredGraph, target: Target, indexes: Mapping[str, Sequence[Sequence[str]]], **batching
 ) -> DataFrame:
-    """Create the indexes, then write all nodes, then all edges, over `connections` at a time.
+    """Ask for the indexes, then write all nodes, then all edges.
 
-    Every statement merges on the element's key and takes its values as parameters, so a batch, a
-    task or the whole delivery can be repeated. `batching` goes to `BatchSender`. Returns the
-    `batches` and `delivered` rows by `kind` and `name`.
+    The first delivery to a target after a rebuild begins by removing every node and edge there, and
+    no other delivery removes anything. Every statement merges on the element's key and takes its
+    values as parameters, so a batch, a task or the whole delivery can be repeated. `batching` goes
+    to `in_batches`. Returns the `batches` and `delivered` rows by `kind` and `name`.
     """
-    with closing(connect()) as connection:
-        for statement in _index_statements(graph.labels(), indexes):
-            connection.run("1-indexes", statement, [])
-
-    def send(requests: DataFrame, phase: str, kind: str) -> DataFrame:
-        # Hashing the whole row spreads a hub's edges, and sorting makes batches lock in one order.
-        ordered = requests.repartition(connections, "row").sortWithinPartitions("statement", "row")
-        sender = BatchSender(connect, phase, **batching)
-        receipts = save(ordered.mapInArrow(sender, sender.RECEIPT)).rows
+
+    def send(phase: str, kind: str, elements: DataFrame) -> DataFrame:
+        receipts = target.send(phase, in_batches(elements, **batching))
         return receipts.groupBy(F.lit(kind).alias("kind"), "name").agg(
             F.expr("count(*) AS batches"), F.expr("sum(size) AS delivered")
         )
 
-    nodes = send(_node_requests(graph.nodes()), "2-nodes", "node")
-    return nodes.unionByName(send(_edge_requests(graph.edges()), "3-edges", "edge"))
+    store, delivered = graph.store, f"delivered/{target.name}"
+    rebuilt = store.note(delivered, 0) != store.generation
+    if rebuilt:
+        target.send("0-empty", _commands(graph.spark, [_EMPTY]))
+    target.send("1-indexes", _commands(graph.spark, _index_statements(graph.labels(), indexes)))
+    nodes = send("2-nodes", "node", _node_requests(graph.nodes()))
+    edges = send("3-edges", "edge", _edge_requests(graph.edges()))
+    if rebuilt:
+        store.commit(notes={delivered: store.generation})
+    return nodes.unionByName(edges)
+
+
+def in_batches(
+    elements: DataFrame, batch_rows: int = BATCH_ROWS, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Gather elements (`name`, `statement` and a JSON `row`) into requests.
+
+    A request has at most `batch_rows` rows, and at most one that ends beyond `batch_bytes`. Each
+    statement's rows are dealt by hash into lanes of a few batches, which spreads a hub's edges, and
+    sorted there, which makes batches lock their nodes in one order.
+    """
+    lanes = F.ceil(F.count("*") / (batch_rows * _BATCHES_PER_LANE)).alias("lanes")
+    # One row per label, or per edge type and pair of labels.
+    statements = F.broadcast(elements.groupBy("statement").agg(lanes))
+    dealt = elements.join(statements, "statement").selectExpr("*", "pmod(hash(row), lanes) AS lane")
+    lane, size = Window.partitionBy("statement", "lane").orderBy("row"), F.octet_length("row")
+    cuts = {
+        "by_rows": F.floor((F.row_number().over(lane) - 1) / batch_rows),
+        "by_bytes": F.floor((F.sum(size).over(lane) - size) / batch_bytes),
+    }
+    batches = dealt.withColumns(cuts).groupBy("statement", "lane", "name", *cuts)
+    return batches.agg(
+        F.expr("count(*) AS size"),
+        F.expr("'[' || array_join(sort_array(collect_list(row)), ',') || ']' AS rows"),
+    ).drop("lane", *cuts)
+
+
+def _commands(spark: SparkSession, statements: Iterable[str]) -> DataFrame:
+    rows = small_frame(spark, ({"statement": text} for text in statements), text_schema(["statement"]))
+    return rows.coalesce(1).selectExpr("statement", "'' AS name", "0L AS size", "'[]' AS rows")
 
 
 def _index_statements(

@@ -1,30 +1,28 @@
 """Single graph loads and lookups over a folder of Parquet tables.
 
 A load runs, after those it needs, into a new graph under the shared scratch folder, and its result
-is read back from there.
+is read back from there. Lookups and profiles answer from a warehouse's stored graph if there is one.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.graph import match, profile, shapes
-from logweave.graph.build import graph_view, load_graph
+from logweave.graph.build import load_graph
 from logweave.graph.curriculum import bank_lines
 from logweave.graph.delivery import deliver_graph
 from logweave.graph.loads import ENTITY_TABLES, LOADED_TABLES, BankLoad, Feed, loads_for
-from logweave.graph.model import Graph
+from logweave.graph.lookups import GraphLookups
 from logweave.graph.stored import StoredGraph
 from logweave.operators import assign
+from logweave.operators.shaping import union_all
 from logweave.operators.skew import lookup
 from logweave.plans.export import bank_as_csv
-from logweave.plans.graph_task import direct_feed, scratch_graph
+from logweave.plans.graph_task import graph_in, scratch_graph
 from logweave.schemas import QUESTION_BANK
 from logweave.sources.csv_files import csv_scan
-from logweave.sources.files import Folder
 from logweave.sources.graph_database import Outbox
 from logweave.sources.scratch import scratch_path
 from logweave.sources.tables import Tables
@@ -32,14 +30,10 @@ from logweave.sources.tables import Tables
 _BANK_PROPERTIES = ("content", "question_type", "difficulty")
 
 
-def _stored(spark: SparkSession, data_dir: str, *loads: str) -> Graph:
+def _stored(spark: SparkSession, data_dir: str, *loads: str) -> StoredGraph:
     return scratch_graph(Tables.in_folder(spark, data_dir), *loads)
 
 
-def _view(spark: SparkSession, data_dir: str, *loads: str) -> Graph:
-    return graph_view(spark, direct_feed(Tables.in_folder(spark, data_dir)), loads_for(*loads))
-
-
 def user_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current users that have an email address, as User nodes."""
     return _stored(spark, data_dir, "users").nodes().select(*shapes.USER.columns)
@@ -141,14 +135,14 @@ def match_nodes(
     spark: SparkSession, data_dir: str, question_type: str = "choice", difficulty: str = "3"
 ) -> DataFrame:
     """The bank questions of one type and difficulty."""
-    graph = _view(spark, data_dir, BankLoad.name)
+    graph = graph_in(spark, data_dir, BankLoad.name)
     found = match.match_nodes(graph, "Question", question_type=question_type, difficulty=difficulty)
     return found.select("id", "content")
 
 
 def neighbors(spark: SparkSession, data_dir: str, user_name: str = "Trial Account") -> DataFrame:
     """The papers taken by the users of one name, once per attempt."""
-    graph = _view(spark, data_dir, "users_papers")
+    graph = graph_in(spark, data_dir, "users_papers")
     start = match.match_nodes(graph, "User", name=user_name)
     taken = match.neighbors(graph, start, "takes", shown="name")
     return taken.select(
@@ -158,25 +152,48 @@ def neighbors(spark: SparkSession, data_dir: str, user_name: str = "Trial Accoun
 
 def graph_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which labels each edge type connects and how densely, leaving out random concept links."""
-    return profile.graph_schema(_view(spark, data_dir, *LOADED_TABLES))
+    return profile.graph_schema(graph_in(spark, data_dir, *LOADED_TABLES))
 
 
 def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outgoing and incoming edges of every entity node, to find hubs and isolated nodes."""
-    return profile.node_degrees(_view(spark, data_dir, *ENTITY_TABLES)).drop("key")
+    """The outgoing and incoming edges of every node, to find hubs and isolated nodes."""
+    return profile.node_degrees(graph_in(spark, data_dir, *ENTITY_TABLES)).drop("key")
+
+
+def graph_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes and edges behind each tagged id, concept name and bank question, by lookup layout.
+
+    One row per distinct request, with zeros where nothing matches.
+    """
+    graph, tables = graph_in(spark, data_dir, *LOADED_TABLES), Tables.in_folder(spark, data_dir)
+    GraphLookups(graph).ensure()
+    taggings, bank = tables.read("taggings"), tables.read("question_bank")
+    asked = [
+        taggings.selectExpr("'id'", "taggable_type", "string(taggable_id)", "''", "'id'"),
+        bank.selectExpr("'name'", "'Concept'", "knowledge_point", "''", "'name'"),
+        bank.selectExpr("'id_type'", "'Question'", "id", "question_type", "'id'"),
+    ]
+    request = ["lookup", "label", "value", "question_type"]
+    requests = union_all(rows.toDF(*request, "property") for rows in asked).dropna().distinct()
+
+    lookups = GraphLookups(StoredGraph(spark, graph.store.root))
+    own_type = "node.question_type" if "question_type" in graph.nodes().columns else "NULL"
+    fits = f"node.key IS NOT NULL AND (lookup != 'id_type' OR question_type <=> {own_type})"
+    counted = {"nodes": "1L", "out_edges": "out_edges", "in_edges": "in_edges"}
+    sums = [F.expr(f"sum(IF({fits}, {value}, 0)) AS {name}") for name, value in counted.items()]
+    return lookups.with_degrees(lookups.find(requests)).groupBy(*request).agg(*sums)
 
 
 def graph_database_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the graph and deliver it to an outbox of requests for a graph database.
 
     Returns the batches and rows delivered for each label and edge type. To reach a live database,
-    pass a `Bolt` connection to `deliver_graph` instead.
+    pass a `LiveDatabase` to `deliver_graph` instead.
     """
     graph = _stored(spark, data_dir, *LOADED_TABLES, "concept_links")
-    outbox = partial(Outbox, Folder(spark, scratch_path(spark, "outbox")).uri())
-    return deliver_graph(graph, outbox, shapes.LOOKUP_INDEXES)
+    return deliver_graph(graph, Outbox(spark, scratch_path(spark, "outbox")), shapes.LOOKUP_INDEXES)
 
 
 def graph_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the graph, and check that nothing is stored twice and no edge dangles."""
-    return profile.graph_integrity(_stored(spark, data_dir, *LOADED_TABLES, "concept_links"))
+    """Check that nothing in the graph is stored twice and no edge dangles."""
+    return profile.graph_integrity(graph_in(spark, data_dir, *LOADED_TABLES, "concept_links"))

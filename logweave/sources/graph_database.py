@@ -1,117 +1,64 @@
-"""Connections to a graph database that speaks Cypher, and the batching that tasks do over them."""
+"""Where requests for a graph database that speaks Cypher can go: a live database, or a folder.
+
+A request is a row with a `statement`, the JSON array `rows` for its parameter `$rows`, their number
+as `size`, and the `name` of their label or edge type.
+"""
 
 from __future__ import annotations
 
-import hashlib
-import json
-import sys
-import time
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import closing
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
-from typing import Any, Protocol
-from uuid import uuid4
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
-
-# Tasks receive this module's code along with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-class Connection(Protocol):
-    """What a delivery needs from a database. Each task opens one of its own."""
+from typing import Protocol
 
-    def run(self, phase: str, statement: str, rows: Sequence[Mapping[str, Any]]) -> None:
-        """Run a statement as one transaction, with `rows` as its parameter `$rows`."""
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-    def close(self) -> None: ...
+from logweave.sources.bolt import Connection, RequestSender
+from logweave.sources.files import Folder
+from logweave.sources.scratch import save
 
+_RECEIPT = "name string, size long"
 
-class Bolt:
-    """A live database. Needs the `bolt` extra of this package on every executor."""
 
-    def __init__(self, uri: str, user: str, password: str, database: str | None = None):
-        try:
-            from neo4j import GraphDatabase
-        except ImportError as error:
-            raise ImportError("install logweave[bolt] to write to a live database") from error
-        self._client = GraphDatabase.driver(uri, auth=(user, password))
-        self._database = database
+class Target(Protocol):
+    """The receiver of one delivery. Deliveries to the same database have the same `name`."""
 
-    def run(self, phase: str, statement: str, rows: Sequence[Mapping[str, Any]]) -> None:
-        self._client.execute_query(statement, {"rows": rows}, database_=self._database)
+    name: str
 
-    def close(self) -> None:
-        self._client.close()
+    def send(self, phase: str, requests: DataFrame) -> DataFrame:
+        """Hand over all requests of a phase, and return the `name` and `size` of each."""
 
 
 class Outbox:
-    """A shared folder of requests, for a database that the cluster cannot reach.
+    """A folder of requests, for a database that the cluster cannot reach.
 
-    Each request is a JSON file with `statement` and `parameters`, in a sub-folder for its phase;
-    phases sort in the order in which they must be played. A file is named by its content, so a
-    repeated batch leaves one file. The folder must be on a file system that PyArrow can write.
+    Each line of `delivery=<number>/phase=<name>/part-*` is a JSON object with a `statement` and its
+    `parameters`. Folders sort in the order in which they must be played. Spark's own writer fills
+    them, from as many tasks as the graph calls for.
     """
 
-    def __init__(self, folder: str):
-        self._system, self._folder = fs.FileSystem.from_uri(folder)
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._folder = spark, Folder(spark, path)
+        self.name = self._folder.uri().rstrip("/")
+        earlier = [name for name in self._folder.names() if name.startswith("delivery=")]
+        self.delivery = 1 + max((int(name.partition("=")[2]) for name in earlier), default=0)
 
-    def run(self, phase: str, statement: str, rows: Sequence[Mapping[str, Any]]) -> None:
-        request = json.dumps({"statement": statement, "parameters": {"rows": rows}}).encode()
-        folder = f"{self._folder}/{phase}"
-        draft = f"{folder}/.draft-{uuid4().hex}"
-        self._system.create_dir(folder)
-        with self._system.open_output_stream(draft) as stream:
-            stream.write(request)
-        self._system.move(draft, f"{folder}/{hashlib.sha256(request).hexdigest()}.json")
-
-    def close(self) -> None:
-        pass
+    def send(self, phase: str, requests: DataFrame) -> DataFrame:
+        path = f"{self._folder.path}/delivery={self.delivery:06d}/phase={phase}"
+        head = F.rtrim(F.to_json(F.struct("name", "size", "statement")), F.lit("}"))
+        line = F.concat(head, F.lit(',"parameters":{"rows":'), "rows", F.lit("}}"))
+        requests.select(line).write.text(path)
+        return self._spark.read.schema(_RECEIPT).json(path)
 
 
 @dataclass(frozen=True)
-class BatchSender:
-    """Sends one task's rows over one connection, in batches of bounded size.
-
-    Rows have `name`, `statement` and `row`, which is JSON, and equal statements are adjacent.
-    The result is one receipt per batch.
-    """
+class LiveDatabase:
+    """A database that tasks write to, over at most `connections` at a time."""
 
+    name: str
     connect: Callable[[], Connection]
-    phase: str
-    batch_rows: int = 5_000
-    batch_characters: int = 4_000_000
-    retry_waits: Sequence[float] = (1, 5, 25)
-
-    RECEIPT = "name string, size long"
-
-    def __call__(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (line for chunk in chunks for line in chunk.to_pylist())
-        with closing(self.connect()) as connection:
-            for (name, statement), group in groupby(lines, itemgetter("name", "statement")):
-                for batch in self._batches(line["row"] for line in group):
-                    self._send(connection, statement, batch)
-                    yield pa.record_batch({"name": [name], "size": [len(batch)]})
-
-    def _batches(self, rows: Iterable[str]) -> Iterator[list[dict]]:
-        batch, characters = [], 0
-        for row in rows:
-            batch.append(json.loads(row))
-            characters += len(row)
-            if len(batch) >= self.batch_rows or characters >= self.batch_characters:
-                yield batch
-                batch, characters = [], 0
-        if batch:
-            yield batch
-
-    def _send(self, connection: Connection, statement: str, batch: list[dict]) -> None:
-        for wait in self.retry_waits:
-            try:
-                return connection.run(self.phase, statement, batch)
-            except (ConnectionError, TimeoutError):
-                time.sleep(wait)
-        return connection.run(self.phase, statement, batch)
+    connections: int = 8
+
+    def send(self, phase: str, requests: DataFrame) -> DataFrame:
+        dealt = requests.repartition(self.connections, "statement", "rows")
+        return save(dealt.mapInArrow(RequestSender(self.connect), _RECEIPT)).rows

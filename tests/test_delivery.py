@@ -1,32 +1,38 @@
 import json
 import re
 import sys
-from functools import partial
-from unittest.mock import Mock
+from unittest.mock import MagicMock, Mock
+from uuid import uuid4
 
 import pyarrow as pa
 import pytest
 
 from logweave.graph import queries
-from logweave.graph.delivery import deliver_graph
+from logweave.graph.build import load_graph
+from logweave.graph.delivery import deliver_graph, in_batches
+from logweave.graph.loads import Feed, loads_for
 from logweave.graph.model import EDGE_HEAD, NODE_HEAD
 from logweave.graph.shapes import LOOKUP_INDEXES
+from logweave.graph.stored import StoredGraph
 from logweave.plans.graph_task import scratch_graph
 from logweave.plans.sql import GRAPH_REBUILD
-from logweave.sources.graph_database import BatchSender, Bolt, Outbox
+from logweave.sources.bolt import Bolt, RequestSender
+from logweave.sources.graph_database import LiveDatabase, Outbox
 from logweave.sources.tables import Tables
-from tests.support import rows_of, sql_rows
+from tests.support import frame, plan_of, rows_of, settings, sql_rows
 
 
 def _play(outbox):
-    """Play the requests in phase order as a database would. An edge needs both its nodes."""
-    indexes, nodes, edges = [], {}, {}
-    for file in sorted(outbox.glob("*/*.json")):
-        request = json.loads(file.read_text())
+    """Play each request twice, in folder order, as a database would. An edge needs its nodes."""
+    indexes, nodes, edges = set(), {}, {}
+    lines = [line for file in sorted(outbox.glob("*/*/part-*")) for line in file.open(newline="\n")]
+    for request in (json.loads(line) for line in lines for _ in range(2)):
         names = re.findall("`(.*?)`", request["statement"])
+        if "DETACH DELETE" in request["statement"]:
+            nodes, edges = {}, {}
         if request["statement"].startswith("CREATE"):
-            assert not nodes
-            indexes.append(tuple(names))
+            assert not nodes or tuple(names) in indexes
+            indexes.add(tuple(names))
         for row in request["parameters"]["rows"]:
             if len(names) == 1:
                 nodes[names[0], row["key"]] = row["properties"]
@@ -49,44 +55,85 @@ def _properties(elements, head):
 def test_the_delivered_requests_rebuild_the_graph_even_if_sent_twice(spark, odd_dir, tmp_path):
     graph = scratch_graph(Tables.in_folder(spark, odd_dir), "users_questions", "question_bank")
     for _ in range(2):
-        deliver_graph(graph, partial(Outbox, str(tmp_path)), LOOKUP_INDEXES, 2, batch_rows=7)
+        deliver_graph(graph, Outbox(spark, str(tmp_path)), LOOKUP_INDEXES, batch_rows=7)
     indexes, nodes, edges = _play(tmp_path)
-    lookups = {("User", "id"), ("Concept", "name"), ("Question", "id", "question_type")}
-    assert lookups <= set(indexes)
-    assert len(indexes) == len(set(indexes))
+    assert {("User", "id"), ("Concept", "name"), ("Question", "id", "question_type")} <= indexes
     assert nodes == _properties(graph.nodes(), NODE_HEAD)
     assert edges == _properties(graph.edges(), EDGE_HEAD)
 
 
+def test_only_the_first_delivery_after_a_rebuild_empties_the_target(spark, tmp_path):
+    def names_after_delivering(name, rebuild):
+        graph = StoredGraph(spark, str(tmp_path / "graph"))
+        if rebuild:
+            graph.reset()
+        tags = frame(spark, "id long, name string", (1, name))
+        load_graph(graph, Feed(lambda _: tags), loads_for("tags"))
+        deliver_graph(graph, Outbox(spark, str(tmp_path / "outbox")), LOOKUP_INDEXES)
+        return sorted(node["name"] for node in _play(tmp_path / "outbox")[1].values())
+
+    assert names_after_delivering("a", rebuild=False) == ["a"]
+    assert names_after_delivering("b", rebuild=True) == ["b"]
+    assert names_after_delivering("c", rebuild=False) == ["b", "c"]
+    assert [path.parent.name for path in tmp_path.glob("outbox/*/*empty")] == ["delivery=000002"]
+
+
 def test_the_receipts_cover_the_whole_graph(spark, odd_dir):
     delivered = rows_of(queries.graph_database_write(spark, odd_dir), "kind", "name", "delivered")
     assert delivered == sql_rows(f"FROM ({GRAPH_REBUILD}) WHERE total > 0", odd_dir)
 
 
-def _send(connection, texts, **options):
-    rows = [{"name": "Tag", "statement": "S", "row": json.dumps(text)} for text in texts]
-    sender = BatchSender(lambda: connection, "phase", retry_waits=[0, 0], **options)
-    return [receipt["size"][0].as_py() for receipt in sender([pa.RecordBatch.from_pylist(rows)])]
+def test_batches_are_bounded_in_rows_and_in_size(spark):
+    rows = [("Tag", "S", json.dumps(text)) for text in ("a", "b", "c", "long" * 50, "z")]
+    batches = in_batches(frame(spark, "name string, statement string, row string", *rows), 3, 100)
+    assert [json.loads(rows) for (rows,) in rows_of(batches, "rows")] == [
+        ["a", "b", "c"], ["long" * 50], ["z"]
+    ]
+
 
+def test_one_statement_is_batched_by_all_tasks_without_python(spark):
+    elements = spark.range(20_000).selectExpr("'Tag' name", "'S' statement", "string(id) AS row")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        tasks = in_batches(elements, batch_rows=10).selectExpr("spark_partition_id()")
+        assert len(set(tasks.collect())) == 8
+    assert not re.search("Python|Arrow", plan_of(tasks))
 
-def test_batches_are_bounded_in_rows_and_in_size():
-    texts = ["a", "b", "c", "long" * 50, "d"]
-    assert _send(Mock(), texts, batch_rows=3, batch_characters=100) == [3, 1, 1]
+
+def test_tasks_send_whole_batches_to_a_live_database(spark, tmp_path):
+    class Recorder:
+        def run(self, statement, rows):
+            (tmp_path / uuid4().hex).write_text(json.dumps(rows))
+
+        def close(self):
+            pass
+
+    elements = spark.range(10).selectExpr("'Tag' name", "'S' statement", "string(id) AS row")
+    receipts = LiveDatabase("recorder", Recorder, 2).send("nodes", in_batches(elements, 4))
+    assert rows_of(receipts) == [("Tag", 2), ("Tag", 4), ("Tag", 4)]
+    sent = sorted(json.loads(file.read_text()) for file in tmp_path.iterdir())
+    assert sent == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
 
 
 def test_a_batch_is_retried_and_a_lasting_failure_surfaces():
-    flaky = Mock(**{"run.side_effect": [TimeoutError, ConnectionError, None]})
-    assert _send(flaky, ["a"]) == [1]
+    def send(connection):
+        request = {"name": "Tag", "size": 1, "statement": "S", "rows": '["a"]'}
+        sender = RequestSender(lambda: connection, retry_waits=[0, 0])
+        return [part["size"][0].as_py() for part in sender([pa.RecordBatch.from_pylist([request])])]
+
+    assert send(Mock(**{"run.side_effect": [TimeoutError, ConnectionError, None]})) == [1]
     down = Mock(**{"run.side_effect": ConnectionError})
     with pytest.raises(ConnectionError):
-        _send(down, ["a"])
+        send(down)
     down.close.assert_called_once()
 
 
 def test_a_live_connection_passes_rows_as_parameters(monkeypatch):
-    package = Mock()
+    package = MagicMock()
     monkeypatch.setitem(sys.modules, "neo4j", package)
     # The address and credentials are made up for the test.
-    Bolt("bolt://graph.example.org", "loader", "not-a-password").run("phase", "S", [{"key": "1"}])
+    connection = Bolt("bolt://graph.example.org", "loader", "not-a-password")
+    connection.run("S", [{"key": "1"}])
     name, arguments, _ = package.mock_calls[-1]
     assert name.endswith("execute_query") and arguments == ("S", {"rows": [{"key": "1"}]})
+    connection.run("T", [])
+    assert any("session" in name and arguments == ("T",) for name, arguments, _ in package.mock_calls)
