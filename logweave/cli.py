@@ -16,19 +16,21 @@ from pyspark.sql import DataFrame
 from logweave.catalog import QUERIES, purpose
 from logweave.graph.delivery import deliver_graph
 from logweave.graph.loads import BankLoad
+from logweave.graph.lookups import GraphLookups
 from logweave.graph.profile import graph_totals
 from logweave.graph.shapes import LOOKUP_INDEXES
-from logweave.plans.export import export_snapshots
+from logweave.plans.export import export_snapshots, publish_exports
 from logweave.plans.graph_task import GraphTask, Warehouse, sync_to_graph
+from logweave.plans.purge import purge_hard_deletes
 from logweave.plans.sync import Sync
 from logweave.plans.upkeep import compact_log
-from logweave.quality.freshness import sync_audit
+from logweave.quality.freshness import sync_audit, sync_backlog
 from logweave.quality.keys import enforce_keys
-from logweave.schemas import INPUTS, LOGS
+from logweave.schemas import HARD_DELETES, INPUTS, LOGS
 from logweave.session import build_session
-from logweave.sources.databases import JdbcSource, ParquetSource
-from logweave.sources.files import Folder
-from logweave.sources.graph_database import Bolt, Outbox
+from logweave.sources.bolt import Bolt
+from logweave.sources.databases import located_sources
+from logweave.sources.graph_database import LiveDatabase, Outbox
 from logweave.sources.logs import ControlRow, config_scan, default_control
 from logweave.sources.scratch import clear_scratch
 from logweave.streaming.runner import arriving_files
@@ -58,6 +60,11 @@ def reload(warehouse: Warehouse, args: Namespace) -> None:
     _sync(warehouse, args).reload(args.table, args.run_time)
 
 
+def backlog(warehouse: Warehouse, args: Namespace) -> None:
+    """Count what the next sync would fetch from each source, without fetching it."""
+    _present(sync_backlog(warehouse.logs.control(), _sync(warehouse, args).sources), args.output)
+
+
 def audit(warehouse: Warehouse, args: Namespace) -> None:
     """List the ids whose log and source differ, such as hard deletes and missed edits."""
     _present(sync_audit(_sync(warehouse, args)), args.output)
@@ -73,8 +80,11 @@ def ingest(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def export(warehouse: Warehouse, args: Namespace) -> None:
-    """Write the nine CSV snapshots."""
-    export_snapshots(warehouse.tables(), warehouse.exports)
+    """Write the nine CSV snapshots, into the warehouse or to fixed addresses for other programs."""
+    if args.publish:
+        publish_exports(warehouse.tables(), args.publish)
+    else:
+        export_snapshots(warehouse.tables(), warehouse.exports)
 
 
 def graph(warehouse: Warehouse, args: Namespace) -> None:
@@ -88,12 +98,24 @@ def run(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def deliver(warehouse: Warehouse, args: Namespace) -> None:
-    """Write the graph to a graph database, or to a folder of requests for one."""
+    """Write the graph to a graph database or an outbox. After a rebuild, the target is emptied."""
     if args.outbox:
-        connect = partial(Outbox, Folder(warehouse.spark, args.outbox).uri())
+        target = Outbox(warehouse.spark, args.outbox)
     else:
         connect = partial(Bolt, args.bolt, args.user, os.environ[PASSWORD_VARIABLE])
-    _present(deliver_graph(warehouse.graph, connect, LOOKUP_INDEXES, args.connections))
+        target = LiveDatabase(args.bolt, connect, args.connections)
+    _present(deliver_graph(warehouse.graph, target, LOOKUP_INDEXES))
+
+
+def index(warehouse: Warehouse, args: Namespace) -> None:
+    """Lay the graph out for lookups by id, name and edge ends, unless that has been done."""
+    GraphLookups(warehouse.graph).ensure()
+
+
+def purge(warehouse: Warehouse, args: Namespace) -> None:
+    """Rewrite the logs without the hard-deleted rows of a journal, and those that depend on them."""
+    journal = warehouse.spark.read.schema(HARD_DELETES).parquet(args.journal)
+    _present(purge_hard_deletes(warehouse.logs, journal), args.output)
 
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
@@ -110,8 +132,9 @@ def status(warehouse: Warehouse, args: Namespace) -> None:
     _present(graph_totals(warehouse.graph).orderBy("kind", "name"))
     for name in warehouse.exports.tables():
         print("export", name, *warehouse.exports.paths(name))
-    for store in (warehouse.logs, warehouse.exports, warehouse.graph.store):
-        for path in store.unused_paths():
+    stores = (warehouse.logs, warehouse.exports, warehouse.graph.store)
+    for holder in (*stores, GraphLookups(warehouse.graph)):
+        for path in holder.unused_paths():
             print("unused", path)
 
 
@@ -121,11 +144,8 @@ def query(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _sync(warehouse: Warehouse, args: Namespace) -> Sync:
-    given, sources = dict(pair.split("=", 1) for pair in args.source), {}
-    for name in {row.source_db for row in warehouse.logs.control()}:
-        if location := given.get(name) or os.environ.get(name):
-            kind = JdbcSource if location.startswith("jdbc:") else ParquetSource
-            sources[name] = kind(warehouse.spark, location)
+    given = dict(pair.split("=", 1) for pair in args.source)
+    sources = located_sources(warehouse.spark, warehouse.logs.control(), given)
     validate = enforce_keys(warehouse.logs) if args.enforce_keys else None
     return Sync(warehouse.logs, sources, validate=validate)
 
@@ -181,11 +201,13 @@ def build_parser() -> ArgumentParser:
     listing.add_argument("--control", help="a JSON list, or a Parquet table, of control rows")
     command(sync, sources, full).add_argument("--table", action="append", help="only this log")
     command(reload, sources).add_argument("table", choices=LOGS)
+    command(backlog, sources, output)
     command(audit, sources, output)
+    command(purge, output).add_argument("journal", help="a Parquet table of hard deletes")
     arrivals = command(ingest)
     arrivals.add_argument("table", choices=[*LOGS, BankLoad.name])
     arrivals.add_argument("inbox", help="the folder in which files arrive")
-    command(export)
+    command(export).add_argument("--publish", metavar="ROOT", help="to ROOT/import/TABLE.csv")
     command(graph, task).add_argument("--start-over", action="store_true", help="do not resume")
     command(run, sources, full, task)
     delivery = command(deliver)
@@ -195,6 +217,7 @@ def build_parser() -> ArgumentParser:
     delivery.add_argument("--user")
     delivery.add_argument("--connections", type=int, default=8)
     command(compact).add_argument("table", choices=[*LOGS, "nodes", "edges"])
+    command(index)
     command(status)
     asking = command(query, output)
     asking.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from logweave.operators.snapshots import latest_snapshot
 from logweave.parallel import side_by_side
 from logweave.schemas import LOGS
 from logweave.sources.csv_files import csv_export, csv_scan
+from logweave.sources.files import Folder
 from logweave.sources.scratch import scratch_path
 from logweave.sources.store import Staged, Store
 from logweave.sources.tables import Tables
@@ -91,10 +93,35 @@ def export_snapshots(logs: Tables, exports: Store, names: Iterable[str] = MANIFE
         logs.spark, lambda name: stage_export(exports, name, MANIFEST[name](logs)), names
     )
     exports.commit(*written)
+    exports.sweep()
     for export in written:
         log.info("exported %d rows to %s", export.count, *exports.paths(export.table))
 
 
+def export_address(name: str) -> str:
+    """Where, under its root, a published export is always found."""
+    return f"import/{name}.csv"
+
+
+def publish_exports(logs: Tables, root: str, names: Collection[str] = MANIFEST) -> None:
+    """Put the exports at fixed addresses, for programs that open them by name.
+
+    All are written first, and each is then moved to its address, where a reader finds just this
+    run's rows. What an earlier run had published there is kept under `previous/<time>/`.
+    """
+    folder = Folder(logs.spark, root)
+    draft = folder.fresh_name("_draft-")
+    previous = f"previous/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    side_by_side(
+        logs.spark, lambda name: csv_export(MANIFEST[name](logs), f"{root}/{draft}/{name}"), names
+    )
+    for name in names:
+        if folder.exists(address := export_address(name)):
+            folder.move(address, f"{previous}/{name}.csv")
+        folder.move(f"{draft}/{name}", address)
+    folder.remove_own(draft)
+
+
 def bank_as_csv(tables: Tables) -> str:
     """Write a question bank that is held as a table to a CSV folder, for the graph task."""
     path = scratch_path(tables.spark, "question_bank")
@@ -108,19 +135,21 @@ def read_export(exports: Store, name: str) -> DataFrame:
     return csv_scan(exports.spark, exports.paths(name), header, header)
 
 
+def count_fields(lines: DataFrame) -> DataFrame:
+    """One row: the `row_count`, and how many fields are null or ''."""
+    nulls = " + ".join(f"count_if({quoted(column)} IS NULL)" for column in lines.columns)
+    empties = " + ".join(f"count_if({quoted(column)} = '')" for column in lines.columns)
+    return lines.selectExpr(
+        "count(*) AS row_count", f"{nulls} AS null_values", f"{empties} AS empty_values"
+    )
+
+
 def describe_exports(exports: Store) -> DataFrame:
     """Read every export back: its header, its rows, and how many fields are null or ''."""
 
     def describe(name: str) -> DataFrame:
         lines = read_export(exports, name)
-        nulls = " + ".join(f"count_if({quoted(column)} IS NULL)" for column in lines.columns)
-        empties = " + ".join(f"count_if({quoted(column)} = '')" for column in lines.columns)
-        return lines.select(
-            F.lit(name).alias("table_name"),
-            F.lit(",".join(lines.columns)).alias("header"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"{nulls} AS null_values"),
-            F.expr(f"{empties} AS empty_values"),
-        )
+        header = F.lit(",".join(lines.columns)).alias("header")
+        return count_fields(lines).select(F.lit(name).alias("table_name"), header, "*")
 
     return union_all(map(describe, exports.tables()))

@@ -6,13 +6,15 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from logweave.functions.sql_text import fingerprint, quoted, to_text
+from logweave.functions.sql_text import fingerprint, literal, quoted, to_text
 from logweave.operators.changes import diff_by_key, incremental_filter
 from logweave.operators.shaping import conform_schema, union_all
 from logweave.operators.snapshots import latest_snapshot
 from logweave.plans.sync import Sync
-from logweave.sources.databases import Source
+from logweave.schemas import DAY, LOGS, STAMP
+from logweave.sources.databases import Source, source_table
 from logweave.sources.logs import ControlRow
 
 
@@ -20,7 +22,7 @@ def sync_backlog(control: Iterable[ControlRow], sources: Mapping[str, Source]) -
     """For each control row, its `pending` rows, the `new_ids` among them and their `high_water`."""
 
     def backlog(row: ControlRow) -> DataFrame:
-        pending = incremental_filter(sources[row.source_db](row), row.last_id, row.last_fetch)
+        pending = incremental_filter(source_table(sources, row), row.last_id, row.last_fetch)
         return pending.select(
             F.lit(row.target_table).alias("target_table"),
             F.expr("count(*) AS pending"),
@@ -31,6 +33,39 @@ def sync_backlog(control: Iterable[ControlRow], sources: Mapping[str, Source]) -
     return union_all(map(backlog, control))
 
 
+def column_losses(control: Iterable[ControlRow], sources: Mapping[str, Source]) -> DataFrame:
+    """For each source column, its `fate` in a full sync and how many `filled` values are `lost`.
+
+    A column is 'unlisted' if its control row does not fetch it, 'undeclared' if the log has no
+    place for it, 'cut' if only its day is logged, and otherwise 'kept'. `position` is its first
+    place in the control row's list. Each source is read once.
+    """
+
+    def describe(row: ControlRow, column: T.StructField) -> str:
+        name, logged = column.name, LOGS[row.target_table]
+        filled = lost = f"count({quoted(name)})"
+        if name not in row.source_columns:
+            fate = "unlisted"
+        elif name not in logged.names:
+            fate = "undeclared"
+        elif (column.dataType, logged[name].dataType) == (STAMP, DAY):
+            fate, lost = "cut", f"count_if({quoted(name)} != date({quoted(name)}))"
+        else:
+            fate, lost = "kept", "0L"
+        position = "NULL" if fate == "unlisted" else row.source_columns.index(name) + 1
+        return (
+            f"struct({literal(row.source_table_name)} table_name, {literal(name)} column_name,"
+            f" int({position}) position, '{fate}' fate, {filled} filled, {lost} lost)"
+        )
+
+    def losses(row: ControlRow) -> DataFrame:
+        source = source_table(sources, row)
+        described = ", ".join(describe(row, column) for column in source.schema)
+        return source.selectExpr(f"array({described}) AS columns").select(F.inline("columns"))
+
+    return union_all(map(losses, control))
+
+
 def sync_audit(sync: Sync) -> DataFrame:
     """Compare every log's newest rows with its whole source, by `target_table` and `id`.
 

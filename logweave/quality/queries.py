@@ -9,8 +9,8 @@ from logweave.graph.curriculum import bank_lines
 from logweave.plans.graph_task import direct_feed
 from logweave.quality import conflicts, freshness, keys, losses
 from logweave.schemas import UNIQUE_KEYS
-from logweave.sources.databases import current_rows_sources
-from logweave.sources.logs import config_scan
+from logweave.sources.databases import Source, current_rows_sources, located_sources
+from logweave.sources.logs import ControlRow, LogStore, config_scan
 from logweave.sources.scratch import scratch_path
 from logweave.sources.store import Store
 from logweave.sources.tables import Tables
@@ -73,8 +73,25 @@ def attempt_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sync_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the next sync would fetch from each table, without fetching it."""
+def _control_and_sources(
+    spark: SparkSession, data_dir: str
+) -> tuple[list[ControlRow], dict[str, Source]]:
+    """A warehouse's sources are its real databases, as the environment names them.
+
+    In a folder of histories, the current rows stand for the sources.
+    """
+    if control := LogStore(spark, f"{data_dir}/logs").control():
+        return control, located_sources(spark, control)
     tables = Tables.in_folder(spark, data_dir)
     control = config_scan(tables.read("sync_config"))
-    return freshness.sync_backlog(control, current_rows_sources(tables, control))
+    return control, current_rows_sources(tables, control)
+
+
+def sync_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next sync would fetch from each source table, without fetching it."""
+    return freshness.sync_backlog(*_control_and_sources(spark, data_dir))
+
+
+def sync_column_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source column, the values that a full sync would leave behind or cut to days."""
+    return freshness.column_losses(*_control_and_sources(spark, data_dir))

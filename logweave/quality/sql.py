@@ -1,5 +1,6 @@
 """What the data checks return, in DuckDB's SQL."""
 
+from logweave.schemas import HISTORIES
 from logweave.sql import BANK, CURRENT, ENTITIES, STAMPED_TABLES, TABLES, union
 
 CHECK_UNIQUE = union(
@@ -128,3 +129,21 @@ tested AS (
 SELECT target_table, count(*) FILTER (is_pending) AS pending, count(*) FILTER (is_new) AS new_ids,
        coalesce(max(id) FILTER (is_pending), 0) AS high_water
 FROM tested GROUP BY target_table"""
+
+_COLUMN_COUNTS = union(
+    f"""SELECT '{table}' AS table_name, '{field.name}' AS column_name,
+               {field.name.endswith("_at")} AS stamp, count({field.name}) AS filled,
+               count(*) FILTER (NOT ends_with({field.name}::VARCHAR, ' 00:00:00')) AS timed
+        FROM cur_{table}"""
+    for table, schema in HISTORIES.items()
+    for field in schema[1:]
+)
+
+SYNC_COLUMN_LOSSES = f"""
+WITH {CURRENT}
+SELECT table_name, column_name, list_position(source_columns, column_name) AS position,
+       CASE WHEN position IS NULL THEN 'unlisted'
+            WHEN column_name = 'sign_in_count' THEN 'undeclared'
+            WHEN stamp THEN 'cut' ELSE 'kept' END AS fate,
+       filled, CASE fate WHEN 'cut' THEN timed WHEN 'kept' THEN 0 ELSE filled END AS lost
+FROM ({_COLUMN_COUNTS}) JOIN sync_config ON source_table_name = table_name"""

@@ -118,7 +118,18 @@ CONTROL = _table(
     last_fetch=STAMP,
 )
 
-INPUTS = {**HISTORIES, "question_bank": QUESTION_BANK, "sync_config": CONTROL}
+# The journal of hard deletes has one id column per history, named by its singular.
+DELETED_ID_COLUMNS = {table: f"{table.removesuffix('s')}_id" for table in HISTORIES}
+HARD_DELETES = _table(
+    delete_id=KEY, **dict.fromkeys(DELETED_ID_COLUMNS.values(), KEY), removed_at=STAMP
+)
+
+INPUTS = {
+    **HISTORIES,
+    "question_bank": QUESTION_BANK,
+    "sync_config": CONTROL,
+    "hard_deletes": HARD_DELETES,
+}
 
 # Columns that are each declared unique by themselves.
 UNIQUE_KEYS = {

@@ -54,6 +54,13 @@ class Folder:
         if self.exists(name) or not self._system.rename(draft, self._locate(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        source, target = self._locate(name), self._locate(new_name)
+        self._system.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._system.rename(source, target):
+            raise OSError(f"cannot move {name} to {new_name} in {self.path}")
+
     def fresh_name(self, prefix: str) -> str:
         """Make up the name of a new sub-folder, which this object may later remove."""
         name = f"{prefix}{uuid4().hex}"

@@ -109,6 +109,7 @@ def write_odd_tables(folder: Path, seed: int) -> str:
     control[0]["source_columns"].remove("phone")
     control[4]["source_columns"].remove("updated_at")
     histories = {table: history(table) for table in SIZES}
-    return write_tables(
-        folder, question_bank=bank + bank[:9], sync_config=control[::-1], **histories
-    )
+    deletes = [{column: maybe([-1, 2, 3, 999])} for column in schemas.DELETED_ID_COLUMNS.values()]
+    journal = [{**entry, "delete_id": place} for place, entry in enumerate(deletes * 2)]
+    others = {"question_bank": bank + bank[:9], "sync_config": control[::-1]}
+    return write_tables(folder, hard_deletes=journal, **others, **histories)

@@ -5,6 +5,9 @@ import pytest
 
 from logweave.catalog import QUERIES, purpose
 from logweave.cli import main
+from logweave.graph.model import Shape
+from logweave.graph.shapes import HAS_TAG, TAG
+from logweave.operators.shaping import fan_out
 from logweave.plans.graph_task import Warehouse
 from logweave.schemas import QUESTION_BANK
 from tests.odd_tables import control_rows
@@ -69,5 +72,31 @@ def test_from_sources_to_reports(spark, tmp_path, monkeypatch, capsys):
     assert rows_of(results, "name", "attempts", "median_score") == [("Algebra", 2, 8.0)]
     findings = spark.read.parquet(str(tmp_path / "findings"))
     assert rows_of(findings) == [("users_papers", 2, "deleted_at_source")]
-    assert len(list((tmp_path / "out box" / "3-edges").glob("*.json"))) == 5
+    edge_files = (tmp_path / "out box").glob("delivery=000001/phase=3-edges/part-*")
+    assert sum(len(file.read_text().splitlines()) for file in edge_files) == 5
     assert f"unused {root}/logs/papers/" in capsys.readouterr().out
+
+
+def test_checks_see_the_real_source_and_the_stored_graph(spark, tmp_path, monkeypatch):
+    def answer(*command):
+        output = str(tmp_path / command[-1].rpartition("/")[2]) + "-answer"
+        main([*command, "--output", output])
+        return spark.read.parquet(output)
+
+    root, tag = str(tmp_path / "warehouse"), {"id": 1, "name": "hard"}
+    synced = write_tables(tmp_path / "synced", tags=[tag])
+    ahead = write_tables(tmp_path / "ahead", tags=[tag, {"id": 2}, {"id": 3}])
+    main(["init", root, "--database", "MAIN_DB"])
+    main(["sync", root, "--table", "tags", "--source", f"MAIN_DB={synced}"])
+    with pytest.raises(LookupError, match="MAIN_DB"):
+        main(["query", root, "sync_backlog"])
+    monkeypatch.setenv("MAIN_DB", ahead)
+    for backlog in (answer("backlog", root), answer("query", root, "sync_backlog")):
+        assert rows_of(backlog.where("pending > 0")) == [("tags", 2, 2, 3)]
+
+    graph, row = Warehouse(spark, root).graph, frame(spark, "id string, name string", ("1", "hard"))
+    dangling = fan_out(row, HAS_TAG.edge(source=Shape("User").end(), target=TAG.end()))
+    nodes = graph.stage_nodes(fan_out(row, TAG.node()), ["Tag"])
+    graph.store.commit(nodes, graph.stage_edges(dangling, ["has_tag"]))
+    found = rows_of(answer("query", root, "graph_integrity"), "name", "total", "dangling")
+    assert found == [("Tag", 1, 0), ("has_tag", 1, 1)]
