@@ -9,7 +9,10 @@ from decimal import Decimal
 import pytest
 
 from logweave.catalog import QUERIES
+from logweave.graph.profile import graph_drift
+from logweave.plans.graph_task import graph_in
 from logweave.schemas import QUESTION_BANK
+from tests.odd_tables import control_rows
 from tests.support import rows_of, write_tables
 
 MARCH = {day: datetime(2024, 3, day) for day in range(1, 10)}
@@ -129,3 +132,141 @@ def test_marking_delays_count_calendar_days_and_skip_wrong_clocks(run):
     spans = [(late_evening, MARCH[3]), (MARCH[1], MARCH[5]), (MARCH[5], MARCH[1]), (MARCH[1], None)]
     report = run("marking_turnaround", users_papers=table("submited_at corrected_at", *spans))
     assert report == [(None, date(2024, 3, 1), 4, 1, 2.5, 4)]
+
+
+def test_a_community_vote_that_ties_goes_to_the_greater_number(run):
+    attempts = table("user_id paper_id", (1, 1), (1, 2), (2, 1), (3, 7), (3, None))
+    assert run("communities", users_papers=attempts) == [
+        ("Paper", 1, 2), ("Paper", 2, 2), ("Paper", 7, 7),
+        ("User", 1, 2), ("User", 2, 2), ("User", 3, 7),
+    ]
+
+
+def test_a_concept_in_two_subchapters_gives_two_paths_even_across_lines(run):
+    lines = bank("subchapter id", ("s", "1"), ("s", "1"), ("t", "2"))
+    found = run("curriculum_descendants", question_bank=lines)
+    assert [(row[1], *row[4:]) for row in found if row[2:4] == ("Question", "1")] == [
+        ("x-x-x", 3, 2), ("x", 1, 1), ("x-x-x-s", 2, 1), ("x-x-x-t", 2, 1), ("x-x", 4, 2)
+    ]
+
+
+def test_members_are_ranked_once_by_their_best_score_per_paper(run):
+    members = table("user_id school_id role stage status", *[(n, 1, 0, 0, n) for n in (1, 2, 2, 3)])
+    scores = table("user_id paper_id score", (2, 1, 3), (2, 1, 5), (2, 2, 2), (1, 1, 7), (3, 1, None))
+    tables = {"schools": table("name region", ("North", "N")), "school_users": members}
+    ranked = run("school_top_users", users=USERS, papers=PAPERS, users_papers=scores, **tables)
+    assert ranked == [(1, 1, 1, 1, 7), (1, 2, 2, 2, 7)]
+
+
+def test_mastery_counts_an_attempt_once_per_concept_and_may_exceed_one(run):
+    mastery = run(
+        "concept_mastery",
+        question_bank=bank("id knowledge_point", *[("1", "sums")] * 2, ("01", "no"), ("2", "sums")),
+        questions=table("score", (2,), (0,)),
+        users_questions=table("user_id question_id score", (1, 1, 4), (1, 1, 1), (1, 2, 1)),
+    )
+    assert mastery == [(1, "sums", 2, 5, 4, 1.25)]
+
+
+def test_a_soft_delete_hides_all_that_lies_below_it(run):
+    attempts = [(1, None), (1, 1), (1, 2), (1, 9), (2, None)]
+    live = run(
+        "live_snapshot",
+        papers=table("id deleted_at", (1, None), (2, None), (2, MARCH[1])),
+        questions=table("paper_id", (1,), (2,)),
+        users_papers=table("paper_id", (1,), (2,)),
+        users_questions=table("question_id users_paper_id", *attempts),
+    )
+    assert [row[0] for row in live] == [1, 2]
+
+
+SMALL_GRAPH = {
+    "users": USERS,
+    "papers": PAPERS,
+    "questions": table("paper_id score", (1, 2), (1, 2)),
+    "answers": table("writing", ("a",)),
+    "users_papers": table("user_id paper_id", (1, 1), (1, 1)),
+    "users_questions": table(
+        "user_id question_id answer_id", (1, 1, 1), (2, 1, 1), (2, 1, 1), (2, 2, 1), (3, 1, None)
+    ),
+}
+
+
+def test_answers_without_a_take_are_counted_with_their_questions(run):
+    assert run("answers_without_takes", **SMALL_GRAPH) == [(2, 1, 3, 2)]
+
+
+def test_the_schema_counts_parallel_edges_but_each_end_once(run):
+    assert run("graph_schema", **SMALL_GRAPH) == [
+        ("Question", "compose", "Paper", 2, 2, 1, 1, 2),
+        ("User", "answers", "Question", 4, 2, 2, 3, 3),
+        ("User", "takes", "Paper", 2, 1, 1, 2, 2),
+    ]
+
+
+def test_isolated_nodes_have_no_degree(run):
+    assert run("node_degrees", **SMALL_GRAPH) == [
+        ("Paper", "1", 0, 4), ("Paper", "2", 0, 0),
+        ("Question", "1", 1, 3), ("Question", "2", 1, 1),
+        ("User", "1", 3, 0), ("User", "2", 3, 0), ("User", "3", 0, 0),
+    ]
+
+
+def test_a_renamed_user_outdates_its_node_and_all_its_edges(spark, tmp_path):
+    renamed = SMALL_GRAPH | {"users": [*USERS, USERS[0] | {"name": "Ann"}]}
+    old, new = (
+        graph_in(spark, write_tables(tmp_path / name, **tables), "users_papers")
+        for name, tables in (("old", SMALL_GRAPH), ("new", renamed))
+    )
+    assert rows_of(graph_drift(old, new)) == [
+        ("edge", "takes", 0, 2, 2), ("node", "Paper", 2, 0, 0), ("node", "User", 2, 1, 1)
+    ]
+
+
+def test_an_unknown_total_disagrees_with_nothing(run):
+    stored = table("score answered_count", (3, 1), (None, None), (Decimal("0.5"), 0), (0, 2))
+    parts = table("users_paper_id score answer_id", (1, 3, 1), (1, None, None), (2, 9, 1), (4, 0, 1))
+    assert run("attempt_totals_check", users_papers=stored, users_questions=parts) == [
+        (3, Decimal("0.5"), 0, 0, 0), (4, 0, 0, 2, 1)
+    ]
+
+
+def test_question_ids_collide_only_as_exact_text(run):
+    lines = bank("id problem", *[("1", "a")] * 2, ("02", "a"), ("7", "a"), ("7", "b"))
+    collisions = run("question_id_collisions", question_bank=lines, **SMALL_GRAPH)
+    assert collisions == [("1", 1, 1, 4), ("7", 0, 2, 0)]
+
+
+TAG_VERSIONS = table("id name", (1, "a"), (2, "c"), (1, "b"), (1, "a"), (2, None), *[(None, "d")] * 2)
+
+
+def test_an_edit_that_was_undone_is_no_drift(run):
+    assert run("sync_drift", tags=TAG_VERSIONS) == [("tags", 2, "name", "c", None)]
+
+
+def test_null_ids_and_taggings_may_repeat(run):
+    found = run("check_unique", tags=TAG_VERSIONS, taggings=table("id", (1,), (1,)))
+    assert found == [("tags", "id", 1, 3, 1, 4), ("tags", "id", 2, 2, 2, 5)]
+
+
+def test_a_profile_counts_all_null_ids_as_one_row(run):
+    assert ("tags", 7, 3, 3, 4, 7) in run("log_profile", tags=TAG_VERSIONS)
+
+
+def test_only_rows_that_reach_a_merge_can_abort_it(run):
+    offenders = run(
+        "check_merge_keys",
+        users=table("email", ("",), (None,)),
+        schools=table("name region", ("North", "N")),
+        school_users=table("user_id school_id stage", (1, 1, 0), (2, 1, 0)),
+        question_bank=bank("chapter problem", ("c", None), (None, None)),
+    )
+    assert offenders == [
+        ("question_bank", "x", "problem"), ("school_users", "1", "role,status"), ("users", "2", "email")
+    ]
+
+
+def test_the_backlog_has_new_ids_and_edits_strictly_after_the_checkpoint(run):
+    papers = table("id updated_at", (1, MARCH[3]), (2, MARCH[4]), (3, None), (8, MARCH[1]))
+    backlog = run("sync_backlog", papers=papers, sync_config=control_rows(papers=(3, MARCH[3])))
+    assert ("papers", 2, 1, 8) in backlog
