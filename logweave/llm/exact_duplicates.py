@@ -39,8 +39,10 @@ from logweave.sources.scratch import scratch_path
 KEY_BITS = 63
 # Bounds the directory, which tasks receive, at 64 MB. Buckets this deep grow instead of splitting.
 MAX_DEPTH = 24
-BUCKET_BYTES = 8 << 20
-FOLDED_BYTES = 16 << 20
+BUCKET_BYTES = 64 << 20
+# A small index has smaller buckets, down to this size, so that every owner gets some.
+_LEAST_BUCKET_BYTES = 64 << 10
+_BYTES_AT_ONCE = 16 << 20
 _ENTRY_BYTES = 100
 _ENTRY = "key long, text binary, size long, text_sha256 string, keep_id long, group_size long"
 _WRITTEN = f"{_ENTRY}, ids array<long>, bucket int"
@@ -136,9 +138,7 @@ class TextIndex:
         Groups include the documents of earlier inserts.
         """
         texts, owners = ids_and_texts(documents), task_count(documents)
-        first_bucket = 1 << min((owners - 1).bit_length(), MAX_DEPTH)
-        before = Directory.of(self.buckets or range(first_bucket, 2 * first_bucket))
-        after, touched, filled = self._make_room(before, texts)
+        after, touched, filled = self._make_room(Directory.of(self.buckets or [1]), texts)
 
         route = partial(_route, self._spark.sparkContext.broadcast(after), owners)
         # In a fixed order, a task that is run again folds the same copies together.
@@ -166,8 +166,9 @@ class TextIndex:
         both = known.union(arriving.withColumn("new", F.lit(True)))
         distinct = both.groupBy("key", "size").agg(F.max("new").alias("new"))
         distinct = settle(distinct, size=F.sum("size"))
-        needed = ((distinct.metrics["size"] or 0) // self._bucket_bytes).bit_length()
-        depth = min(max(directory.depth, needed + 2), MAX_DEPTH)
+        total = distinct.metrics["size"] or 0
+        capacity = min(self._bucket_bytes, max(total // task_count(texts), _LEAST_BUCKET_BYTES))
+        depth = min(max(directory.depth, (total // capacity).bit_length() + 2), MAX_DEPTH)
         prefix = F.col("key").bitwiseAND(-1 << (KEY_BITS - depth))
         cells = distinct.rows.groupBy(prefix).agg(F.sum("size"), F.max("new")).toArrow()
         distinct.discard()
@@ -175,7 +176,7 @@ class TextIndex:
         keys, sizes, new = (column.to_numpy() for column in cells.columns)
         touched = np.unique(directory.buckets_of(keys[new]))
         moving = np.isin(directory.buckets_of(keys), touched)
-        grown = directory.grown(keys[moving], sizes[moving], self._bucket_bytes, depth)
+        grown = directory.grown(keys[moving], sizes[moving], capacity, depth)
         return grown, touched.tolist(), np.unique(grown.buckets_of(keys[moving])).tolist()
 
     def _publish(self, buckets: dict[int, str | None]) -> None:
@@ -219,7 +220,7 @@ def _route(directory: Broadcast, owners: int, keys: np.ndarray) -> Columns:
 
 def _fold_copies(hash_of: Hash, route: Callable, batches: Batches) -> Iterator[Columns]:
     """Send a slice's copies of a text to its owner as one, so a hot text floods no owner."""
-    for batch in text_slices(batches, FOLDED_BYTES):
+    for batch in text_slices(batches, _BYTES_AT_ONCE):
         holders: dict[bytes, list[int]] = {}
         for text, doc_id in zip(_normalised(batch), batch["id"].to_pylist()):
             holders.setdefault(text, []).append(doc_id)
@@ -289,7 +290,7 @@ def _merge_chains(batches: Batches) -> Iterator[Columns]:
         chain = _chain(same_key)
         finished += chain
         size += sum(entry.size for entry in chain)
-        if size >= BUCKET_BYTES:
+        if size >= _BYTES_AT_ONCE:
             yield columns(finished)
             finished, size = [], 0
     if finished:

@@ -58,7 +58,8 @@ def test_a_reopened_index_grows_and_rewrites_only_what_is_touched(spark, tmp_pat
 
 
 def test_a_hot_text_reaches_its_owner_once_per_batch(spark, tmp_path):
-    texts = spark.range(0, 30_000, 1, 4).selectExpr("id doc_id", "IF(id % 3 = 0, '', string(id)) text")
+    ids = spark.range(0, 30_000, 1, 4)
+    texts = ids.selectExpr("id AS doc_id", "IF(id % 3 = 0, '', string(id)) AS text")
     found = TextIndex(spark, str(tmp_path)).insert(texts)
     assert rows_of(found.groupBy("group_size").count()) == [(1, 20_000), (10_000, 10_000)]
     (written,) = tmp_path.glob("entries-*")
