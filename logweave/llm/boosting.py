@@ -52,7 +52,7 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to fit. Of the labelled rows, `max_examples` are used, chosen by hash."""
+    """Newton boosting on the logistic loss. A split must save `least_gain` of it."""
 
     trees: int = 10
     depth: int = 3
@@ -60,14 +60,13 @@ class Boosting:
     learning_rate: float = 0.5
     ridge: float = 1.0
     least_gain: float = 1.0
-    max_examples: int = 100_000
 
     def fit(self, examples: DataFrame) -> BoostedTrees:
-        """Fit rows with `features` (doubles, none null), a boolean `label` and a random `draw`.
+        """Fit rows with `features` (doubles, none null) and a boolean `label`.
 
         Without any rows, every chance is one half.
         """
-        sample = examples.orderBy("draw", "label").limit(self.max_examples).cache()
+        sample = examples.select("features", "label").cache()
         count, positive = sample.agg(F.count("*"), F.count_if("label")).first()
         model = BoostedTrees(math.log((positive + 1) / (count - positive + 1)))
         if count:

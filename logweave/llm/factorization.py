@@ -119,7 +119,7 @@ class Fitting:
     def _paced_terms(
         self, terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The model's terms, each with its log ratio between the labels less two standard errors."""
+        """The model's terms, and each one's log ratio between labels less two standard errors."""
         counts = np.zeros(1 << TERM_BITS, np.int32)
         np.add.at(counts, terms, np.int32(1))
         seen = np.flatnonzero(counts > 1)

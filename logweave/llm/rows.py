@@ -46,6 +46,15 @@ def beside_texts(texts: DataFrame, findings: DataFrame, on: str, how: str = "inn
     return texts.join(findings.hint("shuffle_hash"), on, how)
 
 
+def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
+    """At most `most` distinct rows, drawn by hash; all of them if there are no more rows than that.
+
+    Rows are thinned where they are read, so little more than the sample is ever shuffled.
+    """
+    draw, share = F.xxhash64(*rows.columns), most / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).distinct().orderBy(draw).limit(most)
+
+
 def packed(rows: DataFrame, *working: Column | str) -> DataFrame:
     """The `working` columns beside a struct `row`, in which no caller's column can clash."""
     return rows.select(F.struct("*").alias("row"), *working)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import arrays
 from logweave.llm.factorization import TERM_BITS, FactorizationMachine, Fitting
-from logweave.llm.rows import or_empty
+from logweave.llm.rows import bounded_sample, or_empty
 from logweave.llm.tasks import Columns, per_slice, settle, ship_library, text_slices
 from logweave.llm.words import Words
 
@@ -52,7 +52,7 @@ def fit_toxicity(
     """
     marked = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = marked.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    chosen = bounded_sample(marked, max_examples)
     texts = documents.select("doc_id", or_empty("text").alias("text"))
     schema = "draw long, toxic boolean, terms array<int>"
     examples = per_slice(texts.join(F.broadcast(chosen), "doc_id"), _examples, schema)

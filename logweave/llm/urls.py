@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.boosting import BoostedTrees, Boosting
-from logweave.llm.rows import or_empty, packed, unpacked
+from logweave.llm.rows import bounded_sample, or_empty, packed, unpacked
 from logweave.operators.skew import lookup
 from logweave.sources.scratch import save
 
@@ -101,10 +101,12 @@ class UrlModel:
     suffixes: DataFrame
 
     @classmethod
-    def fit(cls, labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlModel:
+    def fit(
+        cls, labelled: DataFrame, boosting: Boosting = Boosting(), max_examples: int = 100_000
+    ) -> UrlModel:
         """Learn from rows with a `url` and a boolean `blocked`; those without a label are ignored.
 
-        The suffix statistics cover all labelled URLs, and the trees `boosting.max_examples`.
+        The suffix statistics cover all labelled URLs, and the trees a sample of `max_examples`.
         """
         parsed = save(_with_parts(labelled.select("url", "blocked").dropna(subset="blocked")))
         pairs = ", ".join(f"'{kind}', {suffix}" for kind, suffix in _SUFFIXES.items())
@@ -113,8 +115,8 @@ class UrlModel:
             F.count("*").alias("labels"), F.expr("avg(int(blocked)) AS block_rate")
         )
         suffixes = save(counted.where(F.col("labels") >= LEAST_LABELS_PER_SUFFIX)).rows
-        examples = _with_features(parsed.rows, suffixes)
-        trees = boosting.fit(examples.selectExpr("features", "blocked label", "xxhash64(url) draw"))
+        examples = _with_features(bounded_sample(parsed.rows, max_examples), suffixes)
+        trees = boosting.fit(examples.withColumnRenamed("blocked", "label"))
         parsed.discard()
         return cls(trees, suffixes)
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from logweave.llm import alignment, arrays, classes, collisions
-from logweave.llm.rows import one_per_id
+from logweave.llm.rows import bounded_sample, one_per_id
 from logweave.llm.words import Words
 from tests.llm.corpora import edit_distance, odd_documents, words_of
 from tests.support import frame, rows_of
@@ -35,7 +35,8 @@ def test_normalised_words_lose_case_and_punctuation():
 
 
 def test_empty_sequences_sum_to_zero():
-    assert arrays.sums(np.array([1, 2, 4]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 4, 0]
+    bounds = np.array([0, 0, 2, 2, 3, 3])
+    assert arrays.sums(np.array([1, 2, 4]), bounds).tolist() == [0, 3, 0, 4, 0]
 
 
 @settings(deadline=None, max_examples=400)
@@ -72,6 +73,12 @@ def test_a_hot_key_is_found_shared_without_filling_one_group():
     assert sorted(shared) == list(range(0, 3000, 3))
 
 
+def test_a_sample_is_bounded_and_holds_a_hot_row_once(spark):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS id")
+    assert 150 < bounded_sample(rows, 300).count() <= 300
+    assert bounded_sample(rows, 30_000).count() == 20_001
+
+
 def test_one_row_stands_for_each_id(spark):
     odd = odd_documents(spark)
     unique = one_per_id(odd)

@@ -17,7 +17,7 @@ def compared(spark, *pairs):
     a, b = F.col("a"), F.col("b")
     estimates = fingerprints.resemblance(a, b), fingerprints.containment(a, b)
     sketches = texts.select(sketch(a).alias("a"), sketch(b).alias("b"))
-    return list(map(tuple, sketches.select(*estimates, fingerprints.distinct_shingles(a)).collect()))
+    return sketches.select(*estimates, fingerprints.distinct_shingles(a)).collect()
 
 
 def test_small_texts_are_measured_exactly(spark):

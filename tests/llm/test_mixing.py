@@ -23,7 +23,8 @@ def reshared(sizes, weights):
 
 
 def test_excess_is_reshared_until_no_source_is_over(spark):
-    sources = frame(spark, "source_size long, weight double", (1, 1.0), (12, 1.0), (90, 1.0), (9, 0.0))
+    rows = [(1, 1.0), (12, 1.0), (90, 1.0), (9, 0.0)]
+    sources = frame(spark, "source_size long, weight double", *rows)
     assert rows_of(water_fill(sources, 100, 3), "target") == [(0,), (3,), (36,), (61,)]
     assert rows_of(water_fill(sources, 9999, 3), "target") == [(0,), (3,), (36,), (270,)]
 

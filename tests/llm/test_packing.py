@@ -18,7 +18,7 @@ from logweave.llm.tokens import encoder_for
 from tests.llm.corpora import documents, odd_documents
 from tests.support import rows_of, sample_dir
 
-FRAGMENTS = ["a", "B", "'s", "1", ".", " ", "\n", "\xa0", "\u0301", "ΑΣ", "🙂", "\0", "<|endoftext|>"]
+FRAGMENTS = [*"aB1. \n\xa0\u0301🙂\0", "'s", "ΑΣ", "<|endoftext|>"]
 
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):

@@ -15,7 +15,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 def write_corpus(spark, folder, texts):
     rows = [(n, text, None, "ab"[n % 2], text and len(text)) for n, text in enumerate(texts)]
     labels = [(n, int("nitwit" in text)) for n, text in enumerate(texts[:150])]
-    with_clashing_columns(frame(spark, DOCUMENTS, *rows)).write.parquet(f"{folder}/documents.parquet")
+    corpus = with_clashing_columns(frame(spark, DOCUMENTS, *rows))
+    corpus.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id long, toxic int", *labels).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 

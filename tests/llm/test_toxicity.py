@@ -45,7 +45,7 @@ def test_held_out_documents_of_the_sample_are_told_apart(spark):
     folder = sample_dir("sf0.1")
     scores = queries.toxicity_scores(spark, folder).toPandas()
     assert len(scores) == queries.read_table(spark, folder, "documents").count()
-    assert list(scores.held_out) == [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in scores.doc_id]
+    assert list(scores.held_out) == [zlib.crc32(b"%d" % n) % 5 == 0 for n in scores.doc_id]
     judged = scores[scores.held_out].merge(queries.read_table(spark, folder, "labels").toPandas())
     flagged = judged.groupby("toxic").predicted.mean()
     assert flagged[1] > 0.85 and flagged[0] < 0.01

@@ -59,8 +59,8 @@ def test_trees_learn_what_no_single_feature_tells(spark):
         host = f"{'h' * draw.randint(3, 30)}{number}.{'test' if shady else 'site'}"
         url = f"http://{host}{'/a/b/c/d' if deep else '/abcdefg'}?{'a&b&c' if tracked else 'abcde'}"
         rows.append((url, shady or deep != tracked))
-    training, held_out = (frame(spark, "url string, blocked boolean", *rows[at::2]) for at in (0, 1))
-    judged = judge_urls(held_out, UrlModel.fit(training, Boosting(trees=4, max_examples=400)))
+    training, held_out = (frame(spark, "url string, blocked boolean", *rows[n::2]) for n in (0, 1))
+    judged = judge_urls(held_out, UrlModel.fit(training, Boosting(trees=4), max_examples=400))
     right = [row.blocked == (row.verdict == "block") for row in judged.collect()]
     assert sum(right) > 0.97 * len(right)
     assert not any(node in plan_of(judged) for node in ("Python", "Arrow", "Pandas"))
