@@ -113,7 +113,7 @@ def index(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def purge(warehouse: Warehouse, args: Namespace) -> None:
-    """Rewrite the logs without the hard-deleted rows of a journal, and those that depend on them."""
+    """Rewrite the logs without a journal's hard-deleted rows and those that depend on them."""
     journal = warehouse.spark.read.schema(HARD_DELETES).parquet(args.journal)
     _present(purge_hard_deletes(warehouse.logs, journal), args.output)
 

@@ -80,7 +80,8 @@ def in_batches(
 
 
 def _commands(spark: SparkSession, statements: Iterable[str]) -> DataFrame:
-    rows = small_frame(spark, ({"statement": text} for text in statements), text_schema(["statement"]))
+    listed = ({"statement": text} for text in statements)
+    rows = small_frame(spark, listed, text_schema(["statement"]))
     return rows.coalesce(1).selectExpr("statement", "'' AS name", "0L AS size", "'[]' AS rows")
 
 

@@ -67,4 +67,5 @@ class GraphLookups:
 
     def unused_paths(self) -> list[str]:
         """The layouts of earlier states of the graph, for a retention policy to delete."""
-        return [f"{self._folder.path}/{name}" for name in self._folder.names() if name != self._state]
+        earlier = [name for name in self._folder.names() if name != self._state]
+        return [f"{self._folder.path}/{name}" for name in earlier]

@@ -1,7 +1,7 @@
 """Single graph loads and lookups over a folder of Parquet tables.
 
 A load runs, after those it needs, into a new graph under the shared scratch folder, and its result
-is read back from there. Lookups and profiles answer from a warehouse's stored graph if there is one.
+is read back from there. Lookups and profiles answer from a warehouse's own graph if it has one.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from logweave.graph import match, profile, shapes
 from logweave.graph.build import load_graph
 from logweave.graph.curriculum import bank_lines
 from logweave.graph.delivery import deliver_graph
-from logweave.graph.loads import ENTITY_TABLES, LOADED_TABLES, BankLoad, Feed, loads_for
+from logweave.graph.loads import ENTITY_TABLES, LOADED_TABLES, BankLoad, Feed
 from logweave.graph.lookups import GraphLookups
 from logweave.graph.stored import StoredGraph
 from logweave.operators import assign

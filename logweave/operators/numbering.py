@@ -33,6 +33,6 @@ def number_rows(rows: DataFrame, order: Iterable[Column | str], name: str, first
 
 def _shifts(placed: DataFrame) -> DataFrame:
     """What makes each slice's positions run on from the slice before: one row per sorting task."""
-    slices = placed.groupBy("_slice").agg(F.min("_position").alias("start"), F.count("*").alias("n"))
+    slices = placed.groupBy("_slice").agg(F.expr("min(_position) start"), F.expr("count(*) n"))
     before = F.sum("n").over(Window.orderBy("_slice")) - F.col("n")
     return slices.select("_slice", (before - F.col("start")).alias("_shift"))

@@ -142,14 +142,15 @@ def _closest_by_tail(tails: DataFrame, at_least: int, count: int) -> DataFrame:
     blocks = math.ceil(firsts.count / _TAILS_PER_BLOCK) or 1
     own, each = f"pmod(hash(owner), {blocks})", f"explode(sequence(0, {blocks - 1}))"
     askers = firsts.rows.where("place = 1")
-    asking = askers.selectExpr("owner", "tail", f"{own} AS row", f"{each} AS column")
-    offered = firsts.rows.selectExpr("owner other", "tail held", f"{each} AS row", f"{own} AS column")
+    asking = askers.selectExpr("owner", "tail", f"{own} row", f"{each} column")
+    offered = firsts.rows.selectExpr("owner other", "tail held", f"{each} row", f"{own} column")
     tiles = asking.groupBy("row", "column").cogroup(offered.groupBy("row", "column"))
     scores = tiles.applyInArrow(best_in_tile(count + 1), BEST_IN_TILE)
     scores = scores.where(F.col("shared") >= at_least)
     best = top_per_group(scores, ["asker"], [F.desc("shared"), "other"], count + 1)
-    closest = lookup(owners, best.join(askers.selectExpr("owner AS asker", "tail"), "asker"), "tail")
-    return closest.where("owner != other").select("owner", "size", "other", "shared")
+    by_tail = best.join(askers.selectExpr("owner AS asker", "tail"), "asker")
+    closest = lookup(owners, by_tail, "tail").where("owner != other")
+    return closest.select("owner", "size", "other", "shared")
 
 
 def _jaccard(shared: Column) -> Column:

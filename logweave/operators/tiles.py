@@ -12,7 +12,7 @@ _ASKERS_AT_ONCE = 256
 
 
 def best_in_tile(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A function that gives each `owner` with a `tail` the `count` others who have `held` most of it.
+    """A function that finds the `count` others who have `held` most of each `owner`'s `tail`.
 
     Ties go to the smaller `other`. Sets become rows of zeros and ones, and their overlaps a matrix
     product. The function is self-contained, so executors need not have this library installed.

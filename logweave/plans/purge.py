@@ -12,7 +12,7 @@ from logweave.operators.shaping import union_all
 from logweave.operators.skew import lookup
 from logweave.operators.snapshots import latest_snapshot
 from logweave.parallel import finish_in_order, side_by_side
-from logweave.schemas import DELETED_ID_COLUMNS, FOREIGN_KEYS
+from logweave.schemas import DELETED_ID_COLUMNS, FOREIGN_KEYS, LOGS
 from logweave.sources.scratch import save
 from logweave.sources.store import Staged, Store
 
@@ -49,8 +49,8 @@ def purge_hard_deletes(logs: Store, journal: DataFrame) -> DataFrame:
 
 
 def _doomed_ids(logs: Store, journal: DataFrame) -> dict[str, DataFrame]:
-    """For each table, every `id` to purge with its least `depth`, whether it has versions or not."""
-    keys = {table: [key for key in FOREIGN_KEYS if key.table == table] for table in DELETED_ID_COLUMNS}
+    """For each table, every `id` to purge with its least `depth`, even if it has no version."""
+    keys = {table: [key for key in FOREIGN_KEYS if key.table == table] for table in LOGS}
     parents = {table: {key.parent for key in keys[table]} for table in keys}
     doomed: dict[str, DataFrame] = {}
 

@@ -73,7 +73,7 @@ class KeyedTable:
         return layout
 
     def _parts(self) -> tuple[DataFrame, DataFrame | None]:
-        """The bucketed rows, which Spark knows as such only through its catalog, and the hot ones."""
+        """The bucketed rows, which Spark knows as such only by its catalog, and the hot ones."""
         layout, keys = self._layout(), ", ".join(map(quoted, self.keys))
         name, columns = layout["name"], layout["columns"]
         if not self.spark.catalog.tableExists(name):

@@ -136,4 +136,4 @@ def test_a_live_connection_passes_rows_as_parameters(monkeypatch):
     name, arguments, _ = package.mock_calls[-1]
     assert name.endswith("execute_query") and arguments == ("S", {"rows": [{"key": "1"}]})
     connection.run("T", [])
-    assert any("session" in name and arguments == ("T",) for name, arguments, _ in package.mock_calls)
+    assert any("session" in name and given == ("T",) for name, given, _ in package.mock_calls)

@@ -48,7 +48,7 @@ def test_json_field_returns_json_text(spark):
 def test_json_field_keeps_a_value_as_it_is_written(spark):
     long_string = '"' + '\\"},' * 50_000 + '"'
     written = ["1e5", "-0", "1e999", "1234567890" * 4 + "12", '{"a":1,"a":2}', "[]", long_string]
-    cases = {f'{{"a":"progress","progress":{value},"b":{{"progress":0}}}}': value for value in written}
+    cases = {f'{{"a":"progress","progress":{it},"b":{{"progress":0}}}}': it for it in written}
     cases['{"progress":1, "progres\\u0073" : [ 2, " " ]}'] = '[2," "]'
     documents = frame(spark, "meta string", *zip(cases))
     assert dict(documents.select("meta", values.json_field("meta", "progress")).collect()) == cases

@@ -85,7 +85,8 @@ def test_a_later_run_finds_nodes_in_one_bucket_and_joins_them_in_place(spark, gr
         "spark.sql.sources.bucketing.autoBucketedScan.enabled": False,
     }
     with settings(spark, always_bucketed):
-        assert "SelectedBucketsCount: 1 out of 8" in plan_of(lookups.nodes.read().where("value = '1'"))
+        one_value = lookups.nodes.read().where("value = '1'")
+        assert "SelectedBucketsCount: 1 out of 8" in plan_of(one_value)
         assert plan_of(lookups.find(requests)).count("Exchange") == 1
     taken = graph.edges("takes").where("src_id = '1'").count()
     degrees = lookups.with_degrees(lookups.find(requests))

@@ -152,7 +152,8 @@ def test_a_concept_in_two_subchapters_gives_two_paths_even_across_lines(run):
 
 def test_members_are_ranked_once_by_their_best_score_per_paper(run):
     members = table("user_id school_id role stage status", *[(n, 1, 0, 0, n) for n in (1, 2, 2, 3)])
-    scores = table("user_id paper_id score", (2, 1, 3), (2, 1, 5), (2, 2, 2), (1, 1, 7), (3, 1, None))
+    attempts = [(2, 1, 3), (2, 1, 5), (2, 2, 2), (1, 1, 7), (3, 1, None)]
+    scores = table("user_id paper_id score", *attempts)
     tables = {"schools": table("name region", ("North", "N")), "school_users": members}
     ranked = run("school_top_users", users=USERS, papers=PAPERS, users_papers=scores, **tables)
     assert ranked == [(1, 1, 1, 1, 7), (1, 2, 2, 2, 7)]
@@ -225,7 +226,8 @@ def test_a_renamed_user_outdates_its_node_and_all_its_edges(spark, tmp_path):
 
 def test_an_unknown_total_disagrees_with_nothing(run):
     stored = table("score answered_count", (3, 1), (None, None), (Decimal("0.5"), 0), (0, 2))
-    parts = table("users_paper_id score answer_id", (1, 3, 1), (1, None, None), (2, 9, 1), (4, 0, 1))
+    answered = [(1, 3, 1), (1, None, None), (2, 9, 1), (4, 0, 1)]
+    parts = table("users_paper_id score answer_id", *answered)
     assert run("attempt_totals_check", users_papers=stored, users_questions=parts) == [
         (3, Decimal("0.5"), 0, 0, 0), (4, 0, 0, 2, 1)
     ]
@@ -237,20 +239,20 @@ def test_question_ids_collide_only_as_exact_text(run):
     assert collisions == [("1", 1, 1, 4), ("7", 0, 2, 0)]
 
 
-TAG_VERSIONS = table("id name", (1, "a"), (2, "c"), (1, "b"), (1, "a"), (2, None), *[(None, "d")] * 2)
+TAGS = table("id name", (1, "a"), (2, "c"), (1, "b"), (1, "a"), (2, None), *[(None, "d")] * 2)
 
 
 def test_an_edit_that_was_undone_is_no_drift(run):
-    assert run("sync_drift", tags=TAG_VERSIONS) == [("tags", 2, "name", "c", None)]
+    assert run("sync_drift", tags=TAGS) == [("tags", 2, "name", "c", None)]
 
 
 def test_null_ids_and_taggings_may_repeat(run):
-    found = run("check_unique", tags=TAG_VERSIONS, taggings=table("id", (1,), (1,)))
+    found = run("check_unique", tags=TAGS, taggings=table("id", (1,), (1,)))
     assert found == [("tags", "id", 1, 3, 1, 4), ("tags", "id", 2, 2, 2, 5)]
 
 
 def test_a_profile_counts_all_null_ids_as_one_row(run):
-    assert ("tags", 7, 3, 3, 4, 7) in run("log_profile", tags=TAG_VERSIONS)
+    assert ("tags", 7, 3, 3, 4, 7) in run("log_profile", tags=TAGS)
 
 
 def test_only_rows_that_reach_a_merge_can_abort_it(run):
@@ -262,7 +264,9 @@ def test_only_rows_that_reach_a_merge_can_abort_it(run):
         question_bank=bank("chapter problem", ("c", None), (None, None)),
     )
     assert offenders == [
-        ("question_bank", "x", "problem"), ("school_users", "1", "role,status"), ("users", "2", "email")
+        ("question_bank", "x", "problem"),
+        ("school_users", "1", "role,status"),
+        ("users", "2", "email"),
     ]
 
 
