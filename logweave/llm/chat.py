@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.reply_trees import best_paths
-from logweave.llm.rows import or_empty
+from logweave.llm.rows import computed_once, or_empty
 from logweave.llm.tasks import settle
 from logweave.operators.ranking import top_per_group
 
@@ -56,8 +56,16 @@ class Template:
 
     def read_masked(self, formatted: Column, spans: Column) -> Column:
         """The restored texts under a loss mask, as an array."""
-        return F.transform(
-            spans, lambda span: self.unescape(F.substr(formatted, span.start + 1, span.length))
+
+        def read(points: Column, span: Column) -> Column:
+            # The point before comes along, as decoding would drop a leading byte order mark.
+            piece = F.substr(points, 4 * span.start - 3, 4 * span.length + 4)
+            return self.unescape(F.substr(F.decode(piece, "UTF-32"), F.lit(2)))
+
+        # At four bytes to a code point, a span is found without reading all that precedes it.
+        return computed_once(
+            F.encode(formatted, "UTF-32"),
+            lambda points: F.transform(spans, lambda span: read(points, span)),
         )
 
 

@@ -57,7 +57,7 @@ def test_the_better_reply_is_formatted_with_its_mask(spark):
 
 def test_no_text_can_pass_for_a_marker(spark):
     pieces = ["<s>", "</s>", "<|says|>", "[INST]", "<</SYS>>", "<", "/s>", "&", "&#60;", "#38;", ""]
-    texts = list(map("".join, product(pieces, repeat=2)))
+    texts = [*map("".join, product(pieces, repeat=2)), "\ufeff🙂"]
     turns = [turn for text in texts for turn in ((text, text), ("assistant", text))]
     rows = [(place // 4, place, *turn) for place, turn in enumerate(turns)]
     formatted = format_reply_trees(as_reply_chains(frame(spark, TURNS, *rows))).cache()
