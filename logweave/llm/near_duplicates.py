@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from logweave.llm import arrays
 from logweave.llm.linking import edit_classes
 from logweave.llm.rows import beside_texts, ids_and_texts
 from logweave.llm.tasks import Columns, per_slice, settle
-from logweave.llm.words import Words
+from logweave.llm.words import Words, lowered
 from logweave.operators.skew import lookup
 
 _POSITION = np.uint64(2**32 - 1)
@@ -43,7 +42,7 @@ class OrderMinHash:
 
         A text with too few words, or none, is one shingle.
         """
-        words = Words(pc.utf8_lower(texts))
+        words = Words(lowered(texts))
         missing = np.maximum(self.shingle_words - np.diff(words.bounds), 0)
         padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], missing), 0)
         starts, bounds = arrays.gram_starts(

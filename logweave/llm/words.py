@@ -18,6 +18,16 @@ _NOT_SPACE = bytes(chr(code) not in string.whitespace for code in range(256))
 _LETTER_OR_DIGIT = bytes(code > 127 or chr(code).isalnum() for code in range(256))
 
 
+def lowered(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with a replacement character for any bytes that are not UTF-8."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = texts.cast(pa.binary()).to_pylist()
+        texts = pa.array([text.decode(errors="replace") for text in raw])
+    return pc.utf8_lower(texts)
+
+
 class Words:
     """Word `i` is `data[starts[i]:stops[i]]`, and text `t` has those in `bounds[t]:bounds[t + 1]`.
 
@@ -38,8 +48,8 @@ class Words:
     @classmethod
     def normalised(cls, texts: pa.Array) -> Words:
         """The runs of letters and digits, in lower case."""
-        spaced = pc.replace_substring_regex(texts, _OTHER_PUNCTUATION, " ")
-        return cls(pc.utf8_lower(spaced), _LETTER_OR_DIGIT)
+        spaced = pc.replace_substring_regex(lowered(texts), _OTHER_PUNCTUATION, " ")
+        return cls(spaced, _LETTER_OR_DIGIT)
 
     def _bytes_from(self, skipped: int, lengths: np.ndarray) -> np.ndarray:
         """Up to eight bytes of every word, as one number."""

@@ -31,7 +31,9 @@ def test_words_are_split_at_ascii_space_and_hashed_whole(texts):
 
 def test_normalised_words_lose_case_and_punctuation():
     plain, dressed = (Words.normalised(pa.array([text])) for text in ("été a 1", "«ÉTÉ», A—1!"))
-    assert plain.hashes().tolist() == dressed.hashes().tolist()
+    # Deliberately not UTF-8.
+    broken = Words.normalised(pa.array(["ÉTÉ".encode() + b"\xffa\xc3 1"]).view(pa.string()))
+    assert plain.hashes().tolist() == dressed.hashes().tolist() == broken.hashes().tolist()
 
 
 def test_empty_sequences_sum_to_zero():
