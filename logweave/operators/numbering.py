@@ -7,9 +7,41 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logweave.sources.scratch import Saved, save
 
+_RANGE_BITS = 18
+# One task adds up the ranges' sizes, and another numbers the rows of each range.
+_MAX_RANGES = 1 << 24
+_MAX_RANGE_ROWS = 2 << _RANGE_BITS
+
+
+def number_by_ranges(
+    rows: DataFrame, key: str, ties: Iterable[Column | str], name: str, first: int = 1
+) -> Saved:
+    """Like `number_rows` in order of an integer key, nulls last, but without writing the rows.
+
+    A pass over the keys counts the rows in each range of them, and only these counts are saved. The
+    rows must be the same when they are read again. Keys that repeat a lot, or are scattered too
+    thinly for ranges to help, are left to `number_rows`.
+    """
+    order = [F.asc_nulls_last(key), *ties]
+    if not isinstance(rows.schema[key].dataType, T.IntegralType):
+        return number_rows(rows, order, name, first)
+    ranged = rows.withColumn("_range", F.coalesce(F.shiftright(key, _RANGE_BITS), F.lit(2**63 - 1)))
+    sizes = save(ranged.groupBy("_range").count(), total=F.sum("count"), most=F.max("count"))
+    if sizes.count > _MAX_RANGES or (sizes.metrics["most"] or 0) > _MAX_RANGE_ROWS:
+        sizes.discard()
+        return number_rows(rows, order, name, first)
+    number = F.row_number().over(Window.partitionBy("_range").orderBy(*order)).cast("long")
+    if sizes.count > 1:
+        before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+        ranged = ranged.join(sizes.rows.select("_range", before.alias("_before")), "_range")
+        number += F.col("_before")
+    numbered = ranged.withColumn(name, number + (first - 1)).drop("_range", "_before")
+    return Saved(numbered, {"rows": sizes.metrics["total"] or 0}, sizes.discard)
+
 
 def number_rows(rows: DataFrame, order: Iterable[Column | str], name: str, first: int = 1) -> Saved:
     """Number rows from `first` in the given order, in a new bigint column.

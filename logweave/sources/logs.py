@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweave.operators.numbering import number_rows
+from logweave.operators.numbering import number_by_ranges
 from logweave.operators.shaping import conform_schema, small_frame
 from logweave.schemas import CONTROL, FOREIGN_KEYS, LOGS
 from logweave.sources.store import Staged, Store
@@ -102,11 +102,14 @@ class LogStore(Store):
         schema, start = self.schema(table), self.last_sync_id(table)
         kept = [name for name in batch.columns if name in schema.names or name in order]
         # The hash settles ties, so that even the rows of a single id spread over tasks.
-        full_order = [*map(F.asc_nulls_last, order), F.xxhash64(*kept)]
-        numbered = number_rows(batch.select(*kept), full_order, "sync_id", first=start + 1)
+        ties = [*map(F.asc_nulls_last, order[1:]), F.xxhash64(*kept)]
+        numbered = number_by_ranges(batch.select(*kept), order[0], ties, "sync_id", start + 1)
         versions = conform_schema(numbered.rows, schema)
         staged = self._stage_numbered(table, versions, last_if_empty=start)
         numbered.discard()
+        last = staged.notes[f"last_sync_id/{table}"]
+        if not staged.count == numbered.count == last - start:
+            raise RuntimeError(f"the batch for {table} changed while it was being numbered")
         return staged
 
     def stage_import(self, table: str, versions: DataFrame, schema: T.StructType) -> Staged:

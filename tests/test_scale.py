@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.operators import overlap, unseen
+from logweave.operators import numbering, overlap, unseen
 from logweave.operators.changes import incremental_filter, ordered_extract
-from logweave.operators.numbering import number_rows
+from logweave.operators.numbering import number_by_ranges, number_rows
 from logweave.operators.ordered import OrderedGroups, following, max_before, previous, sum_before
 from logweave.operators.skew import HotKeys, find_hot_keys, lookup, salted_join
 from logweave.operators.snapshots import latest_snapshot
@@ -117,6 +117,15 @@ def test_rows_are_numbered_in_order_by_many_tasks(spark):
     assert number_rows(ids.limit(0), ["id"], "n").rows.isEmpty()
 
 
+@pytest.mark.parametrize("hot_rows", [0, 3000])
+def test_only_a_hot_key_makes_numbering_write_the_rows(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(numbering, "_MAX_RANGE_ROWS", 1000)
+    key = f"CASE WHEN id < {hot_rows} THEN 5 WHEN id != 4000 THEN id * id - 999 END AS key"
+    numbered = number_by_ranges(spark.range(5000).selectExpr(key, "id"), "key", ["id"], "n", 11)
+    assert [number for _, _, number in rows_of(numbered.rows)] == list(range(11, 5011))
+    assert ("id" in spark.read.parquet(*numbered.rows.inputFiles()).columns) == bool(hot_rows)
+
+
 def test_the_change_filter_and_the_column_list_reach_the_scan(spark, odd_dir):
     users = Tables.in_folder(spark, odd_dir).read("users")
     plan = plan_of(incremental_filter(users, 5, datetime(2024, 12, 1)).select("id", "email"))
