@@ -32,20 +32,23 @@ SLICE_BYTES = 1 << 18
 _ARCHIVE = "logweave-tasks.zip"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SHIPPING = threading.Lock()
+_SHIPPED_TO: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so they need not install it."""
-    folder, package = scratch_folder(spark), Path(logweave.__file__).parent
+    context, package = spark.sparkContext, Path(logweave.__file__).parent
     with _SHIPPING:
-        if folder.exists(_ARCHIVE):
+        if context.applicationId in _SHIPPED_TO:
             return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
+        folder = scratch_folder(spark)
         folder.publish(_ARCHIVE, content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.uri()}/{_ARCHIVE}")
+        context.addPyFile(f"{folder.uri()}/{_ARCHIVE}")
+        _SHIPPED_TO.add(context.applicationId)
 
 
 def settle(rows: DataFrame, **metrics: Column) -> Saved:
