@@ -28,6 +28,14 @@ def _margins(parameters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     return totals[0] + (np.square(totals[1:]).sum(axis=0) - squares) / 2, totals
 
 
+def _counts(terms: np.ndarray) -> np.ndarray:
+    """How often each term occurs. NumPy copies the indices it gets, so it gets few at a time."""
+    counts = np.zeros(1 << TERM_BITS, np.int32)
+    for part in np.array_split(terms, 16):
+        np.add.at(counts, part, np.int32(1))
+    return counts
+
+
 def _columns_of(terms: np.ndarray) -> np.ndarray:
     columns = np.full(1 << TERM_BITS, -1, np.int32)
     columns[terms] = np.arange(len(terms))
@@ -86,8 +94,7 @@ class Fitting:
         """Fit sets of terms to boolean labels. Without any, every chance is a third."""
         bias = math.log((labels.sum() + 1) / ((~labels).sum() + 2))
         chosen, paces = self._paced_terms(terms, bounds, labels)
-        columns, bounds = _known(_columns_of(chosen), terms, bounds)
-        random = np.random.default_rng(self.seed)
+        columns_of, random = _columns_of(chosen), np.random.default_rng(self.seed)
         parameters = random.normal(0, 0.01, (1 + self.rank, len(chosen))).astype(np.float32)
         parameters[0] = 0
         squares = np.full(parameters.shape, 1e-3, np.float32)
@@ -96,15 +103,16 @@ class Fitting:
         for step in range(self.steps if len(chosen) else 0):
             batch = random.integers(len(labels), size=self.batch_size)
             inner = bounds_of(sizes[batch])
-            used = columns[np.repeat(bounds[batch], sizes[batch]) + places_in(inner)]
+            drawn = terms[np.repeat(bounds[batch], sizes[batch]) + places_in(inner)]
+            used, inner = _known(columns_of, drawn, inner)
             values = parameters.take(used, axis=1)
             margins, totals = _margins(values, inner)
             errors = (_chances(bias + margins) - labels[batch]).astype(np.float32)
             bias -= errors.mean() / math.sqrt(1 + step / 100)
 
-            slopes = np.repeat(totals, sizes[batch], axis=1) - values
+            slopes = np.repeat(totals, np.diff(inner), axis=1) - values
             slopes[0] = 1
-            slopes *= np.repeat(errors, sizes[batch])
+            slopes *= np.repeat(errors, np.diff(inner))
             slots[used] = np.arange(len(used))
             touched = used[slots[used] == np.arange(len(used))]
             slots[touched] = np.arange(len(touched))
@@ -120,13 +128,11 @@ class Fitting:
         self, terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The model's terms, and each one's log ratio between labels less two standard errors."""
-        counts = np.zeros(1 << TERM_BITS, np.int32)
-        np.add.at(counts, terms, np.int32(1))
-        seen = np.flatnonzero(counts > 1)
-        overall = counts[seen]
-        np.subtract.at(counts, terms[np.repeat(labels, np.diff(bounds))], np.int32(1))
+        seen = np.flatnonzero(_counts(terms) > 1)
+        overall = _counts(terms)[seen]
+        labelled = _counts(terms[np.repeat(labels, np.diff(bounds))])[seen]
         share = (labels.sum() + 1) / (len(labels) + 2)
-        with_label, without = overall - counts[seen] + share, counts[seen] + 1 - share
+        with_label, without = labelled + share, overall - labelled + 1 - share
         ratio = np.log(with_label / share) - np.log(without / (1 - share))
         error = np.sqrt(1 / with_label + 1 / without)
         paces = np.maximum(np.abs(ratio) - 2 * error, self.least_pace).astype(np.float32)

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,12 +60,16 @@ def fit_toxicity(
     examples = settle(examples, terms=F.sum(F.size("terms")))
     share = max_example_terms / (examples.metrics["terms"] or 1)
     sample = examples.rows.where(F.col("draw") / 2.0**64 + 0.5 <= share)
-    sample = sample.dropDuplicates(["draw", "toxic"]).toArrow()
+    collected = _collected(sample.dropDuplicates(["draw", "toxic"]).orderBy("draw", "toxic"))
     examples.discard()
+    return fitting.fit(*collected)
 
-    sample = sample.sort_by([("draw", "ascending"), ("toxic", "ascending")])
-    terms, bounds = arrays.from_lists(sample["terms"].combine_chunks())
-    return fitting.fit(terms.to_numpy(), bounds, sample["toxic"].to_numpy())
+
+def _collected(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    table = sample.toArrow()
+    parts = [part.to_numpy() for part in pc.list_flatten(table["terms"]).chunks]
+    bounds = arrays.bounds_of(pc.list_value_length(table["terms"]).to_numpy())
+    return np.concatenate([np.empty(0, np.int32), *parts]), bounds, table["toxic"].to_numpy()
 
 
 def score_toxicity(
