@@ -91,20 +91,24 @@ def _anchored_passages(window: int, batches: Batches) -> Iterator[np.ndarray]:
 
 
 def _shared_passages(texts: DataFrame, window: int) -> Saved:
-    """The passages whose anchor `key` several documents have. `hot` ones are single windows."""
+    """The passages whose anchor `key` several documents have.
+
+    Those of a hot anchor, which has more than one of `salts`, are cut into single windows.
+    """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     expected = size / _BYTES_PER_WORD * 2 / (_anchor_choices(window) + 1)
     anchors = partial(_anchored_passages, window)
     shared = settle(shared_keys(texts, anchors, expected, ["start", "length"]))
     counts = shared.rows.groupBy("key").count()
     hot = settle(counts.where(F.col("count") > HOT_PASSAGES))
-    place = F.struct("key", "start", "length", F.isnotnull("count").alias("hot"))
+    salts = F.ceil(F.coalesce("count", F.lit(1)) / HOT_PASSAGES).alias("salts")
+    place = F.struct("key", "start", "length", salts)
     marked = lookup(shared.rows, hot.rows, "key", "left")
     wanted = marked.groupBy("id").agg(F.array_agg(place).alias("wanted"))
     passages = per_slice(
         texts.join(wanted, "id"),
         partial(_spell_out, window),
-        "key long, id long, start long, length long, hot boolean, passage binary",
+        "key long, id long, start long, length long, salts long, passage binary",
     )
     saved = settle(passages, words=F.sum("length"))
     shared.discard()
@@ -115,8 +119,8 @@ def _shared_passages(texts: DataFrame, window: int) -> Saved:
 def _spell_out(window: int, batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
     wanted, bounds = arrays.from_lists(batch["wanted"])
-    keys, starts, lengths, hot = (part.to_numpy(zero_copy_only=False) for part in wanted.flatten())
-    owners = arrays.owners_of(bounds)
+    keys, starts, lengths, salts = (part.to_numpy() for part in wanted.flatten())
+    owners, hot = arrays.owners_of(bounds), salts > 1
     # Neighbors overlap, so in text order they compress well.
     order = np.argsort(words.bounds[owners] + starts)
     pieces = arrays.bounds_of(np.where(hot, lengths - window + 1, 1)[order])
@@ -132,7 +136,7 @@ def _spell_out(window: int, batch: pa.RecordBatch) -> Columns:
         "id": batch["id"].to_numpy()[owners],
         "start": starts,
         "length": lengths,
-        "hot": hot,
+        "salts": salts[origin],
         "passage": passages,
     }
 
@@ -140,18 +144,16 @@ def _spell_out(window: int, batch: pa.RecordBatch) -> Columns:
 def _routed(passages: DataFrame) -> DataFrame:
     """Give each passage the `key` that picks its shard.
 
-    Windows of a hot anchor go by their whole text instead, salted if even that is frequent. Each
-    salt gets a copy of the earliest occurrence, which is all that the later ones need to find.
+    Windows of a hot anchor go by their whole text and a salt instead. Each salt in use gets a copy
+    of the earliest occurrence, which is all that the later ones need to find.
     """
-    hot = passages.where("hot").select("id", "start", "passage")
-    windows = hot.groupBy("passage").agg(
-        F.min("id").alias("earliest"), F.ceil(F.count("*") / HOT_PASSAGES).alias("salts")
-    )
-    later = lookup(hot, windows, "passage").where("id > earliest")
-    later = later.selectExpr("id", "start", "passage", "pmod(xxhash64(id, start), salts) AS salt")
-    copies = windows.selectExpr("earliest", "0L", "passage", "explode(sequence(0L, salts - 1))")
-    salted = later.union(copies).withColumn("key", F.xxhash64("passage", "salt")).drop("salt")
-    return salted.unionByName(passages.where("NOT hot").select(*salted.columns))
+    salted = passages.withColumn("salt", F.expr("pmod(xxhash64(id, start), salts)"))
+    firsts = salted.where("salts > 1").groupBy("passage", "salt").agg(F.min("id").alias("id"))
+    copies = firsts.withColumn("earliest", F.expr("min(id) OVER (PARTITION BY passage)"))
+    hot_key = "xxhash64(passage, salt)"
+    copies = copies.where("id > earliest").selectExpr(hot_key, "earliest", "0L", "passage")
+    own = salted.selectExpr(f"IF(salts > 1, {hot_key}, key) AS key", "id", "start", "passage")
+    return own.union(copies)
 
 
 def _search_shards(window: int, shards: Batches) -> Iterator[Columns]:
