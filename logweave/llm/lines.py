@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import arrays
 from logweave.llm.linking import edit_classes
-from logweave.llm.rows import computed_once, one_per_id, or_empty, packed, unpacked
+from logweave.llm.rows import beside_texts, computed_once, one_per_id, or_empty, packed, unpacked
 from logweave.llm.tasks import Columns, per_slice, settle
 from logweave.llm.words import Words
 from logweave.operators.skew import lookup
@@ -97,7 +97,7 @@ def _repeated_lines(texts: DataFrame, threshold: float) -> DataFrame:
     def sequences_of(ids: DataFrame) -> DataFrame:
         wanted = items.rows.join(ids, "id", "left_semi").select("id", "first.*")
         wanted = wanted.groupBy("doc_id").agg(F.array_agg(F.struct("id", "line")).alias("wanted"))
-        joined = texts.join(wanted, "doc_id")
+        joined = beside_texts(texts, wanted, "doc_id")
         return per_slice(joined, _spell_out_lines, "id long, sequence array<long>")
 
     linked = edit_classes(items.rows, items.count * BLOCKS, sequences_of, threshold)
@@ -134,7 +134,7 @@ def remove_similar_lines(
     doc_id = F.col("doc_id").cast("long")
     repeated = _repeated_lines(documents.select(doc_id, or_empty("text").alias("text")), threshold)
     removed = repeated.groupBy("doc_id").agg(F.sort_array(F.array_agg("line")).alias("numbers"))
-    joined = packed(documents, doc_id).join(settle(removed).rows, "doc_id", "left")
+    joined = beside_texts(packed(documents, doc_id), settle(removed).rows, "doc_id", "left")
     text, numbers = F.col("row.text"), F.col("numbers")
     cleaned = F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers))
     return unpacked(joined, {"text": cleaned, report: F.coalesce(numbers, F.array())})
