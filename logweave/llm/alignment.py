@@ -31,7 +31,8 @@ def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
         if len(differing) + len(long) - len(short) <= limit:
             return True
         short, long = short[differing[0] :][::-1], long[differing[0] :][::-1]
-    return _banded_distance(short.tolist(), long.tolist(), limit) <= limit
+    short, long = short.tolist(), long.tolist()
+    return len(set(long) - set(short)) <= limit and _banded_distance(short, long, limit) <= limit
 
 
 def _banded_distance(short: list[int], long: list[int], limit: int) -> int:

@@ -3,8 +3,8 @@
 The classes are those that comparing all pairs of every bucket would give, but no such pairs are
 ever listed:
 
-1. Each member is aligned with its bucket's first. That settles a group of near copies, however
-   large, in linear work.
+1. Each member is aligned with its bucket's first: the one that shares most of its buckets, as the
+   original of a group of near copies does. That settles such a group, however large, in one pass.
 2. A bucket that is still crowded with unlike members, as common boilerplate makes them, is split
    by its members' rarest elements, which parts no similar pair.
 3. Buckets with several classes left are searched in tiles of bounded size. A task skips pairs
@@ -35,7 +35,7 @@ from logweave.sources.scratch import Saved
 BLOCK_WEIGHT = 1 << 20
 LEAST_WEIGHT = 512
 CROWDED_BLOCKS = 8
-_BITS_PER_ELEMENT = 4
+_BITS_PER_ELEMENT = 8
 _MEMBER = ("bucket", "id", "class", "weight")
 
 
@@ -51,11 +51,14 @@ def edit_classes(
     some position. `memberships` is the length of all signatures together. `sequences_of` is given
     the few `id`s that need comparing, and adds their `sequence` of hashes.
     """
-    colliding = settle(shared_keys(items.select("id", "signature"), _memberships, memberships))
-    members = colliding.rows.toDF("bucket", "id")
+    colliding = shared_keys(items.select("id", "signature"), _memberships, memberships)
+    colliding = settle(colliding.selectExpr("*", "count(*) OVER (PARTITION BY id) AS shared"))
+    members = colliding.rows.withColumnRenamed("key", "bucket")
     sequences = settle(sequences_of(members.select("id").distinct()))
-    buckets = members.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("size"))
-    seated = settle(lookup(members, buckets, "bucket").where("id != first"), most=F.max("size"))
+    first = F.max(F.struct("shared", "id"))["id"].alias("first")
+    buckets = members.groupBy("bucket").agg(first, F.count("*").alias("size"))
+    seated = lookup(members.drop("shared"), buckets, "bucket").where("id != first")
+    seated = settle(seated, most=F.max("size"))
     colliding.discard()
 
     classes = linked_classes(_links_to_firsts(seated.rows, sequences.rows, threshold))
@@ -199,7 +202,8 @@ def _joining_links(
             bitmaps = np.stack([_parities(sequences[place], width) for place in mapped])
         flipped = np.bitwise_count(bitmaps[others - mapped.start] ^ bitmaps[at - mapped.start])
         least_edits = (flipped.sum(axis=1, dtype=np.int64) + len(sequence) - lengths[others]) // 2
-        others = others[least_edits <= limit]
+        possible = np.flatnonzero(least_edits <= limit)
+        others = others[possible[np.argsort(least_edits[possible])]]
         while len(others):
             other, others = others[0], others[1:]
             if within_edits(sequences[other], sequence, limit):
