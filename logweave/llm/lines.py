@@ -82,12 +82,12 @@ def _spell_out_lines(batch: pa.RecordBatch) -> Columns:
 
 
 def _repeated_lines(texts: DataFrame, threshold: float) -> DataFrame:
-    """The `doc_id` and `line` of every occurrence but the first of its connected group."""
+    """Per `doc_id`, the `numbers` of the lines that are not the first of their connected group."""
     schema = "doc_id long, line int, digest long, signature array<int>"
     signed = per_slice(texts, _sign_lines, schema).withColumn("check", F.xxhash64("signature"))
-    occurrences, identity = settle(signed).rows, ["digest", "check"]
+    occurrences, identity = settle(signed), ["digest", "check"]
     place = F.struct("doc_id", "line")
-    distinct = occurrences.groupBy(*identity).agg(
+    distinct = occurrences.rows.groupBy(*identity).agg(
         F.first("signature").alias("signature"),
         F.min(place).alias("first"),
         F.count("*").alias("copies"),
@@ -104,8 +104,12 @@ def _repeated_lines(texts: DataFrame, threshold: float) -> DataFrame:
     grouped = items.rows.join(linked, "id", "left").where("copies > 1 OR class IS NOT NULL")
     grouped = settle(grouped.selectExpr(*identity, "first", "coalesce(class, id) AS class")).rows
     keepers = lookup(grouped, grouped.groupBy("class").agg(F.min("first").alias("keeper")), "class")
-    judged = lookup(occurrences, keepers.select(*identity, "keeper"), identity)
-    return judged.where(place != F.col("keeper")).select("doc_id", "line")
+    judged = lookup(occurrences.rows, keepers.select(*identity, "keeper"), identity)
+    by_document = judged.where(place != F.col("keeper")).groupBy("doc_id")
+    repeated = settle(by_document.agg(F.sort_array(F.array_agg("line")).alias("numbers")))
+    occurrences.discard()
+    items.discard()
+    return repeated.rows
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
@@ -133,8 +137,7 @@ def remove_similar_lines(
     documents = one_per_id(documents)
     doc_id = F.col("doc_id").cast("long")
     repeated = _repeated_lines(documents.select(doc_id, or_empty("text").alias("text")), threshold)
-    removed = repeated.groupBy("doc_id").agg(F.sort_array(F.array_agg("line")).alias("numbers"))
-    joined = beside_texts(packed(documents, doc_id), settle(removed).rows, "doc_id", "left")
+    joined = beside_texts(packed(documents, doc_id), repeated, "doc_id", "left")
     text, numbers = F.col("row.text"), F.col("numbers")
     cleaned = F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers))
     return unpacked(joined, {"text": cleaned, report: F.coalesce(numbers, F.array())})

@@ -122,5 +122,7 @@ def near_duplicate_classes(
     classes = classed.groupBy("class").agg(
         F.min("id").alias("class_id"), F.sum("copies").alias("class_size")
     )
-    members = lookup(signed, lookup(classed.select(*identity, "class"), classes, "class"), identity)
+    named = settle(lookup(classed.select(*identity, "class"), classes, "class"))
+    items.discard()
+    members = lookup(signed, named.rows, identity)
     return members.selectExpr("doc_id", "class_id", "class_size", "doc_id = class_id AS kept")
