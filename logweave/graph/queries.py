@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.graph import match, profile, shapes
-from logweave.graph.build import load_graph
+from logweave.graph.build import graph_view, load_graph
 from logweave.graph.curriculum import bank_lines
 from logweave.graph.delivery import deliver_graph
-from logweave.graph.loads import ENTITY_TABLES, LOADED_TABLES, BankLoad, Feed
+from logweave.graph.loads import ENTITY_TABLES, LOADED_TABLES, BankLoad, Feed, loads_for
 from logweave.graph.lookups import GraphLookups
+from logweave.graph.model import Graph
 from logweave.graph.stored import StoredGraph
 from logweave.operators import assign
 from logweave.operators.shaping import union_all
 from logweave.operators.skew import lookup
 from logweave.plans.export import bank_as_csv
-from logweave.plans.graph_task import graph_in, scratch_graph
+from logweave.plans.graph_task import direct_feed, graph_in, scratch_graph, stored_graph_in
 from logweave.schemas import QUESTION_BANK
 from logweave.sources.csv_files import csv_scan
 from logweave.sources.graph_database import Outbox
@@ -34,6 +35,11 @@ def _stored(spark: SparkSession, data_dir: str, *loads: str) -> StoredGraph:
     return scratch_graph(Tables.in_folder(spark, data_dir), *loads)
 
 
+def _own_or_view(spark: SparkSession, data_dir: str, *loads: str) -> Graph:
+    feed = direct_feed(Tables.in_folder(spark, data_dir))
+    return stored_graph_in(spark, data_dir) or graph_view(spark, feed, loads_for(*loads))
+
+
 def user_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current users that have an email address, as User nodes."""
     return _stored(spark, data_dir, "users").nodes().select(*shapes.USER.columns)
@@ -135,14 +141,14 @@ def match_nodes(
     spark: SparkSession, data_dir: str, question_type: str = "choice", difficulty: str = "3"
 ) -> DataFrame:
     """The bank questions of one type and difficulty."""
-    graph = graph_in(spark, data_dir, BankLoad.name)
+    graph = _own_or_view(spark, data_dir, BankLoad.name)
     found = match.match_nodes(graph, "Question", question_type=question_type, difficulty=difficulty)
     return found.select("id", "content")
 
 
 def neighbors(spark: SparkSession, data_dir: str, user_name: str = "Trial Account") -> DataFrame:
     """The papers taken by the users of one name, once per attempt."""
-    graph = graph_in(spark, data_dir, "users_papers")
+    graph = _own_or_view(spark, data_dir, "users_papers")
     start = match.match_nodes(graph, "User", name=user_name)
     taken = match.neighbors(graph, start, "takes", shown="name")
     return taken.select(

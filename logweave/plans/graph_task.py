@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.graph.build import load_graph, unfinished_loads
@@ -72,12 +74,20 @@ class GraphTask:
             names = [load.name for load in self.entity_loads]
             export_snapshots(logs or warehouse.tables(), exports, names)
 
-        def read(name: str) -> DataFrame:
+        def parse(name: str) -> DataFrame:
             if name == BankLoad.name:
                 return csv_scan(warehouse.spark, self.bank, QUESTION_BANK.names)
             return read_export(exports, name)
 
-        load_graph(graph, Feed(read, snapshots=True), loads, self.task, self.strict, resume)
+        with ExitStack() as cleanup:
+
+            def read(name: str) -> DataFrame:
+                """A load's nodes, edges and quarantine all come from one parse of its files."""
+                rows = parse(name).persist(StorageLevel.DISK_ONLY)
+                cleanup.callback(rows.unpersist)
+                return rows
+
+            load_graph(graph, Feed(read, snapshots=True), loads, self.task, self.strict, resume)
 
 
 def direct_feed(logs: Tables) -> Feed:
@@ -92,12 +102,15 @@ def scratch_graph(logs: Tables, *loads: str) -> StoredGraph:
     return graph
 
 
+def stored_graph_in(spark: SparkSession, folder: str) -> StoredGraph | None:
+    """A warehouse's own graph, if it has one."""
+    graph = StoredGraph(spark, f"{folder}/graph")
+    return graph if graph.store.tables() or graph.store.generation else None
+
+
 def graph_in(spark: SparkSession, folder: str, *loads: str) -> StoredGraph:
     """A warehouse's own graph. For a folder that has none, the named loads build one in scratch."""
-    graph = StoredGraph(spark, f"{folder}/graph")
-    if graph.store.tables() or graph.store.generation:
-        return graph
-    return scratch_graph(Tables.in_folder(spark, folder), *loads)
+    return stored_graph_in(spark, folder) or scratch_graph(Tables.in_folder(spark, folder), *loads)
 
 
 def sync_to_graph(
