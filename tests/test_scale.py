@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from logweave.algorithms import k_core
+from logweave.algorithms.links import both_ways
 from logweave.operators import numbering, overlap, unseen
 from logweave.operators.changes import incremental_filter, ordered_extract
 from logweave.operators.numbering import number_by_ranges, number_rows
@@ -112,7 +114,7 @@ def test_rows_are_numbered_in_order_by_many_tasks(spark):
     ids = spark.range(5000).selectExpr("IF(id = 7, NULL, id * id * id - 999) AS id").repartition(5)
     with settings(spark, NO_SHORTCUTS):
         numbered = ordered_extract(ids)
-    assert len(numbered.inputFiles()) == 8
+    assert len(numbered.inputFiles()) == 8 and "BroadcastHashJoin" in plan_of(numbered)
     assert [position for _, position in rows_of(numbered)] == list(range(1, 5001))
     assert number_rows(ids.limit(0), ["id"], "n").rows.isEmpty()
 
@@ -210,6 +212,17 @@ def test_giant_members_cost_rows_in_proportion_to_the_owners(spark, giants):
     ]
 
 
+def test_peeling_stops_reading_the_links_that_have_died(spark, monkeypatch):
+    triangle_and_chain = [(0, 1), (1, 2), (0, 2), (2, 3), (3, 4)]
+    links = frame(spark, "src long, dst long", *triangle_and_chain, *[(4, n) for n in range(5, 55)])
+    scanned = []
+    monkeypatch.setattr(
+        k_core, "both_ways", lambda rows: scanned.append(rows.count()) or both_ways(rows)
+    )
+    assert rows_of(k_core.k_core(links, 2), "node") == [(0,), (1,), (2,)]
+    assert scanned[0] == 55 and scanned[-1] <= 5
+
+
 def test_first_unseen_equals_filtering_whole_lists(spark, monkeypatch):
     monkeypatch.setattr(unseen, "_POSITIONS_PER_BLOCK", 4)
     lists = {"long": range(30), "short": range(10, 12)}

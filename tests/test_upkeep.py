@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 
 from logweave.catalog import QUERIES
+from logweave.graph.loads import loads_for
 from logweave.graph.lookups import GraphLookups
 from logweave.graph.stored import StoredGraph
 from logweave.plans.export import export_snapshots, publish_exports
-from logweave.plans.graph_task import scratch_graph
+from logweave.plans.graph_task import GraphTask, Warehouse, scratch_graph
 from logweave.plans.purge import purge_hard_deletes
 from logweave.schemas import LOGS
 from logweave.sources.csv_files import csv_scan
@@ -30,6 +31,19 @@ def test_repeated_exports_of_one_run_leave_one_folder(spark, tmp_path):
     assert list(map(str, (tmp_path / "tags").iterdir())) == exports.paths("tags")
 
 
+def test_nodes_and_quarantine_come_from_one_parse_of_an_export(spark, tmp_path, monkeypatch):
+    warehouse, plans = Warehouse(spark, str(tmp_path)), []
+    stage = warehouse.graph.store.stage
+
+    def watched(table, rows, **options):
+        plans.append(plan_of(rows))
+        return stage(table, rows, **options)
+
+    monkeypatch.setattr(warehouse.graph.store, "stage", watched)
+    GraphTask("update", entity_loads=loads_for("tags")).run(warehouse, tags(spark, "a", None))
+    assert ["InMemoryTableScan" in plan for plan in plans] == [True, True]
+
+
 def test_a_published_export_is_found_by_its_address_alone(spark, tmp_path):
     for names in (["a", "b"], [], ["c"]):
         publish_exports(tags(spark, *names), str(tmp_path), ["tags"])
