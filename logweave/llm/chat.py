@@ -9,10 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.reply_trees import best_paths
+from logweave.llm.reply_trees import NODE, best_paths
 from logweave.llm.rows import computed_once, or_empty
-from logweave.llm.tasks import settle
 from logweave.operators.ranking import top_per_group
+from logweave.operators.skew import find_hot_keys, lookup
+
+_LAST_TURN = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -69,16 +71,6 @@ class Template:
         )
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Rows of `conv_id`, `turn`, `role` and `text` as messages that each answer the one before.
-
-    Rows without a turn come last, ties go by role and text, and repeated rows all stay.
-    """
-    order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    chain = turns.select("conv_id", F.row_number().over(order).alias("message_id"), "role", "text")
-    return chain.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
-
-
 def format_reply_trees(
     messages: DataFrame, branches: int = 1, template: Template = Template()
 ) -> DataFrame:
@@ -89,29 +81,72 @@ def format_reply_trees(
     `loss_spans`: the `start` (from 0) and `length`, in code points, of each text of a trained role.
 
     Null roles and texts count as empty. A message that lacks either id is left out, and of those
-    that share both, the best scored stands for all. Other columns are ignored. A tree may be of any
-    size, but each chosen path becomes one row, so its text must fit in one.
+    that share both, the best scored stands for all. Other columns are ignored, and no rows give
+    none. A tree may be of any size, but each chosen path becomes one row, so its text must fit.
     """
-    keys = ["conv_id", "message_id"]
-    content = [or_empty(name).alias(name) for name in ("role", "text")]
-    named = messages.select(*keys, "parent_id", "score", *content).dropna(subset=keys)
-    unique = settle(top_per_group(named, keys, [F.desc("score"), "parent_id", "role", "text"])).rows
-
-    role, path = template.escape(F.col("role")), ["conv_id", "branch", "path_score"]
-    chosen = best_paths(unique, branches).join(unique, keys)
-    turns = chosen.select(
-        *path,
-        "place",
-        F.concat(F.lit(template.opening), role, F.lit(template.separator)).alias("header"),
-        template.escape(F.col("text")).alias("body"),
-        F.col("role").isin(*template.trained_roles).alias("trained"),
-    )
-    turn, size = F.concat("header", "body", F.lit(template.closing)), F.length("body").cast("long")
-    end = F.sum(F.length(turn)).over(Window.partitionBy("conv_id", "branch").orderBy("place"))
-    span = F.struct((end - len(template.closing) - size).alias("start"), size.alias("length"))
-    turns = turns.withColumns({"turn": turn, "span": F.when(F.col("trained"), span)})
-    in_order = F.sort_array(F.array_agg(F.struct("place", "turn")))["turn"]
+    named = messages.select(*NODE, "parent_id", "score", *_contents()).dropna(subset=NODE)
+    best = [F.desc("score"), "parent_id"]
+    paths = best_paths(top_per_group(named.drop("role", "text"), NODE, best), branches)
+    placed = _with_places(_prune_large_trees(named, paths), paths)
+    return _formatted(top_per_group(placed, NODE, [*best, "role", "text"]), template)
+
+
+def format_reply_chains(turns: DataFrame, template: Template = Template()) -> DataFrame:
+    """`format_reply_trees` for rows of `conv_id`, `turn`, `role` and `text`, which name no parents.
+
+    Each turn replies to the one before. Rows without a turn come last, rows that share one go by
+    role and text, and repeated rows all stay. Rows without a `conv_id` are left out.
+    """
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("message_id")
+    named = turns.select("conv_id", turn, *_contents()).dropna(subset=NODE)
+    before = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    links = named.select(*NODE, before.alias("parent_id"), F.lit(0.0).alias("score"))
+    paths = best_paths(links.where("parent_id IS DISTINCT FROM message_id"))
+    return _formatted(_with_places(named, paths), template)
+
+
+def _contents() -> list[Column]:
+    return [F.col(name).cast("string") for name in ("role", "text")]
+
+
+def _prune_large_trees(messages: DataFrame, paths: DataFrame) -> DataFrame:
+    """Of the trees too large for one task, keep only the messages on a chosen path."""
+    hot = find_hot_keys(messages, "conv_id")
+    if not hot:
+        return messages
+    large = hot.pieces("conv_id") > 1
+    chosen = lookup(messages.where(large), paths.select(*NODE), NODE, "left_semi")
+    return messages.where(~large).union(chosen)
+
+
+def _with_places(messages: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add the `places` that each message has on the paths, and bring each tree to one task.
+
+    A join would scatter the texts by message, and formatting would have to move them again. With
+    the places sorted in among them instead, this is the only shuffle of the texts.
+    """
+    marks = paths.select(*NODE, F.struct("branch", "path_score", "place").alias("mark"))
+    both = messages.unionByName(marks, allowMissingColumns=True).repartition("conv_id")
+    places = F.array_agg("mark").over(Window.partitionBy(*NODE))
+    return both.withColumn("places", places).where("mark IS NULL").drop("mark")
+
+
+def _formatted(placed: DataFrame, template: Template) -> DataFrame:
+    path = ["conv_id", "branch", "path_score"]
+    body = template.escape(or_empty("text")).alias("body")
+    turns = placed.select("conv_id", F.inline("places"), "role", "text", body)
+    header = F.lit(template.opening), template.escape(or_empty("role")), F.lit(template.separator)
+    turns = turns.withColumn("turn", F.concat(*header, "body", F.lit(template.closing)))
+
+    order = map(F.asc_nulls_last, ("place", "role", "text"))
+    along = Window.partitionBy("conv_id", "branch").orderBy(*order)
+    end = F.sum(F.length("turn")).over(along.rowsBetween(Window.unboundedPreceding, 0))
+    turns = turns.withColumn("size", F.length("body").cast("long")).withColumn("end", end)
+    start = F.col("end") - len(template.closing) - F.col("size")
+    span = F.struct(start.alias("start"), F.col("size").alias("length"))
+    trained = F.col("role").isin(*template.trained_roles)
+    in_order = F.sort_array(F.array_agg(F.struct("end", "turn")))["turn"]
     return turns.groupBy(*path).agg(
         F.array_join(in_order, "").alias("formatted"),
-        F.sort_array(F.array_agg("span")).alias("loss_spans"),
+        F.sort_array(F.array_agg(F.when(trained, span))).alias("loss_spans"),
     )

@@ -17,7 +17,7 @@ from logweave.operators.ranking import top_per_group
 from logweave.operators.skew import lookup
 from logweave.sources.scratch import Saved
 
-_NODE = ["conv_id", "message_id"]
+NODE = ["conv_id", "message_id"]
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -29,45 +29,57 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     path and then to the smaller leaf id. A message whose parent is null or missing is a root.
     Messages on or below a cycle have no root, and are on no path.
     """
-    jumps, rooted = _climb(messages)
-    parents = messages.select("conv_id", "parent_id").distinct().toDF(*_NODE)
-    leaves = rooted.join(parents, _NODE, "left_anti").selectExpr("*", "total / length path_score")
+    levels = _climb(messages)
+    rooted = _finished(levels)
+    parents = messages.select("conv_id", "parent_id").distinct().toDF(*NODE)
+    leaves = rooted.join(parents, NODE, "left_anti").selectExpr("*", "total / length path_score")
     order = [F.desc("path_score"), F.desc("length"), "message_id"]
     paths = top_per_group(leaves, ["conv_id"], order, branches, place="branch")
     paths = paths.selectExpr("conv_id", "branch", "path_score", "message_id", "length - 1 AS place")
-    for jump in reversed(jumps):
-        reached = lookup(paths, jump.select(*_NODE, "above", "length"), _NODE, "left")
+    for level in reversed(levels[:-1]):
+        reached = lookup(paths, _climbing(level).drop("total"), NODE, "left")
         both = "stack(2, message_id, place, above, place - length) AS (message_id, place)"
         paths = reached.selectExpr("conv_id", "branch", "path_score", both).where("place >= 0")
-    return paths
+    chosen = settle(paths).rows
+    for level in levels:
+        level.discard()
+    return chosen
 
 
-def _climb(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """The links of each pass, and every rooted message with the `length` and `total` of its path.
+def _climb(messages: DataFrame) -> list[Saved]:
+    """The rows of each pass, for the messages that had not reached a root before it.
 
-    A row covers `length` messages from its own upward, and `above` is the next one, if any.
+    A row covers `length` messages from its own upward, whose scores sum to `total`, and `above` is
+    the next one, if any.
     """
 
     def saved(rows: DataFrame) -> Saved:
         return settle(rows, climbing=F.count("above"))
 
     score = "nanvl(coalesce(double(score), 0), 0) AS total"
-    level = saved(messages.selectExpr(*_NODE, "parent_id AS above", "1L AS length", score))
-    jumps, finished = [], [level.rows.where("above IS NULL")]
-    while before := level.metrics["climbing"]:
-        climbing = level.rows.where("above IS NOT NULL")
-        known = reduce(DataFrame.union, finished, climbing)
+    levels = [saved(messages.selectExpr(*NODE, "parent_id AS above", "1L AS length", score))]
+    while before := levels[-1].metrics["climbing"]:
+        climbing = _climbing(levels[-1])
+        known = climbing.union(_finished(levels))
         ahead = known.toDF("conv_id", "above", "next", "more_length", "more_total")
         level = saved(
             lookup(climbing, ahead, ["conv_id", "above"], "left").selectExpr(
-                *_NODE,
+                *NODE,
                 "next AS above",
                 "length + coalesce(more_length, 0) AS length",
                 "total + coalesce(more_total, 0) AS total",
             )
         )
         if level.metrics["climbing"] == before:
+            level.discard()
             break
-        jumps.append(climbing)
-        finished.append(level.rows.where("above IS NULL"))
-    return jumps, reduce(DataFrame.union, finished)
+        levels.append(level)
+    return levels
+
+
+def _climbing(level: Saved) -> DataFrame:
+    return level.rows.where("above IS NOT NULL")
+
+
+def _finished(levels: list[Saved]) -> DataFrame:
+    return reduce(DataFrame.union, (level.rows.where("above IS NULL") for level in levels))

@@ -5,10 +5,10 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from logweave.llm.chat import Template, as_reply_chains, format_reply_trees
+from logweave.llm.chat import Template, format_reply_chains, format_reply_trees
 from logweave.llm.reply_trees import best_paths
 from tests.llm.corpora import LONG_TEXT, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_made_by, rows_of
 
 LINKS = "conv_id long, message_id long, parent_id long, score double"
 MESSAGES = f"{LINKS}, role string, text string"
@@ -60,7 +60,7 @@ def test_no_text_can_pass_for_a_marker(spark):
     texts = [*map("".join, product(pieces, repeat=2)), "\ufeff🙂"]
     turns = [turn for text in texts for turn in ((text, text), ("assistant", text))]
     rows = [(place // 4, place, *turn) for place, turn in enumerate(turns)]
-    formatted = format_reply_trees(as_reply_chains(frame(spark, TURNS, *rows))).cache()
+    formatted = format_reply_chains(frame(spark, TURNS, *rows)).cache()
     _, read, masked = zip(*read_back(formatted))
     assert (sum(read, []), sum(masked, [])) == (turns, texts)
     assert not any("[INST]" in text for (text,) in rows_of(formatted, "formatted"))
@@ -69,7 +69,7 @@ def test_no_text_can_pass_for_a_marker(spark):
 def test_odd_turns(spark):
     rows = [(1, None, "user", "last"), *[(1, 5, "assistant", None)] * 2, (1, -2, None, LONG_TEXT)]
     turns = with_clashing_columns(frame(spark, TURNS, *rows, (None, 0, "user", "lost")))
-    assert read_back(format_reply_trees(as_reply_chains(turns))) == [
+    assert read_back(format_reply_chains(turns)) == [
         (1, [("", LONG_TEXT), ("assistant", ""), ("assistant", ""), ("user", "last")], ["", ""])
     ]
 
@@ -83,4 +83,24 @@ def test_orphans_are_roots_and_cycles_have_no_path(spark):
 
 
 def test_no_rows(spark):
-    assert format_reply_trees(as_reply_chains(frame(spark, TURNS))).collect() == []
+    assert format_reply_chains(frame(spark, TURNS)).collect() == []
+    assert format_reply_trees(frame(spark, MESSAGES)).collect() == []
+
+
+def test_texts_are_shuffled_once(spark):
+    chain = format_reply_chains(frame(spark, TURNS, (1, 0, "user", "a"), (1, 1, "assistant", "b")))
+    replies = [(1, n, 1, 1.0 / n, "assistant", f"{n}") for n in (2, 3)]
+    tree = format_reply_trees(frame(spark, MESSAGES, (1, 1, None, 0.0, "user", "a"), *replies), 2)
+    assert [plan_of(result).count("Exchange") for result in (chain, tree)] == [1, 1]
+    assert read_back(tree) == [(1, [("user", "a"), ("assistant", n)], [n]) for n in "23"]
+
+
+def test_only_the_chosen_path_of_a_large_tree_comes_to_one_task(spark, every_key_is_hot):
+    replies = [(1, n, 0, float(n), "assistant", f"{n}") for n in range(1, 300)]
+    roots = [(conv_id, 0, None, 0.0, "user", "a") for conv_id in (1, 2)]
+    formatted = format_reply_trees(frame(spark, MESSAGES, *roots, *replies))
+    assert rows_made_by(formatted, "Join") == 2
+    assert read_back(formatted) == [
+        (1, [("user", "a"), ("assistant", "299")], ["299"]),
+        (2, [("user", "a")], []),
+    ]
