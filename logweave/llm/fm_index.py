@@ -9,32 +9,78 @@ import numpy as np
 from logweave.llm.arrays import bounds_of
 
 
+def _huffman_lengths(counts: np.ndarray) -> np.ndarray:
+    """The code lengths, longest first, for two or more counts in ascending order."""
+    weights, nodes, made, merges = counts, np.arange(len(counts)), len(counts), []
+    while len(weights) > 1:
+        # No new node is lighter than the first, so all nodes up to its weight pair off at once.
+        paired = np.searchsorted(weights, weights[0] + weights[1], "right") // 2 * 2
+        parents = made + np.arange(paired // 2)
+        merges.append((nodes[:paired], parents))
+        weights = np.concatenate([weights[paired:], weights[:paired:2] + weights[1:paired:2]])
+        order = np.argsort(weights, stable=True)
+        weights, nodes = weights[order], np.concatenate([nodes[paired:], parents])[order]
+        made += len(parents)
+    depths = np.zeros(made, np.int8)
+    for children, parents in reversed(merges):
+        depths[children] = np.repeat(depths[parents], 2) + 1
+    return np.sort(depths[: len(counts)])[::-1].copy()
+
+
+def _level_codes(lengths: np.ndarray) -> np.ndarray:
+    """Prefix codes, read from the lowest bit, such that those ending at a level sort last in it."""
+    inner, leaves = np.zeros(1, np.min_scalar_type(1 << int(lengths[0]))), []
+    for level, ending in enumerate(np.bincount(lengths)[1:]):
+        nodes = np.concatenate([inner, inner | 1 << level])
+        inner, ended = np.split(nodes, [len(nodes) - ending])
+        leaves.append(ended)
+    return np.concatenate(leaves[::-1])
+
+
 class WaveletTree:
-    """A sequence of symbols as one bit vector per bit of the alphabet, in level-wise layout.
+    """A Huffman-shaped wavelet tree in level-wise layout, within a bit a symbol of the entropy.
 
-    Each level is stably partitioned by its bit, lowest first, so below the last the symbols stand
-    sorted. A cell holds 32 bits of a level and the number of ones before them.
+    The symbols, of which there are two or more, are numbered from 0 by rising frequency. Each
+    level is stably partitioned by one bit of the codes, and the codes that end there drop off its
+    end, which leaves the symbols sorted. A cell holds 32 bits and the number of ones before them.
     """
 
     def __init__(self, symbols: np.ndarray):
+        counts = np.bincount(symbols)
+        self._lengths = _huffman_lengths(counts)
+        self._codes = _level_codes(self._lengths)
         self._levels: list[tuple[np.ndarray, int]] = []
-        bits = np.zeros((len(symbols) // 32 + 1) * 32, bool)
-        for level in range(int(symbols.max()).bit_length()):
-            ones = np.not_equal(symbols & (1 << level), 0, out=bits[: len(symbols)])
+        codes = self._codes.take(symbols)
+        for level in range(self._lengths[0]):
+            codes = codes[: counts[self._lengths > level].sum()]
+            bits = np.zeros((len(codes) // 32 + 1) * 32, bool)
+            ones = np.not_equal(codes & (1 << level), 0, out=bits[: len(codes)])
             cells = np.packbits(bits, bitorder="little").view("<u4")
-            counts = bounds_of(np.bitwise_count(cells)).astype(np.uint64)
-            self._levels.append((counts[:-1] << 32 | cells, len(symbols) - int(counts[-1])))
-            symbols = np.concatenate([symbols.compress(~ones), symbols.compress(ones)])
+            before = bounds_of(np.bitwise_count(cells)).astype(np.uint64)
+            self._levels.append((before[:-1] << 32 | cells, len(codes) - int(before[-1])))
+            codes = np.concatenate([codes.compress(~ones), codes.compress(ones)])
+
+    @property
+    def bits(self) -> int:
+        """The size of the bit vectors. Their counts take as much again."""
+        return 32 * sum(len(cells) for cells, _ in self._levels)
 
     def sorted_places(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """How many smaller symbols there are in all, plus how many equal ones before each place."""
-        for level, (cells, zeros) in enumerate(self._levels):
-            cell = cells.take(places >> 5)
-            before = cell.astype(np.uint32) & (np.uint32(1) << (places & 31)) - 1
+        lengths = self._lengths.take(symbols)
+        # With the shortest codes first, each level works on the tail of the one before.
+        order, done = np.argsort(lengths, stable=True), np.cumsum(np.bincount(lengths))
+        codes, moved = self._codes.take(symbols[order]), places.take(order, axis=-1)
+        for level, ((cells, zeros), first) in enumerate(zip(self._levels, done)):
+            going = moved[..., first:]
+            cell = cells.take(going >> 5)
+            before = cell.astype(np.uint32) & (np.uint32(1) << (going & 31)) - 1
             ones = (cell >> 32).astype(np.uint32) + np.bitwise_count(before)
-            places = places - ones
-            places += (symbols >> level & 1) * (ones + zeros - places)
-        return places
+            going -= ones
+            going += (codes[first:] >> level & 1) * (ones + zeros - going)
+        restored = np.empty_like(order)
+        restored[order] = np.arange(len(order))
+        return moved.take(restored, axis=-1)
 
 
 class _RangeMinimum:
@@ -77,18 +123,30 @@ def _suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
         ranks[order] = bounds_of(np.diff(keys[order]) != 0)
 
 
+def _numbers_by_frequency(text: np.ndarray) -> np.ndarray:
+    """Each symbol's number, from 0 for the rarest. Absent ones, and one past the last, get -1."""
+    counts = np.bincount(text)
+    present = np.flatnonzero(counts)
+    numbers = np.full(len(counts) + 1, -1, np.int32)
+    numbers[present[np.argsort(counts[present])]] = np.arange(len(present))
+    return numbers
+
+
 class FmIndex:
-    """The Burrows-Wheeler transform of passages, with the document of each of its rows.
+    """The compressed Burrows-Wheeler transform of passages, with the rank of each row's document.
 
     Passages are non-empty sequences of symbols from 1 up. No match runs from one into the next.
     """
 
     def __init__(self, symbols: np.ndarray, bounds: np.ndarray, documents: np.ndarray):
         text = np.insert(symbols.astype(np.uint32), bounds[1:], 0)
+        self._rows, self._numbers = len(text), _numbers_by_frequency(text)
+        text = self._numbers.take(text)
         order = _suffix_order(text, np.diff(bounds).max())
-        self._rows, self._last_symbol = len(text), text.max()
         self._preceding = WaveletTree(text[order - 1])
-        self._documents = _RangeMinimum(np.repeat(documents, np.diff(bounds) + 1)[order])
+        self._ids, ranks = np.unique(documents, return_inverse=True)
+        ranks = ranks.astype(np.min_scalar_type(len(self._ids)))
+        self._documents = _RangeMinimum(np.repeat(ranks, np.diff(bounds) + 1)[order])
 
     def matching_statistics(
         self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, documents: np.ndarray
@@ -98,12 +156,11 @@ class FmIndex:
         """
         lengths, going = np.zeros(len(ends), np.int64), np.flatnonzero(starts < ends)
         rows = np.repeat(np.array([[0], [self._rows]], np.uint32), len(going), axis=1)
-        at = ends[going] - 1
+        at, ranks = ends[going] - 1, np.searchsorted(self._ids, documents)
         while len(going):
-            symbol = symbols[at].astype(np.uint32)
-            rows = self._preceding.sorted_places(symbol, rows)
-            found = self._documents.any_below(*rows, documents[going])
-            found &= symbol <= self._last_symbol
+            numbers = self._numbers.take(symbols[at], mode="clip")
+            rows = self._preceding.sorted_places(numbers, rows)
+            found = self._documents.any_below(*rows, ranks[going]) & (numbers >= 0)
             lengths[going] += found
             further = np.flatnonzero(found & (at > starts[going]))
             going, at, rows = going[further], at[further] - 1, rows.take(further, axis=1)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from logweave.llm import queries, sql, substrings
 from logweave.llm.arrays import bounds_of
-from logweave.llm.fm_index import FmIndex
+from logweave.llm.fm_index import FmIndex, WaveletTree
 from logweave.llm.substrings import remove_repeated_passages
 from tests.llm.corpora import documents, edited, odd_documents, prose, words_of
 from tests.support import assert_matches_sql, rows_of, sample_dir
@@ -39,6 +39,24 @@ def test_matching_statistics_equal_searching_the_earlier_passages(passages, tail
     ]
 
 
+def shuffled_symbols(counts):
+    return np.random.default_rng(0).permutation(np.repeat(np.arange(len(counts)), sorted(counts)))
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 300), min_size=2, max_size=30))
+def test_the_wavelet_tree_sorts_its_symbols_stably(counts):
+    symbols = shuffled_symbols(counts)
+    places = WaveletTree(symbols).sorted_places(symbols, np.arange(len(symbols), dtype=np.uint32))
+    assert places[np.argsort(symbols, stable=True)].tolist() == list(range(len(symbols)))
+
+
+@pytest.mark.parametrize("counts", [20_000 // np.arange(1, 20_000), 2 ** np.arange(19)])
+def test_the_wavelet_tree_is_as_small_as_the_entropy_allows(counts):
+    entropy = -np.sum(counts * np.log2(counts / counts.sum()))
+    assert entropy <= WaveletTree(shuffled_symbols(counts)).bits <= 1.01 * entropy
+
+
 def test_the_query_matches_its_statement(spark):
     folder = sample_dir("sf0.01")
     assert_matches_sql(queries.repeated_passages(spark, folder), sql.REPEATED_PASSAGES, folder)
