@@ -67,6 +67,21 @@ def test_a_lookup_is_split_even_between_steps_that_share_its_key(spark, skewed):
         assert "skew=true" in plan_of(counts)
 
 
+def test_the_shipped_skew_factor_splits_a_key_that_the_default_leaves_whole(spark, skewed):
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+    }
+
+    def is_split(changed) -> bool:
+        with settings(spark, NO_SHORTCUTS | small_tasks | changed):
+            found = lookup(skewed, spark.range(5000), "id").selectExpr("count(*)", "max(value)")
+            assert found.collect()[0][0] == 3_000_000
+            return "skew=true" in plan_of(found)
+
+    assert is_split({}) and not is_split({"spark.sql.adaptive.skewJoin.skewedPartitionFactor": 5})
+
+
 def test_a_salted_join_shares_a_hot_key_among_tasks(spark, skewed):
     names = spark.range(5000).selectExpr("id", "string(id) AS name")
     with settings(spark, NO_SHORTCUTS | {"spark.sql.shuffle.partitions": 32}):
