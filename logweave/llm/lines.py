@@ -25,6 +25,7 @@ BLOCKS = 8
 _LEAST_VOTERS = 4
 _LOW_BIT_OF_EACH_BYTE = np.uint32(0x01010101)
 _BYTE_CAPACITY = 255
+_LINE_NUMBERS = 2**31
 
 
 def simhash(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -87,9 +88,12 @@ def _repeated_lines(texts: DataFrame, threshold: float) -> DataFrame:
     signed = per_slice(texts, _sign_lines, schema).withColumn("check", F.xxhash64("signature"))
     occurrences, identity = settle(signed), ["digest", "check"]
     place = F.struct("doc_id", "line")
+    # Aggregates of fixed width are hashed, whereas an array or a struct would sort all lines.
+    least = F.min(F.col("doc_id").cast("decimal(19)") * _LINE_NUMBERS + F.col("line"))
+    first_line = F.pmod(least, F.lit(_LINE_NUMBERS)).cast("int").alias("line")
     distinct = occurrences.rows.groupBy(*identity).agg(
-        F.first("signature").alias("signature"),
-        F.min(place).alias("first"),
+        F.array(*(F.min(F.col("signature")[block]) for block in range(BLOCKS))).alias("signature"),
+        F.struct(F.min("doc_id").alias("doc_id"), first_line).alias("first"),
         F.count("*").alias("copies"),
     )
     items = settle(distinct.withColumn("id", F.monotonically_increasing_id()))
