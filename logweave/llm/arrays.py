@@ -17,10 +17,11 @@ def mix(values: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
     """Scramble integers into 64-bit hashes. Each salt gives another one-to-one function."""
     salts = np.atleast_1d(salt).astype(np.uint64) + np.uint64(1)
     hashes = values.astype(np.uint64, copy=False) + salts * _INCREMENT
+    shifted = np.empty_like(hashes)
     for shift, multiplier in zip((30, 27), _MULTIPLIERS):
-        hashes ^= hashes >> shift
+        hashes ^= np.right_shift(hashes, shift, out=shifted)
         hashes *= multiplier
-    hashes ^= hashes >> 31
+    hashes ^= np.right_shift(hashes, 31, out=shifted)
     return hashes
 
 
@@ -93,3 +94,19 @@ def rows_to_lists(matrix: np.ndarray) -> pa.ListArray:
 def from_lists(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """The values and bounds of lists, of which null ones count as empty."""
     return lists.flatten(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def rows_to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
+    """Each row as one value, which Spark stores and compares much faster than a list."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.tobytes())])
+    return rows.cast(pa.binary())
+
+
+def from_bytes(rows: pa.BinaryArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers packed in binary values, none of them null, and their bounds."""
+    rows = rows.cast(pa.large_binary())
+    _, offsets, data = rows.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[rows.offset :][: len(rows) + 1]
+    values = np.frombuffer(data[offsets[0] : offsets[-1]], dtype)
+    return values, (offsets - offsets[0]) // values.itemsize

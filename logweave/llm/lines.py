@@ -23,9 +23,11 @@ from logweave.operators.skew import lookup
 
 BLOCKS = 8
 _LEAST_VOTERS = 4
-_LOW_BIT_OF_EACH_BYTE = np.uint32(0x01010101)
-_BYTE_CAPACITY = 255
-_LINE_NUMBERS = 2**31
+_LOW_BIT_OF_EACH_NIBBLE = np.uint32(0x11111111)
+_NIBBLE_CAPACITY = 15
+# Normalising has a high cost per slice, whereas votes are best counted in the processor's cache.
+_SLICE_BYTES = 1 << 21
+_MATRIX_WORDS = 1 << 14
 
 
 def simhash(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -36,26 +38,43 @@ def simhash(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     even in a short line.
     """
     words, bounds = arrays.distinct_within(hashes >> 32, bounds)
-    # Votes are counted four bits at a time, a byte each, over stretches that cannot overflow one.
-    cuts = np.union1d(bounds[:-1], np.arange(0, len(words), _BYTE_CAPACITY))
-    first_cuts = np.searchsorted(cuts, bounds)
-    blocks = np.empty((len(bounds) - 1, BLOCKS), np.int32)
-    for block in range(BLOCKS):
-        drawn = arrays.mix(words, block)
-        votes = (drawn >> 63).astype(np.uint32)
-        votes |= np.repeat(arrays.sums(votes, bounds) < _LEAST_VOTERS, np.diff(bounds))
-        ballots = drawn.astype(np.uint32) * votes
-        counts = [
-            np.add.reduceat(ballots >> bit & _LOW_BIT_OF_EACH_BYTE, cuts, dtype=np.uint32)
-            for bit in range(8)
-        ]
-        counted = np.column_stack(counts).view(np.uint8)
-        running = np.cumulative_sum(counted, axis=0, dtype=np.uint32, include_initial=True)
-        won = 2 * np.diff(running[first_cuts], axis=0) > arrays.sums(votes, bounds)[:, None]
-        blocks[:, block] = np.packbits(won).view(np.int32)
+    lengths = np.diff(bounds)
+    # Lines of about equal length are the columns of one matrix, so that whole rows are added up.
+    heights = lengths + -lengths % _NIBBLE_CAPACITY
+    blocks = np.empty((len(lengths), BLOCKS), np.int32)
+    for height in np.unique(heights):
+        alike, places = np.flatnonzero(heights == height), np.arange(height)[:, None, None]
+        width = max(1, _MATRIX_WORDS // height)
+        for lines in np.split(alike, range(width, len(alike), width)):
+            matrix = words.take(bounds[lines] + places, mode="clip")
+            blocks[lines] = _majorities(matrix, places < lengths[lines])
     return blocks
 
 
+def _majorities(words: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """The blocks of each line, from its words in the shape (place, 1, line)."""
+    drawn = arrays.mix(words, np.arange(BLOCKS)[:, None])
+    votes = (drawn.view(np.int64) < 0) & present
+    voters = votes.sum(axis=0, dtype=np.uint32)
+    too_few = voters < _LEAST_VOTERS
+    ballots = drawn.astype(np.uint32)
+    ballots *= votes | present & too_few
+    halves = np.where(too_few, present.sum(axis=0, dtype=np.uint32), voters) // 2
+    won = _bit_counts(ballots).transpose(1, 0, 2) > halves.T[..., None]
+    return np.packbits(won).view(np.int32).reshape(-1, BLOCKS)
+
+
+def _bit_counts(ballots: np.ndarray) -> np.ndarray:
+    """How often each of the 32 bits is set along the first axis, in a new last axis.
+
+    Eight bits are counted at once, in a nibble each, over stretches that cannot overflow one.
+    """
+    stretches = ballots.reshape(-1, _NIBBLE_CAPACITY, *ballots.shape[1:])
+    sums = [(stretches >> bit & _LOW_BIT_OF_EACH_NIBBLE).sum(1, np.uint32) for bit in range(4)]
+    nibbles, counter = np.stack(sums, axis=-1).view(np.uint8), np.min_scalar_type(len(ballots))
+    return np.concatenate([half.sum(0, counter) for half in (nibbles & 15, nibbles >> 4)], axis=-1)
+
+
 def _lines(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
     return arrays.from_lists(pc.split_pattern(batch["text"], "\n"))
 
@@ -65,11 +84,15 @@ def _sign_lines(batch: pa.RecordBatch) -> Columns:
     words = Words.normalised(lines)
     hashes, worded = words.hashes(), np.diff(words.bounds) > 0
     bounds = np.append(words.bounds[:-1][worded], len(hashes))
+    doc_ids = np.repeat(batch["doc_id"].to_numpy(), np.diff(line_bounds))[worded]
+    numbers, digests = arrays.places_in(line_bounds)[worded], arrays.digests(hashes, bounds)
+    equal = np.unique_all(arrays.mix(digests, doc_ids))
     return {
-        "doc_id": np.repeat(batch["doc_id"].to_numpy(), np.diff(line_bounds))[worded],
-        "line": arrays.places_in(line_bounds)[worded],
-        "digest": arrays.digests(hashes, bounds),
-        "signature": arrays.rows_to_lists(simhash(hashes, bounds)),
+        "doc_id": doc_ids,
+        "line": numbers,
+        "first_in_document": numbers[equal.indices[equal.inverse_indices]],
+        "digest": digests,
+        "signature": arrays.rows_to_bytes(simhash(hashes, bounds)),
     }
 
 
@@ -84,15 +107,14 @@ def _spell_out_lines(batch: pa.RecordBatch) -> Columns:
 
 def _repeated_lines(texts: DataFrame, threshold: float) -> DataFrame:
     """Per `doc_id`, the `numbers` of the lines that are not the first of their connected group."""
-    schema = "doc_id long, line int, digest long, signature array<int>"
-    signed = per_slice(texts, _sign_lines, schema).withColumn("check", F.xxhash64("signature"))
-    occurrences, identity = settle(signed), ["digest", "check"]
-    place = F.struct("doc_id", "line")
-    # Aggregates of fixed width are hashed, whereas an array or a struct would sort all lines.
-    least = F.min(F.col("doc_id").cast("decimal(19)") * _LINE_NUMBERS + F.col("line"))
-    first_line = F.pmod(least, F.lit(_LINE_NUMBERS)).cast("int").alias("line")
-    distinct = occurrences.rows.groupBy(*identity).agg(
-        F.array(*(F.min(F.col("signature")[block]) for block in range(BLOCKS))).alias("signature"),
+    schema = "doc_id long, line int, first_in_document int, digest long, signature binary"
+    signed = per_slice(texts, _sign_lines, schema, _SLICE_BYTES)
+    occurrences = settle(signed.withColumn("check", F.xxhash64("signature")))
+    identity, place = ["digest", "check"], F.struct("doc_id", "line")
+    # Aggregates of fixed width are hashed, whereas the least struct would sort all lines.
+    first_line = F.min_by("first_in_document", "doc_id").alias("line")
+    distinct = occurrences.rows.groupBy("digest", "signature").agg(
+        F.xxhash64("signature").alias("check"),
         F.struct(F.min("doc_id").alias("doc_id"), first_line).alias("first"),
         F.count("*").alias("copies"),
     )
@@ -102,7 +124,7 @@ def _repeated_lines(texts: DataFrame, threshold: float) -> DataFrame:
         wanted = items.rows.join(ids, "id", "left_semi").select("id", "first.*")
         wanted = wanted.groupBy("doc_id").agg(F.array_agg(F.struct("id", "line")).alias("wanted"))
         joined = beside_texts(texts, wanted, "doc_id")
-        return per_slice(joined, _spell_out_lines, "id long, sequence array<long>")
+        return per_slice(joined, _spell_out_lines, "id long, sequence array<long>", _SLICE_BYTES)
 
     linked = edit_classes(items.rows, items.count * BLOCKS, sequences_of, threshold)
     grouped = items.rows.join(linked, "id", "left").where("copies > 1 OR class IS NOT NULL")

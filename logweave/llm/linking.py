@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.alignment import ROUNDING, allowed_edits, similar, within_edits
-from logweave.llm.arrays import from_lists, mix, places_in
+from logweave.llm.arrays import from_bytes, from_lists, mix, places_in
 from logweave.llm.classes import linked_classes
 from logweave.llm.collisions import shared_keys
 from logweave.llm.tasks import Batches, Columns, per_group, per_task, settle
@@ -47,9 +47,10 @@ def edit_classes(
 ) -> DataFrame:
     """The `id` and `class` of every item that is similar to another one in one of its buckets.
 
-    Items have a unique `id` and a `signature`, and share a bucket if their signatures agree in
-    some position. `memberships` is the length of all signatures together. `sequences_of` is given
-    the few `id`s that need comparing, and adds their `sequence` of hashes.
+    Items have a unique `id` and a `signature`: an array of integers, or 32-bit ones packed into a
+    binary value. They share a bucket if their signatures agree in some position. `memberships` is
+    the length of all signatures together. `sequences_of` is given the few `id`s that need
+    comparing, and adds their `sequence` of hashes.
     """
     colliding = shared_keys(items.select("id", "signature"), _memberships, memberships)
     colliding = settle(colliding.selectExpr("*", "count(*) OVER (PARTITION BY id) AS shared"))
@@ -75,8 +76,10 @@ def edit_classes(
 
 def _memberships(batches: Batches) -> Iterator[np.ndarray]:
     for batch in batches:
-        values, bounds = from_lists(batch["signature"])
-        buckets = mix(values.to_numpy(), places_in(bounds)).view(np.int64)
+        signatures = batch["signature"]
+        listed = pa.types.is_list(signatures.type)
+        values, bounds = from_lists(signatures) if listed else from_bytes(signatures, np.int32)
+        buckets = mix(np.asarray(values), places_in(bounds)).view(np.int64)
         yield np.column_stack([buckets, np.repeat(batch["id"].to_numpy(), np.diff(bounds))])
 
 

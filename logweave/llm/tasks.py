@@ -87,9 +87,11 @@ def per_task(
     return rows.mapInArrow(run, result_type)
 
 
-def per_slice(rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Apply `step` to slices of the rows with a bounded amount of `text`."""
-    return per_task(rows, lambda batches: map(step, text_slices(batches)), schema)
+def per_slice(
+    rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str, size: int = SLICE_BYTES
+) -> DataFrame:
+    """Apply `step` to slices of the rows with about `size` bytes of `text`."""
+    return per_task(rows, lambda batches: map(step, text_slices(batches, size)), schema)
 
 
 def per_group(

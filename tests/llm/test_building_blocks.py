@@ -41,6 +41,13 @@ def test_empty_sequences_sum_to_zero():
     assert arrays.sums(np.array([1, 2, 4]), bounds).tolist() == [0, 3, 0, 4, 0]
 
 
+def test_rows_packed_into_bytes_come_back_from_any_slice():
+    matrix = np.arange(-6, 6, dtype=np.int32).reshape(4, 3)
+    values, bounds = arrays.from_bytes(arrays.rows_to_bytes(matrix)[1:3], np.int32)
+    assert values.tolist() == matrix[1:3].ravel().tolist() and bounds.tolist() == [0, 3, 6]
+    assert len(arrays.rows_to_bytes(matrix[:0])) == 0
+
+
 @settings(deadline=None, max_examples=400)
 @given(SEQUENCES, SEQUENCES, st.sampled_from([1, 3, 1024]))
 def test_banded_alignment_agrees_with_the_full_table(first, second, strip_rows):
