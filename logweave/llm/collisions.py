@@ -39,7 +39,7 @@ def shared_keys(
     return per_group(blocks, partial(_shared, names), ", ".join(f"{name} long" for name in names))
 
 
-def _pooled(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def pooled(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     pool, size = [], 0
     for part in parts:
         pool.append(part)
@@ -67,7 +67,7 @@ def _deal(records_of: Recorder, groups: int, batches: Batches) -> Iterator[Colum
 
     These two prove the key shared, so however hot it is, its group stays small.
     """
-    for pool in _pooled(records_of(batches)):
+    for pool in pooled(records_of(batches)):
         records, least, greatest = _by_key(pool)
         keys, ids = records[:, _KEY], records[:, _ID]
         proven = (least < ids) & (ids < greatest)

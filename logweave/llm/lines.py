@@ -1,13 +1,15 @@
-"""Removing repeated and nearly repeated lines, found by SimHash (Charikar, 2002).
+"""Removing repeated and nearly repeated lines, by SimHash (Charikar, 2002) and a prefix filter.
 
 A line's SimHash has eight blocks of 32 bits. Two hashes that differ in at most seven bits agree on
-a whole block, by the pigeonhole principle, and so do many that lie further apart. Lines that agree
-on a block are verified by their edit similarity. Blocks this wide keep unrelated lines apart even
-among billions.
+a whole block, by the pigeonhole principle, and so do many that lie further apart. Blocks this wide
+keep unrelated lines apart even among billions, but also most lines with several changed words. An
+exact prefix filter brings those together. All candidates are verified by their edit similarity.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 
 from logweave.llm import arrays
 from logweave.llm.linking import edit_classes
+from logweave.llm.prefixes import prefix_buckets
 from logweave.llm.rows import beside_texts, computed_once, one_per_id, or_empty, packed, unpacked
-from logweave.llm.tasks import Columns, per_slice, settle
+from logweave.llm.tasks import Batches, Columns, per_slice, settle, text_slices
 from logweave.llm.words import Words
 from logweave.operators.skew import lookup
 
@@ -79,6 +82,12 @@ def _lines(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
     return arrays.from_lists(pc.split_pattern(batch["text"], "\n"))
 
 
+def _worded_lines(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in text_slices(batches, _SLICE_BYTES):
+        words = Words.normalised(_lines(batch)[0])
+        yield words.hashes(), np.unique(words.bounds)
+
+
 def _sign_lines(batch: pa.RecordBatch) -> Columns:
     lines, line_bounds = _lines(batch)
     words = Words.normalised(lines)
@@ -107,6 +116,8 @@ def _spell_out_lines(batch: pa.RecordBatch) -> Columns:
 
 def _repeated_lines(texts: DataFrame, threshold: float) -> DataFrame:
     """Per `doc_id`, the `numbers` of the lines that are not the first of their connected group."""
+    # This has the largest shuffle, so it runs while nothing else takes up disk.
+    candidates = settle(prefix_buckets(texts, _worded_lines, threshold))
     schema = "doc_id long, line int, first_in_document int, digest long, signature binary"
     signed = per_slice(texts, _sign_lines, schema, _SLICE_BYTES)
     occurrences = settle(signed.withColumn("check", F.xxhash64("signature")))
@@ -126,7 +137,9 @@ def _repeated_lines(texts: DataFrame, threshold: float) -> DataFrame:
         joined = beside_texts(texts, wanted, "doc_id")
         return per_slice(joined, _spell_out_lines, "id long, sequence array<long>", _SLICE_BYTES)
 
-    linked = edit_classes(items.rows, items.count * BLOCKS, sequences_of, threshold)
+    buckets = lookup(candidates.rows, items.rows.select("digest", "id"), "digest").drop("digest")
+    linked = edit_classes(items.rows, items.count * BLOCKS, sequences_of, threshold, buckets)
+    candidates.discard()
     grouped = items.rows.join(linked, "id", "left").where("copies > 1 OR class IS NOT NULL")
     grouped = settle(grouped.selectExpr(*identity, "first", "coalesce(class, id) AS class")).rows
     keepers = lookup(grouped, grouped.groupBy("class").agg(F.min("first").alias("keeper")), "class")
@@ -152,9 +165,9 @@ def remove_similar_lines(
     """The documents with a cleaned `text`, and in column `report` the removed lines' numbers.
 
     Lines end at a line feed, count from 0, and are compared as sequences of words, without case or
-    punctuation. Two are linked if their SimHashes share a block and their edit similarity is
-    `threshold` or more. Of each connected group the first occurrence stays, by `doc_id` and then
-    by line, so a repeat within one document goes too.
+    punctuation. Any two are linked if their edit similarity is `threshold` or more. Of each
+    connected group the first occurrence stays, by `doc_id` and then by line, so a repeat within
+    one document goes too.
 
     Lines without words always stay, and so null and empty texts are unchanged. Lines of any length
     are read whole. Ids are treated as `one_per_id` says. Other columns pass through, but one with

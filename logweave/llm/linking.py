@@ -44,15 +44,19 @@ def edit_classes(
     memberships: int,
     sequences_of: Callable[[DataFrame], DataFrame],
     threshold: float,
+    more_buckets: DataFrame | None = None,
 ) -> DataFrame:
     """The `id` and `class` of every item that is similar to another one in one of its buckets.
 
     Items have a unique `id` and a `signature`: an array of integers, or 32-bit ones packed into a
     binary value. They share a bucket if their signatures agree in some position. `memberships` is
     the length of all signatures together. `sequences_of` is given the few `id`s that need
-    comparing, and adds their `sequence` of hashes.
+    comparing, and adds their `sequence` of hashes. `more_buckets` lists the members of further
+    buckets, as distinct rows of `key` and `id`.
     """
     colliding = shared_keys(items.select("id", "signature"), _memberships, memberships)
+    if more_buckets is not None:
+        colliding = colliding.unionByName(more_buckets)
     colliding = settle(colliding.selectExpr("*", "count(*) OVER (PARTITION BY id) AS shared"))
     members = colliding.rows.withColumnRenamed("key", "bucket")
     sequences = settle(sequences_of(members.select("id").distinct()))

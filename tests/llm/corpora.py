@@ -59,6 +59,12 @@ def edited(draw: random.Random, words: Sequence[str], edits: int) -> list[str]:
     return result
 
 
+def reworded(draw: random.Random, words: Sequence[str], changes: int) -> list[str]:
+    """The words with exactly so many replaced by new ones."""
+    places = set(draw.sample(range(len(words)), changes))
+    return [f"x{draw.randrange(10**6)}" if at in places else word for at, word in enumerate(words)]
+
+
 def edit_distance(first: Sequence, second: Sequence) -> int:
     above = list(range(len(second) + 1))
     for row, one in enumerate(first, 1):
