@@ -6,7 +6,7 @@ from collections import Counter
 import corpus_pipeline
 from logweave.llm.queries import read_table
 from logweave.sources.scratch import save
-from tests.llm.corpora import prose, with_clashing_columns
+from tests.llm.corpora import prose, reworded, with_clashing_columns
 from tests.support import frame, rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -42,5 +42,18 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert packed == mixed
 
 
+def test_a_copy_with_a_few_words_changed_in_every_line_leaves_no_line_behind(spark, tmp_path):
+    draw, originals, copies = random.Random(1), [], []
+    for percent in (5, 10, 15) * 4:
+        lines = [prose(draw, length) for length in (20, 40, 40, 60, 100)]
+        originals.append(lines)
+        copies.append([reworded(draw, line, len(line) * percent // 100) for line in lines])
+    texts = ["\n".join(map(" ".join, lines)) for lines in originals + copies]
+    folder = write_corpus(spark, tmp_path, texts)
+    stage = dict(corpus_pipeline.STAGES)["line_dedup"]
+    cleaned = stage(spark, read_table(spark, folder, "documents"), folder)
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(texts[: len(originals)]))
+
+
 def test_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
