@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logweave.functions.sql_text import fingerprint, quoted
 from logweave.operators.ranking import top_per_group
-from logweave.operators.skew import find_hot_keys, lookup, salted_join
-from logweave.sources.scratch import save
+from logweave.operators.skew import lookup
+from logweave.operators.tiles import heaviest_in_tile
+from logweave.sources.scratch import Saved, save
 
 # How many of each word's labels are tried first. This changes the work, never the result.
 _LEADING_LABELS = 20
+# About how many words of texts, and as many of labels, a task holds at once.
+_WORDS_PER_BLOCK = 1 << 21
 # How much a label's own word frequencies weigh against those of all texts.
 _OWN_WEIGHT = 0.25
 # Han script has no spaces, so each of its characters is a word.
@@ -37,13 +42,14 @@ class WordingModel:
         keyed = rows.withColumn("_text", F.expr(fingerprint(quoted(text))))
         distinct = keyed.select("_text", text).dropDuplicates(["_text"])
         used = distinct.select("_text", F.explode(words(text)).alias("word"))
-        used = save(used.groupBy("_text", "word").count()).rows
-        clear = save(self._clear_winners(used)).rows
-        best = clear.union(self._winners(used.join(clear, "_text", "left_anti")))
-        labelled = lookup(keyed, best.toDF("_text", label), "_text", "left")
+        used = save(used.groupBy("_text", "word").count())
+        clear = save(self._clear_winners(used))
+        others = self._winners(used.rows.join(clear.rows, "_text", "left_anti"))
+        used.discard()
+        labelled = lookup(keyed, clear.rows.union(others).toDF("_text", label), "_text", "left")
         return labelled.select(*rows.columns, F.coalesce(label, F.lit(self.fallback)).alias(label))
 
-    def _clear_winners(self, used: DataFrame) -> DataFrame:
+    def _clear_winners(self, used: Saved) -> DataFrame:
         """The texts whose best label can be proved without scoring all labels of common words.
 
         Beyond a word's leading labels, none weighs more than its `ceiling`. So no label scores more
@@ -54,8 +60,12 @@ class WordingModel:
         top = top_per_group(self.evidence, ["word"], order, _LEADING_LABELS + 1, "place")
         ceiling = F.max(F.when(F.col("place") > _LEADING_LABELS, F.col("weight")).otherwise(0))
         leaders = F.collect_list(F.struct("label", "weight")).alias("leaders")
-        known = lookup(used, top.groupBy("word").agg(ceiling.alias("ceiling"), leaders), "word")
-        leads = known.select("*", F.inline("leaders")).groupBy("_text", "label")
+        heads = save(top.groupBy("word").agg(ceiling.alias("ceiling"), leaders)).rows
+        known = lookup(used.rows, heads, "word")
+        # A text's words meet before their labels are listed, so these rows are never shuffled.
+        tasks = max(_cores(known), _blocks(used.count * _LEADING_LABELS))
+        leads = known.repartition(tasks, "_text").select("*", F.inline("leaders"))
+        leads = leads.groupBy("_text", "label")
         leads = leads.agg(F.expr("sum(count * (weight - ceiling)) AS lead"))
         first_two = top_per_group(leads, ["_text"], [F.desc("lead"), "label"], 2, "place")
         favourites = first_two.groupBy("_text").agg(
@@ -68,11 +78,53 @@ class WordingModel:
         return margins.where("margin > rival").select("_text", "label")
 
     def _winners(self, used: DataFrame) -> DataFrame:
-        """The best label of each text from all evidence, with common words shared among tasks."""
-        hot = find_hot_keys(used, "word", fans_out=True)
-        weighed = salted_join(used, self.evidence, "word", hot, spread="_text")
-        scores = weighed.groupBy("_text", "label").agg(F.expr("sum(count * weight) AS score"))
-        return top_per_group(scores, ["_text"], [F.desc("score"), "label"]).drop("score")
+        """The best label of each text from all evidence.
+
+        Common words pair nearly every text with nearly every label. So each block of texts meets
+        each block of labels inside a task, from which only a text's best label is handed on.
+        """
+        texts = _word_lists(used.selectExpr("_text AS asker", "word", "count AS weight"), "asker")
+        vocabulary = texts.rows.select(F.explode("words.word").alias("word")).distinct()
+        labels = _word_lists(lookup(self.evidence, vocabulary, "word", "left_semi"), "label")
+        across = _blocks(labels.metrics["words"])
+        down = max(_blocks(texts.metrics["words"]), _cores(used) // across)
+
+        def tiled(side: Saved, row: Column, column: Column) -> GroupedData:
+            placed = side.rows.select("*", row.alias("row"), column.alias("column"))
+            tile = (F.col("row") * across + F.col("column")).alias("tile")
+            dealt = placed.select(*side.rows.columns, tile).repartitionById(down * across, "tile")
+            return dealt.groupBy("tile")
+
+        asking = tiled(texts, _own_block("asker", down), _every_block(across))
+        offered = tiled(labels, _every_block(down), _own_block("label", across))
+        schema = T.StructType([texts.rows.schema["asker"], labels.rows.schema["label"]])
+        schema = schema.add("score", T.LongType()).toNullable()
+        scores = asking.cogroup(offered).applyInArrow(heaviest_in_tile(), schema)
+        best = save(top_per_group(scores, ["asker"], [F.desc("score"), "label"]).drop("score"))
+        texts.discard()
+        labels.discard()
+        return best.rows
+
+
+def _word_lists(weights: DataFrame, owner: str) -> Saved:
+    lists = weights.groupBy(owner).agg(F.collect_list(F.struct("word", "weight")).alias("words"))
+    return save(lists, words=F.sum(F.size("words")))
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _blocks(words: int | None) -> int:
+    return math.ceil((words or 1) / _WORDS_PER_BLOCK)
+
+
+def _own_block(owner: str, blocks: int) -> Column:
+    return F.pmod(F.hash(owner), F.lit(blocks))
+
+
+def _every_block(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
 def fit_wording(examples: DataFrame, text: str, label: str) -> WordingModel:

@@ -1,14 +1,17 @@
-"""Ranking one block of small sets against another by overlap, inside a task."""
+"""Ranking one block of small sets against another, inside a task."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 BEST_IN_TILE = "asker long, other long, shared long"
 _ASKERS_AT_ONCE = 256
+# A word that one label in this many has is faster to add as a whole row.
+_DENSE_FROM = 8
 
 
 def best_in_tile(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -45,3 +48,46 @@ def best_in_tile(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         )
 
     return rank
+
+
+def heaviest_in_tile() -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that finds the `label` of greatest `score` for each `asker` that shares a word.
+
+    Both sides have `words`, a list of `word` and `weight`, and a score is their scalar product.
+    Weights are whole and not negative. Ties go to the smaller label. Only one asker's scores exist
+    at a time. Like `best_in_tile`, the function is self-contained.
+    """
+
+    def rank(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        offered = offered.sort_by("label")
+        asks, offers = (side["words"].combine_chunks() for side in (asking, offered))
+        entries, wanted = offers.flatten(), asks.flatten()
+        coded = pa.concat_arrays([entries.field("word"), wanted.field("word")]).dictionary_encode()
+        codes, asked = np.split(coded.indices.to_numpy(), [len(entries)])
+        order = np.argsort(codes, stable=True)
+        starts = np.searchsorted(codes[order], np.arange(len(coded.dictionary) + 1)).tolist()
+        holders = offers.value_parent_indices().to_numpy()[order]
+        weights, counts = entries.field("weight").to_numpy()[order], wanted.field("weight")
+        dense = {}
+        for word in np.flatnonzero(np.diff(starts) * _DENSE_FROM > len(offered)).tolist():
+            span = slice(starts[word], starts[word + 1])
+            dense[word] = np.zeros(len(offered), np.int64)
+            dense[word][holders[span]] = weights[span]
+
+        found, bounds = [], [0, *np.cumsum(asks.value_lengths().to_numpy()).tolist()]
+        for asker, (start, stop) in enumerate(pairwise(bounds)):
+            scores, words = np.zeros(len(offered), np.int64), asked[start:stop].tolist()
+            for word, count in zip(words, counts[start:stop].to_numpy().tolist()):
+                if word in dense:
+                    scores += dense[word] if count == 1 else count * dense[word]
+                else:
+                    span = slice(starts[word], starts[word + 1])
+                    scores[holders[span]] += count * weights[span]
+            if firsts := [starts[word] for word in words if starts[word] < starts[word + 1]]:
+                best = scores.argmax()
+                found.append((asker, best if scores[best] else holders[firsts].min(), scores[best]))
+        askers, labels, best = np.array(found, np.int64).reshape(-1, 3).T
+        columns = [asking["asker"].take(askers), offered["label"].take(labels), best]
+        return pa.table(columns, ["asker", "label", "score"])
+
+    return rank

@@ -106,14 +106,34 @@ def plan_of(result: DataFrame) -> str:
 
 def rows_made_by(result: DataFrame, operator: str) -> int:
     """Run a query, and count the rows that came out of the operators with this in their name."""
+    return _total(result, "numOutputRows", lambda kind: operator in kind)
 
+
+def rows_shuffled(result: DataFrame) -> int:
+    """Run a query, and count the rows that its shuffles wrote."""
+    return _total(result, "shuffleRecordsWritten", lambda kind: kind == "Exchange")
+
+
+def watch_saves(monkeypatch, module, measure: Callable[[DataFrame], object]) -> list:
+    """A list that gains `measure(rows)` for all rows that a module saves."""
+    seen, save = [], module.save
+
+    def watched(rows: DataFrame, **metrics):
+        seen.append(measure(rows))
+        return save(rows, **metrics)
+
+    monkeypatch.setattr(module, "save", watched)
+    return seen
+
+
+def _total(result: DataFrame, metric: str, counts: Callable[[str], bool]) -> int:
     def count(node) -> int:
         kind, metrics, children = node.nodeName(), node.metrics(), node.children()
         if kind == "AdaptiveSparkPlan":
             return count(node.executedPlan())
         if kind.endswith("QueryStage"):
             return count(node.plan())
-        own = metrics.apply("numOutputRows").value() if operator in kind else 0
+        own = metrics.apply(metric).value() if counts(kind) else 0
         return own + sum(count(children.apply(place)) for place in range(children.size()))
 
     result.collect()
