@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import Any
 
@@ -21,6 +22,7 @@ from logweave.operators.assign import random_assign
 from logweave.operators.changes import KeySpans, key_spans
 from logweave.operators.constraints import rows_with_nulls
 from logweave.operators.shaping import drop_null_rows, fan_out, text_columns
+from logweave.operators.skew import TASK, Dealer, find_hot_keys
 from logweave.schemas import QUESTION_BANK, TEXT
 
 
@@ -97,18 +99,27 @@ class EdgeLoad(Load):
     ):
         self.name, self.shape, self.source, self.target = name, shape, source, target
         self.needs, self.edge_types = needs, (shape.name,)
-        self._merge = merge_edges_undirected if undirected else merge_edges
+        self.undirected = undirected
 
     def additions(self, graph: Graph, feed: Feed) -> Additions:
         rows = feed.text(self.name, *self.shape.columns.values(), self.source[1], self.target[1])
         linked, rejected = self.shape.complete(rows), rows_with_nulls(rows, self.shape.required)
-        for end, (label, column) in ((SOURCE, self.source), (TARGET, self.target)):
-            linked = resolve_endpoint(linked, graph, end, label, column)
-            rejected = require_parent(rejected, graph, label, column)
-        candidates = fan_out(linked, self.shape.edge())
-        edges = self._merge(graph, candidates, self.edge_types, **_promises(self.shape, feed, rows))
+        dealer = self._dealer(graph, feed, linked)
+        linked = resolve_endpoint(linked, graph, SOURCE, *self.source)
+        linked = resolve_endpoint(linked, graph, TARGET, *self.target, dealer)
+        for end in (self.source, self.target):
+            rejected = require_parent(rejected, graph, *end)
+        candidates = fan_out(linked, self.shape.edge() | ({TASK: TASK} if dealer else {}))
+        merge = merge_edges_undirected if self.undirected else partial(merge_edges, dealer=dealer)
+        edges = merge(graph, candidates, self.edge_types, **_promises(self.shape, feed, rows))
         return Additions(edges=edges, rejected=rejected)
 
+    def _dealer(self, graph: Graph, feed: Feed, rows: DataFrame) -> Dealer | None:
+        """A whole snapshot meets the stored edges in the tasks in which it finds its targets."""
+        if self.undirected or not feed.snapshots or self.shape.name not in graph.edge_types():
+            return None
+        return Dealer(TARGET.id, SOURCE.id, find_hot_keys(rows, self.target[1]))
+
 
 def _promises(shape: Shape, feed: Feed, rows: DataFrame) -> dict[str, Any]:
     """What a merge may rely on if the elements carry the ids of their rows."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logweave.graph.model import End, Graph
 from logweave.operators.shaping import drop_null_rows
-from logweave.operators.skew import lookup, with_parent
+from logweave.operators.skew import Dealer, lookup, with_parent
 
 
 def match_nodes(graph: Graph, label: str, /, **properties: str) -> DataFrame:
@@ -28,9 +28,15 @@ def as_end(nodes: DataFrame, end: End) -> DataFrame:
     return nodes.select("label", "key", "id").toDF(*end)
 
 
-def resolve_endpoint(rows: DataFrame, graph: Graph, end: End, label: str, column: str) -> DataFrame:
-    """Join each row to every node of `label` whose id is in `column`. No match drops the row."""
-    return lookup(rows.withColumn(end.id, F.col(column)), as_end(graph.nodes(label), end), end.id)
+def resolve_endpoint(
+    rows: DataFrame, graph: Graph, end: End, label: str, column: str, dealer: Dealer | None = None
+) -> DataFrame:
+    """Join each row to every node of `label` whose id is in `column`. No match drops the row.
+
+    A `dealer`, whose key is this end's id, decides in which tasks the joined rows lie.
+    """
+    named, nodes = rows.withColumn(end.id, F.col(column)), as_end(graph.nodes(label), end)
+    return dealer.join(named, nodes) if dealer else lookup(named, nodes, end.id)
 
 
 def resolve_polymorphic(

@@ -15,6 +15,7 @@ from logweave.functions.sql_text import FINGERPRINT_BYTES, NO_TEXT, literal, quo
 from logweave.graph.model import Graph, Shape
 from logweave.operators.ranking import top_per_group
 from logweave.operators.shaping import fan_out
+from logweave.operators.skew import TASK, Dealer
 
 
 def merge_nodes(
@@ -38,9 +39,16 @@ def merge_edges(
     types: Sequence[str],
     distinct: bool = False,
     near: Column | str = "true",
+    dealer: Dealer | None = None,
 ) -> DataFrame:
-    """Like `merge_nodes`, for edges."""
-    return _missing(candidates, _where(graph.edges(*types), near), distinct)
+    """Like `merge_nodes`, for edges.
+
+    If a `dealer` has dealt the candidates by their ends' ids, the stored keys are sent to them.
+    """
+    stored = _where(graph.edges(*types), near)
+    if dealer:
+        return _missing(candidates, dealer.deal(stored), distinct, TASK).drop(TASK)
+    return _missing(candidates, stored, distinct)
 
 
 def merge_edges_undirected(
@@ -65,10 +73,11 @@ def _where(stored: DataFrame, near: Column | str) -> DataFrame:
     return padded.where(near)
 
 
-def _missing(candidates: DataFrame, stored: DataFrame, distinct: bool) -> DataFrame:
+def _missing(candidates: DataFrame, stored: DataFrame, distinct: bool, *beside: str) -> DataFrame:
     """Repeats collapse before the shuffle, and of the stored side only the keys are read."""
-    unique = candidates if distinct else candidates.dropDuplicates(["key"])
-    return unique.join(stored.select("key"), "key", "left_anti").select(*candidates.columns)
+    on = [*beside, "key"]
+    unique = candidates if distinct else candidates.dropDuplicates(on)
+    return unique.join(stored.select(*on), on, "left_anti").select(*candidates.columns)
 
 
 def created_identity(run: int, row_key: Sequence[str]) -> list[str]:

@@ -82,16 +82,20 @@ MANIFEST: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
-def stage_export(exports: Store, name: str, rows: DataFrame) -> Staged:
+def stage_export(exports: Store, name: str, rows: DataFrame, compression: str = "none") -> Staged:
     """Write rows as a CSV folder that will take the place of any earlier export of that name."""
-    return exports.stage(name, rows, replace=True, format="csv")
+    return exports.stage(name, rows, replace=True, format="csv", csv_compression=compression)
 
 
-def export_snapshots(logs: Tables, exports: Store, names: Iterable[str] = MANIFEST) -> None:
+def export_snapshots(
+    logs: Tables, exports: Store, names: Iterable[str] = MANIFEST, compression: str = "none"
+) -> None:
     """Write the exports of the manifest, and replace the earlier ones with all of them at once."""
-    written = side_by_side(
-        logs.spark, lambda name: stage_export(exports, name, MANIFEST[name](logs)), names
-    )
+
+    def stage(name: str) -> Staged:
+        return stage_export(exports, name, MANIFEST[name](logs), compression)
+
+    written = side_by_side(logs.spark, stage, names)
     exports.commit(*written)
     exports.sweep()
     for export in written:

@@ -65,14 +65,15 @@ class GraphTask:
     def run(self, warehouse: Warehouse, logs: Tables | None = None, resume: bool = True) -> None:
         """Export the warehouse's logs, or the given ones, and load the graph from those files.
 
-        A stopped run of the same task is finished instead, from the exports already stored.
+        The exports are gzipped, which costs no parallelism, since their files cannot be split
+        anyway. A stopped run of the same task is finished instead, from the exports already stored.
         """
         graph, exports, loads = warehouse.graph, warehouse.exports, self.loads()
         if not (resume and unfinished_loads(graph, self.task, loads)):
             if self.task == REBUILD:
                 graph.reset()
             names = [load.name for load in self.entity_loads]
-            export_snapshots(logs or warehouse.tables(), exports, names)
+            export_snapshots(logs or warehouse.tables(), exports, names, compression="gzip")
 
         def parse(name: str) -> DataFrame:
             if name == BankLoad.name:
