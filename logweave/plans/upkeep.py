@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from logweave.operators.changes import diff_by_key, upsert_by_key
 from logweave.operators.ranking import top_per_group
-from logweave.operators.skew import flag_parent, lookup
+from logweave.operators.shaping import union_all
+from logweave.operators.skew import find_hot_keys, flag_parent, salted_join
 from logweave.operators.snapshots import latest_snapshot
 from logweave.operators.versions import drop_repeats
 from logweave.parallel import side_by_side
@@ -88,8 +89,8 @@ class AnsweredAttempts:
 
     def __init__(self, store: Store):
         self.store = store
-        self._attempts = LayeredTable(store, "current_attempts", latest_snapshot)
-        self._answers = LayeredTable(store, "current_answers", latest_snapshot)
+        self._attempts = LayeredTable(store, "current_attempts", latest_snapshot, one_per_key=True)
+        self._answers = LayeredTable(store, "current_answers", latest_snapshot, one_per_key=True)
         self._uses = LayeredTable(store, "answer_uses", DataFrame.distinct, "answer_id")
         self._joined = LayeredTable(store, "answered_attempts", _newest_pairs)
 
@@ -114,12 +115,18 @@ class AnsweredAttempts:
         layers = side_by_side(self.store.spark, lambda side: side.stage(sides[side]), sides)
         self.store.commit(*chain.from_iterable(layers))
 
-        affected = save(self._attempts.rows_for(ids))
-        texts = self._answers.rows_for(affected.rows.selectExpr("answer_id AS id")).selectExpr(
+        ids = save(ids)
+        affected = save(self._attempts.rows_for(ids.rows))
+        ids.discard()
+        answered = affected.rows.where("answer_id IS NOT NULL")
+        texts = self._answers.rows_for(answered.selectExpr("answer_id AS id")).selectExpr(
             "id AS answer_id", "sync_id AS answer_sync_id", "writing"
         )
-        new = lookup(affected.rows, texts, "answer_id", "left").drop("answer_id")
+        # The texts are the bulk of the data, and this join takes them as they are already dealt.
+        hot = find_hot_keys(answered, "answer_id")
+        joined = salted_join(answered, texts, "answer_id", hot, "sync_id", "left")
+        new = union_all([joined, affected.rows.where("answer_id IS NULL")]).drop("answer_id")
         known = self._joined.name in self.store
         old = self._joined.rows_for(affected.rows) if known else new.limit(0)
-        staged = self._joined.stage(new)
+        staged = self._joined.stage(new, resolved=True)
         return Refresh(staged, old, self.store.read_staged(staged[-1]), affected)

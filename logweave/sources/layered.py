@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweave.operators.changes import key_spans, with_keys_of
 from logweave.sources.store import Staged, Store
@@ -20,12 +21,15 @@ class LayeredTable:
     `resolve` must work key by key, and give the same rows however its input was reduced before.
     Once four layers of similar size have gathered they are merged, so a row is rewritten only
     logarithmically often and a reader meets only logarithmically many layers.
+
+    `one_per_key` promises that `resolve` leaves one row of each key, so that no key is hot.
     """
 
     store: Store
     name: str
     resolve: Callable[[DataFrame], DataFrame]
     key: str = "id"
+    one_per_key: bool = False
 
     def read(self) -> DataFrame:
         return self.resolve(self.store.read(self.name))
@@ -33,20 +37,32 @@ class LayeredTable:
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The rows with the given keys, null included. Pages of other keys are not read."""
         near = self.store.read(self.name).where(key_spans(keys, self.key).cover(self.key))
-        return self.resolve(with_keys_of(near, keys, self.key))
+        if not self.one_per_key:
+            return self.resolve(with_keys_of(near, keys, self.key))
+        # Unlike one that matches nulls, a plain join leaves the rows dealt as `resolve` needs them.
+        named = near.join(keys.select(self.key).distinct(), self.key, "left_semi")
+        found = self.resolve(named.select(*near.columns))
+        is_null = F.isnull(self.key)
+        if keys.where(is_null).isEmpty():
+            return found
+        unnamed = with_keys_of(near.where(is_null), keys.where(is_null), self.key)
+        return found.unionByName(self.resolve(unnamed))
+
+    def stage(self, batch: DataFrame, resolved: bool = False) -> list[Staged]:
+        """Write the batch as a new layer, and merge the tiers that earlier batches have filled.
 
-    def stage(self, batch: DataFrame) -> list[Staged]:
-        """Write the batch as a new layer, and merge the tiers that earlier batches have filled."""
+        `resolved` promises that `resolve` would leave the batch as it is, which spares a shuffle.
+        """
         full = [
             tier
             for tier in self.store.parts(self.name)
             if len(self.store.paths(self.name, [tier])) >= LAYERS_PER_TIER
         ]
-        merged = [self._layer(self.store.read(self.name, full), replacing=full)] if full else []
-        return [*merged, self._layer(batch)]
+        merged = [self._layer(self.resolve(self.store.read(self.name, full)), full)] if full else []
+        return [*merged, self._layer(batch if resolved else self.resolve(batch))]
 
     def _layer(self, rows: DataFrame, replacing: Sequence[str] = ()) -> Staged:
-        staged = self.store.stage(self.name, self.resolve(rows).sortWithinPartitions(self.key))
+        staged = self.store.stage(self.name, rows.sortWithinPartitions(self.key))
         tier = str(staged.count.bit_length() // 2)
         folders = {tier: folder for folder in staged.folders.values()}
         return replace(staged, folders=folders, replace=replacing)
