@@ -10,6 +10,7 @@ Where that would take or leave too many pairs, all holders are handed on as one
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -22,15 +23,15 @@ from pyspark.sql import functions as F
 from logweave.llm import arrays
 from logweave.llm.alignment import ROUNDING
 from logweave.llm.collisions import RECORDS_AT_ONCE, pooled
-from logweave.llm.tasks import Batches, Columns, group_count, per_group, per_task
+from logweave.llm.tasks import Batches, Columns, group_count, per_group, per_task, settle
 
-# These four decide how the work is done, never which sequences meet a similar one.
-SAMPLED_ROWS = 10_000
+# These three decide how the work is done, never which sequences meet a similar one.
 CROWD_IN_POOL = 128
 CROWD_IN_GROUP = 4096
 PAIRS_PER_HOLDER = 8
 
 _CELLS = 1 << 20
+_STRETCHES = 64
 _HALVINGS = 3
 # From this length on, 64 parities say little, so prefixes are lengthened to share two bigrams.
 _LONG = 32
@@ -76,22 +77,38 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (_CELLS - 1)
 
 
-def _commonness(rows: DataFrame, spell: Speller) -> tuple[np.ndarray, float]:
-    """Estimates of the elements' logarithmic frequencies by cell, and of their total number."""
+def _commonness(rows: DataFrame, spell: Speller) -> tuple[np.ndarray, int]:
+    """The logarithmic frequencies, by cell, of the elements of all rows, and their total number."""
 
-    def count(batches: Batches) -> Iterator[Columns]:
+    def count(batches: Batches) -> np.ndarray:
         counts = np.zeros(_CELLS, np.int64)
         for spelled in spell(batches):
             np.add.at(counts, _cells(_padded(*spelled)), 1)
-        yield {"cell": np.flatnonzero(counts), "count": counts[counts > 0]}
-
-    share = min(1.0, SAMPLED_ROWS / max(rows.count(), 1))
-    counted = per_task(rows.sample(share, seed=0), count, "cell long, count long")
-    totals = counted.groupBy("cell").sum("count").toArrow()
-    cells, counts = (column.to_numpy() for column in totals.columns)
-    commonness = np.zeros(_CELLS, np.uint8)
-    commonness[cells] = np.minimum(4 * np.log2(2 * counts + 1), 127)
-    return commonness, counts.sum() / share
+        return counts
+
+    counts = _summed(rows, count)
+    return np.minimum(4 * np.log2(2 * counts + 1), 127).astype(np.uint8), counts.sum()
+
+
+def _summed(rows: DataFrame, count: Callable[[Batches], np.ndarray]) -> np.ndarray:
+    """Add up, stretch by stretch, the counters of fixed number that each task fills."""
+
+    def cut(batches: Batches) -> Iterator[Columns]:
+        stretches = np.array_split(count(batches), _STRETCHES)
+        yield {"group": np.arange(_STRETCHES), "counts": [part.tobytes() for part in stretches]}
+
+    def add(groups: Batches) -> Iterator[Columns]:
+        totals = defaultdict(int)
+        for batch in groups:
+            for group, counts in zip(batch["group"], batch["counts"]):
+                totals[group.as_py()] += np.frombuffer(counts.as_buffer(), np.int64)
+        yield {"group": list(totals), "counts": [total.tobytes() for total in totals.values()]}
+
+    schema = "group long, counts binary"
+    summed = settle(per_task(per_task(rows, cut, schema).repartition("group"), add, schema))
+    packed = b"".join(counts for _, counts in sorted(summed.rows.collect()))
+    summed.discard()
+    return np.frombuffer(packed, np.int64) if packed else count([])
 
 
 def _disjoint(chosen: np.ndarray, bounds: np.ndarray) -> np.ndarray:
