@@ -117,7 +117,7 @@ def _spell_out_lines(batch: pa.RecordBatch) -> Columns:
 def _repeated_lines(texts: DataFrame, threshold: float) -> DataFrame:
     """Per `doc_id`, the `numbers` of the lines that are not the first of their connected group."""
     # This has the largest shuffle, so it runs while nothing else takes up disk.
-    candidates = settle(prefix_buckets(texts, _worded_lines, threshold))
+    candidates = prefix_buckets(texts, _worded_lines, threshold)
     schema = "doc_id long, line int, first_in_document int, digest long, signature binary"
     signed = per_slice(texts, _sign_lines, schema, _SLICE_BYTES)
     occurrences = settle(signed.withColumn("check", F.xxhash64("signature")))

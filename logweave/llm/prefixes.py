@@ -4,14 +4,17 @@ All bigrams are put in one order, rare ones first. A sequence's prefix is its bi
 point where more of them are disjoint than edits are allowed. An edit breaks at most one of these,
 so of two similar sequences, the one whose prefix ends earlier has a bigram that is in both.
 
-Most holders of a bigram are unlike, and are told apart by lower bounds on their edit distance.
+Most holders of a bigram are unlike, and their pairs grow with the square of the corpus. So they are
+told apart in the task where they meet, by lower bounds on their edit distance. The strongest is from
+a bitmap of parities, in which an edit flips two bits at most; it is wider for longer sequences.
 Where that would take or leave too many pairs, all holders are handed on as one bucket instead.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -22,8 +25,10 @@ from pyspark.sql import functions as F
 
 from logweave.llm import arrays
 from logweave.llm.alignment import ROUNDING
-from logweave.llm.collisions import RECORDS_AT_ONCE, pooled
+from logweave.llm.collisions import RECORDS_AT_ONCE
 from logweave.llm.tasks import Batches, Columns, group_count, per_group, per_task, settle
+from logweave.operators.shaping import union_all
+from logweave.sources.scratch import Saved
 
 # These three decide how the work is done, never which sequences meet a similar one.
 CROWD_IN_POOL = 128
@@ -32,40 +37,65 @@ PAIRS_PER_HOLDER = 8
 
 _CELLS = 1 << 20
 _STRETCHES = 64
+# A bigram in a cell with this many times the mean count is frequent, however rare its elements.
+_FREQUENT = 2
 _HALVINGS = 3
-# From this length on, 64 parities say little, so prefixes are lengthened to share two bigrams.
+# From this length on, prefixes are lengthened to share two bigrams.
 _LONG = 32
 _CLIPPED = np.iinfo(np.uint16).max
+# A bitmap needs over a bit per element. These are its lanes of 64 bits, up to each length.
+# The longest sequences have none, since each of their many records would have to carry it.
+_LANES = np.array([1, 2, 4, 8, 16, 0])
+_LANES_UP_TO = (32, 88, 208, 448, 1280)
+# Bigrams are searched in turns, each of which shuffles at most this many numbers per record of all.
+_NUMBERS_PER_TURN = 3
 # A record's address is 32 bits of its bigram, then 16 each of its sequence's length and its place.
-_ADDRESS, _DIGEST, _PARITIES, _BUCKET = range(4)
+_ADDRESS, _DIGEST, _PARITIES, _BUCKET = 0, 1, 2, -1
 _UNFILTERED = -1
+_SPREAD = -1
 
 Speller = Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
-def prefix_buckets(rows: DataFrame, spell: Speller, threshold: float) -> DataFrame:
+def prefix_buckets(rows: DataFrame, spell: Speller, threshold: float) -> Saved:
     """Distinct rows of `key` and `digest`; two different but similar sequences share a key.
 
     `spell` turns rows, which have a unique `doc_id`, into the hashes and bounds of non-empty
     sequences. These are named by `arrays.digests`.
     """
     commonness, elements = _commonness(rows, spell)
-    groups = group_count(rows, elements / 2 / RECORDS_AT_ONCE)
+    width = elements @ (_PARITIES + _LANES) / max(elements.sum(), 1)
+    turns = max(1, math.ceil(width / _NUMBERS_PER_TURN))
+    groups = group_count(rows, elements.sum() / 2 / turns / RECORDS_AT_ONCE)
 
-    def deal(batches: Batches) -> Iterator[Columns]:
-        parts = (_records(*spelled, commonness, threshold, groups) for spelled in spell(batches))
-        for pool in pooled(parts):
-            yield from _deal(pool, groups)
-
-    # In a fixed order, a task that is run again packs the same blocks.
-    ordered = rows.sortWithinPartitions("doc_id")
-    blocks = per_task(ordered, deal, "group long, crowded boolean, records binary")
-    met = per_group(blocks, partial(_meetings, threshold), "one long, digest long, needed byte")
-    met = met.groupBy("one", "digest", "needed").count().where("count >= needed")
+    def deal(turn: int, batches: Batches) -> Iterator[Columns]:
+        pools, size = defaultdict(list), 0
+        for spelled in spell(batches):
+            for records in _records(*spelled, commonness, threshold, groups, turn, turns):
+                pools[records.shape[1]].append(records)
+                size += len(records)
+            if size >= RECORDS_AT_ONCE:
+                yield from _deal_all(pools.values(), groups)
+                pools, size = defaultdict(list), 0
+        yield from _deal_all(pools.values(), groups)
+
+    def search(turn: int) -> Saved:
+        # In a fixed order, a task that is run again packs the same blocks.
+        ordered = rows.sortWithinPartitions("doc_id")
+        blocks = per_task(ordered, partial(deal, turn), "group long, lanes byte, records binary")
+        met = per_group(blocks, partial(_meetings, threshold), "one long, digest long, needed byte")
+        return settle(met.groupBy("one", "digest", "needed").count())
+
+    searches = [search(turn) for turn in range(turns)]
+    met = union_all(found.rows for found in searches).groupBy("one", "digest", "needed")
+    met = met.agg(F.sum("count").alias("count")).where("count >= needed")
     whole = F.col("needed") == 0
     key = F.when(whole, F.col("one")).otherwise(F.xxhash64("one", "digest"))
     members = F.when(whole, F.array("digest")).otherwise(F.array("one", "digest"))
-    return met.select(key.alias("key"), F.explode(members).alias("digest"))
+    buckets = settle(met.select(key.alias("key"), F.explode(members).alias("digest")))
+    for found in searches:
+        found.discard()
+    return buckets
 
 
 def _padded(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -77,17 +107,28 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (_CELLS - 1)
 
 
-def _commonness(rows: DataFrame, spell: Speller) -> tuple[np.ndarray, int]:
-    """The logarithmic frequencies, by cell, of the elements of all rows, and their total number."""
+def _commonness(rows: DataFrame, spell: Speller) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithmic frequencies by cell, and the number of elements by `_LANES`, from all rows.
+
+    The first row of frequencies is of the elements. The second is of the frequent bigrams, such as
+    those of a much quoted passage, and puts them behind all others.
+    """
 
     def count(batches: Batches) -> np.ndarray:
-        counts = np.zeros(_CELLS, np.int64)
-        for spelled in spell(batches):
-            np.add.at(counts, _cells(_padded(*spelled)), 1)
+        counts = np.zeros(2 * _CELLS + len(_LANES), np.int64)
+        singles, bigrams, elements = np.split(counts, [_CELLS, 2 * _CELLS])
+        for hashes, bounds in spell(batches):
+            lengths, padded = np.diff(bounds), _padded(hashes, bounds)
+            np.add.at(singles, _cells(padded), 1)
+            np.add.at(bigrams, _cells(arrays.gram_hashes(padded, 2)), 1)
+            np.add.at(elements, np.searchsorted(_LANES_UP_TO, lengths), lengths)
         return counts
 
-    counts = _summed(rows, count)
-    return np.minimum(4 * np.log2(2 * counts + 1), 127).astype(np.uint8), counts.sum()
+    singles, bigrams, elements = np.split(_summed(rows, count), [_CELLS, 2 * _CELLS])
+    commonness = np.minimum(4 * np.log2(2 * np.stack([singles, bigrams]) + 1), 127)
+    frequent = bigrams > _FREQUENT * bigrams.mean() + PAIRS_PER_HOLDER
+    commonness[1] = frequent * (commonness[1] + 256)
+    return commonness.astype(np.uint16), elements
 
 
 def _summed(rows: DataFrame, count: Callable[[Batches], np.ndarray]) -> np.ndarray:
@@ -137,16 +178,32 @@ def _prefixes(ranks: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> np.n
     return first(enough)
 
 
+def _parities(hashes: np.ndarray, lengths: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+    """The sequences' bitmaps, end to end. Each element flips one bit in one of the `lanes`."""
+    bounds = arrays.bounds_of(lanes)
+    lane = np.repeat(bounds[:-1], lengths) + (hashes.view(np.int64) & np.repeat(lanes - 1, lengths))
+    bitmaps = np.zeros(bounds[-1], np.uint64)
+    np.bitwise_xor.at(bitmaps, lane, np.uint64(1) << (hashes >> 58))
+    return bitmaps.view(np.int64)
+
+
 def _records(
-    hashes: np.ndarray, bounds: np.ndarray, commonness: np.ndarray, threshold: float, groups: int
-) -> np.ndarray:
-    """One record for each bigram in the prefix of each distinct sequence."""
+    hashes: np.ndarray,
+    bounds: np.ndarray,
+    commonness: np.ndarray,
+    threshold: float,
+    groups: int,
+    turn: int,
+    turns: int,
+) -> Iterator[np.ndarray]:
+    """A record for each of this turn's bigrams in each distinct sequence's prefix, by width."""
     if not len(hashes):
-        return np.empty((0, 4), np.int64)
+        return
     lengths, padded = np.diff(bounds), _padded(hashes, bounds)
     grams, gram_bounds = arrays.gram_hashes(padded, 2), arrays.bounds_of(lengths + 1)
-    common = commonness[_cells(padded)]
-    ranks = (common[:-1] + common[1:]).astype(np.int64) << 24 | (grams >> 40).view(np.int64)
+    common = commonness[0].take(_cells(padded))
+    levels = np.maximum(common[:-1] + common[1:], commonness[1].take(_cells(grams)))
+    ranks = levels.astype(np.int64) << 23 | (grams >> 41).view(np.int64)
     # The longest partner allows the most edits.
     edits = (((1 - threshold) * lengths + ROUNDING) / max(threshold, ROUNDING)).astype(np.int64)
     wanted = np.maximum(edits, 0) + 1 + (lengths >= _LONG)
@@ -157,18 +214,32 @@ def _records(
     searched[np.unique(digests, return_index=True)[1]] = True
     searched &= edits > 0
     taken = np.flatnonzero(chosen & np.repeat(searched, lengths + 1))
+    taken = taken[grams[taken].astype(np.uint32) % turns == turn]
     owners, grams = arrays.owners_of(np.searchsorted(taken, gram_bounds)), grams[taken]
     buckets = ((grams >> 32) % groups << 32 | grams & 0xFFFFFFFF).view(np.int64)
     places = np.minimum(taken - gram_bounds[owners], _CLIPPED)
     addresses = buckets << 32 | np.minimum(lengths, _CLIPPED)[owners] << 16 | places
-    parities = np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> 58), bounds[:-1]).view(np.int64)
-    records = np.column_stack([addresses, digests[owners], parities[owners], buckets])
+    lanes = _LANES[np.searchsorted(_LANES_UP_TO, lengths)]
+    filled = np.maximum(lanes, 1)
+    parities, starts = _parities(hashes, lengths, filled), arrays.bounds_of(filled)
+    for count in np.unique(lanes):
+        alike = np.flatnonzero(lanes[owners] == count)
+        holders = owners[alike]
+        bitmaps = parities[starts[holders, None] + np.arange(count)]
+        yield np.column_stack([addresses[alike], digests[holders], bitmaps, buckets[alike]])
 
     # At a low threshold, edits can break all bigrams. Such sequences share one more bucket.
-    breakable = digests[searched & (_disjoint(chosen, gram_bounds) < wanted)]
-    unfiltered = np.full((len(breakable), 4), _UNFILTERED)
-    unfiltered[:, _DIGEST] = breakable
-    return np.concatenate([records, unfiltered])
+    if turn == 0:
+        breakable = digests[searched & (_disjoint(chosen, gram_bounds) < wanted)]
+        unfiltered = np.full((len(breakable), _PARITIES + 1), _UNFILTERED)
+        unfiltered[:, _DIGEST] = breakable
+        yield unfiltered
+
+
+def _deal_all(pools: Iterable[list[np.ndarray]], groups: int) -> Iterator[Columns]:
+    for parts in pools:
+        if len(pool := np.concatenate(parts)):
+            yield from _deal(pool, groups)
 
 
 def _deal(pool: np.ndarray, groups: int) -> Iterator[Columns]:
@@ -185,20 +256,21 @@ def _deal(pool: np.ndarray, groups: int) -> Iterator[Columns]:
     members = np.unique(pool[~sent][:, [_BUCKET, _DIGEST]], axis=0)
     spread = (arrays.mix(*members.T) % groups).astype(np.int64)
     order = np.argsort(spread)
-    yield _blocks(members[order], spread[order], True)
+    yield _blocks(members[order], spread[order], _SPREAD)
 
     markers = starts[(sizes > CROWD_IN_POOL) & filtered[starts]]
     pool[markers, _ADDRESS] = pool[markers, _BUCKET] << 32
     sent[markers] = True
     pool = pool.compress(sent, axis=0)
-    yield _blocks(np.ascontiguousarray(pool[:, :_BUCKET]), pool[:, _BUCKET] >> 32, False)
+    records = np.ascontiguousarray(pool[:, :_BUCKET])
+    yield _blocks(records, pool[:, _BUCKET] >> 32, records.shape[1] - _PARITIES)
 
 
-def _blocks(records: np.ndarray, groups: np.ndarray, crowded: bool) -> Columns:
+def _blocks(records: np.ndarray, groups: np.ndarray, lanes: int) -> Columns:
     bounds = arrays.run_bounds(groups)
     return {
         "group": groups[bounds[:-1]],
-        "crowded": np.full(len(bounds) - 1, crowded),
+        "lanes": np.full(len(bounds) - 1, lanes, np.int8),
         "records": [records[start:stop].tobytes() for start, stop in pairwise(bounds)],
     }
 
@@ -206,13 +278,13 @@ def _blocks(records: np.ndarray, groups: np.ndarray, crowded: bool) -> Columns:
 def _meetings(threshold: float, groups: Batches) -> Iterator[Columns]:
     """Pairs of digests with how many such meetings are `needed`; at 0, `one` is a whole bucket."""
     for group in groups:
-        flags = group["crowded"].to_numpy(zero_copy_only=False)
-        spread, records = (
-            np.frombuffer(b"".join(group["records"].filter(kind).to_pylist()), np.int64)
-            for kind in (flags, ~flags)
-        )
-        records = _shared(records.reshape(-1, 3))
-        shorter, longer, crowded = _possible_pairs(records, threshold)
+        spread = _unpacked(group, _SPREAD)
+        parts = [_unpacked(group, lanes).reshape(-1, _PARITIES + lanes) for lanes in _LANES]
+        # In place of its bitmap, a record is sorted with the number of its row in its part.
+        heads = [np.column_stack([part[:, :_PARITIES], np.arange(len(part))]) for part in parts]
+        records = _shared(np.concatenate(heads))
+        bitmaps = [part[:, _PARITIES:] for part in parts]
+        shorter, longer, crowded = _possible_pairs(records, bitmaps, threshold)
         buckets = group["group"][0].as_py() << 32 | records[crowded, _ADDRESS] >> 32 & 0xFFFFFFFF
         for keys, digests in (spread.reshape(-1, 2).T, (buckets, records[crowded, _DIGEST])):
             yield {"one": keys, "digest": digests, "needed": np.zeros(len(keys), np.int8)}
@@ -221,6 +293,11 @@ def _meetings(threshold: float, groups: Batches) -> Iterator[Columns]:
         yield {"one": np.minimum(*ends), "digest": np.maximum(*ends), "needed": needed}
 
 
+def _unpacked(group: pa.RecordBatch, lanes: int) -> np.ndarray:
+    blocks = group["records"].filter(group["lanes"].to_numpy() == lanes)
+    return np.frombuffer(b"".join(blocks.to_pylist()), np.int64)
+
+
 def _shared(records: np.ndarray) -> np.ndarray:
     """The distinct records of bigrams that come more than once, in order of address."""
     order = np.argsort(records[:, _ADDRESS].copy())
@@ -231,11 +308,23 @@ def _shared(records: np.ndarray) -> np.ndarray:
     return records.take(arrays.run_bounds(records[:, _ADDRESS], records[:, _DIGEST])[:-1], axis=0)
 
 
+def _folded(
+    bitmaps: list[np.ndarray], kinds: np.ndarray, rows: np.ndarray, lanes: int
+) -> np.ndarray:
+    """Each `bitmaps[kind][row]` as it would be with only so many lanes, lane by lane."""
+    folded = np.zeros((lanes, len(rows)), np.int64)
+    for kind in np.unique(kinds):
+        alike = np.flatnonzero(kinds == kind)
+        for lane, bits in enumerate(bitmaps[kind][rows[alike]].T):
+            folded[lane % lanes, alike] ^= bits
+    return folded.view(np.uint64)
+
+
 def _possible_pairs(
-    records: np.ndarray, threshold: float
+    records: np.ndarray, bitmaps: list[np.ndarray], threshold: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Both ends of the pairs that no bound rules out, and which records are in crowds instead."""
-    addresses, digests, parities = np.ascontiguousarray(records.T)
+    addresses, digests, rows = np.ascontiguousarray(records.T)
     lengths, places = ((addresses >> shift & _CLIPPED).astype(np.int32) for shift in (16, 0))
     limits = ((1 - threshold) * lengths + ROUNDING).astype(np.int32)
     limits[lengths == _CLIPPED] = 2 * _CLIPPED
@@ -247,17 +336,25 @@ def _possible_pairs(
     room = PAIRS_PER_HOLDER * sizes
     room[(sizes > CROWD_IN_GROUP) | (lengths[bounds[:-1]] == 0)] = -1
 
-    shorter, step, found = np.arange(len(records)), 1, [np.empty((2, 0), np.int64)]
-    while len(shorter):
-        shorter = shorter[(shorter + step < stops[shorter]) & (room[buckets[shorter]] >= 0)]
-        longer = shorter + step
-        gap, shift = lengths[longer] - lengths[shorter], places[longer] - places[shorter]
-        flipped = np.bitwise_count((parities[shorter] ^ parities[longer]).view(np.uint64))
-        least_edits = np.maximum(abs(shift) + abs(gap - shift), (flipped + gap) // 2)
-        possible = shorter[least_edits <= limits[longer]]
-        possible = possible[digests[possible] != digests[possible + step]]
-        np.subtract.at(room, buckets[possible], 1)
-        found.append(np.stack([possible, possible + step]))
-        step += 1
+    kinds, found = np.searchsorted(_LANES_UP_TO, lengths), [np.empty((2, 0), np.int64)]
+    has_bitmap = _LANES[kinds] > 0
+    for kind in np.unique(kinds):
+        shorter, step = np.flatnonzero(kinds == kind), 1
+        reached = (kinds >= kind) & (lengths <= longest[shorter].max()) & (room[buckets] >= 0)
+        parities = _folded(bitmaps, kinds[reached], rows[reached], _LANES[kind])
+        columns = np.cumsum(reached) - 1
+        while len(shorter):
+            shorter = shorter[(shorter + step < stops[shorter]) & (room[buckets[shorter]] >= 0)]
+            longer = shorter + step
+            gap, shift = lengths[longer] - lengths[shorter], places[longer] - places[shorter]
+            aligned = abs(shift) + abs(gap - shift) <= limits[longer]
+            longer, gap = longer[aligned], gap[aligned]
+            ends = (parities.take(columns[longer] - back, axis=1) for back in (0, step))
+            flipped = np.bitwise_count(np.bitwise_xor(*ends)).sum(axis=0, dtype=np.int32)
+            possible = longer[(flipped * has_bitmap[longer] + gap) // 2 <= limits[longer]] - step
+            possible = possible[digests[possible] != digests[possible + step]]
+            np.subtract.at(room, buckets[possible], 1)
+            found.append(np.stack([possible, possible + step]))
+            step += 1
     pairs, crowded = np.concatenate(found, axis=1), room[buckets] < 0
     return *pairs[:, ~crowded[pairs[0]]], crowded
