@@ -4,9 +4,12 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from logweave.llm import prefixes
 from logweave.llm.queries import read_table
 from logweave.sources.scratch import save
 from tests.llm.corpora import prose, reworded, with_clashing_columns
+from tests.llm.test_prefix_counts import DOCUMENTS as WORDS
+from tests.llm.test_prefix_counts import one_word_each, uncounted_words
 from tests.support import frame, rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -55,5 +58,14 @@ def test_a_copy_with_a_few_words_changed_in_every_line_leaves_no_line_behind(spa
     assert rows_of(cleaned, "doc_id", "text") == list(enumerate(texts[: len(originals)]))
 
 
+def test_line_removal_counts_the_words_of_every_document(spark, monkeypatch):
+    counted, count = [], prefixes._commonness
+    monkeypatch.setattr(
+        prefixes, "_commonness", lambda *given: counted.append(count(*given)) or counted[-1]
+    )
+    assert corpus_pipeline.drop_repeated_lines(spark, one_word_each(spark), "").count() == WORDS
+    assert [uncounted_words(commonness) for commonness, _ in counted] == [0]
+
+
 def test_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
