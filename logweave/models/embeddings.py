@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from logweave.algorithms.links import both_ways
 from logweave.graph.model import Graph
-from logweave.operators.shaping import union_all
+from logweave.operators.grid import Grid
+from logweave.operators.shaping import drop_null_rows, union_all
 from logweave.operators.skew import lookup
 from logweave.sources.scratch import save
 
@@ -44,22 +45,31 @@ def embed_nodes(
     """
     axes = [f"x{axis}" for axis in range(size)]
     length = F.expr(f"sqrt(greatest(1D, {' + '.join(f'1D * {axis} * {axis}' for axis in axes)}))")
+    packed = f"array({', '.join(f'int({axis} * scale)' for axis in axes)}) AS vector"
+    unpacked = [f"bigint(vector[{place}]) AS {axis}" for place, axis in enumerate(axes)]
 
     def damped(sums: DataFrame) -> DataFrame:
         scaled = sums.withColumn("scale", _UNIT / (length * F.sqrt("degree")))
-        return scaled.selectExpr("src", *(f"bigint({axis} * scale) AS {axis}" for axis in axes))
+        return scaled.selectExpr("src", "reach", packed)
 
     itself = nodes.selectExpr("node AS src", "node AS dst")
-    steps = save(union_all([both_ways(links), itself]).distinct())
-    degree = F.expr("count(*) AS degree")
+    ends = ("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    named = drop_null_rows(union_all([links, itself]), ["src", "dst"])
+    pairs = save(named.selectExpr(*ends).distinct(), nodes=F.expr("count_if(src = dst)"))
+    steps = both_ways(pairs.rows.where("src != dst")).union(pairs.rows.where("src = dst"))
+    grid = Grid.sized(nodes.sparkSession, ("src", "dst"), pairs.count, pairs.metrics["nodes"], size)
+    # Every link is there both ways, so the bands that a node hears from are those it sends to.
+    facts = (F.expr("count(*) AS degree"), grid.reach("dst"))
+    receiver = F.col("dst").alias("src")
     random = [f"xxhash64({seed:d}, '{axis}', src) AS {axis}" for axis in axes]
-    vectors = save(damped(steps.rows.groupBy("src").agg(degree).selectExpr("*", *random)))
     totals = [F.expr(f"sum({axis}) AS {axis}") for axis in axes]
-    for _ in range(passes):
-        received = lookup(steps.rows, vectors.rows, "src").groupBy(F.col("dst").alias("src"))
-        earlier, vectors = vectors, save(damped(received.agg(degree, *totals)))
-        earlier.discard()
-    steps.discard()
+    with grid.holding(steps) as placed:
+        vectors = save(damped(placed.groupBy(receiver).agg(*facts).selectExpr("*", *random)))
+        for _ in range(passes):
+            sent = grid.attach(placed, vectors.rows, "src").selectExpr("src", "dst", *unpacked)
+            earlier, vectors = vectors, save(damped(sent.groupBy(receiver).agg(*facts, *totals)))
+            earlier.discard()
+    pairs.discard()
     unit = ", ".join(f"float({axis} / length)" for axis in axes)
-    measured = vectors.rows.withColumn("length", length)
+    measured = vectors.rows.selectExpr("src", *unpacked).withColumn("length", length)
     return measured.selectExpr("src AS node", f"array({unit}) AS embedding")
