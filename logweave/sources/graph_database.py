@@ -34,11 +34,11 @@ class Outbox:
 
     Each line of `delivery=<number>/phase=<name>/part-*` is a JSON object with a `statement` and its
     `parameters`. Folders sort in the order in which they must be played. Spark's own writer fills
-    them, from as many tasks as the graph calls for.
+    them, from as many tasks as the graph calls for, with a `compression` such as 'gzip' if given.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._folder = spark, Folder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, compression: str = "none"):
+        self._spark, self._folder, self._compression = spark, Folder(spark, path), compression
         self.name = self._folder.uri().rstrip("/")
         earlier = [name for name in self._folder.names() if name.startswith("delivery=")]
         self.delivery = 1 + max((int(name.partition("=")[2]) for name in earlier), default=0)
@@ -47,7 +47,7 @@ class Outbox:
         path = f"{self._folder.path}/delivery={self.delivery:06d}/phase={phase}"
         head = F.rtrim(F.to_json(F.struct("name", "size", "statement")), F.lit("}"))
         line = F.concat(head, F.lit(',"parameters":{"rows":'), "rows", F.lit("}}"))
-        requests.select(line).write.text(path)
+        requests.select(line).write.text(path, compression=self._compression)
         return self._spark.read.schema(_RECEIPT).json(path)
 
 

@@ -1,3 +1,4 @@
+import gzip
 import json
 import re
 import sys
@@ -83,6 +84,17 @@ def test_the_receipts_cover_the_whole_graph(spark, odd_dir):
     assert delivered == sql_rows(f"FROM ({GRAPH_REBUILD}) WHERE total > 0", odd_dir)
 
 
+def test_a_compressed_outbox_holds_the_same_requests_in_less_room(spark, tmp_path):
+    elements = spark.range(900).selectExpr("'Tag' name", "'S' statement", "to_json(struct(id)) row")
+    written = []
+    for compression in ("none", "gzip"):
+        outbox = Outbox(spark, str(tmp_path / compression), compression)
+        assert rows_of(outbox.send("nodes", in_batches(elements).coalesce(1))) == [("Tag", 900)]
+        written += [file.read_bytes() for file in tmp_path.glob(f"{compression}/*/*/part-*")]
+    plain, packed = written
+    assert gzip.decompress(packed) == plain and 3 * len(packed) < len(plain)
+
+
 def test_batches_are_bounded_in_rows_and_in_size(spark):
     rows = [("Tag", "S", json.dumps(text)) for text in ("a", "b", "c", "long" * 50, "z")]
     batches = in_batches(frame(spark, "name string, statement string, row string", *rows), 3, 100)
