@@ -13,6 +13,7 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.operators.grid import Grid
 from logweave.operators.skew import lookup
 from logweave.parallel import side_by_side
 from logweave.sources.scratch import Saved, save
@@ -49,25 +50,31 @@ def fit_abilities(graded: DataFrame, tolerance: float = 0.04) -> AbilityModel:
     pairs = save(
         graded.groupBy(*_OTHER_SIDE).agg(
             F.expr("count(*) AS attempts"), F.expr("count_if(is_right) AS right_attempts")
-        )
+        ),
+        **{key: F.approx_count_distinct(key) for key in _OTHER_SIDE},
     )
-    guesses = side_by_side(graded.sparkSession, partial(_first_guess, pairs.rows), _OTHER_SIDE)
+    ids = sum(pairs.metrics[key] for key in _OTHER_SIDE)
+    grid = Grid.sized(graded.sparkSession, tuple(_OTHER_SIDE), pairs.count, ids)
+    with grid.holding(pairs.rows) as placed:
+        users, questions = _settled_sides(grid, placed, tolerance)
+    pairs.discard()
+
+    shift = _balancing_shift(users, questions)
+    return AbilityModel(_estimates(users, 1, shift), _estimates(questions, -1, -shift))
+
+
+def _settled_sides(grid: Grid, pairs: DataFrame, tolerance: float) -> list[Saved]:
+    guesses = side_by_side(pairs.sparkSession, partial(_first_guess, grid, pairs), _OTHER_SIDE)
     sides = dict(zip(_OTHER_SIDE, guesses))
     for key in islice(cycle(_OTHER_SIDE), _GIVE_UP_AFTER):
         own, other = sides[key], sides[_OTHER_SIDE[key]]
-        stepped = _newton_step(pairs.rows, key, own, other)
+        stepped = _newton_step(grid, pairs, key, own, other)
         if all((side.metrics["slope"] or 0) <= tolerance for side in (stepped, other)):
             stepped.discard()
-            break
+            return list(sides.values())
         sides[key] = stepped
         own.discard()
-    else:
-        raise ArithmeticError(f"the fit did not settle in {_GIVE_UP_AFTER} steps")
-    pairs.discard()
-
-    users, questions = sides.values()
-    shift = _balancing_shift(users, questions)
-    return AbilityModel(_estimates(users, 1, shift), _estimates(questions, -1, -shift))
+    raise ArithmeticError(f"the fit did not settle in {_GIVE_UP_AFTER} steps")
 
 
 def _logistic(margin: Column) -> Column:
@@ -80,10 +87,12 @@ def _save_side(rows: DataFrame) -> Saved:
     )
 
 
-def _first_guess(pairs: DataFrame, key: str) -> Saved:
+def _first_guess(grid: Grid, pairs: DataFrame, key: str) -> Saved:
     """The log odds of each one's own right answers, drawn towards 0 as the prior would."""
     totals = pairs.groupBy(F.col(key).alias("id")).agg(
-        F.expr("sum(attempts) AS attempts"), F.expr("sum(right_attempts) AS right_attempts")
+        F.expr("sum(attempts) AS attempts"),
+        F.expr("sum(right_attempts) AS right_attempts"),
+        grid.reach(key),
     )
     return _save_side(
         totals.selectExpr(
@@ -101,11 +110,12 @@ def _balancing_shift(own: Saved, other: Saved) -> float:
     return gap / max(own.count + other.count, 1)
 
 
-def _newton_step(pairs: DataFrame, key: str, own: Saved, other: Saved) -> Saved:
+def _newton_step(grid: Grid, pairs: DataFrame, key: str, own: Saved, other: Saved) -> Saved:
     """Move one side, as if both had first been balanced."""
-    other_key = _OTHER_SIDE[key]
-    opposed = lookup(pairs, other.rows.select("id", "value").toDF(other_key, "against"), other_key)
-    joined = lookup(opposed, own.rows.select("id", "value").toDF(key, "value"), key)
+    joined = pairs
+    for end, side, name in ((_OTHER_SIDE[key], other, "against"), (key, own, "value")):
+        values = side.rows.select("id", "value", "reach").toDF(end, name, "reach")
+        joined = grid.attach(joined, values, end)
     shift = _balancing_shift(own, other)
     measured = (
         joined.withColumn("chance", _logistic(F.expr("value + against")))
@@ -115,6 +125,7 @@ def _newton_step(pairs: DataFrame, key: str, own: Saved, other: Saved) -> Saved:
             F.expr("sum(right_attempts) AS right_attempts"),
             (F.expr("sum(attempts * chance - right_attempts) + value") + shift).alias("slope"),
             F.expr("sum(attempts * chance * (1 - chance)) + 1 AS curvature"),
+            grid.reach(key),
         )
     )
     step = _safe_step(F.expr("abs(slope) / curvature"), _relaxation(own, other))
