@@ -5,7 +5,7 @@ point where more of them are disjoint than edits are allowed. An edit breaks at
 so of two similar sequences, the one whose prefix ends earlier has a bigram that is in both.
 
 Most holders of a bigram are unlike, and their pairs grow with the square of the corpus. So they are
-told apart in the task where they meet, by lower bounds on their edit distance. The strongest is from
+told apart right where they meet, by lower bounds on their edit distance. The strongest is from
 a bitmap of parities, in which an edit flips two bits at most; it is wider for longer sequences.
 Where that would take or leave too many pairs, all holders are handed on as one bucket instead.
 """
