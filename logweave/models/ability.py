@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.grid import Grid
-from logweave.operators.skew import lookup
+from logweave.operators.skew import shuffled_lookup
 from logweave.parallel import side_by_side
 from logweave.sources.scratch import Saved, save
 
@@ -34,8 +34,8 @@ class AbilityModel:
         """Add the `chance` of a right answer. An unseen user or question counts as average."""
         abilities = self.abilities.selectExpr("id AS user_id", "estimate AS _ability")
         difficulties = self.difficulties.selectExpr("id AS question_id", "estimate AS _difficulty")
-        known = lookup(attempts, abilities, "user_id", "left")
-        known = lookup(known, difficulties, "question_id", "left")
+        known = shuffled_lookup(attempts, abilities, "user_id", "left")
+        known = shuffled_lookup(known, difficulties, "question_id", "left")
         margin = F.expr("coalesce(_ability, 0) - coalesce(_difficulty, 0)")
         return known.select(*attempts.columns, _logistic(margin).alias("chance"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators.ranking import top_per_group
 from logweave.operators.shaping import drop_null_rows, fan_out
-from logweave.operators.skew import lookup
+from logweave.operators.skew import lookup, shuffled_lookup
 from logweave.operators.unseen import first_unseen
 from logweave.sources.scratch import save
 
@@ -15,7 +15,8 @@ from logweave.sources.scratch import save
 def graded_attempts(attempts: DataFrame, questions: DataFrame) -> DataFrame:
     """The marked attempts at questions that carry points, with `full_mark` and `is_right`."""
     full_marks = questions.where("score > 0").selectExpr("id AS question_id", "score AS full_mark")
-    marked = lookup(drop_null_rows(attempts, ["user_id", "score"]), full_marks, "question_id")
+    scored = drop_null_rows(attempts, ["user_id", "score"])
+    marked = shuffled_lookup(scored, full_marks, "question_id")
     return marked.withColumn("is_right", F.expr("score >= full_mark"))
 
 

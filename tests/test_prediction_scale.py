@@ -15,3 +15,16 @@ def test_training_broadcasts_no_estimates(spark, tmp_path, monkeypatch):
     sent = watch_saves(monkeypatch, ability, lambda rows: rows_made_by(rows, "BroadcastExchange"))
     (predicted,) = queries.predict_right_answers(spark, folder).collect()
     assert predicted.chance > 0.5 and set(sent) == {0}
+
+
+def test_grading_and_predicting_broadcast_no_table(spark, tmp_path, monkeypatch):
+    attempts = [
+        {"id": n, "user_id": n % 2, "question_id": 1, "score": 2, "created_at": day}
+        for n, day in enumerate((datetime(2024, month, 1) for month in (1, 11, 12)), 1)
+    ]
+    folder = write_tables(tmp_path, questions=[{"id": 1, "score": 2}], users_questions=attempts)
+    sent = watch_saves(monkeypatch, queries, lambda rows: rows_made_by(rows, "BroadcastExchange"))
+    predicted = queries.predict_right_answers(spark, folder)
+    assert [*sent, rows_made_by(predicted, "BroadcastExchange")] == [0, 0]
+    chances = {row.user_id: row.chance for row in predicted.collect()}
+    assert chances[1] > chances[0] > 0.5
