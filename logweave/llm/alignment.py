@@ -32,7 +32,32 @@ def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
             return True
         short, long = short[differing[0] :][::-1], long[differing[0] :][::-1]
     short, long = short.tolist(), long.tolist()
-    return len(set(long) - set(short)) <= limit and _banded_distance(short, long, limit) <= limit
+    if len(set(long).difference(short)) > limit:
+        return False
+    # Following diagonals takes steps by the square of the edits, and the band by the length.
+    few = min(limit, 2 * math.isqrt(len(long)))
+    if _end_is_reached(short, long, few):
+        return True
+    return few < limit and _banded_distance(short, long, limit) <= limit
+
+
+def _end_is_reached(short: list[int], long: list[int], limit: int) -> bool:
+    """Whether `limit` edits suffice, from the furthest row on each diagonal (Ukkonen, 1985)."""
+    rows, columns = len(short), len(long)
+    first, last = limit + 1, limit + 1 + columns - rows
+    furthest = [-2] * (2 * limit + 3)
+    furthest[first] = -1
+    for edits in range(limit + 1):
+        before, spare = furthest.copy(), limit - edits
+        for at in range(max(first - edits, last - spare), min(first + edits, last + spare) + 1):
+            row, shift = max(before[at] + 1, before[at + 1] + 1, before[at - 1]), at - first
+            end = rows if at <= last else columns - shift
+            while row < end and short[row] == long[row + shift]:
+                row += 1
+            if row >= end:
+                return True
+            furthest[at] = row
+    return False
 
 
 def _banded_distance(short: list[int], long: list[int], limit: int) -> int:

@@ -5,9 +5,14 @@ Sequence `i` is `values[bounds[i]:bounds[i + 1]]`, as in an Arrow list.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
+# Few enough for the arrays made from them to stay in the processor's cache.
+CACHED_VALUES = 1 << 15
 # The increment and the two multipliers of the SplitMix64 generator.
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -46,6 +51,12 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def pieces(values: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut between sequences, so that each piece holds at most one of them plus `CACHED_VALUES`."""
+    for start, stop in pairwise(run_bounds(bounds[1:] // CACHED_VALUES)):
+        yield values[bounds[start] : bounds[stop]], bounds[start : stop + 1] - bounds[start]
+
+
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each sequence along the last axis, 0 for an empty one."""
     filled = np.diff(bounds) > 0
@@ -63,7 +74,8 @@ def distinct_within(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
 
 def digests(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One signed hash per sequence, which depends on the order of its values."""
-    return sums(mix(hashes, places_in(bounds)), bounds).view(np.int64)
+    totals = [sums(mix(part, places_in(ends)), ends) for part, ends in pieces(hashes, bounds)]
+    return np.concatenate([np.empty(0, np.uint64), *totals]).view(np.int64)
 
 
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -103,6 +115,12 @@ def rows_to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
     return rows.cast(pa.binary())
 
 
+def to_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Each sequence as one value, without copying them."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def from_bytes(rows: pa.BinaryArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The numbers packed in binary values, none of them null, and their bounds."""
     rows = rows.cast(pa.large_binary())

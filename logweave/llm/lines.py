@@ -9,6 +9,7 @@ exact prefix filter brings those together. All candidates are verified by their
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 
 from logweave.llm import arrays
 from logweave.llm.linking import edit_classes
-from logweave.llm.prefixes import prefix_buckets
+from logweave.llm.prefixes import PrefixFilter
 from logweave.llm.rows import beside_texts, computed_once, one_per_id, or_empty, packed, unpacked
-from logweave.llm.tasks import Batches, Columns, per_slice, settle, text_slices
+from logweave.llm.tasks import Batches, Columns, per_slice, per_task, settle, text_slices
 from logweave.llm.words import Words
-from logweave.operators.skew import lookup
+from logweave.operators.skew import lookup, shuffled_lookup
 
 BLOCKS = 8
 _LEAST_VOTERS = 4
@@ -88,21 +89,28 @@ def _worded_lines(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield words.hashes(), np.unique(words.bounds)
 
 
-def _sign_lines(batch: pa.RecordBatch) -> Columns:
-    lines, line_bounds = _lines(batch)
-    words = Words.normalised(lines)
-    hashes, worded = words.hashes(), np.diff(words.bounds) > 0
-    bounds = np.append(words.bounds[:-1][worded], len(hashes))
-    doc_ids = np.repeat(batch["doc_id"].to_numpy(), np.diff(line_bounds))[worded]
-    numbers, digests = arrays.places_in(line_bounds)[worded], arrays.digests(hashes, bounds)
-    equal = np.unique_all(arrays.mix(digests, doc_ids))
-    return {
-        "doc_id": doc_ids,
-        "line": numbers,
-        "first_in_document": numbers[equal.indices[equal.inverse_indices]],
-        "digest": digests,
-        "signature": arrays.rows_to_bytes(simhash(hashes, bounds)),
-    }
+def _sign_lines(prefixes: PrefixFilter, batches: Batches) -> Iterator[Columns]:
+    """A row for each line with words, and for each slice one with the prefixes of its lines."""
+    for batch in text_slices(batches, _SLICE_BYTES):
+        lines, line_bounds = _lines(batch)
+        words = Words.normalised(lines)
+        hashes, worded = words.hashes(), np.diff(words.bounds) > 0
+        if not len(hashes):
+            continue
+        bounds = np.append(words.bounds[:-1][worded], len(hashes))
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), np.diff(line_bounds))[worded]
+        numbers, digests = arrays.places_in(line_bounds)[worded], arrays.digests(hashes, bounds)
+        equal = np.unique_all(arrays.mix(digests, doc_ids))
+        signed = {
+            "doc_id": doc_ids,
+            "line": numbers,
+            "first_in_document": numbers[equal.indices[equal.inverse_indices]],
+            "digest": digests,
+            "signature": arrays.rows_to_bytes(simhash(hashes, bounds)),
+        }
+        chosen = prefixes.packed(hashes, bounds, digests)
+        yield {**signed, **dict.fromkeys(chosen, pa.nulls(len(digests), pa.binary()))}
+        yield {**dict.fromkeys(signed, [None]), **chosen}
 
 
 def _spell_out_lines(batch: pa.RecordBatch) -> Columns:
@@ -116,15 +124,17 @@ def _spell_out_lines(batch: pa.RecordBatch) -> Columns:
 
 def _repeated_lines(texts: DataFrame, threshold: float) -> DataFrame:
     """Per `doc_id`, the `numbers` of the lines that are not the first of their connected group."""
-    # This has the largest shuffle, so it runs while nothing else takes up disk.
-    candidates = prefix_buckets(texts, _worded_lines, threshold)
+    prefixes = PrefixFilter.counted(texts, _worded_lines, threshold)
     schema = "doc_id long, line int, first_in_document int, digest long, signature binary"
-    signed = per_slice(texts, _sign_lines, schema, _SLICE_BYTES)
-    occurrences = settle(signed.withColumn("check", F.xxhash64("signature")))
+    signed = per_task(texts, partial(_sign_lines, prefixes), f"{schema}, {prefixes.schema}")
+    signed = settle(signed.withColumn("check", F.xxhash64("signature")))
+    # This has the largest shuffle, so it runs while little else takes up disk.
+    candidates = prefixes.buckets(signed.rows)
+    occurrences = signed.rows.where("digest IS NOT NULL")
     identity, place = ["digest", "check"], F.struct("doc_id", "line")
     # Aggregates of fixed width are hashed, whereas the least struct would sort all lines.
     first_line = F.min_by("first_in_document", "doc_id").alias("line")
-    distinct = occurrences.rows.groupBy("digest", "signature").agg(
+    distinct = occurrences.groupBy("digest", "signature").agg(
         F.xxhash64("signature").alias("check"),
         F.struct(F.min("doc_id").alias("doc_id"), first_line).alias("first"),
         F.count("*").alias("copies"),
@@ -143,10 +153,10 @@ def _repeated_lines(texts: DataFrame, threshold: float) -> DataFrame:
     grouped = items.rows.join(linked, "id", "left").where("copies > 1 OR class IS NOT NULL")
     grouped = settle(grouped.selectExpr(*identity, "first", "coalesce(class, id) AS class")).rows
     keepers = lookup(grouped, grouped.groupBy("class").agg(F.min("first").alias("keeper")), "class")
-    judged = lookup(occurrences.rows, keepers.select(*identity, "keeper"), identity)
+    judged = shuffled_lookup(occurrences, keepers.select(*identity, "keeper"), identity)
     by_document = judged.where(place != F.col("keeper")).groupBy("doc_id")
     repeated = settle(by_document.agg(F.sort_array(F.array_agg("line")).alias("numbers")))
-    occurrences.discard()
+    signed.discard()
     items.discard()
     return repeated.rows
 

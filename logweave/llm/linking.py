@@ -8,11 +8,13 @@ ever listed:
 2. A bucket that is still crowded with unlike members, as common boilerplate makes them, is split
    by its members' rarest elements, which parts no similar pair.
 3. Buckets with several classes left are searched in tiles of bounded size. A task skips pairs
-   that are already connected, and reports only links that join two classes.
+   that are already connected, and reports only links that join two classes. The members of a
+   tile's largest class cost no step each: the others are held against all of them at once.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -36,6 +38,8 @@ BLOCK_WEIGHT = 1 << 20
 LEAST_WEIGHT = 512
 CROWDED_BLOCKS = 8
 _BITS_PER_ELEMENT = 8
+# A class with no more members in a tile is not worth setting apart.
+_FEW = 2
 _MEMBER = ("bucket", "id", "class", "weight")
 
 
@@ -181,14 +185,62 @@ def _search_tiles(threshold: float, tiles: Batches) -> Iterator[Columns]:
         sequences = _split(tile["sequence"])
         order = np.argsort([len(sequence) for sequence in sequences])
         classes = tile["class"].to_numpy()[order]
-        if links := list(_joining_links(classes, [sequences[at] for at in order], threshold)):
+        ((main, size),) = Counter(classes.tolist()).most_common(1)
+        in_main = (classes == main) & (size > _FEW)
+        mains, others = ([sequences[at] for at in order[side]] for side in (in_main, ~in_main))
+        classes = classes[~in_main]
+        links = list(_links_to_main(classes, others, main, mains, threshold))
+        if links := [*links, *_joining_links(classes, others, threshold)]:
             yield dict(zip(("src", "dst"), np.array(links).T))
 
 
-def _parities(sequence: np.ndarray, width: int) -> np.ndarray:
-    """A bitmap in which each element flips one bit, so an edit flips two at most."""
-    counts = np.bincount(sequence & (width - 1), minlength=width)
-    return np.packbits(counts.astype(np.uint8) & 1).view(np.uint64)
+def _width(length: int) -> int:
+    return max(256, 1 << (_BITS_PER_ELEMENT * length).bit_length())
+
+
+def _parities(sequences: list[np.ndarray], width: int) -> np.ndarray:
+    """A bitmap for each sequence, in which each element flips one bit, so an edit two at most."""
+    starts = np.repeat(np.arange(len(sequences)) * width, [len(part) for part in sequences])
+    counts = np.zeros(len(sequences) * width, np.uint8)
+    np.add.at(counts, starts | np.concatenate(sequences) & (width - 1), np.uint8(1))
+    return np.packbits(counts & 1).view(np.uint64).reshape(len(sequences), -1)
+
+
+def _likeliest(differences: np.ndarray, gaps: np.ndarray, limits: np.ndarray | int) -> np.ndarray:
+    """The pairs that their bitmaps and lengths leave within the limits, the closest first."""
+    least_edits = (np.bitwise_count(differences).sum(axis=1, dtype=np.int64) + gaps) // 2
+    possible = np.flatnonzero(least_edits <= limits)
+    return possible[np.argsort(least_edits[possible])]
+
+
+def _links_to_main(
+    classes: np.ndarray,
+    sequences: list[np.ndarray],
+    main: int,
+    mains: list[np.ndarray],
+    threshold: float,
+) -> Iterator[tuple[int, int]]:
+    """Like `_joining_links`, for the pairs with one of `mains`, which are all of class `main`."""
+    lengths = np.array([len(sequence) for sequence in mains])
+    limits = np.array([allowed_edits(len(sequence), threshold) for sequence in mains])
+    shortest_partners, bitmaps, mapped, width = lengths - limits, np.empty(0), 0, 0
+    for at, sequence in enumerate(sequences if mains else ()):
+        limit = allowed_edits(len(sequence), threshold)
+        start = lengths.searchsorted(len(sequence) - limit)
+        stop = shortest_partners.searchsorted(len(sequence), "right")
+        if classes[at] == main or start >= stop:
+            continue
+        if width < _width(len(sequence)):
+            mapped, width = start, _width(len(sequence))
+            last = shortest_partners.searchsorted(width // _BITS_PER_ELEMENT, "right")
+            bitmaps = _parities(mains[mapped:last], width)
+        differences = bitmaps[start - mapped : stop - mapped] ^ _parities([sequence], width)
+        allowed = np.maximum(limits[start:stop], limit)
+        for other in _likeliest(differences, abs(lengths[start:stop] - len(sequence)), allowed):
+            if similar(mains[start + other], sequence, threshold):
+                yield main, classes[at]
+                classes[classes == classes[at]] = main
+                break
 
 
 def _joining_links(
@@ -204,13 +256,11 @@ def _joining_links(
         if not len(others):
             continue
         if at not in mapped:
-            width = max(256, 1 << (_BITS_PER_ELEMENT * len(sequence)).bit_length())
+            width = _width(len(sequence))
             mapped = range(shortest, np.searchsorted(lengths, width // _BITS_PER_ELEMENT))
-            bitmaps = np.stack([_parities(sequences[place], width) for place in mapped])
-        flipped = np.bitwise_count(bitmaps[others - mapped.start] ^ bitmaps[at - mapped.start])
-        least_edits = (flipped.sum(axis=1, dtype=np.int64) + len(sequence) - lengths[others]) // 2
-        possible = np.flatnonzero(least_edits <= limit)
-        others = others[possible[np.argsort(least_edits[possible])]]
+            bitmaps = _parities(sequences[mapped.start : mapped.stop], width)
+        differences = bitmaps[others - mapped.start] ^ bitmaps[at - mapped.start]
+        others = others[_likeliest(differences, len(sequence) - lengths[others], limit)]
         while len(others):
             other, others = others[0], others[1:]
             if within_edits(sequences[other], sequence, limit):

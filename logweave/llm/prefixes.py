@@ -8,6 +8,9 @@ Most holders of a bigram are unlike, and their pairs grow with the square of the
 told apart right where they meet, by lower bounds on their edit distance. The strongest is from
 a bitmap of parities, in which an edit flips two bits at most; it is wider for longer sequences.
 Where that would take or leave too many pairs, all holders are handed on as one bucket instead.
+
+Prefixes are chosen once and stored without a copy of the bitmap for each bigram. The far larger
+records that meet are made from that store, a share of the bigrams at a time.
 """
 
 from __future__ import annotations
@@ -15,8 +18,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,14 +50,83 @@ _CLIPPED = np.iinfo(np.uint16).max
 # The longest sequences have none, since each of their many records would have to carry it.
 _LANES = np.array([1, 2, 4, 8, 16, 0])
 _LANES_UP_TO = (32, 88, 208, 448, 1280)
-# Bigrams are searched in turns, each of which shuffles at most this many numbers per record of all.
+# Bigrams are searched in turns, each of which has at most this many numbers per record of all on
+# disk, those of the stored prefixes included.
 _NUMBERS_PER_TURN = 3
+_NUMBERS_STORED = 1
 # A record's address is 32 bits of its bigram, then 16 each of its sequence's length and its place.
-_ADDRESS, _DIGEST, _PARITIES, _BUCKET = 0, 1, 2, -1
+_ADDRESS, _DIGEST, _PARITIES = 0, 1, 2
 _UNFILTERED = -1
 _SPREAD = -1
 
 Speller = Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]]
+# The buckets of some records, and these as the rows of a matrix.
+_Bucketed = tuple[np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class PrefixFilter:
+    """The order of bigrams in one corpus, and how the search through it is cut up."""
+
+    commonness: np.ndarray
+    threshold: float
+    groups: int
+    turns: int
+
+    @classmethod
+    def counted(cls, rows: DataFrame, spell: Speller, threshold: float) -> PrefixFilter:
+        """The filter for the sequences of all rows, which are as `prefix_buckets` says."""
+        commonness, elements = _commonness(rows, spell)
+        width = elements @ (_PARITIES + _LANES) / max(elements.sum(), 1)
+        turns = max(1, math.ceil(width / (_NUMBERS_PER_TURN - _NUMBERS_STORED)))
+        groups = group_count(rows, elements.sum() / 2 / turns / RECORDS_AT_ONCE)
+        return cls(commonness, threshold, groups, turns)
+
+    @property
+    def schema(self) -> str:
+        """The columns of `packed`."""
+        names = dict.fromkeys(name for turn in range(self.turns) for name in _read_in(turn))
+        return ", ".join(f"{name} binary" for name in names)
+
+    def packed(self, hashes: np.ndarray, bounds: np.ndarray, digests: np.ndarray) -> Columns:
+        """One row with the prefixes of all these sequences, of which there is at least one."""
+        distinct = np.zeros(len(digests), bool)
+        distinct[np.unique(digests, return_index=True)[1]] = True
+        parts, done = defaultdict(list, digests=[digests]), 0
+        for piece, ends in arrays.pieces(hashes, bounds):
+            for name, values in _stored(self, piece, ends, distinct[done:][: len(ends) - 1]):
+                parts[name].append(values)
+            done += len(ends) - 1
+        joined = {name: np.concatenate(values) for name, values in parts.items()}
+        return {
+            name: [(np.packbits(values) if values.dtype == bool else values).tobytes()]
+            for name, values in joined.items()
+        }
+
+    def buckets(self, stored: DataFrame) -> Saved:
+        """The result of `prefix_buckets`, from saved rows of `packed`. Null ones are passed over.
+
+        Saved rows come in a fixed order, so a task that is run again packs the same blocks.
+        """
+
+        def search(turn: int) -> Saved:
+            rows = stored.select(*_read_in(turn)).where("digests IS NOT NULL")
+            deal = partial(_deal_turn, self.groups, turn)
+            blocks = per_task(rows, deal, "group long, lanes byte, records binary")
+            meet = partial(_meetings, self.threshold)
+            met = per_group(blocks, meet, "one long, digest long, needed byte")
+            return settle(met.groupBy("one", "digest", "needed").count())
+
+        searches = [search(turn) for turn in range(self.turns)]
+        met = union_all(found.rows for found in searches).groupBy("one", "digest", "needed")
+        met = met.agg(F.sum("count").alias("count")).where("count >= needed")
+        whole = F.col("needed") == 0
+        key = F.when(whole, F.col("one")).otherwise(F.xxhash64("one", "digest"))
+        members = F.when(whole, F.array("digest")).otherwise(F.array("one", "digest"))
+        buckets = settle(met.select(key.alias("key"), F.explode(members).alias("digest")))
+        for found in searches:
+            found.discard()
+        return buckets
 
 
 def prefix_buckets(rows: DataFrame, spell: Speller, threshold: float) -> Saved:
@@ -62,42 +134,30 @@ def prefix_buckets(rows: DataFrame, spell: Speller, threshold: float) -> Saved:
 
     `spell` turns rows, which have a unique `doc_id`, into the hashes and bounds of non-empty
     sequences. These are named by `arrays.digests`.
+
+    A caller that spells the rows anyway can spare a pass over them by using `PrefixFilter` itself.
     """
-    commonness, elements = _commonness(rows, spell)
-    width = elements @ (_PARITIES + _LANES) / max(elements.sum(), 1)
-    turns = max(1, math.ceil(width / _NUMBERS_PER_TURN))
-    groups = group_count(rows, elements.sum() / 2 / turns / RECORDS_AT_ONCE)
-
-    def deal(turn: int, batches: Batches) -> Iterator[Columns]:
-        pools, size = defaultdict(list), 0
-        for spelled in spell(batches):
-            for records in _records(*spelled, commonness, threshold, groups, turn, turns):
-                pools[records.shape[1]].append(records)
-                size += len(records)
-            if size >= RECORDS_AT_ONCE:
-                yield from _deal_all(pools.values(), groups)
-                pools, size = defaultdict(list), 0
-        yield from _deal_all(pools.values(), groups)
-
-    def search(turn: int) -> Saved:
-        # In a fixed order, a task that is run again packs the same blocks.
-        ordered = rows.sortWithinPartitions("doc_id")
-        blocks = per_task(ordered, partial(deal, turn), "group long, lanes byte, records binary")
-        met = per_group(blocks, partial(_meetings, threshold), "one long, digest long, needed byte")
-        return settle(met.groupBy("one", "digest", "needed").count())
-
-    searches = [search(turn) for turn in range(turns)]
-    met = union_all(found.rows for found in searches).groupBy("one", "digest", "needed")
-    met = met.agg(F.sum("count").alias("count")).where("count >= needed")
-    whole = F.col("needed") == 0
-    key = F.when(whole, F.col("one")).otherwise(F.xxhash64("one", "digest"))
-    members = F.when(whole, F.array("digest")).otherwise(F.array("one", "digest"))
-    buckets = settle(met.select(key.alias("key"), F.explode(members).alias("digest")))
-    for found in searches:
-        found.discard()
+    prefixes = PrefixFilter.counted(rows, spell, threshold)
+
+    def pack(batches: Batches) -> Iterator[Columns]:
+        for hashes, bounds in spell(batches):
+            if len(hashes):
+                yield prefixes.packed(hashes, bounds, arrays.digests(hashes, bounds))
+
+    stored = settle(per_task(rows, pack, prefixes.schema))
+    buckets = prefixes.buckets(stored.rows)
+    stored.discard()
     return buckets
 
 
+def _read_in(turn: int) -> tuple[str, ...]:
+    return "digests", "lengths", "parities", "breakable", f"taken{turn}", f"bigrams{turn}"
+
+
+def _bigram_type(groups: int) -> np.dtype:
+    return np.dtype([("group", np.min_scalar_type(groups)), ("gram", np.uint32)])
+
+
 def _padded(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sequences with a zero before, between and after them."""
     return np.insert(hashes, bounds, 0)
@@ -117,7 +177,7 @@ def _commonness(rows: DataFrame, spell: Speller) -> tuple[np.ndarray, np.ndarray
     def count(batches: Batches) -> np.ndarray:
         counts = np.zeros(2 * _CELLS + len(_LANES), np.int64)
         singles, bigrams, elements = np.split(counts, [_CELLS, 2 * _CELLS])
-        for hashes, bounds in spell(batches):
+        for hashes, bounds in (piece for part in spell(batches) for piece in arrays.pieces(*part)):
             lengths, padded = np.diff(bounds), _padded(hashes, bounds)
             np.add.at(singles, _cells(padded), 1)
             np.add.at(bigrams, _cells(arrays.gram_hashes(padded, 2)), 1)
@@ -134,22 +194,32 @@ def _commonness(rows: DataFrame, spell: Speller) -> tuple[np.ndarray, np.ndarray
 def _summed(rows: DataFrame, count: Callable[[Batches], np.ndarray]) -> np.ndarray:
     """Add up, stretch by stretch, the counters of fixed number that each task fills."""
 
+    def packed(stretches: dict[int, np.ndarray]) -> Columns:
+        narrow = [part.astype(np.min_scalar_type(part.max())) for part in stretches.values()]
+        return {
+            "group": list(stretches),
+            "kind": [part.dtype.str for part in narrow],
+            "counts": [part.tobytes() for part in narrow],
+        }
+
+    def unpacked(kind: str, counts: bytes) -> np.ndarray:
+        return np.frombuffer(counts, kind).astype(np.int64)
+
     def cut(batches: Batches) -> Iterator[Columns]:
-        stretches = np.array_split(count(batches), _STRETCHES)
-        yield {"group": np.arange(_STRETCHES), "counts": [part.tobytes() for part in stretches]}
+        yield packed(dict(enumerate(np.array_split(count(batches), _STRETCHES))))
 
     def add(groups: Batches) -> Iterator[Columns]:
         totals = defaultdict(int)
         for batch in groups:
-            for group, counts in zip(batch["group"], batch["counts"]):
-                totals[group.as_py()] += np.frombuffer(counts.as_buffer(), np.int64)
-        yield {"group": list(totals), "counts": [total.tobytes() for total in totals.values()]}
+            for group, kind, counts in zip(*batch.columns):
+                totals[group.as_py()] += unpacked(kind.as_py(), counts.as_py())
+        yield packed(totals)
 
-    schema = "group long, counts binary"
+    schema = "group long, kind string, counts binary"
     summed = settle(per_task(per_task(rows, cut, schema).repartition("group"), add, schema))
-    packed = b"".join(counts for _, counts in sorted(summed.rows.collect()))
+    stretches = [unpacked(kind, counts) for _, kind, counts in sorted(summed.rows.collect())]
     summed.discard()
-    return np.frombuffer(packed, np.int64) if packed else count([])
+    return np.concatenate(stretches) if stretches else count([])
 
 
 def _disjoint(chosen: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -187,18 +257,11 @@ def _parities(hashes: np.ndarray, lengths: np.ndarray, lanes: np.ndarray) -> np.
     return bitmaps.view(np.int64)
 
 
-def _records(
-    hashes: np.ndarray,
-    bounds: np.ndarray,
-    commonness: np.ndarray,
-    threshold: float,
-    groups: int,
-    turn: int,
-    turns: int,
-) -> Iterator[np.ndarray]:
-    """A record for each of this turn's bigrams in each distinct sequence's prefix, by width."""
-    if not len(hashes):
-        return
+def _stored(
+    search: PrefixFilter, hashes: np.ndarray, bounds: np.ndarray, distinct: np.ndarray
+) -> Iterator[tuple[str, np.ndarray]]:
+    """By column, what is kept of the sequences and of the bigrams in each distinct one's prefix."""
+    commonness, threshold = search.commonness, search.threshold
     lengths, padded = np.diff(bounds), _padded(hashes, bounds)
     grams, gram_bounds = arrays.gram_hashes(padded, 2), arrays.bounds_of(lengths + 1)
     common = commonness[0].take(_cells(padded))
@@ -207,63 +270,98 @@ def _records(
     # The longest partner allows the most edits.
     edits = (((1 - threshold) * lengths + ROUNDING) / max(threshold, ROUNDING)).astype(np.int64)
     wanted = np.maximum(edits, 0) + 1 + (lengths >= _LONG)
-    chosen = _prefixes(ranks, gram_bounds, wanted)
-
-    digests = arrays.digests(hashes, bounds)
-    searched = np.zeros(len(lengths), bool)
-    searched[np.unique(digests, return_index=True)[1]] = True
-    searched &= edits > 0
-    taken = np.flatnonzero(chosen & np.repeat(searched, lengths + 1))
-    taken = taken[grams[taken].astype(np.uint32) % turns == turn]
-    owners, grams = arrays.owners_of(np.searchsorted(taken, gram_bounds)), grams[taken]
-    buckets = ((grams >> 32) % groups << 32 | grams & 0xFFFFFFFF).view(np.int64)
-    places = np.minimum(taken - gram_bounds[owners], _CLIPPED)
-    addresses = buckets << 32 | np.minimum(lengths, _CLIPPED)[owners] << 16 | places
-    lanes = _LANES[np.searchsorted(_LANES_UP_TO, lengths)]
-    filled = np.maximum(lanes, 1)
-    parities, starts = _parities(hashes, lengths, filled), arrays.bounds_of(filled)
+    chosen, searched = _prefixes(ranks, gram_bounds, wanted), distinct & (edits > 0)
+    yield "lengths", lengths.astype(np.int32)
+    yield "parities", _parities(hashes, lengths, np.maximum(_lanes_of(lengths), 1))
+    yield "breakable", searched & (_disjoint(chosen, gram_bounds) < wanted)
+
+    chosen &= np.repeat(searched, lengths + 1)
+    turns = (grams.astype(np.uint32) >> 16) * search.turns >> 16
+    for turn in range(search.turns):
+        taken = chosen & (turns == turn)
+        own = grams.compress(taken)
+        bigrams = np.empty(len(own), _bigram_type(search.groups))
+        bigrams["group"], bigrams["gram"] = (own >> 32).astype(np.uint32) % search.groups, own
+        yield f"taken{turn}", taken
+        yield f"bigrams{turn}", bigrams.view(np.uint8)
+
+
+def _lanes_of(lengths: np.ndarray) -> np.ndarray:
+    return _LANES[np.searchsorted(_LANES_UP_TO, lengths)]
+
+
+def _set_bits(packed: pa.Buffer) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(packed, np.uint8)).view(bool))
+
+
+def _records(stored: dict[str, pa.Buffer], groups: int, turn: int) -> Iterator[_Bucketed]:
+    """A record for each of this turn's bigrams in one stored row of prefixes, by width."""
+    digests, parities = (np.frombuffer(stored[name], np.int64) for name in ("digests", "parities"))
+    lengths = np.frombuffer(stored["lengths"], np.int32).astype(np.int64)
+    bigrams = np.frombuffer(stored[f"bigrams{turn}"], _bigram_type(groups))
+    taken, gram_bounds = _set_bits(stored[f"taken{turn}"]), arrays.bounds_of(lengths + 1)
+    held = np.diff(np.searchsorted(taken, gram_bounds))
+    buckets = bigrams["group"].astype(np.int64) << 32 | bigrams["gram"]
+    addresses = buckets << 32 | np.minimum(taken - np.repeat(gram_bounds[:-1], held), _CLIPPED)
+    lanes, clipped = _lanes_of(lengths), np.minimum(lengths, _CLIPPED) << 16
+    starts = arrays.bounds_of(np.maximum(lanes, 1))
     for count in np.unique(lanes):
-        alike = np.flatnonzero(lanes[owners] == count)
-        holders = owners[alike]
+        holders, alike = np.flatnonzero(lanes == count), np.repeat(lanes == count, held)
         bitmaps = parities[starts[holders, None] + np.arange(count)]
-        yield np.column_stack([addresses[alike], digests[holders], bitmaps, buckets[alike]])
+        records = np.column_stack([clipped[holders], digests[holders], bitmaps])
+        records = records.repeat(held[holders], axis=0)
+        records[:, _ADDRESS] |= addresses[alike]
+        yield buckets[alike], records
 
     # At a low threshold, edits can break all bigrams. Such sequences share one more bucket.
     if turn == 0:
-        breakable = digests[searched & (_disjoint(chosen, gram_bounds) < wanted)]
-        unfiltered = np.full((len(breakable), _PARITIES + 1), _UNFILTERED)
-        unfiltered[:, _DIGEST] = breakable
-        yield unfiltered
+        breakable = digests[_set_bits(stored["breakable"])]
+        unfiltered = np.full(len(breakable), _UNFILTERED)
+        yield unfiltered, np.column_stack([unfiltered, breakable])
+
+
+def _deal_turn(groups: int, turn: int, batches: Batches) -> Iterator[Columns]:
+    pools, size = defaultdict(list), 0
+    for row in (row for batch in batches for row in zip(*batch.columns)):
+        stored = {name: value.as_buffer() for name, value in zip(_read_in(turn), row)}
+        for buckets, records in _records(stored, groups, turn):
+            pools[records.shape[1]].append((buckets, records))
+            size += len(records)
+        if size >= RECORDS_AT_ONCE:
+            yield from _deal_all(pools.values(), groups)
+            pools, size = defaultdict(list), 0
+    yield from _deal_all(pools.values(), groups)
 
 
-def _deal_all(pools: Iterable[list[np.ndarray]], groups: int) -> Iterator[Columns]:
+def _deal_all(pools: Iterable[list[_Bucketed]], groups: int) -> Iterator[Columns]:
     for parts in pools:
-        if len(pool := np.concatenate(parts)):
-            yield from _deal(pool, groups)
+        buckets, pool = map(np.concatenate, zip(*parts))
+        if len(pool):
+            yield from _deal(buckets, pool, groups)
 
 
-def _deal(pool: np.ndarray, groups: int) -> Iterator[Columns]:
+def _deal(buckets: np.ndarray, pool: np.ndarray, groups: int) -> Iterator[Columns]:
     """Send records to their bigram's group, but spread the members of crowded buckets.
 
     One record of length 0 tells the group of such a bucket to hand on its other members too.
     """
-    pool = pool.take(np.argsort(pool[:, _BUCKET].copy()), axis=0)
-    bounds = arrays.run_bounds(pool[:, _BUCKET])
+    rows = np.argsort(buckets)
+    buckets = buckets[rows]
+    bounds = arrays.run_bounds(buckets)
     starts, sizes = bounds[:-1], np.diff(bounds)
-    filtered = pool[:, _BUCKET] != _UNFILTERED
-    sent = np.repeat(sizes <= CROWD_IN_POOL, sizes) & filtered
+    sent = np.repeat(sizes <= CROWD_IN_POOL, sizes) & (buckets != _UNFILTERED)
 
-    members = np.unique(pool[~sent][:, [_BUCKET, _DIGEST]], axis=0)
-    spread = (arrays.mix(*members.T) % groups).astype(np.int64)
-    order = np.argsort(spread)
-    yield _blocks(members[order], spread[order], _SPREAD)
+    if not sent.all():
+        members = np.unique(np.column_stack([buckets[~sent], pool[rows[~sent], _DIGEST]]), axis=0)
+        spread = (arrays.mix(*members.T) % groups).astype(np.int64)
+        order = np.argsort(spread)
+        yield _blocks(members[order], spread[order], _SPREAD)
 
-    markers = starts[(sizes > CROWD_IN_POOL) & filtered[starts]]
-    pool[markers, _ADDRESS] = pool[markers, _BUCKET] << 32
-    sent[markers] = True
-    pool = pool.compress(sent, axis=0)
-    records = np.ascontiguousarray(pool[:, :_BUCKET])
-    yield _blocks(records, pool[:, _BUCKET] >> 32, records.shape[1] - _PARITIES)
+        markers = starts[(sizes > CROWD_IN_POOL) & (buckets[starts] != _UNFILTERED)]
+        pool[rows[markers], _ADDRESS] = buckets[markers] << 32
+        sent[markers] = True
+        rows, buckets = rows[sent], buckets[sent]
+    yield _blocks(pool.take(rows, axis=0), buckets >> 32, pool.shape[1] - _PARITIES)
 
 
 def _blocks(records: np.ndarray, groups: np.ndarray, lanes: int) -> Columns:
@@ -271,7 +369,7 @@ def _blocks(records: np.ndarray, groups: np.ndarray, lanes: int) -> Columns:
     return {
         "group": groups[bounds[:-1]],
         "lanes": np.full(len(bounds) - 1, lanes, np.int8),
-        "records": [records[start:stop].tobytes() for start, stop in pairwise(bounds)],
+        "records": arrays.to_bytes(records.ravel(), bounds * records.shape[1]),
     }
 
 
@@ -280,9 +378,7 @@ def _meetings(threshold: float, groups: Batches) -> Iterator[Columns]:
     for group in groups:
         spread = _unpacked(group, _SPREAD)
         parts = [_unpacked(group, lanes).reshape(-1, _PARITIES + lanes) for lanes in _LANES]
-        # In place of its bitmap, a record is sorted with the number of its row in its part.
-        heads = [np.column_stack([part[:, :_PARITIES], np.arange(len(part))]) for part in parts]
-        records = _shared(np.concatenate(heads))
+        records = _shared(parts, threshold)
         bitmaps = [part[:, _PARITIES:] for part in parts]
         shorter, longer, crowded = _possible_pairs(records, bitmaps, threshold)
         buckets = group["group"][0].as_py() << 32 | records[crowded, _ADDRESS] >> 32 & 0xFFFFFFFF
@@ -295,19 +391,39 @@ def _meetings(threshold: float, groups: Batches) -> Iterator[Columns]:
 
 def _unpacked(group: pa.RecordBatch, lanes: int) -> np.ndarray:
     blocks = group["records"].filter(group["lanes"].to_numpy() == lanes)
-    return np.frombuffer(b"".join(blocks.to_pylist()), np.int64)
+    return arrays.from_bytes(blocks, np.int64)[0]
 
 
-def _shared(records: np.ndarray) -> np.ndarray:
-    """The distinct records of bigrams that come more than once, in order of address."""
-    order = np.argsort(records[:, _ADDRESS].copy())
-    sizes = np.diff(arrays.run_bounds(records[order, _ADDRESS] >> 32))
-    records = records.take(order[np.repeat(sizes > 1, sizes)], axis=0)
+def _shared(parts: list[np.ndarray], threshold: float) -> np.ndarray:
+    """The distinct records whose bigram has another holder of a fitting length, by address.
+
+    Beside the marker of a crowd, all lengths fit. In place of its bitmap, each record has the
+    number of its row in its part.
+    """
+    addresses, digests = (
+        np.concatenate([part[:, column] for part in parts]) for column in (_ADDRESS, _DIGEST)
+    )
+    order = np.argsort(addresses)
+    ordered = addresses[order]
+    grams, lengths = ordered >> 32, ordered >> 16 & _CLIPPED
+    shorter = np.flatnonzero(grams[:-1] == grams[1:])
+    fitting = lengths[shorter + 1] <= _longest(lengths[shorter], threshold)
+    shorter = shorter[fitting | np.isin(grams[shorter], grams[lengths == 0])]
+    paired = np.zeros(len(order), bool)
+    paired[shorter] = paired[shorter + 1] = True
+    order, starts = order[paired], arrays.bounds_of([len(part) for part in parts])
+    rows = order - starts[np.searchsorted(starts, order, "right") - 1]
+    records = np.column_stack([addresses[order], digests[order], rows])
     runs = arrays.owners_of(arrays.run_bounds(records[:, _ADDRESS]))
     records = records.take(np.argsort(runs << 32 | records[:, _DIGEST] & 0xFFFFFFFF), axis=0)
     return records.take(arrays.run_bounds(records[:, _ADDRESS], records[:, _DIGEST])[:-1], axis=0)
 
 
+def _longest(lengths: np.ndarray, threshold: float) -> np.ndarray:
+    """The greatest length, as records hold it, of a sequence similar to one of each length."""
+    return np.minimum((lengths + 2 * ROUNDING) / max(threshold, ROUNDING), _CLIPPED)
+
+
 def _folded(
     bitmaps: list[np.ndarray], kinds: np.ndarray, rows: np.ndarray, lanes: int
 ) -> np.ndarray:
@@ -330,7 +446,7 @@ def _possible_pairs(
     limits[lengths == _CLIPPED] = 2 * _CLIPPED
     bounds = arrays.run_bounds(addresses >> 32)
     buckets, sizes = arrays.owners_of(bounds), np.diff(bounds)
-    longest = np.minimum((lengths + 2 * ROUNDING) / max(threshold, ROUNDING), _CLIPPED)
+    longest = _longest(lengths, threshold)
     last = addresses >> 32 << 32 | longest.astype(np.int64) << 16 | _CLIPPED
     stops = np.searchsorted(addresses, last, "right")
     room = PAIRS_PER_HOLDER * sizes

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from logweave.llm.arrays import mix
+from logweave.llm.arrays import CACHED_VALUES, mix
 
 _PADDING = 16
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -51,22 +51,27 @@ class Words:
         spaced = pc.replace_substring_regex(lowered(texts), _OTHER_PUNCTUATION, " ")
         return cls(spaced, _LETTER_OR_DIGIT)
 
-    def _bytes_from(self, skipped: int, lengths: np.ndarray) -> np.ndarray:
-        """Up to eight bytes of every word, as one number."""
+    def _bytes_at(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Up to eight bytes from every start, as one number."""
         overlapping = np.ndarray(max(0, len(self.data) - 7), "<u8", self.data, strides=1)
-        return overlapping[self.starts + skipped] & _FIRST_BYTES[np.clip(lengths - skipped, 0, 8)]
+        return overlapping[starts] & _FIRST_BYTES.take(lengths, mode="clip")
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every whole word."""
-        lengths = self.stops - self.starts
-        hashes = mix(mix(self._bytes_from(0, lengths), lengths) ^ self._bytes_from(8, lengths))
-        long = np.flatnonzero(lengths > _PADDING)
+        sizes, hashes = self.stops - self.starts, np.empty(len(self.starts), np.uint64)
+        for first in range(0, len(hashes), CACHED_VALUES):
+            piece = slice(first, first + CACHED_VALUES)
+            starts, lengths = self.starts[piece], sizes[piece]
+            heads, longer = mix(self._bytes_at(starts, lengths), lengths), np.nonzero(lengths > 8)
+            heads[longer] ^= self._bytes_at(starts[longer] + 8, lengths[longer] - 8)
+            hashes[piece] = mix(heads)
+        long = np.flatnonzero(sizes > _PADDING)
         hashes[long] = np.fromiter(map(xxh3_64_intdigest, self.spans(long, long + 1)), np.uint64)
         return hashes
 
     def stem_hashes(self, size: int) -> np.ndarray:
         """A hash of the first `size` bytes of every word, eight at most."""
-        return mix(self._bytes_from(0, np.minimum(self.stops - self.starts, size)))
+        return mix(self._bytes_at(self.starts, np.minimum(self.stops - self.starts, size)))
 
     def spans(self, firsts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The text from each word in `firsts` through the word before the one in `ends`."""
