@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 
+from logweave.llm.arrays import bounds_of
+
 STRIP_ROWS = 1024
+# Beyond this length, the band of one pair is less work than its share of whole columns.
+_LONGEST_STACKED = 768
+_STACKED = 48
 # Keeps a product such as (1 - 0.8) * 5 from falling just short of the whole number it stands for.
 ROUNDING = 1e-9
 
@@ -21,6 +27,21 @@ def similar(first: np.ndarray, second: np.ndarray, threshold: float) -> bool:
     return within_edits(first, second, allowed_edits(max(len(first), len(second)), threshold))
 
 
+def aligned_at_once(sequence: np.ndarray) -> int:
+    """How many others are worth giving to `similar_ones` together."""
+    return _STACKED if len(sequence) <= _LONGEST_STACKED else 1
+
+
+def similar_ones(
+    sequence: np.ndarray, others: Sequence[np.ndarray], threshold: float
+) -> list[bool]:
+    """`similar` for each of the others, which share the steps of one alignment if short."""
+    if len(others) < 2 or max(map(len, [sequence, *others])) > 2 * _LONGEST_STACKED:
+        return [similar(other, sequence, threshold) for other in others]
+    limits = [allowed_edits(max(len(other), len(sequence)), threshold) for other in others]
+    return (_stacked_distances(sequence, others) <= limits).tolist()
+
+
 def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
     """Whether at most `limit` insertions, deletions and substitutions turn one into the other."""
     short, long = sorted((first, second), key=len)
@@ -32,11 +53,12 @@ def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
             return True
         short, long = short[differing[0] :][::-1], long[differing[0] :][::-1]
     short, long = short.tolist(), long.tolist()
-    if len(set(long).difference(short)) > limit:
+    least = len(set(long).difference(short))
+    if least > limit:
         return False
     # Following diagonals takes steps by the square of the edits, and the band by the length.
     few = min(limit, 2 * math.isqrt(len(long)))
-    if _end_is_reached(short, long, few):
+    if least <= few and _end_is_reached(short, long, few):
         return True
     return few < limit and _banded_distance(short, long, limit) <= limit
 
@@ -87,3 +109,27 @@ def _banded_distance(short: list[int], long: list[int], limit: int) -> int:
             rises = (falls_across << 1 | fall_above | ~(free | rises_across)) & all_rows
             falls = rises_across & free & all_rows
     return len(short) + sum(steps)
+
+
+def _stacked_distances(sequence: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
+    """The edit distance to each of the others, by the same recurrence on all their rows at once.
+
+    The rows are the bits of one integer. A spare row after each of the others stops its carries.
+    """
+    bounds, spare = bounds_of([len(other) + 1 for other in others]), np.zeros(1, sequence.dtype)
+    rows = np.concatenate([part for other in others for part in (other, spare)])
+    spare_rows = sum(1 << end - 1 for end in bounds[1:].tolist())
+    all_rows, first_rows = (1 << len(rows)) - 1 ^ spare_rows, spare_rows << 1 | 1
+    rises, falls = all_rows, 0
+    for matches in np.packbits(sequence[:, None] == rows, axis=1, bitorder="little"):
+        equal = int.from_bytes(matches.tobytes(), "little")
+        free = ((equal & rises) + rises) ^ rises | equal | falls
+        rises_across = (falls | all_rows ^ (free | rises)) << 1 | first_rows
+        rises = ((rises & free) << 1 | all_rows ^ (free | rises_across)) & all_rows
+        falls = rises_across & free & all_rows
+
+    def counted(bits: int) -> np.ndarray:
+        packed = np.frombuffer(bits.to_bytes(len(rows) // 8 + 1, "little"), np.uint8)
+        return np.add.reduceat(np.unpackbits(packed, bitorder="little"), bounds[:-1], dtype=int)
+
+    return len(sequence) + counted(rises) - counted(falls)

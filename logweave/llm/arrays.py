@@ -72,6 +72,22 @@ def distinct_within(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     return keyed.astype(np.uint32), np.searchsorted(keyed, np.arange(len(bounds)) << 32)
 
 
+def coded_sets(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct 32-bit values, each sequence as a set of places among them, and their bounds."""
+    keyed = values.astype("<u8") << 32
+    keyed |= owners_of(bounds).view(np.uint64)
+    keyed.sort()
+    keyed = keyed.take(run_bounds(keyed)[:-1])
+    runs = run_bounds(keyed.view("<u4")[1::2])
+    distinct = keyed[runs[:-1]] >> 32
+    keyed <<= 32
+    keyed |= owners_of(runs).view(np.uint64)
+    keyed.sort()
+    bounds = np.searchsorted(keyed, np.arange(len(bounds), dtype=np.uint64) << 32)
+    keyed &= 0xFFFFFFFF
+    return distinct, keyed.view(np.int64), bounds
+
+
 def digests(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One signed hash per sequence, which depends on the order of its values."""
     totals = [sums(mix(part, places_in(ends)), ends) for part, ends in pieces(hashes, bounds)]

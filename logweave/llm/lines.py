@@ -21,17 +21,24 @@ from logweave.llm import arrays
 from logweave.llm.linking import edit_classes
 from logweave.llm.prefixes import PrefixFilter
 from logweave.llm.rows import beside_texts, computed_once, one_per_id, or_empty, packed, unpacked
-from logweave.llm.tasks import Batches, Columns, per_slice, per_task, settle, text_slices
+from logweave.llm.tasks import (
+    Batches,
+    Columns,
+    batches_of,
+    per_slice,
+    per_task,
+    settle,
+    text_slices,
+)
 from logweave.llm.words import Words
 from logweave.operators.skew import lookup, shuffled_lookup
 
 BLOCKS = 8
 _LEAST_VOTERS = 4
-_LOW_BIT_OF_EACH_NIBBLE = np.uint32(0x11111111)
-_NIBBLE_CAPACITY = 15
 # Normalising has a high cost per slice, whereas votes are best counted in the processor's cache.
 _SLICE_BYTES = 1 << 21
-_MATRIX_WORDS = 1 << 14
+_MATRIX_WORDS = 1 << 15
+_LEAST_HEIGHT, _HEIGHT_RATIO = 8, 1.5
 
 
 def simhash(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -41,42 +48,66 @@ def simhash(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     if those would be too few. Replacing a word then leaves a quarter of the blocks untouched,
     even in a short line.
     """
-    words, bounds = arrays.distinct_within(hashes >> 32, bounds)
-    lengths = np.diff(bounds)
+    words, codes, bounds = arrays.coded_sets(hashes >> 32, bounds)
+    ballots, lengths = _Ballots(words), np.diff(bounds)
     # Lines of about equal length are the columns of one matrix, so that whole rows are added up.
-    heights = lengths + -lengths % _NIBBLE_CAPACITY
-    blocks = np.empty((len(lengths), BLOCKS), np.int32)
-    for height in np.unique(heights):
-        alike, places = np.flatnonzero(heights == height), np.arange(height)[:, None, None]
-        width = max(1, _MATRIX_WORDS // height)
+    sizes = np.log(np.maximum(lengths, _LEAST_HEIGHT)) // np.log(_HEIGHT_RATIO)
+    blocks = np.empty((len(lengths), BLOCKS), np.uint32)
+    for size in np.unique(sizes):
+        alike = np.flatnonzero(sizes == size)
+        places = np.arange(lengths[alike].max())[:, None]
+        width = max(1, _MATRIX_WORDS // len(places))
         for lines in np.split(alike, range(width, len(alike), width)):
-            matrix = words.take(bounds[lines] + places, mode="clip")
-            blocks[lines] = _majorities(matrix, places < lengths[lines])
-    return blocks
-
-
-def _majorities(words: np.ndarray, present: np.ndarray) -> np.ndarray:
-    """The blocks of each line, from its words in the shape (place, 1, line)."""
-    drawn = arrays.mix(words, np.arange(BLOCKS)[:, None])
-    votes = (drawn.view(np.int64) < 0) & present
-    voters = votes.sum(axis=0, dtype=np.uint32)
-    too_few = voters < _LEAST_VOTERS
-    ballots = drawn.astype(np.uint32)
-    ballots *= votes | present & too_few
-    halves = np.where(too_few, present.sum(axis=0, dtype=np.uint32), voters) // 2
-    won = _bit_counts(ballots).transpose(1, 0, 2) > halves.T[..., None]
-    return np.packbits(won).view(np.int32).reshape(-1, BLOCKS)
-
-
-def _bit_counts(ballots: np.ndarray) -> np.ndarray:
-    """How often each of the 32 bits is set along the first axis, in a new last axis.
-
-    Eight bits are counted at once, in a nibble each, over stretches that cannot overflow one.
+            matrix = codes.take(bounds[lines] + places, mode="clip")
+            np.copyto(matrix, len(words), where=places >= lengths[lines])
+            blocks[lines] = ballots.majorities(matrix, lengths[lines])
+    return blocks.view(np.int32)
+
+
+class _Ballots:
+    """How each distinct word votes on each block. A last, blank row stands for no word."""
+
+    def __init__(self, words: np.ndarray):
+        self.bits = np.zeros((len(words) + 1, BLOCKS), np.uint32)
+        self.votes = np.zeros(self.bits.shape, bool)
+        for block in range(BLOCKS):
+            drawn = arrays.mix(words, block)
+            self.bits[:-1, block], self.votes[:-1, block] = drawn, drawn.view(np.int64) < 0
+        self.cast = self.bits * self.votes
+
+    def majorities(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The blocks of each line, from the numbers of its words in the shape (place, line)."""
+        cast, counter = self.cast.take(codes, axis=0), np.min_scalar_type(len(codes))
+        voters = self.votes.view(np.uint8).take(codes, axis=0).sum(axis=0, dtype=counter)
+        lines, blocks = np.nonzero(voters < _LEAST_VOTERS)
+        cast[:, lines, blocks] = self.bits[codes[:, lines], blocks]
+        voters[lines, blocks] = lengths[lines]
+        # Going up the binary digits, the last in which count and half differ says which is greater.
+        halves, won = (voters // 2).astype(np.uint32), np.zeros(voters.shape, np.uint32)
+        for place, digit in enumerate(_bit_counts(cast)):
+            won ^= (won ^ digit) & (digit ^ -(halves >> place & 1))
+        return won
+
+
+def _bit_counts(rows: np.ndarray) -> Iterator[np.ndarray]:
+    """How often each bit is set along the first axis, as binary digits from the lowest on.
+
+    Three rows at a time become one row of sums and one of carries. The rows are overwritten.
     """
-    stretches = ballots.reshape(-1, _NIBBLE_CAPACITY, *ballots.shape[1:])
-    sums = [(stretches >> bit & _LOW_BIT_OF_EACH_NIBBLE).sum(1, np.uint32) for bit in range(4)]
-    nibbles, counter = np.stack(sums, axis=-1).view(np.uint8), np.min_scalar_type(len(ballots))
-    return np.concatenate([half.sum(0, counter) for half in (nibbles & 15, nibbles >> 4)], axis=-1)
+    while len(rows):
+        carries, filled = np.empty_like(rows[: len(rows) // 2]), 0
+        while third := len(rows) // 3:
+            sums, others, lasts = rows[:third], rows[-2 * third : -third], rows[-third:]
+            carried = np.bitwise_and(sums, others, out=carries[filled : filled + third])
+            sums ^= others
+            carried |= np.bitwise_and(sums, lasts, out=others)
+            sums ^= lasts
+            rows, filled = rows[: -2 * third], filled + third
+        if len(rows) == 2:
+            carries[-1] = rows[0] & rows[1]
+            rows[0] ^= rows[1]
+        yield rows[0]
+        rows = carries
 
 
 def _lines(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
@@ -86,7 +117,7 @@ def _lines(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
 def _worded_lines(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in text_slices(batches, _SLICE_BYTES):
         words = Words.normalised(_lines(batch)[0])
-        yield words.hashes(), np.unique(words.bounds)
+        yield words.hashes(), words.bounds[arrays.run_bounds(words.bounds)[:-1]]
 
 
 def _sign_lines(prefixes: PrefixFilter, batches: Batches) -> Iterator[Columns]:
@@ -185,7 +216,9 @@ def remove_similar_lines(
     """
     documents = one_per_id(documents)
     doc_id = F.col("doc_id").cast("long")
-    repeated = _repeated_lines(documents.select(doc_id, or_empty("text").alias("text")), threshold)
+    texts = documents.select(doc_id, or_empty("text").alias("text"))
+    with batches_of(documents.sparkSession, _SLICE_BYTES):
+        repeated = _repeated_lines(texts, threshold)
     joined = beside_texts(packed(documents, doc_id), repeated, "doc_id", "left")
     text, numbers = F.col("row.text"), F.col("numbers")
     cleaned = F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers))

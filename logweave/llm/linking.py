@@ -17,14 +17,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.alignment import ROUNDING, allowed_edits, similar, within_edits
+from logweave.llm.alignment import ROUNDING, aligned_at_once, allowed_edits, similar, similar_ones
 from logweave.llm.arrays import from_bytes, from_lists, mix, places_in
 from logweave.llm.classes import linked_classes
 from logweave.llm.collisions import shared_keys
@@ -236,8 +236,10 @@ def _links_to_main(
             bitmaps = _parities(mains[mapped:last], width)
         differences = bitmaps[start - mapped : stop - mapped] ^ _parities([sequence], width)
         allowed = np.maximum(limits[start:stop], limit)
-        for other in _likeliest(differences, abs(lengths[start:stop] - len(sequence)), allowed):
-            if similar(mains[start + other], sequence, threshold):
+        others = start + _likeliest(differences, abs(lengths[start:stop] - len(sequence)), allowed)
+        for cut in pairwise(chain([0], range(1, len(others), aligned_at_once(sequence)), [None])):
+            tried = [mains[other] for other in others[slice(*cut)]]
+            if any(similar_ones(sequence, tried, threshold)):
                 yield main, classes[at]
                 classes[classes == classes[at]] = main
                 break
@@ -261,9 +263,14 @@ def _joining_links(
             bitmaps = _parities(sequences[mapped.start : mapped.stop], width)
         differences = bitmaps[others - mapped.start] ^ bitmaps[at - mapped.start]
         others = others[_likeliest(differences, len(sequence) - lengths[others], limit)]
+        count = 1
         while len(others):
-            other, others = others[0], others[1:]
-            if within_edits(sequences[other], sequence, limit):
-                yield classes[other], classes[at]
-                classes[classes == classes[at]] = classes[other]
-                others = others[classes[others] != classes[at]]
+            tried, others = others[:count], others[count:]
+            found = tried[similar_ones(sequence, [sequences[other] for other in tried], threshold)]
+            for other in found:
+                if classes[other] != classes[at]:
+                    yield classes[other], classes[at]
+                    classes[classes == classes[at]] = classes[other]
+            others = others[classes[others] != classes[at]]
+            # A match spares the rest of its class, so many are tried at once only after a miss.
+            count = 1 if len(found) else aligned_at_once(sequence)

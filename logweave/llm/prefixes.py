@@ -43,6 +43,8 @@ _STRETCHES = 64
 # A bigram in a cell with this many times the mean count is frequent, however rare its elements.
 _FREQUENT = 2
 _HALVINGS = 3
+# Each holder of a bigram is held against this many further ones at a time, or more if few are left.
+_LEAST_PARTNERS = 2
 # From this length on, prefixes are lengthened to share two bigrams.
 _LONG = 32
 _CLIPPED = np.iinfo(np.uint16).max
@@ -234,11 +236,11 @@ def _disjoint(chosen: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _prefixes(ranks: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Choose each sequence's bigrams up to a rank at which `wanted` are disjoint, or else all."""
     sizes = np.diff(bounds)
-    keyed = arrays.owners_of(bounds) << 32 | ranks
-    ascending = np.sort(keyed)
+    ascending = np.repeat(np.arange(len(sizes)) << 32, sizes) | ranks
+    ascending.sort()
 
     def first(counts: np.ndarray) -> np.ndarray:
-        return keyed <= np.repeat(ascending[bounds[:-1] + counts - 1], sizes)
+        return ranks <= np.repeat(ascending[bounds[:-1] + counts - 1].astype(np.uint32), sizes)
 
     few, enough = np.minimum(wanted, sizes) - 1, np.minimum(2 * wanted - 1, sizes)
     for _ in range(_HALVINGS):
@@ -250,11 +252,10 @@ def _prefixes(ranks: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> np.n
 
 def _parities(hashes: np.ndarray, lengths: np.ndarray, lanes: np.ndarray) -> np.ndarray:
     """The sequences' bitmaps, end to end. Each element flips one bit in one of the `lanes`."""
-    bounds = arrays.bounds_of(lanes)
-    lane = np.repeat(bounds[:-1], lengths) + (hashes.view(np.int64) & np.repeat(lanes - 1, lengths))
-    bitmaps = np.zeros(bounds[-1], np.uint64)
-    np.bitwise_xor.at(bitmaps, lane, np.uint64(1) << (hashes >> 58))
-    return bitmaps.view(np.int64)
+    bounds, masks = arrays.bounds_of(64 * lanes), np.repeat(64 * lanes - 1, lengths)
+    flips = np.zeros(bounds[-1], np.uint8)
+    np.add.at(flips, np.repeat(bounds[:-1], lengths) + (hashes.view(np.int64) & masks), np.uint8(1))
+    return np.packbits(flips & 1).view(np.int64)
 
 
 def _stored(
@@ -266,14 +267,14 @@ def _stored(
     grams, gram_bounds = arrays.gram_hashes(padded, 2), arrays.bounds_of(lengths + 1)
     common = commonness[0].take(_cells(padded))
     levels = np.maximum(common[:-1] + common[1:], commonness[1].take(_cells(grams)))
-    ranks = levels.astype(np.int64) << 23 | (grams >> 41).view(np.int64)
+    ranks = levels.astype(np.uint32) << 23 | (grams >> 41).astype(np.uint32)
     # The longest partner allows the most edits.
     edits = (((1 - threshold) * lengths + ROUNDING) / max(threshold, ROUNDING)).astype(np.int64)
     wanted = np.maximum(edits, 0) + 1 + (lengths >= _LONG)
     chosen, searched = _prefixes(ranks, gram_bounds, wanted), distinct & (edits > 0)
     yield "lengths", lengths.astype(np.int32)
     yield "parities", _parities(hashes, lengths, np.maximum(_lanes_of(lengths), 1))
-    yield "breakable", searched & (_disjoint(chosen, gram_bounds) < wanted)
+    yield "breakable", searched & (lengths // 2 + 1 < wanted)
 
     chosen &= np.repeat(searched, lengths + 1)
     turns = (grams.astype(np.uint32) >> 16) * search.turns >> 16
@@ -455,22 +456,27 @@ def _possible_pairs(
     kinds, found = np.searchsorted(_LANES_UP_TO, lengths), [np.empty((2, 0), np.int64)]
     has_bitmap = _LANES[kinds] > 0
     for kind in np.unique(kinds):
-        shorter, step = np.flatnonzero(kinds == kind), 1
-        reached = (kinds >= kind) & (lengths <= longest[shorter].max()) & (room[buckets] >= 0)
+        holders, step = np.flatnonzero(kinds == kind), 1
+        reached = (kinds >= kind) & (lengths <= longest[holders].max()) & (room[buckets] >= 0)
         parities = _folded(bitmaps, kinds[reached], rows[reached], _LANES[kind])
         columns = np.cumsum(reached) - 1
-        while len(shorter):
-            shorter = shorter[(shorter + step < stops[shorter]) & (room[buckets[shorter]] >= 0)]
-            longer = shorter + step
-            gap, shift = lengths[longer] - lengths[shorter], places[longer] - places[shorter]
-            aligned = abs(shift) + abs(gap - shift) <= limits[longer]
-            longer, gap = longer[aligned], gap[aligned]
-            ends = (parities.take(columns[longer] - back, axis=1) for back in (0, step))
-            flipped = np.bitwise_count(np.bitwise_xor(*ends)).sum(axis=0, dtype=np.int32)
-            possible = longer[(flipped * has_bitmap[longer] + gap) // 2 <= limits[longer]] - step
-            possible = possible[digests[possible] != digests[possible + step]]
-            np.subtract.at(room, buckets[possible], 1)
-            found.append(np.stack([possible, possible + step]))
-            step += 1
+        while len(holders):
+            holders = holders[(holders + step < stops[holders]) & (room[buckets[holders]] >= 0)]
+            span = max(_LEAST_PARTNERS, arrays.CACHED_VALUES // max(len(holders), 1))
+            counts = np.minimum(stops[holders] - holders - step, span)
+            shorter = np.repeat(holders, counts)
+            longer = shorter + step + arrays.places_in(arrays.bounds_of(counts))
+            ends, flipped = (columns[shorter], columns[longer]), np.zeros(len(longer), np.int32)
+            for lane in parities:
+                flipped += np.bitwise_count(lane[ends[0]] ^ lane[ends[1]])
+            gap, limit = lengths[longer] - lengths[shorter], limits[longer]
+            close = np.flatnonzero((flipped * has_bitmap[longer] + gap) // 2 <= limit)
+            shorter, longer, gap = shorter[close], longer[close], gap[close]
+            shift = places[longer] - places[shorter]
+            aligned = abs(shift) + abs(gap - shift) <= limit[close]
+            possible = aligned & (digests[shorter] != digests[longer])
+            np.subtract.at(room, buckets[shorter[possible]], 1)
+            found.append(np.stack([shorter[possible], longer[possible]]))
+            step += span
     pairs, crowded = np.concatenate(found, axis=1), room[buckets] < 0
     return *pairs[:, ~crowded[pairs[0]]], crowded

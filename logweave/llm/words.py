@@ -3,29 +3,68 @@
 from __future__ import annotations
 
 import string
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from logweave.llm.arrays import CACHED_VALUES, mix
+from logweave.llm.arrays import CACHED_VALUES, from_bytes, mix, to_bytes
 
 _PADDING = 16
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _OTHER_PUNCTUATION = r"[^\p{L}\p{M}\p{N}\x00-\x7F]"
+_LEAST_LEADING_BYTE = 0xC0
 _NOT_SPACE = bytes(chr(code) not in string.whitespace for code in range(256))
 _LETTER_OR_DIGIT = bytes(code > 127 or chr(code).isalnum() for code in range(256))
 
 
-def lowered(texts: pa.Array) -> pa.Array:
-    """The texts in lower case, with a replacement character for any bytes that are not UTF-8."""
+def _valid(texts: pa.Array) -> pa.Array:
     try:
         texts.validate(full=True)
     except pa.ArrowInvalid:
         raw = texts.cast(pa.binary()).to_pylist()
         texts = pa.array([text.decode(errors="replace") for text in raw])
-    return pc.utf8_lower(texts)
+    return texts
+
+
+def lowered(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with a replacement character for any bytes that are not UTF-8."""
+    return pc.utf8_lower(_valid(texts))
+
+
+def _spaced(texts: pa.Array) -> pa.Array:
+    """Like `lowered`, with a space for each punctuation mark or symbol outside ASCII."""
+    return pc.replace_substring_regex(lowered(texts), _OTHER_PUNCTUATION, " ")
+
+
+@cache
+def _two_byte_spellings() -> np.ndarray:
+    """By a character's first two bytes, the two that stand for it, or 0 if no two do."""
+    characters, spellings = list(map(chr, range(0x80, 0x800))), np.zeros(1 << 16, "<u2")
+    for character, spaced in zip(characters, _spaced(pa.array(characters)).to_pylist()):
+        old, new = character.encode(), spaced.replace(" ", "  ").encode()
+        if len(new) == 2:
+            spellings[int.from_bytes(old, "little")] = int.from_bytes(new, "little")
+    return spellings
+
+
+def _respelled(texts: pa.Array) -> pa.Array:
+    """Texts with the words of `_spaced`, which is slow and so gets only what a table cannot do."""
+    texts = _valid(texts.cast(pa.string()))
+    data, bounds = from_bytes(pc.ascii_lower(texts), np.uint8)
+    data, leading = data.copy(), np.flatnonzero(data >= _LEAST_LEADING_BYTE)
+    pairs = np.ndarray(max(0, len(data) - 1), "<u2", data, strides=1)
+    found = pairs[leading]
+    spellings = _two_byte_spellings().take(found)
+    changed = np.flatnonzero((spellings != found) & (spellings > 0))
+    pairs[leading[changed]] = spellings[changed]
+    respelled = to_bytes(data, bounds).view(pa.string())
+    unfinished = np.diff(np.searchsorted(leading[spellings == 0], bounds)) > 0
+    if not unfinished.any():
+        return respelled
+    return pc.replace_with_mask(respelled, unfinished, _spaced(texts.filter(unfinished)))
 
 
 class Words:
@@ -48,8 +87,7 @@ class Words:
     @classmethod
     def normalised(cls, texts: pa.Array) -> Words:
         """The runs of letters and digits, in lower case."""
-        spaced = pc.replace_substring_regex(lowered(texts), _OTHER_PUNCTUATION, " ")
-        return cls(spaced, _LETTER_OR_DIGIT)
+        return cls(_respelled(texts), _LETTER_OR_DIGIT)
 
     def _bytes_at(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Up to eight bytes from every start, as one number."""
